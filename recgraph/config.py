@@ -107,5 +107,10 @@ class Study:
         """Days from a recommendation to the end of the window that it sees."""
         return self.offset_days if self.align == REPORT_DATE else 0
 
+    @property
+    def audience_period(self) -> Period:
+        """The days on which a recommendation would see an audience window."""
+        return self.window_ends.shift(-self.audience_lead)
+
 
 STUDY = Study()

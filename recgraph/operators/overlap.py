@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recgraph.operators.daysets import count_by_day, in_both
@@ -15,6 +15,18 @@ from recgraph.operators.joins import lookup, tiled_join
 from recgraph.operators.shaping import renamed
 
 
+def pair_columns(owner: str) -> list[str]:
+    return [f"{owner}_1", f"{owner}_2"]
+
+
+def swapped(first: str, second: str, where: Column) -> dict[str, Column]:
+    """Columns for ``withColumns`` that exchange two values in the rows that meet a condition."""
+    return {
+        first: F.when(where, F.col(second)).otherwise(F.col(first)),
+        second: F.when(where, F.col(first)).otherwise(F.col(second)),
+    }
+
+
 def overlaps(members: DataFrame, owner: str, member: str) -> DataFrame:
     """The ``common`` members of every two intersecting sets, each set with itself included.
 
@@ -22,13 +34,13 @@ def overlaps(members: DataFrame, owner: str, member: str) -> DataFrame:
     so that work cannot be avoided; it is tiled over the cluster instead.
     """
     matches = _co_members(members.select(owner, member), owner, [member])
-    return matches.groupBy(*_pair(owner)).agg(F.count("*").alias("common"))
+    return matches.groupBy(*pair_columns(owner)).agg(F.count("*").alias("common"))
 
 
 def daily_overlaps(sets: DataFrame, owner: str, member: str) -> DataFrame:
     """``overlaps`` for every ``day``, from the day sets on which each membership holds."""
     matches = _co_members(sets.select(owner, member, "block", "days"), owner, [member, "block"])
-    return count_by_day(matches, _pair(owner), common=in_both(F.col("days_1"), F.col("days_2")))
+    return count_by_day(matches, pair_columns(owner), common=in_both(F.col("days_1"), F.col("days_2")))
 
 
 def daily_overlaps_of(wanted: DataFrame, sets: DataFrame, owner: str, member: str) -> DataFrame:
@@ -37,17 +49,13 @@ def daily_overlaps_of(wanted: DataFrame, sets: DataFrame, owner: str, member: st
     Each pair is listed once. The work is the size of its smaller set, so neither a huge set nor a
     member of very many sets makes it quadratic.
     """
-    first, second = _pair(owner)
+    first, second = pair_columns(owner)
     sets = sets.select(owner, member, "block", "days")
     sizes = sets.groupBy(owner, "block").agg(F.count("*").alias("size"))
     sized = with_both_owners(wanted, sizes, owner, ["block"])
-    swap = F.col("size_1") > F.col("size_2")
-    smaller_first = sized.select(
-        F.when(swap, F.col(second)).otherwise(F.col(first)).alias(first),
-        F.when(swap, F.col(first)).otherwise(F.col(second)).alias(second),
-        "block",
-        "days",
-    )
+    smaller_first = sized.withColumns(
+        swapped(first, second, F.col("size_1") > F.col("size_2"))
+    ).drop("size_1", "size_2")
     matches = common_members(smaller_first, sets, owner, [member], ["block"]).withColumns(
         {first: F.least(first, second), second: F.greatest(first, second)}
     )
@@ -63,7 +71,7 @@ def common_members(
     within: Sequence[str] = (),
 ) -> DataFrame:
     """One row per pair and common member, found by probing the second set with the first."""
-    first, second = _pair(owner)
+    first, second = pair_columns(owner)
     shared = [*member, *within]
     probes = tiled_join(pairs, renamed(members, "{}_1", shared), [first, *within])
     return lookup(probes, renamed(members, "{}_2", shared), [second, *shared], "inner")
@@ -85,21 +93,12 @@ def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     doubled = pairs.withColumn("_mirrored", F.explode(F.array(F.lit(False), F.lit(True))))
     return (
         doubled.where(~mirrored | (F.col(first) != F.col(second)))
-        .withColumns(
-            {
-                first: F.when(mirrored, F.col(second)).otherwise(F.col(first)),
-                second: F.when(mirrored, F.col(first)).otherwise(F.col(second)),
-            }
-        )
+        .withColumns(swapped(first, second, mirrored))
         .drop("_mirrored")
     )
 
 
-def _pair(owner: str) -> list[str]:
-    return [f"{owner}_1", f"{owner}_2"]
-
-
 def _co_members(members: DataFrame, owner: str, on: Sequence[str]) -> DataFrame:
-    first, second = _pair(owner)
+    first, second = pair_columns(owner)
     matches = tiled_join(renamed(members, "{}_1", on), renamed(members, "{}_2", on), on)
     return matches.where(F.col(first) <= F.col(second))

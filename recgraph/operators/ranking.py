@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from recgraph.operators.joins import lookup
@@ -47,13 +47,13 @@ def with_preceding(
 
 
 def order_statistics(
-    rows: DataFrame, group: Sequence[str], value: str, **positions: Callable[[Column], Column]
+    histogram: DataFrame, group: Sequence[str], value: str, **positions: Callable[[Column], Column]
 ) -> DataFrame:
-    """Per group, the non-null values at given positions of the ascending order.
+    """Per group, the values at given positions of the ascending order.
 
-    Each of ``positions`` turns the group's number of values into a position counted from 1.
+    ``histogram`` has the ``count`` of each group and value. Each of ``positions`` turns the group's
+    number of values into a position counted from 1.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
     ordered = with_preceding(histogram, group, [value], F.col("count"))
     sizes = ordered.groupBy(*group).agg(F.sum("count").alias("_size"))
 
@@ -70,12 +70,13 @@ def order_statistics(
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group with a value, its ``median``: the mean of the middle two for an even number."""
+    histogram = rows.dropna(subset=value).groupBy(*group, value).count()
     middle = order_statistics(
-        rows, group, value, _low=lambda n: F.ceil(n / 2), _high=lambda n: F.floor(n / 2) + 1
+        histogram, group, value, _low=lambda n: F.ceil(n / 2), _high=lambda n: F.floor(n / 2) + 1
     )
     return middle.select(*group, (F.col("_low") / 2 + F.col("_high") / 2).alias("median"))
 
 
-def _sum_before(weight: Column, ordered) -> Column:
+def _sum_before(weight: Column, ordered: WindowSpec) -> Column:
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))

@@ -81,12 +81,11 @@ def with_user_counts(
     as the audience sizes.
     """
     audiences = as_reported(audiences, study)
-    blocks = study.window_ends.shift(-study.audience_lead)
     pair = {"channel_id_1": F.least(*CHANNEL_PAIR), "channel_id_2": F.greatest(*CHANNEL_PAIR)}
     same_channel = F.col("seed_channel_id") == F.col("recommended_channel_id")
 
     crossing = edges.where(~same_channel).withColumns(pair)
-    wanted = day_sets(crossing, list(pair), "recommendation_date", blocks)
+    wanted = day_sets(crossing, list(pair), "recommendation_date", study.audience_period)
     common = daily_overlaps_of(wanted, audiences, "channel_id", "user_id")
     common = common.withColumnRenamed("day", "recommendation_date")
 

@@ -47,6 +47,18 @@ def rejected_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def beside_previous(snapshots: DataFrame) -> DataFrame:
+    """Every kept snapshot with the date and totals of the one before; a first repeats its totals."""
+    series = Window.partitionBy("channel_id").orderBy("creation_date")
+    paired = [
+        column
+        for total in TOTALS
+        for column in (total, previous_value(total, series).alias(f"previous_{total}"))
+    ]
+    previous_date = F.lag("creation_date").over(series).alias("previous_date")
+    return kept_snapshots(snapshots).select(*STATS_KEY, previous_date, *paired)
+
+
 def gain_history(snapshots: DataFrame) -> DataFrame:
     """Every kept snapshot with its totals and its non-negative gains since the previous one."""
     gains = {f"{counter}_count": total for counter, total in COUNTERS.items()}
@@ -84,13 +96,5 @@ def channel_daily_stats(
 
 
 def previous_counter_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each kept snapshot beside the totals of the one before; a first one repeats its own."""
-    series = Window.partitionBy("channel_id").orderBy("creation_date")
-    paired = [
-        column
-        for total in TOTALS
-        for column in (total, previous_value(total, series).alias(f"previous_{total}"))
-    ]
-    previous_date = F.lag("creation_date").over(series).alias("previous_date")
-    kept = kept_snapshots(Sources(spark, data_dir).snapshots)
-    return kept.select(*STATS_KEY, previous_date, *paired)
+    """Put each channel snapshot beside the totals of the snapshot before it."""
+    return beside_previous(Sources(spark, data_dir).snapshots)
