@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +101,9 @@ def split_edges(sources: Sources, study: Study) -> tuple[DataFrame, DataFrame]:
     return accepted_edges(settled), rejects
 
 
-def with_channel_facts(edges: DataFrame, facts: DataFrame, stored: bool = False) -> DataFrame:
+def with_channel_facts(
+    edges: DataFrame, facts: DataFrame, ends: Sequence[str] = ENDS, stored: bool = False
+) -> DataFrame:
     """Add each end's facts of the day, prefixed ``seed_`` and ``recommended_``.
 
     ``facts`` has at most one row per ``creation_date`` and ``channel_id``. Without one the new
@@ -107,7 +111,7 @@ def with_channel_facts(edges: DataFrame, facts: DataFrame, stored: bool = False)
     cheap enough to scan for its hot channels.
     """
     enriched = edges
-    for end in ENDS:
+    for end in ends:
         on = ["recommendation_date", f"{end}_channel_id"]
         of_end = renamed(facts, f"{end}_{{}}").withColumnRenamed(f"{end}_creation_date", on[0])
         if stored:

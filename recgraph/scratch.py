@@ -5,6 +5,9 @@ from __future__ import annotations
 import functools
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,15 +17,26 @@ from recgraph.session import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_roots: dict[tuple[str, str], OwnFolder] = {}
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder in this application's part of the shared folder."""
-    shared = _shared_path(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    root = _roots.setdefault(owner, OwnFolder(Folder(spark, shared), "recgraph-"))
-    return OwnFolder(Folder(spark, root.path), f"{purpose}-")
+    """A new folder in the current scope, or else in this application's part of the shared folder."""
+    scope = _scope.get()
+    application = f"{_shared_path(spark)}/recgraph-{spark.sparkContext.applicationId}"
+    return OwnFolder(Folder(spark, scope.path if scope else application), f"{purpose}-")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends. Store results before that."""
+    folder = scratch_folder(spark, "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, output: str | None) -> Folder:
@@ -30,13 +44,6 @@ def output_folder(spark: SparkSession, output: str | None) -> Folder:
     return Folder(spark, output) if output else scratch_folder(spark, "output")
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove this application's scratch tables. DataFrames built on them stop working."""
-    application = spark.sparkContext.applicationId
-    for owner in [owner for owner in _roots if owner[0] == application]:
-        _roots.pop(owner).remove()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
