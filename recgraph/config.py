@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import groupby
 
 LEFT = "LEFT"
 RIGHT = "RIGHT"
@@ -42,6 +44,11 @@ class Period:
         reach = timedelta(days=length - 1)
         return [Period(first, min(first + reach, self.last)) for first in self.days()[::length]]
 
+    def without(self, days: Container[date]) -> list[Period]:
+        """The runs of this period's days that are not among ``days``."""
+        runs = (list(run) for taken, run in groupby(self.days(), days.__contains__) if not taken)
+        return [Period(run[0], run[-1]) for run in runs]
+
 
 @dataclass(frozen=True)
 class Study:

@@ -54,6 +54,20 @@ def days_from(day: Column, length: int, period: Period) -> Column:
     return F.when(low <= high, from_low.bitwiseAND(to_high)).otherwise(0)
 
 
+def cut_by_block(sets: DataFrame, period: Period, part: Period) -> list[tuple[Period, DataFrame]]:
+    """For each block of ``period`` that ``part`` touches, the common days and the sets cut to them."""
+    if part.first < period.first or part.last > period.last:
+        raise ValueError(f"{part} reaches beyond {period}")
+    pieces = []
+    for block in period.split(BLOCK_DAYS):
+        if block.first <= part.last and part.first <= block.last:
+            common = Period(max(block.first, part.first), min(block.last, part.last))
+            days = in_both(F.col("days"), days_from(F.lit(common.first), common.length, period))
+            piece = sets.where(F.col("block") == block.first).withColumn("days", days)
+            pieces.append((common, piece.where("days != 0")))
+    return pieces
+
+
 def in_both(days: Column, other: Column) -> Column:
     return days.bitwiseAND(other)
 

@@ -10,6 +10,7 @@ from recgraph.functions.dates import within
 from recgraph.operators.counters import previous_value, with_gains
 from recgraph.operators.joins import salted_lookup
 from recgraph.operators.keys import greatest_per_key
+from recgraph.plans.export.edges import ENDS
 from recgraph.scratch import output_folder
 from recgraph.session import side_by_side
 from recgraph.sources.readers import Sources
@@ -20,6 +21,7 @@ COUNTERS = {"view": "views", "subscriber": "subscribers", "video": "videos", "co
 TOTALS = list(COUNTERS.values())
 CUMULATIVE = {total: f"cumulative_{counter}_count" for counter, total in COUNTERS.items()}
 MEASURES = [f"{kind}{counter}_count" for counter in COUNTERS for kind in ("", "cumulative_")]
+STAT_CELLS = [f"{end}_{measure}" for measure in MEASURES for end in ENDS]
 
 STATS_KEY = ["creation_date", "channel_id"]
 STATS_SCHEMA = "creation_date date, channel_id string, " + ", ".join(

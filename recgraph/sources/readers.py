@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from recgraph.session import side_by_side
 from recgraph.sources import schemas
 from recgraph.sources.schemas import ARRIVAL, Source
 
 CATALOG_PREFIX = "catalog:"
+FILES_PER_BATCH = 10_000
 
 
 class MissingColumnError(ValueError):
@@ -69,8 +72,16 @@ class Sources:
             return rows.where(F.to_date(ARRIVAL) < self.retrieved_before)
         return rows
 
-    def require_columns(self, source: Source) -> None:
-        """Fail if a declared field is not stored, which Spark would silently read as nulls."""
+    def stream(self, source: Source) -> DataFrame:
+        """``source`` as a stream of the files that arrive in its folder."""
+        return read_stream(self.spark, source, self._path(source))
+
+    def require_columns(self) -> None:
+        """Fail if a table lacks a declared field, which Spark would silently read as nulls."""
+        checks = (functools.partial(self._require_columns, s) for s in schemas.ALL_SOURCES)
+        side_by_side(self.spark, *checks)
+
+    def _require_columns(self, source: Source) -> None:
         stored = dict(_leaves(self._load(source).schema))
         missing = [field for field in source.fields.values() if field not in stored]
         if missing:
@@ -81,16 +92,17 @@ class Sources:
         if location.startswith(CATALOG_PREFIX):
             return self.spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{source.name}")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(f"{location}/{source.name}.parquet")
+        return reader.parquet(self._path(source))
+
+    def _path(self, source: Source) -> str:
+        return f"{self.location}/{source.name}.parquet"
 
 
 def read_stream(
-    spark: SparkSession, source: Source, path: str, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The flat columns of ``source`` from the Parquet files that arrive at ``path``."""
-    reader = spark.readStream.schema(source.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_batch)
     return flatten(reader.parquet(path), source)
 
 
