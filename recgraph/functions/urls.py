@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional scheme, two slashes, an optional user name, the host and an optional port.
-_HOST = r"^(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^/?#]*?)(?::\d*)?(?:[/?#]|$)"
+# Around the host: an optional scheme, two slashes and an optional user name; an optional port.
+_BEFORE_HOST = r"^(?:[^:/?#]+:)?//(?:[^/?#@]*+@)*+"
+_AFTER_HOST = r"(?::\d*)?(?:[/?#]|$)"
 _NOT_ASCII = r"[^\x00-\x7F]"
 
 
@@ -27,11 +30,12 @@ def url_parameter(url: Column, name: str) -> Column:
 
 def parameter_on_host(url: Column, host: str, name: str) -> Column:
     """``url_parameter`` for addresses on exactly ``host``. Others are not even parsed."""
-    return F.when(_written_host(url) == host, url_parameter(url, name))
+    on_host = url.rlike(f"{_BEFORE_HOST}{re.escape(host)}{_AFTER_HOST}")
+    return F.when(on_host, F.try_url_decode(F.try_parse_url(url, F.lit("QUERY"), F.lit(name))))
 
 
 def _written_host(url: Column) -> Column:
-    return F.regexp_extract(url, _HOST, 1)
+    return F.regexp_extract(url, f"{_BEFORE_HOST}([^/?#]*?){_AFTER_HOST}", 1)
 
 
 def _part(url: Column, part: str, key: Column | None = None) -> Column:

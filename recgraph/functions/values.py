@@ -39,6 +39,11 @@ def positive_difference(later: Column, earlier: Column) -> Column:
     return F.when(later > earlier, later - earlier).otherwise(0)
 
 
+def evaluated_once(costly: Column) -> Column:
+    """Keep the optimizer from copying a costly expression into every filter on its result."""
+    return F.explode(F.array(costly))
+
+
 def jaccard(common: str, size_1: str, size_2: str) -> Column:
     """Intersection over union, from the sizes of two sets and of their intersection."""
     return F.col(common) / (F.col(size_1) + F.col(size_2) - F.col(common))

@@ -83,29 +83,30 @@ def count_by_day(sets: DataFrame, keys: Sequence[str], **measures: Column) -> Da
     A day on which every count is 0 has no row. Each input row updates 64 counters in one step, and
     the days are only unfolded after the shuffle.
     """
-    counters = ", ".join(f"count_if(getbit(_set, {bit}) = 1)" for bit in range(BLOCK_DAYS))
-    stacked = sets.select(
-        *keys, "block", F.posexplode(F.array(*measures.values())).alias("_measure", "_set")
-    )
-    tallies = (
-        stacked.where(F.col("_set") != 0)
-        .groupBy(*keys, "block", "_measure")
-        .agg(F.expr(f"array({counters})").alias("_counts"))
-    )
     day = F.date_add("block", F.col("_bit")).alias("day")
     if len(measures) == 1:
-        (name,) = measures
+        ((name, days),) = measures.items()
+        tallies = _tally(sets.select(*keys, "block", days.alias("_set")))
         daily = tallies.select(*keys, "block", F.posexplode("_counts").alias("_bit", name))
         return daily.where(F.col(name) > 0).select(day, *keys, name)
 
-    side_by_side = tallies.groupBy(*keys, "block").agg(
-        *(
-            F.max(F.when(F.col("_measure") == index, F.col("_counts"))).alias(name)
-            for index, name in enumerate(measures)
-        )
-    )
-    bits = side_by_side.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
-    daily = bits.select(
-        day, *keys, *(F.coalesce(F.get(name, "_bit"), F.lit(0)).alias(name) for name in measures)
+    stacked = F.posexplode(F.array(*measures.values())).alias("_measure", "_set")
+    per_measure = [
+        F.max(F.when(F.col("_measure") == index, F.col("_counts"))).alias(name)
+        for index, name in enumerate(measures)
+    ]
+    return (
+        _tally(sets.select(*keys, "block", stacked))
+        .groupBy(*keys, "block")
+        .agg(*per_measure)
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
+        .select(day, *keys, *(F.zeroifnull(F.get(name, "_bit")).alias(name) for name in measures))
+        .where(F.greatest(*measures) > 0)
     )
-    return daily.where(F.greatest(*measures) > 0)
+
+
+def _tally(sets: DataFrame) -> DataFrame:
+    """Per combination of the other columns, how often each bit of ``_set`` is on."""
+    counters = ", ".join(f"sum(getbit(_set, {bit}))" for bit in range(BLOCK_DAYS))
+    groups = [name for name in sets.columns if name != "_set"]
+    return sets.where("_set != 0").groupBy(*groups).agg(F.expr(f"array({counters}) AS _counts"))

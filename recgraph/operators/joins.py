@@ -42,15 +42,16 @@ def lookup(
     aggregated by the same key. Leading the join key with its hash ensures both. It also lets the
     sort compare numbers instead of texts with long common prefixes.
     """
-    if facts.select(*on).dtypes != dimension.select(*on).dtypes:
+    if any(facts.schema[name].dataType != dimension.schema[name].dataType for name in on):
         raise TypeError(f"the two sides differ in the types of {list(on)}")
-    route = {"_route": F.xxhash64(*on)}
+    keys = ", ".join(f"`{name}`" for name in on)
+    routed = ["*", f"xxhash64({keys}) AS _route"]
     if nulls_match:
-        route["_key"] = F.struct(*on)
-    facts, dimension = facts.withColumns(route), dimension.withColumns(route)
+        routed.append(f"struct({keys}) AS _key")
+    facts, dimension = facts.selectExpr(*routed), dimension.selectExpr(*routed)
     if nulls_match:
-        return facts.join(dimension.drop(*on), list(route), how).drop(*route)
-    return facts.join(dimension, [*route, *on], how).drop(*route)
+        return facts.join(dimension.drop(*on), ["_route", "_key"], how).drop("_route", "_key")
+    return facts.join(dimension, ["_route", *on], how).drop("_route")
 
 
 def salted_lookup(
@@ -152,5 +153,5 @@ def _each_of(count: str) -> Column:
 
 def _stored_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` is read from."""
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))

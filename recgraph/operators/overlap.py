@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recgraph.operators.daysets import count_by_day, in_both
 from recgraph.operators.joins import lookup, tiled_join
 from recgraph.operators.shaping import renamed
+from recgraph.scratch import materialize
 
 
 def pair_columns(owner: str) -> list[str]:
@@ -53,9 +54,8 @@ def daily_overlaps_of(wanted: DataFrame, sets: DataFrame, owner: str, member: st
     sets = sets.select(owner, member, "block", "days")
     sizes = sets.groupBy(owner, "block").agg(F.count("*").alias("size"))
     sized = with_both_owners(wanted, sizes, owner, ["block"])
-    smaller_first = sized.withColumns(
-        swapped(first, second, F.col("size_1") > F.col("size_2"))
-    ).drop("size_1", "size_2")
+    oriented = sized.withColumns(swapped(first, second, F.col("size_1") > F.col("size_2")))
+    smaller_first = materialize(oriented.drop("size_1", "size_2"))
     matches = common_members(smaller_first, sets, owner, [member], ["block"]).withColumns(
         {first: F.least(first, second), second: F.greatest(first, second)}
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recgraph.config import STUDY, Study
 from recgraph.functions.dates import days_between
 from recgraph.functions.urls import url_host
+from recgraph.functions.values import evaluated_once
 from recgraph.operators.joins import lookup, salted_lookup
 from recgraph.operators.ranking import top_per_group
 from recgraph.plans.export.shares import video_shares
@@ -16,7 +17,8 @@ from recgraph.sources.readers import Sources
 
 def weekly_top_hosts(shares: DataFrame, resolutions: DataFrame, top: int) -> DataFrame:
     """Each week's ``top`` hosts by distinct users, with their distinct posted links."""
-    hosts = resolutions.select("url", F.lower(url_host(F.col("validated_url"))).alias("host"))
+    host = evaluated_once(F.lower(url_host(F.col("validated_url"))))
+    hosts = resolutions.select("url", host.alias("host"))
     dated = shares.dropna(subset=["user_id", "creation_date"])
     weekly = (
         salted_lookup(dated, hosts.dropna().distinct(), ["url"], "inner")

@@ -35,7 +35,7 @@ def with_estimated_user_counts(pairs: DataFrame, sketches: DataFrame) -> DataFra
     """Add estimates of both channels' audiences and of their common users; 0 for none."""
     seed, recommended = estimated_size("seed_sketch"), estimated_size("recommended_sketch")
     common = estimated_size(F.theta_intersection("seed_sketch", "recommended_sketch"))
-    return with_channel_facts(pairs, sketches, stored=True).select(
+    return with_channel_facts(pairs, sketches, like=pairs).select(
         *pairs.columns,
         seed.alias("approx_seed_users"),
         recommended.alias("approx_recommended_users"),

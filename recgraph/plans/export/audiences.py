@@ -12,14 +12,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recgraph.config import ALIGNMENTS, STUDY, Study
+from recgraph.config import ALIGNMENTS, STUDY, Period, Study
 from recgraph.folders import Folder
 from recgraph.operators.daysets import count_by_day, day_sets
-from recgraph.operators.joins import lookup
+from recgraph.operators.joins import salted_lookup
 from recgraph.operators.overlap import both_directions, daily_overlaps, daily_overlaps_of, overlaps
 from recgraph.plans.export.edges import CHANNEL_PAIR, EDGE_KEY, build_edges, with_channel_facts
 from recgraph.plans.export.shares import audience_members, by_known_users, channel_shares
 from recgraph.scratch import materialize, materialize_all, output_folder
+from recgraph.session import side_by_side
 from recgraph.sources.readers import Sources
 from recgraph.sources.tables import DailyTable
 
@@ -71,6 +72,15 @@ def recommended_pairs(edges: DataFrame) -> DataFrame:
     return edges.select("recommendation_date", *CHANNEL_PAIR).dropna().distinct()
 
 
+def common_users(edges: DataFrame, audiences: DataFrame, period: Period) -> DataFrame:
+    """The ``common`` users of different channels on the days when ``edges`` pairs them either way."""
+    pair = {"channel_id_1": F.least(*CHANNEL_PAIR), "channel_id_2": F.greatest(*CHANNEL_PAIR)}
+    crossing = edges.where("seed_channel_id != recommended_channel_id").withColumns(pair)
+    wanted = day_sets(crossing, list(pair), "recommendation_date", period)
+    common = daily_overlaps_of(wanted, audiences, "channel_id", "user_id")
+    return both_directions(common, *pair).toDF("recommendation_date", *CHANNEL_PAIR, "common")
+
+
 def with_user_counts(
     edges: DataFrame, audiences: DataFrame, study: Study, facts: DataFrame | None = None
 ) -> DataFrame:
@@ -81,24 +91,19 @@ def with_user_counts(
     as the audience sizes.
     """
     audiences = as_reported(audiences, study)
-    pair = {"channel_id_1": F.least(*CHANNEL_PAIR), "channel_id_2": F.greatest(*CHANNEL_PAIR)}
-    same_channel = F.col("seed_channel_id") == F.col("recommended_channel_id")
-
-    crossing = edges.where(~same_channel).withColumns(pair)
-    wanted = day_sets(crossing, list(pair), "recommendation_date", study.audience_period)
-    common = daily_overlaps_of(wanted, audiences, "channel_id", "user_id")
-    common = common.withColumnRenamed("day", "recommendation_date")
-
     per_channel = audience_sizes(audiences)
     if facts is not None:
         per_channel = per_channel.join(facts, ["creation_date", "channel_id"], "full")
-    sized = with_channel_facts(edges, per_channel, stored=True).withColumns(pair)
-    common_users = F.when(same_channel, F.col("seed_user_count")).otherwise(F.col("common"))
-    return (
-        lookup(sized, common, ["recommendation_date", *pair])
-        .withColumn("common_user_count", common_users)
-        .drop("common", *pair)
+    common, stored_facts = side_by_side(
+        edges.sparkSession,
+        lambda: materialize(common_users(edges, audiences, study.audience_period)),
+        lambda: materialize(per_channel),
     )
+    paired = salted_lookup(edges, common, ["recommendation_date", *CHANNEL_PAIR])
+    same_channel = F.col("seed_channel_id") == F.col("recommended_channel_id")
+    both = F.when(same_channel, F.col("seed_user_count")).otherwise(F.col("common"))
+    enriched = with_channel_facts(paired, stored_facts, like=edges)
+    return enriched.withColumn("common_user_count", both).drop("common")
 
 
 def rolling_channel_audience(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,8 @@ def settle_edges(placements: DataFrame, versions: DataFrame) -> DataFrame:
     """
     videos = settle_keys(versions, ["video_id"])
     targets = _with_video(placements, videos, "recommended", placements)
-    places = settle_keys(targets.withColumnRenamed(f"recommended_{CONFLICT}", CONFLICT), EDGE_KEY)
+    targets = targets.withColumnRenamed(f"recommended_{CONFLICT}", CONFLICT)
+    places = settle_keys(targets, EDGE_KEY, identity="recommended_video_id")
     seed_conflict = f"seed_{CONFLICT}"
     return (
         _with_video(places, videos, "seed", placements)
@@ -79,46 +81,46 @@ def accepted_edges(settled: DataFrame) -> DataFrame:
     return conform(settled.where(~F.col(CONFLICT)), EDGE_SCHEMA)
 
 
+def settled_edges(sources: Sources, study: Study) -> DataFrame:
+    """``settle_edges`` for the study's crawls."""
+    placements = placements_in(sources.related, study.period)
+    return settle_edges(placements, video_versions(sources.videos, sources.categories))
+
+
 def build_edges(sources: Sources, study: Study) -> DataFrame:
     """The study's recommendations, unique by day, seed video and rank.
 
     A recommendation is dropped when either video lacks metadata or a known category, and when the
     crawl or the metadata offer differing candidates for its key.
     """
-    placements = placements_in(sources.related, study.period)
-    versions = video_versions(sources.videos, sources.categories)
-    return accepted_edges(settle_edges(placements, versions))
+    return accepted_edges(settled_edges(sources, study))
 
 
-def split_edges(sources: Sources, study: Study) -> tuple[DataFrame, DataFrame]:
-    """The materialized recommendations, and the distinct candidates of the conflicting keys."""
+def conflicting_candidates(sources: Sources, study: Study, settled: DataFrame) -> DataFrame:
+    """The distinct candidates of the keys that ``settled`` marks as conflicts."""
+    # Both are stored so that their true size, usually tiny, decides how they are joined.
+    conflicts = materialize(settled.where(CONFLICT).select(*EDGE_KEY))
     placements = placements_in(sources.related, study.period)
-    versions = video_versions(sources.videos, sources.categories)
-    settled = materialize(settle_edges(placements, versions))
-    conflicts = settled.where(CONFLICT).select(*EDGE_KEY)
-    disputed = lookup(placements, conflicts, EDGE_KEY, "semi", nulls_match=True).distinct()
-    rejects = conform(edge_candidates(disputed, versions.distinct()), EDGE_SCHEMA)
-    return accepted_edges(settled), rejects
+    disputed = materialize(lookup(placements, conflicts, EDGE_KEY, "semi", nulls_match=True).distinct())
+    versions = video_versions(sources.videos, sources.categories).distinct()
+    return conform(edge_candidates(disputed, versions), EDGE_SCHEMA)
 
 
 def with_channel_facts(
-    edges: DataFrame, facts: DataFrame, ends: Sequence[str] = ENDS, stored: bool = False
+    edges: DataFrame, facts: DataFrame, ends: Sequence[str] = ENDS, like: DataFrame | None = None
 ) -> DataFrame:
     """Add each end's facts of the day, prefixed ``seed_`` and ``recommended_``.
 
     ``facts`` has at most one row per ``creation_date`` and ``channel_id``. Without one the new
-    columns are null: nothing is carried forward. Pass ``stored`` when ``edges`` is a stored table,
-    cheap enough to scan for its hot channels.
+    columns are null: nothing is carried forward. Hot channels are salted if a stored table ``like``
+    the edges is at hand to find them in, and otherwise split by adaptive execution.
     """
-    enriched = edges
+    join = lookup if like is None else functools.partial(salted_lookup, like=like)
     for end in ends:
         on = ["recommendation_date", f"{end}_channel_id"]
         of_end = renamed(facts, f"{end}_{{}}").withColumnRenamed(f"{end}_creation_date", on[0])
-        if stored:
-            enriched = salted_lookup(enriched, of_end, on, like=edges)
-        else:
-            enriched = lookup(enriched, of_end, on)
-    return enriched
+        edges = join(edges, of_end, on)
+    return edges
 
 
 def daily_exposure(edges: DataFrame) -> DataFrame:
@@ -133,12 +135,14 @@ def recommendation_edges(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output: str | None = None
 ) -> DataFrame:
     """Store the keyed table of daily recommendations, and set conflicting candidates aside."""
-    folder = output_folder(spark, output)
-    edges, rejects = split_edges(Sources(spark, data_dir), study)
+    sources, folder = Sources(spark, data_dir), output_folder(spark, output)
+    settled = materialize(settled_edges(sources, study))
+    table = KeyedTable(folder / "recommendations", EDGE_SCHEMA, EDGE_KEY)
+    rejects = folder / "rejects" / "recommendations"
     stored, _ = side_by_side(
         spark,
-        lambda: KeyedTable(folder / "recommendations", EDGE_SCHEMA, EDGE_KEY).replace(edges),
-        lambda: store(rejects, folder / "rejects" / "recommendations"),
+        lambda: table.replace(accepted_edges(settled)),
+        lambda: store(conflicting_candidates(sources, study, settled), rejects),
     )
     return stored
 

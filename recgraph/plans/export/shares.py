@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recgraph.config import STUDY, Period, Study
 from recgraph.functions.dates import within
 from recgraph.functions.urls import parameter_on_host, url_host, url_parameter
+from recgraph.functions.values import evaluated_once
 from recgraph.operators.joins import lookup, salted_lookup
 from recgraph.scratch import output_folder
 from recgraph.sources.readers import Sources
@@ -24,8 +25,7 @@ def linked_video(study: Study) -> Column:
 
 def link_videos(resolutions: DataFrame, study: Study) -> DataFrame:
     """The ``video_id`` behind each posted ``url``, once per resolution that names one."""
-    links = resolutions.select("url", linked_video(study).alias("video_id"))
-    return links.where(F.col("video_id").isNotNull())
+    return resolutions.select("url", evaluated_once(linked_video(study)).alias("video_id")).dropna()
 
 
 def video_channels(videos: DataFrame) -> DataFrame:

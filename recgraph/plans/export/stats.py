@@ -9,9 +9,9 @@ from recgraph.config import STUDY, Period, Study
 from recgraph.functions.dates import within
 from recgraph.operators.counters import previous_value, with_gains
 from recgraph.operators.joins import salted_lookup
-from recgraph.operators.keys import greatest_per_key
+from recgraph.operators.keys import CONFLICT, settle_keys
 from recgraph.plans.export.edges import ENDS
-from recgraph.scratch import output_folder
+from recgraph.scratch import materialize, output_folder
 from recgraph.session import side_by_side
 from recgraph.sources.readers import Sources
 from recgraph.sources.tables import KeyedTable, store
@@ -30,19 +30,15 @@ STATS_SCHEMA = "creation_date date, channel_id string, " + ", ".join(
 
 
 def kept_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One snapshot per channel and day: the one with the greatest totals."""
-    return greatest_per_key(snapshots.dropna(subset=STATS_KEY), STATS_KEY, TOTALS)
+    """Per channel and day, the greatest snapshot, with ``conflict`` set if it displaced another."""
+    return settle_keys(snapshots.select(*STATS_KEY, *TOTALS).dropna(subset=STATS_KEY), STATS_KEY)
 
 
-def rejected_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The snapshots that lack their key or lose to a differing one, each with its ``reason``."""
+def rejected_snapshots(snapshots: DataFrame, kept: DataFrame) -> DataFrame:
+    """The snapshots that lack their key or differ from the ``kept`` one, each with its ``reason``."""
     totals = F.struct(*TOTALS)
-    disputed = (
-        snapshots.groupBy(*STATS_KEY)
-        .agg(F.min(totals).alias("_least"), F.max(totals).alias("_kept"))
-        .where(F.col("_least") != F.col("_kept"))
-    )
-    displaced = salted_lookup(snapshots, disputed, STATS_KEY, "inner").where(totals != F.col("_kept"))
+    winners = materialize(kept.where(CONFLICT).select(*STATS_KEY, totals.alias("winner")))
+    displaced = salted_lookup(snapshots, winners, STATS_KEY, "inner").where(totals != F.col("winner"))
     keyless = snapshots.where(F.col("creation_date").isNull() | F.col("channel_id").isNull())
     return keyless.withColumn("reason", F.lit("missing_key")).unionByName(
         displaced.select(*snapshots.columns, F.lit("displaced").alias("reason"))
@@ -61,11 +57,11 @@ def beside_previous(snapshots: DataFrame) -> DataFrame:
     return kept_snapshots(snapshots).select(*STATS_KEY, previous_date, *paired)
 
 
-def gain_history(snapshots: DataFrame) -> DataFrame:
+def gain_history(kept: DataFrame) -> DataFrame:
     """Every kept snapshot with its totals and its non-negative gains since the previous one."""
     gains = {f"{counter}_count": total for counter, total in COUNTERS.items()}
     return (
-        with_gains(kept_snapshots(snapshots), ["channel_id"], "creation_date", gains)
+        with_gains(kept, ["channel_id"], "creation_date", gains)
         .withColumnsRenamed(CUMULATIVE)
         .select(*STATS_KEY, *MEASURES)
     )
@@ -73,7 +69,7 @@ def gain_history(snapshots: DataFrame) -> DataFrame:
 
 def daily_stats(snapshots: DataFrame, period: Period) -> DataFrame:
     """The ``gain_history`` of ``period``. Earlier snapshots still serve as previous ones."""
-    history = gain_history(snapshots.where(F.col("creation_date") <= period.last))
+    history = gain_history(kept_snapshots(snapshots.where(F.col("creation_date") <= period.last)))
     return history.where(within("creation_date", period))
 
 
@@ -87,12 +83,13 @@ def channel_daily_stats(
     """Store the study's daily gains and totals, leaving the whole history queryable as ``view``."""
     folder = output_folder(spark, output)
     snapshots = Sources(spark, data_dir).snapshots
-    gain_history(snapshots).createOrReplaceTempView(view)
+    kept = materialize(kept_snapshots(snapshots))
+    gain_history(kept).createOrReplaceTempView(view)
     stats = spark.table(view).where(within("creation_date", study.period))
     stored, _ = side_by_side(
         spark,
         lambda: KeyedTable(folder / "channel_daily_stats", STATS_SCHEMA, STATS_KEY).replace(stats),
-        lambda: store(rejected_snapshots(snapshots), folder / "rejects" / "snapshots"),
+        lambda: store(rejected_snapshots(snapshots, kept), folder / "rejects" / "snapshots"),
     )
     return stored
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recgraph.config import STUDY, Study
 from recgraph.functions.dates import within
 from recgraph.functions.urls import url_host, url_parameter, url_path
-from recgraph.functions.values import is_blank, null_sentinel
+from recgraph.functions.values import evaluated_once, is_blank, null_sentinel
 from recgraph.operators.joins import lookup, salted_lookup
 from recgraph.operators.keys import CONFLICT
 from recgraph.operators.shaping import renamed
@@ -126,9 +126,8 @@ def loosely_linked_video(
 
 def strict_and_wide_audiences(sources: Sources, study: Study, wide_video: Column) -> DataFrame:
     """Each channel's users under the study's exact host, and under the rule ``wide_video``."""
-    links = sources.resolutions.select(
-        "url", wide_video.alias("video_id"), linked_video(study).isNotNull().alias("strict")
-    )
+    strict = linked_video(study).isNotNull().alias("strict")
+    links = sources.resolutions.select("url", evaluated_once(wide_video).alias("video_id"), strict)
     channels = (
         lookup(links, video_channels(sources.videos), ["video_id"], "inner")
         .groupBy("url", "channel_id")

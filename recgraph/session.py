@@ -16,6 +16,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet files understate a table's size in memory many times over; shuffle sizes don't.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Joins whose partitions all turn out this small are hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 partitions Spark averages block sizes, which would hide skew from adaptive plans.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The streams accept rows of any age, so their state belongs on disk rather than on the heap.

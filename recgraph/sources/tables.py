@@ -39,12 +39,14 @@ class Version:
 
 
 class Table:
-    """A typed table that is replaced as a whole, optionally divided by a day column."""
+    """A typed table that is replaced as a whole."""
 
-    def __init__(self, folder: Folder, schema: str | StructType, day: str | None = None) -> None:
+    def __init__(
+        self, folder: Folder, schema: str | StructType, partition_by: str | None = None
+    ) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.day = day
+        self.partition_by = partition_by
 
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
@@ -81,7 +83,7 @@ class Table:
     def _write(self, rows: DataFrame, scope: str, number: int | None = None) -> Version:
         number = number or self.latest_number() + 1
         with draft_folder(self.folder, f"{number:09d}.{scope}.") as draft:
-            conform(rows, self.schema).write.parquet(draft.path, partitionBy=self.day)
+            conform(rows, self.schema).write.parquet(draft.path, partitionBy=self.partition_by)
             draft.write_text(MARKER, "")
         return Version(number, scope, draft.path)
 
@@ -141,14 +143,20 @@ class KeyedTable(Table):
 
 
 class DailyTable(Table):
-    """A table divided by day, in which a write replaces a period and leaves other days alone."""
+    """A table of days, in which a write replaces a period and leaves other days alone.
+
+    Each file is sorted by day, so that readers skip other days by Parquet's statistics. A folder per
+    day would cost either another shuffle of every row or a small file per task and day.
+    """
 
     def __init__(self, folder: Folder, schema: str | StructType, day: str) -> None:
-        super().__init__(folder, schema, day)
+        super().__init__(folder, schema)
+        self.day = day
 
     def replace_days(self, rows: DataFrame, period: Period) -> None:
         """Make ``rows`` the content of every day of ``period``, also of days that they lack."""
-        self._write(rows.where(within(self.day, period)), f"{period.first}_{period.last}")
+        days = rows.where(within(self.day, period)).sortWithinPartitions(self.day)
+        self._write(days, f"{period.first}_{period.last}")
 
     def stored_days(self) -> set[date]:
         """The days that ``replace_days`` has stored, with or without rows."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -32,7 +34,7 @@ def jan(day: int) -> date:
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A DataFrame of ``rows``, spread over several partitions."""
+    """A DataFrame of ``rows``."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
@@ -44,6 +46,33 @@ def rows_of(table: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in (table.select(*columns) if columns else table).collect())
 
 
+def by_key(table: DataFrame, key: str, value: str) -> dict:
+    """One column by another, which must be unique."""
+    pairs = table.select(key, value).collect()
+    assert len(dict(pairs)) == len(pairs), f"{key} is repeated"
+    return dict(pairs)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan; the final one if the DataFrame has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
 def write_source(path: Path, source: Source, rows: Iterable[tuple]) -> None:
     """Write flat rows in the nested layout of ``source``. Omitted trailing values are defaults."""
     records = []
@@ -66,17 +95,20 @@ def write_sources(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the raw tables of ``folder`` as views."""
+def duckdb_over(folder: str, **conditions: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with the raw tables of ``folder`` as views, filtered by table name."""
     connection = duckdb.connect()
     for source in ALL_SOURCES:
-        connection.read_parquet(f"{folder}/{source.name}.parquet").create_view(source.name)
+        connection.execute(
+            f"CREATE VIEW {source.name} AS SELECT * FROM '{folder}/{source.name}.parquet' "
+            f"WHERE {conditions.get(source.name, 'true')}"
+        )
     return connection
 
 
-def defined(name: str, folder: str) -> pa.Table:
+def defined(name: str, folder: str, **conditions: str) -> pa.Table:
     """The table ``name`` as its SQL definition computes it."""
-    return duckdb_over(folder).sql(definition(name)).to_arrow_table()
+    return duckdb_over(folder, **conditions).sql(definition(name)).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
@@ -91,7 +123,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if not actual[name].equals(expected[name]):
             pairs = enumerate(zip(actual[name], expected[name]))
             at = next(index for index, (one, other) in pairs if one != other)
-            raise AssertionError(f"{actual[at:at + 1].to_pylist()} != {expected[at:at + 1].to_pylist()}")
+            got, wanted = (table.slice(at, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{name} differs: {got} != {wanted}")
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-8, atol=1e-10, err_msg=name)
