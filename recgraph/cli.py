@@ -61,14 +61,15 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the raw tables, or catalog:<database>")
         command.add_argument(
             "--output",
-            required=_is_required(job, "output"),
+            required=_default(job, "output") is inspect.Parameter.empty,
             help="folder to store the results in; without it, their first rows are printed",
         )
         if "study" in _parameters(job):
             for option, meaning in STUDY_OPTIONS.items():
-                _add_option(command, Study, option, f"{meaning}; ")
+                default = getattr(_default(job, "study"), option)
+                _add_option(command, Study, option, default, f"{meaning}; ")
         for option in _own_options(job):
-            _add_option(command, job, option)
+            _add_option(command, job, option, _default(job, option))
     return parser
 
 
@@ -110,13 +111,13 @@ def _own_options(job: Job) -> list[str]:
     return [name for name in _parameters(job)[2:] if name not in ("study", "output")]
 
 
-def _is_required(job: Job, name: str) -> bool:
+def _default(job: Job, name: str) -> object:
     parameter = inspect.signature(job).parameters.get(name)
-    return parameter is not None and parameter.default is inspect.Parameter.empty
+    return parameter.default if parameter else None
 
 
 def _add_option(
-    command: argparse.ArgumentParser, owner: Callable, name: str, meaning: str = ""
+    command: argparse.ArgumentParser, owner: Callable, name: str, default: object, meaning: str = ""
 ) -> None:
     annotation = typing.get_type_hints(owner)[name]
     kind, *_ = typing.get_args(annotation) or (annotation,)
@@ -124,6 +125,6 @@ def _add_option(
         f"--{name.replace('_', '-')}",
         type=_PARSERS.get(kind, kind),
         nargs="+" if typing.get_origin(annotation) is Sequence else None,
-        default=inspect.signature(owner).parameters[name].default,
+        default=default,
         help=f"{meaning}default: %(default)s",
     )

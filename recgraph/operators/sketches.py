@@ -17,7 +17,9 @@ from recgraph.functions.dates import within
 
 def sketch_by(rows: DataFrame, keys: Sequence[str], member: str, *aggregates: Column) -> DataFrame:
     """Per key, a ``sketch`` of its distinct members, and further aggregates."""
-    return rows.groupBy(*keys).agg(F.theta_sketch_agg(member).alias("sketch"), *aggregates)
+    # Hashed beforehand, because a sketch would skip a member that is empty text.
+    hashed = F.when(F.col(member).isNotNull(), F.xxhash64(member))
+    return rows.groupBy(*keys).agg(F.theta_sketch_agg(hashed).alias("sketch"), *aggregates)
 
 
 def estimated_size(sketch: Column | str) -> Column:

@@ -73,11 +73,11 @@ class Table:
         live = self._live()
         return [version.path for version in self.versions() if version not in live]
 
-    def _live(self, as_of: int | None = None) -> list[Version]:
+    def _live(self) -> list[Version]:
+        """The latest whole copy and the writes after it."""
         live: list[Version] = []
         for version in self.versions():
-            if as_of is None or version.number <= as_of:
-                live = [version] if version.scope == WHOLE else [*live, version]
+            live = [version] if version.scope == WHOLE else [*live, version]
         return live
 
     def _write(self, rows: DataFrame, scope: str, number: int | None = None) -> Version:
@@ -125,12 +125,12 @@ class KeyedTable(Table):
         written = (v for v in self.versions() if (v.number, v.scope) == (number, CHANGES))
         return self._union([self._scan(version) for version in written])
 
-    def read(self, matching: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those that were current after write ``as_of``.
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; none if the table doesn't exist yet.
 
         ``matching`` holds values of some key columns, and narrows the rows before they are merged.
         """
-        live = self._live(as_of)
+        live = self._live()
         if not live:
             return self._union([])
         rows = self._union([self._scan(v).withColumn("_number", F.lit(v.number)) for v in live])

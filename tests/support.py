@@ -5,10 +5,11 @@ from __future__ import annotations
 import io
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from recgraph.definitions import definition
+from recgraph.folders import Folder
 from recgraph.sources.schemas import ALL_SOURCES, ARRIVAL, Source
 
 ARRIVED = datetime(2020, 1, 1, 12)
@@ -53,6 +55,36 @@ def by_key(table: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+def keyed(table: pa.Table, key: Sequence[str]) -> dict[tuple, dict]:
+    """The rows by their key, which must be unique."""
+    rows = {tuple(row[name] for name in key): row for row in table.to_pylist()}
+    assert len(rows) == table.num_rows, f"{key} is repeated"
+    return rows
+
+
+def stored(table: Folder) -> DataFrame:
+    """Every row ever written to a table, read without the library's help."""
+    return table.spark.read.parquet(table.path, recursiveFileLookup=True)
+
+
+class Stop(Exception):
+    """Stands for whatever ends a job midway."""
+
+
+@contextmanager
+def stopping_before_commit(table: str) -> Iterator[None]:
+    """Make every write to the table of that name stop when its rows are written but not marked."""
+    write_text = Folder.write_text
+
+    def write_or_stop(folder: Folder, file_name: str, text: str) -> None:
+        if Path(folder.path).parent.name == table:
+            raise Stop(table)
+        write_text(folder, file_name, text)
+
+    with mock.patch.object(Folder, "write_text", write_or_stop):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
