@@ -28,11 +28,8 @@ class Folder:
 
     def children_with(self, file_name: str) -> list[str]:
         """The names of the subfolders that hold a file called ``file_name``."""
-        if not self.exists():
-            return []
-        files, path = self._resolve()
-        names = [child.getPath().getName() for child in files.listStatus(path)]
-        return [name for name in names if (self / name / file_name).exists()]
+        files, pattern = (self / "*" / file_name)._resolve()
+        return [found.getPath().getParent().getName() for found in files.globStatus(pattern) or []]
 
     def write_text(self, file_name: str, text: str) -> None:
         """Create a small UTF-8 file here. Fails if it exists."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recgraph.config import Period
-from recgraph.scratch import materialize
+from recgraph.scratch import materialize_and_measure
 
 ROWS_PER_SALT = 2_000_000
 SAMPLED_ROWS_PER_SALT = 100
@@ -73,7 +73,11 @@ def salted_lookup(
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
     salts = F.ceil(F.count("*") / fraction / ROWS_PER_SALT).alias("_salts")
     sampled = like.select(F.xxhash64(*on).alias("_hash")).sample(fraction, seed=0)
-    hot = materialize(_hottest(sampled.groupBy("_hash").agg(salts), F.col("_salts")))
+    hot, found = materialize_and_measure(
+        _hottest(sampled.groupBy("_hash").agg(salts), F.col("_salts")), keys=F.count("*")
+    )
+    if not found["keys"]:
+        return lookup(facts, dimension, on, how)
     spread = _with_hot(facts, hot, on).withColumn("_salt", _one_of("_salts", facts.columns))
     copied = _with_hot(dimension, hot, on).withColumn("_salt", _each_of("_salts"))
     return lookup(spread.drop("_salts"), copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")

@@ -45,22 +45,11 @@ def daily_overlaps(sets: DataFrame, owner: str, member: str) -> DataFrame:
 
 
 def daily_overlaps_of(wanted: DataFrame, sets: DataFrame, owner: str, member: str) -> DataFrame:
-    """``daily_overlaps`` for only the pairs and days in ``wanted``, a day set per pair.
-
-    Each pair is listed once. The work is the size of its smaller set, so neither a huge set nor a
-    member of very many sets makes it quadratic.
-    """
-    first, second = pair_columns(owner)
+    """``daily_overlaps`` for only the pairs and days in ``wanted``, one day set per pair."""
     sets = sets.select(owner, member, "block", "days")
-    sizes = sets.groupBy(owner, "block").agg(F.count("*").alias("size"))
-    sized = with_both_owners(wanted, sizes, owner, ["block"])
-    oriented = sized.withColumns(swapped(first, second, F.col("size_1") > F.col("size_2")))
-    smaller_first = materialize(oriented.drop("size_1", "size_2"))
-    matches = common_members(smaller_first, sets, owner, [member], ["block"]).withColumns(
-        {first: F.least(first, second), second: F.greatest(first, second)}
-    )
+    matches = common_members(wanted, sets, owner, [member], ["block"])
     days = in_both(F.col("days"), in_both(F.col("days_1"), F.col("days_2")))
-    return count_by_day(matches, [first, second], common=days)
+    return count_by_day(matches, pair_columns(owner), common=days)
 
 
 def common_members(
@@ -70,11 +59,23 @@ def common_members(
     member: Sequence[str],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per pair and common member, found by probing the second set with the first."""
+    """One row per given pair and common member, smaller id first. ``members`` is a stored table.
+
+    Each pair walks through its smaller set and probes the larger, so neither a huge set nor a member
+    of very many sets makes the work quadratic. Further columns of ``members`` come back suffixed
+    ``_1`` for the walked set and ``_2`` for the probed one.
+    """
     first, second = pair_columns(owner)
+    sizes = members.groupBy(owner, *within).agg(F.count("*").alias("_size"))
+    smaller_first = materialize(
+        with_both_owners(pairs, sizes, owner, within)
+        .withColumns(swapped(first, second, F.col("_size_1") > F.col("_size_2")))
+        .drop("_size_1", "_size_2")
+    )
     shared = [*member, *within]
-    probes = tiled_join(pairs, renamed(members, "{}_1", shared), [first, *within])
-    return lookup(probes, renamed(members, "{}_2", shared), [second, *shared], "inner")
+    probes = tiled_join(smaller_first, renamed(members, "{}_1", shared), [first, *within])
+    matches = lookup(probes, renamed(members, "{}_2", shared), [second, *shared], "inner")
+    return matches.withColumns({first: F.least(first, second), second: F.greatest(first, second)})
 
 
 def with_both_owners(

@@ -1,7 +1,7 @@
 """Finding similar sets without comparing every two that intersect.
 
-Sets are stored as distinct rows of an ``owner`` and a member, and pairs are named as in
-``recgraph.operators.overlap``.
+``members`` is always a stored table with one row per ``owner`` and member, and pairs are named as
+in ``recgraph.operators.overlap``.
 """
 
 from __future__ import annotations
@@ -12,65 +12,111 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recgraph.operators.joins import lookup, tiled_join
-from recgraph.operators.overlap import common_members, pair_columns, swapped
-from recgraph.operators.ranking import with_preceding
+from recgraph.functions.values import jaccard
+from recgraph.operators.joins import lookup, salted_lookup, tiled_join
+from recgraph.operators.overlap import (
+    both_directions,
+    common_members,
+    overlaps,
+    pair_columns,
+    with_both_owners,
+)
+from recgraph.operators.ranking import top_per_group, with_preceding
 from recgraph.operators.shaping import renamed
-from recgraph.scratch import materialize
+from recgraph.scratch import materialize, materialize_all
+
+# Decides only which way ``nearest_sets`` counts a member, not what it returns.
+BUSY_MEMBER_SETS = 128
 
 
 def similar_sets(
-    members: DataFrame, owner: str, member: Sequence[str], min_jaccard: float, min_size: int = 1
+    members: DataFrame,
+    owner: str,
+    member: Sequence[str],
+    min_jaccard: float,
+    min_size: int = 1,
+    min_common: int = 1,
 ) -> DataFrame:
     """Exactly the pairs whose Jaccard similarity is at least ``min_jaccard``, smaller id first.
 
     Each comes with ``size_1``, ``size_2`` and its ``common`` members. This is prefix filtering with
     positions (Xiao, Wang, Lin and Yu, 2008). With all members ordered from rare to popular, two
-    similar sets must meet in a member after which both still have enough left to reach the
+    similar sets must meet in a member from which on both still have enough left to reach the
     threshold. Popular members come last, so they count towards the similarity but almost never
     bring sets together.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
-    threshold = Fraction(min_jaccard).limit_denominator(10_000)
+    threshold = Fraction(min_jaccard).limit_denominator(1_000_000)
     first, second = pair_columns(owner)
     size, left = F.col("size"), F.col("left")
+    both_sizes = F.col("size_1"), F.col("size_2")
 
-    def reaches(common: Column, size_1: Column, size_2: Column) -> Column:
+    def suffices(common: Column, size_1: Column, size_2: Column) -> Column:
         union = size_1 + size_2 - common
-        return common * threshold.denominator >= union * threshold.numerator
+        return (common >= min_common) & (common * threshold.denominator >= union * threshold.numerator)
 
-    members = materialize(members)
     sizes = members.groupBy(owner).agg(F.count("*").alias("size")).where(size >= min_size)
-    sets = lookup(members, sizes, [owner], "inner")
-    holders = sets.groupBy(*member).agg(F.count("*").alias("holders")).where("holders > 1")
-    popular_first = [F.desc("holders"), *member]
-    shared = with_preceding(lookup(sets, holders, member, "inner"), [owner], popular_first, F.lit(1))
+    holders = members.groupBy(*member).agg(F.count("*").alias("holders")).where("holders > 1")
+    sized = salted_lookup(members, sizes, [owner], "inner")
+    shared = salted_lookup(sized, holders, member, "inner", like=members)
+    shared = with_preceding(shared, [owner], [F.desc("holders"), *member], F.lit(1))
 
     ranked = shared.select(owner, *member, size, (F.col("preceding") + 1).alias("left"))
-    as_larger = materialize(ranked.where(reaches(left, size, left)))
-    as_smaller = as_larger.where(reaches(left, size, size))
-    meetings = tiled_join(
-        renamed(as_smaller, "{}_1", member), renamed(as_larger, "{}_2", member), member
+    as_larger = materialize(ranked.where(suffices(left, size, left)))
+    as_smaller = as_larger.where(suffices(left, size, size))
+    candidates = (
+        tiled_join(renamed(as_smaller, "{}_1", member), renamed(as_larger, "{}_2", member), member)
+        .where(F.struct("size_1", first) < F.struct("size_2", second))
+        .where(suffices(F.least("left_1", "left_2"), *both_sizes))
+        .select(first, second)
+        .distinct()
     )
-    pair = [first, second, "size_1", "size_2"]
-    sizes_of_pair = F.col("size_1"), F.col("size_2")
-    candidates = meetings.where(
-        (F.struct("size_1", first) < F.struct("size_2", second))
-        & reaches(F.least("left_1", "left_2"), *sizes_of_pair)
+    matches = common_members(candidates, shared.select(owner, *member), owner, member)
+    counted = matches.groupBy(first, second).agg(F.count("*").alias("common"))
+    return (
+        with_both_owners(counted, sizes, owner)
+        .where(suffices(F.col("common"), *both_sizes))
+        .select(first, second, *both_sizes, "common")
+    )
+
+
+def nearest_sets(members: DataFrame, owner: str, member: str, count: int) -> DataFrame:
+    """Exactly each first set's ``count`` most similar others, with their ``position``.
+
+    They are ordered by ``jaccard``, then by ``common`` members, then by id. Busy members, those of
+    very many sets, don't pair all of their sets up. Among sets with the same busy members, a smaller
+    one is always at least as close as one that has nothing else in common with the first. So only
+    the smallest few of each such class are paired through busy members, and for all other pairs the
+    busy members are counted afterwards.
+    """
+    first, second = pair = pair_columns(owner)
+    busy_members = members.groupBy(member).count().where(F.col("count") > BUSY_MEMBER_SETS)
+    marked = materialize(salted_lookup(members, busy_members.toDF(member, "busy"), [member]))
+    is_busy = F.col("busy").isNotNull()
+    busy = marked.where(is_busy).select(owner, member)
+    sets, quiet_pairs = materialize_all(
+        marked.groupBy(owner).agg(
+            F.count("*").alias("size"), F.bit_xor(F.when(is_busy, F.xxhash64(member))).alias("class")
+        ),
+        overlaps(marked.where(~is_busy), owner, member).where(F.col(first) != F.col(second)),
     )
-    candidates = materialize(candidates.select(*pair).distinct())
 
-    verified = (
-        common_members(candidates, shared.select(owner, *member), owner, member)
+    smallest = top_per_group(sets, ["class"], ["size", owner], count + 1)
+    of_smallest = materialize(lookup(busy, smallest, [owner], "semi").toDF(second, member))
+    with_smallest = tiled_join(busy.toDF(first, member), of_smallest, [member]).groupBy(*pair).count()
+    on_quiet_pairs = common_members(quiet_pairs, busy, owner, [member]).groupBy(*pair).count()
+    counted = (
+        both_directions(quiet_pairs.unionByName(on_quiet_pairs, allowMissingColumns=True), *pair)
+        .unionByName(with_smallest, allowMissingColumns=True)
+        .where(F.col(first) != F.col(second))
         .groupBy(*pair)
-        .agg(F.count("*").alias("common"))
-        .where(reaches(F.col("common"), *sizes_of_pair))
+        .agg((F.zeroifnull(F.max("common")) + F.zeroifnull(F.max("count"))).alias("common"))
     )
-    reverse = F.col(first) > F.col(second)
-    return verified.withColumns(
-        {**swapped(first, second, reverse), **swapped("size_1", "size_2", reverse)}
+    scored = with_both_owners(counted, sets, owner).select(
+        *pair, "common", jaccard("common", "size_1", "size_2").alias("jaccard")
     )
+    return top_per_group(scored, [first], [F.desc("jaccard"), F.desc("common"), second], count)
 
 
 def minhash_candidates(

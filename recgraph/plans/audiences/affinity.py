@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from recgraph.config import STUDY, Study
 from recgraph.functions.values import jaccard
 from recgraph.operators.daysets import count_by_day
-from recgraph.operators.overlap import both_directions, overlaps, with_both_owners
-from recgraph.operators.ranking import top_per_group
-from recgraph.operators.similarity import similar_sets
+from recgraph.operators.similarity import nearest_sets, similar_sets
 from recgraph.plans.export.audiences import (
     as_reported,
     build_audiences,
@@ -20,29 +18,23 @@ from recgraph.plans.export.audiences import (
 )
 from recgraph.plans.export.edges import build_edges
 from recgraph.plans.export.leanings import LEANING_PAIR, daily_leanings, with_leanings
-from recgraph.scratch import materialize_all
+from recgraph.scratch import materialize, materialize_all
 from recgraph.sources.readers import Sources
 
-
-def audience_links(members: DataFrame) -> DataFrame:
-    """Every two channels with ``common`` users, once, with both audience sizes and ``jaccard``."""
-    pairs = overlaps(members, "channel_id", "user_id").where("channel_id_1 != channel_id_2")
-    sizes = members.groupBy("channel_id").agg(F.count("*").alias("users"))
-    sized = with_both_owners(pairs, sizes, "channel_id")
-    return sized.withColumn("jaccard", jaccard("common", "users_1", "users_2"))
+# Accounts are compared from this many posts, and post alike from this similarity.
+MIN_POSTS = 10
+MIN_POST_JACCARD = 0.7
 
 
 def nearest_channels(members: DataFrame, neighbours: int) -> DataFrame:
     """Each channel's closest ``neighbours`` by the Jaccard similarity of their audiences."""
-    links = both_directions(audience_links(members), "channel_id_1", "channel_id_2").select(
+    return nearest_sets(members, "channel_id", "user_id", neighbours).select(
         F.col("channel_id_1").alias("channel_id"),
+        "position",
         F.col("channel_id_2").alias("neighbour_id"),
         F.col("common").alias("common_users"),
         "jaccard",
     )
-    closest_first = [F.desc("jaccard"), F.desc("common_users"), "neighbour_id"]
-    nearest = top_per_group(links, ["channel_id"], closest_first, neighbours)
-    return nearest.select("channel_id", "position", "neighbour_id", "common_users", "jaccard")
 
 
 def daily_active_users(audiences: DataFrame) -> DataFrame:
@@ -75,7 +67,7 @@ def overlap_lift(pairs: DataFrame, active_users: DataFrame, leanings: DataFrame)
 
 def alike_accounts(shares: DataFrame, min_posts: int, min_jaccard: float) -> DataFrame:
     """All pairs of accounts whose sets of posts, a post being a link and a day, are that similar."""
-    posts = shares.select("user_id", "url", "creation_date").dropna().distinct()
+    posts = materialize(shares.select("user_id", "url", "creation_date").dropna().distinct())
     pairs = similar_sets(posts, "user_id", ["url", "creation_date"], min_jaccard, min_posts)
     return pairs.select(
         F.col("user_id_1").alias("user_1"),
@@ -107,7 +99,10 @@ def overlap_lift_by_leaning(spark: SparkSession, data_dir: str, study: Study = S
 
 
 def coordinated_sharers(
-    spark: SparkSession, data_dir: str, min_posts: int = 10, min_jaccard: float = 0.7
+    spark: SparkSession,
+    data_dir: str,
+    min_posts: int = MIN_POSTS,
+    min_jaccard: float = MIN_POST_JACCARD,
 ) -> DataFrame:
     """Find accounts that post nearly the same links on the same days, and so inflate audiences."""
     return alike_accounts(Sources(spark, data_dir).shares, min_posts, min_jaccard)

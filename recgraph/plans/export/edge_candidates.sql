@@ -1,14 +1,5 @@
 -- Every crawled recommendation of the study with every combination of its videos' metadata.
-WITH described AS (
-    SELECT
-        v.id AS video_id,
-        concat(v.snippet.publishedat, v.snippet.channelid) <> '' AS has_details,
-        if(has_details, v.snippet.publishedat, NULL) AS published_at,
-        if(has_details, v.snippet.channelid, NULL) AS channel_id,
-        nullif(c.title, 'Null Value') AS category
-    FROM video_snippets v
-    JOIN video_categories c ON c.id = coalesce(v.snippet.categoryid, 'NULL')
-)
+-- uses: video_versions
 SELECT
     r.creation_date AS recommendation_date,
     s.video_id AS seed_video_id,
@@ -21,6 +12,6 @@ SELECT
     t.category AS category_recommended,
     r.rank
 FROM related_videos r
-JOIN described s ON s.video_id = r.relatedtovideoid
-JOIN described t ON t.video_id = r.id.videoid
+JOIN video_versions s ON s.video_id = r.relatedtovideoid
+JOIN video_versions t ON t.video_id = r.id.videoid
 WHERE r.creation_date BETWEEN DATE '2019-10-20' AND DATE '2020-02-20'

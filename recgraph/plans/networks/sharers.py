@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recgraph.config import LEFT, RIGHT, STUDY, Study
+from recgraph.functions.values import jaccard
 from recgraph.operators.graphs.communities import WeightedGraph
-from recgraph.operators.graphs.components import connected_components, name_groups
+from recgraph.operators.graphs.components import connected_components, name_groups, with_both_ends
 from recgraph.operators.graphs.walks import propagate_through_members
-from recgraph.plans.audiences.affinity import audience_links
+from recgraph.operators.overlap import overlaps
+from recgraph.operators.similarity import similar_sets
 from recgraph.plans.export.audiences import last_window_members
 from recgraph.plans.export.leanings import latest_leanings
 from recgraph.scratch import materialize
@@ -24,9 +26,8 @@ _AS_LINK = {"channel_id_1": "src", "channel_id_2": "dst", "common": "weight"}
 
 def strong_overlap_components(members: DataFrame, min_common: int, min_jaccard: float) -> DataFrame:
     """Each channel with the component that strongly overlapping audiences connect it to."""
-    links = audience_links(members).withColumnsRenamed(_AS_LINK)
-    groups = connected_components(_strong(links, min_common, min_jaccard))
-    named = name_groups(_channels(members), groups)
+    strong = similar_sets(members, "channel_id", ["user_id"], min_jaccard, min_common=min_common)
+    named = name_groups(_channels(members), connected_components(strong.withColumnsRenamed(_AS_LINK)))
     return named.toDF("channel_id", "component_id", "component_size")
 
 
@@ -35,9 +36,13 @@ def modularity_communities(members: DataFrame) -> DataFrame:
 
     The search starts from the strong-overlap components, so it can only improve on them.
     """
-    links = materialize(audience_links(members).withColumnsRenamed(_AS_LINK))
-    start = connected_components(_strong(links, MIN_COMMON_USERS, MIN_JACCARD))
-    division = WeightedGraph(links).communities(start)
+    pairs = materialize(overlaps(members, "channel_id", "user_id").withColumnsRenamed(_AS_LINK))
+    links = pairs.where("src != dst")
+    sizes = pairs.where("src = dst").select(F.col("src").alias("node"), F.col("weight").alias("size"))
+    strong = with_both_ends(links.where(F.col("weight") >= MIN_COMMON_USERS), sizes).where(
+        jaccard("weight", "src_size", "dst_size") >= MIN_JACCARD
+    )
+    division = WeightedGraph(links).communities(connected_components(strong))
     return (
         name_groups(_channels(members), division.groups)
         .toDF("channel_id", "community_id", "community_size")
@@ -92,7 +97,3 @@ def leaning_propagation(
 
 def _channels(members: DataFrame) -> DataFrame:
     return members.select(F.col("channel_id").alias("node")).distinct()
-
-
-def _strong(links: DataFrame, min_common: int, min_jaccard: float) -> DataFrame:
-    return links.where((F.col("weight") >= min_common) & (F.col("jaccard") >= min_jaccard))

@@ -1,14 +1,14 @@
-"""Faults of the collectors: repeated keys, outages and verdicts that depend on the anchor."""
+"""Faults of the collectors: repeated keys, outages, delays and verdicts that depend on the anchor."""
 
 from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recgraph.config import STUDY, Period, Study
-from recgraph.functions.dates import calendar, window_bounds, within
+from recgraph.functions.dates import calendar, days_between, window_bounds, within
 from recgraph.operators.daysets import count_by_day, day_sets
 from recgraph.operators.joins import tiled_join
 from recgraph.operators.keys import repeated_keys
@@ -82,6 +82,20 @@ def window_calendar(shares: DataFrame, study: Study) -> DataFrame:
     )
 
 
+def delay_profile(rows: DataFrame, source: Source) -> DataFrame:
+    """A dated table's rows by days of delay, and the share that had arrived after that many."""
+    delay = days_between(source.day, F.to_date(ARRIVAL)).alias("delay_days")
+    delays = (
+        rows.dropna(subset=source.day)
+        .groupBy(F.lit(source.name).alias("source"), delay)
+        .agg(F.count("*").alias("row_count"))
+    )
+    # One row per length of delay, which the calendar bounds.
+    whole = Window.partitionBy("source")
+    so_far, total = (F.sum("row_count").over(span) for span in (whole.orderBy("delay_days"), whole))
+    return delays.withColumn("arrived_share", so_far / total)
+
+
 def verdict_pairs(classifications: DataFrame) -> DataFrame:
     """How often each two anchors gave each two verdicts to the same channel on the same day."""
     judged = ["related_date", "channel_id"]
@@ -108,6 +122,14 @@ def share_window_calendar(spark: SparkSession, data_dir: str, study: Study = STU
     return window_calendar(Sources(spark, data_dir).shares, study)
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each dated table's rows arrive, to decide how long a release should wait."""
+    sources = Sources(spark, data_dir)
+    dated = [source for source in schemas.ALL_SOURCES if source.day and ARRIVAL in source.fields]
+    profiles = [delay_profile(sources.read(source), source) for source in dated]
+    return functools.reduce(DataFrame.unionByName, profiles)
+
+
 def anchor_agreement(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Show how far the labels depend on the anchor, by comparing verdicts across anchors."""
     classifications = Sources(spark, data_dir).classifications

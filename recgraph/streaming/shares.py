@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from recgraph.config import STUDY, Study
 from recgraph.folders import Folder
 from recgraph.operators.joins import lookup
-from recgraph.plans.export.shares import CHANNEL_SHARE_SCHEMA, trace_shares
+from recgraph.plans.export.shares import CHANNEL_SHARE, CHANNEL_SHARE_SCHEMA, trace_shares
 from recgraph.plans.upkeep.audiences import AudienceStore
 from recgraph.scratch import materialize
 from recgraph.sources.schemas import ARRIVAL
 from recgraph.sources.tables import KeyedTable
-from recgraph.streaming.running import merging_into, run
+from recgraph.streaming.running import CHECKPOINT, first_sightings, run
 
 
 class ResolutionStore:
@@ -79,10 +79,10 @@ def follow_channel_shares(
     ``links`` is the fixed table of channels per link. Viral links are spread over tasks if ``like``
     shows them, for example as the shares received so far.
     """
-    path = (folder / "streamed_channel_shares").path
-    traced = trace_shares(shares.dropna(subset="creation_date"), links, like).dropDuplicates()
-    run(traced.writeStream.format("parquet").option("path", path), folder, "channel_shares", every)
-    return folder.spark.read.schema(CHANNEL_SHARE_SCHEMA).parquet(path)
+    table = KeyedTable(folder / "channel_share_history", CHANNEL_SHARE_SCHEMA, CHANNEL_SHARE)
+    new = first_sightings(trace_shares(shares.dropna(subset="creation_date"), links, like))
+    run(new, lambda batch, _number: table.upsert(batch), table.folder / CHECKPOINT, every)
+    return table.read()
 
 
 def follow_audiences(
@@ -94,8 +94,11 @@ def follow_audiences(
 ) -> DataFrame:
     """Keep each channel's exact rolling audience current; a late share revises all of its days."""
     audiences = AudienceStore(folder, study)
-    writer = merging_into(shares, lambda batch: audiences.merge(trace_shares(batch, links)))
-    run(writer, audiences.folder, "audiences", every)
+
+    def merge(batch: DataFrame, _number: int) -> None:
+        audiences.merge(trace_shares(batch, links))
+
+    run(shares.drop(ARRIVAL), merge, audiences.folder / CHECKPOINT, every)
     return audiences.read()
 
 
@@ -112,5 +115,6 @@ def follow_resolutions(
     usable = resolved.dropna().where(F.col("validated_url") != "")
     arrivals = shared.unionByName(usable, allowMissingColumns=True)
     stored = ResolutionStore(folder, patience_hours)
-    run(merging_into(arrivals, stored.merge), folder, "resolutions", every)
+    checkpoint = stored.outcomes.folder / CHECKPOINT
+    run(arrivals, lambda batch, _number: stored.merge(batch), checkpoint, every)
     return stored.outcomes.read()

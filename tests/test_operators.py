@@ -14,13 +14,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from recgraph import Period
-from recgraph.operators import joins
+from recgraph.operators import joins, similarity
 from recgraph.operators.counters import previous_value, with_gains
 from recgraph.operators.daysets import count_by_day, day_sets
 from recgraph.operators.keys import RepeatedKeyError, require_unique, settle_keys
 from recgraph.operators.overlap import daily_overlaps, daily_overlaps_of
 from recgraph.operators.ranking import exact_median, with_preceding
-from recgraph.operators.similarity import similar_sets
+from recgraph.operators.similarity import nearest_sets, similar_sets
 from recgraph.operators.sketches import estimated_size, rolling_sketches, sketch_by
 from recgraph.scratch import materialize
 from tests.support import by_key, frame, jan, rows_of, settings
@@ -105,6 +105,24 @@ def test_similar_sets_misses_no_pair(spark, threshold):
         assert rows_of(similar_sets(rows, "owner", ["item"], float(threshold), 2)) == expected
 
 
+@pytest.mark.parametrize("busy_from", [0, 20, 1000])
+def test_nearest_sets_are_exact_whichever_members_count_as_busy(spark, monkeypatch, busy_from):
+    monkeypatch.setattr(similarity, "BUSY_MEMBER_SETS", busy_from)
+    rng = random.Random(7)
+    robots = [-1, -2, -3]
+    sets = {
+        f"s{n}": {*rng.sample(range(300), rng.randint(0, 5)), *rng.sample(robots, rng.randint(0, 3))}
+        for n in range(150)
+    }
+    expected = Counter()
+    for one, a in sets.items():
+        others = [(-len(a & b) / len(a | b), -len(a & b), other) for other, b in sets.items() if a & b]
+        closest = sorted(entry for entry in others if entry[2] != one)[:3]
+        expected.update((one, other, -n, -j, place) for place, (j, n, other) in enumerate(closest, 1))
+    rows = frame(spark, "owner string, item int", [(s, i) for s in sets for i in sets[s]])
+    assert rows_of(nearest_sets(rows, "owner", "item", 3)) == expected
+
+
 def test_preceding_totals_and_medians_span_partitions(spark):
     rng = random.Random(2)
     rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), n, rng.randrange(9)) for n in range(500)]
