@@ -99,7 +99,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("recgraph").setLevel(logging.INFO)
-    with build_session() as spark:
+    with build_session(settings={"spark.app.name": arguments.job.__name__}) as spark:
         run(spark, arguments)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,11 +34,14 @@ class Folder:
     def write_text(self, file_name: str, text: str) -> None:
         """Create a small UTF-8 file here. Fails if it exists."""
         files, path = (self / file_name)._resolve()
-        stream = files.create(path, False)
-        try:
+        with closing(files.create(path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+
+    def read_text(self, file_name: str) -> str:
+        """The content of a small UTF-8 file here."""
+        files, path = (self / file_name)._resolve()
+        with closing(files.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

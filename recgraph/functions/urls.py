@@ -1,4 +1,8 @@
-"""The parts of a web address. A malformed address gives null, never an error."""
+"""The parts of a web address.
+
+An address is malformed unless it follows RFC 2396, though non-ASCII letters are allowed outside
+the host. A malformed address gives null, never an error.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Around the host: an optional scheme, two slashes and an optional user name; an optional port.
-_BEFORE_HOST = r"^(?:[^:/?#]+:)?//(?:[^/?#@]*+@)*+"
-_AFTER_HOST = r"(?::\d*)?(?:[/?#]|$)"
-_NOT_ASCII = r"[^\x00-\x7F]"
+_BEFORE_HOST = r"^(?:[^:/?#]++:)?//(?:[^/?#@]*+@)*+"
+_AFTER_HOST = r"(?::\d*+)?(?:[/?#]|$)"
 
 
 def url_host(url: Column) -> Column:
     """The host as written, without user name or port; null where no ``//`` introduces one."""
-    return F.when(_part(url, "AUTHORITY").isNotNull(), F.nullif(_written_host(url), F.lit("")))
+    host = F.regexp_extract(url, f"{_BEFORE_HOST}([^/?#:]++){_AFTER_HOST}", 1)
+    return F.when((host != "") & _part(url, "AUTHORITY").isNotNull(), host)
 
 
 def url_path(url: Column) -> Column:
@@ -30,14 +34,15 @@ def url_parameter(url: Column, name: str) -> Column:
 
 def parameter_on_host(url: Column, host: str, name: str) -> Column:
     """``url_parameter`` for addresses on exactly ``host``. Others are not even parsed."""
-    on_host = url.rlike(f"{_BEFORE_HOST}{re.escape(host)}{_AFTER_HOST}")
-    return F.when(on_host, F.try_url_decode(F.try_parse_url(url, F.lit("QUERY"), F.lit(name))))
-
-
-def _written_host(url: Column) -> Column:
-    return F.regexp_extract(url, f"{_BEFORE_HOST}([^/?#]*?){_AFTER_HOST}", 1)
+    on_host = url.startswith(f"https://{host}/") | (
+        url.contains(host) & url.rlike(f"{_BEFORE_HOST}{re.escape(host)}{_AFTER_HOST}")
+    )
+    return F.when(on_host, url_parameter(url, name))
 
 
 def _part(url: Column, part: str, key: Column | None = None) -> Column:
-    # Spark's parser lets non-ASCII letters pass in the host, where they make an address invalid.
-    return F.when(~_written_host(url).rlike(_NOT_ASCII), F.try_parse_url(url, F.lit(part), key))
+    # Spark's parser is laxer in two points: square brackets, and non-ASCII letters in the host.
+    has_brackets = url.contains("[") | url.contains("]")
+    not_ascii = F.octet_length(url) != F.length(url)
+    foreign_host = not_ascii & url.rlike(_BEFORE_HOST + r"[^/?#]*[^\x00-\x7F]")
+    return F.when(~has_brackets & ~foreign_host, F.try_parse_url(url, F.lit(part), key))

@@ -42,7 +42,7 @@ def with_blocks(rows: DataFrame, day: str, period: Period, length: int) -> DataF
 
 
 def days_from(day: Column, length: int, period: Period) -> Column:
-    """The bits of the row's ``block`` for ``length`` days from ``day``, cut off after ``period``."""
+    """The bits of the row's ``block`` for ``length`` days from ``day``, within ``period``."""
     offset = F.datediff(day, "block")
     low = F.greatest(offset, F.lit(0))
     high = F.least(
@@ -55,7 +55,7 @@ def days_from(day: Column, length: int, period: Period) -> Column:
 
 
 def cut_by_block(sets: DataFrame, period: Period, part: Period) -> list[tuple[Period, DataFrame]]:
-    """For each block of ``period`` that ``part`` touches, the common days and the sets cut to them."""
+    """For each block of ``period`` in ``part``, their common days and the sets cut to those."""
     if part.first < period.first or part.last > period.last:
         raise ValueError(f"{part} reaches beyond {period}")
     pieces = []

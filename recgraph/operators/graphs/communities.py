@@ -51,7 +51,8 @@ class WeightedGraph:
         self.strength = measured["strength"] or 1
         # A weightless loop makes every node weigh up its own group, too.
         stays = self.nodes.select("node", "node", F.lit(0)).toDF(*arcs.columns)
-        self.arcs = materialize(lookup(arcs.union(stays), self.nodes.toDF("dst", "strength"), ["dst"]))
+        receivers = self.nodes.withColumnRenamed("node", "dst")
+        self.arcs = materialize(lookup(arcs.union(stays), receivers, ["dst"]))
 
     def divide(self, groups: DataFrame | None = None) -> Division:
         """Assess a grouping. Nodes that it lacks, by default all, are alone."""
@@ -88,7 +89,9 @@ class WeightedGraph:
             division = self.divide(connected_components(inside))
             if division.movers <= tolerance * self.size:
                 break
-        return division if division.modularity >= 0 else self.divide(connected_components(self.links))
+        if division.modularity < 0:
+            return self.divide(connected_components(self.links))
+        return division
 
     def _assess(self, nodes: DataFrame) -> Division:
         volumes = nodes.groupBy("group").agg(F.sum("strength").alias("volume"))
@@ -96,7 +99,7 @@ class WeightedGraph:
         offers = (
             lookup(self.arcs, senders.withColumnRenamed("node", "src"), ["src"], "inner")
             .groupBy(F.col("dst").alias("node"), "strength", "group", "volume")
-            .agg(F.sum("weight").alias("ties"), F.bool_or(F.col("src") == F.col("dst")).alias("own"))
+            .agg(F.sum("weight").alias("ties"), F.bool_or(F.expr("src = dst")).alias("own"))
         )
         strength, own = F.col("strength").cast("decimal(19)"), F.col("own")
         others = F.when(own, F.col("volume") - F.col("strength")).otherwise(F.col("volume"))

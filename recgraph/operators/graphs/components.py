@@ -25,7 +25,9 @@ def name_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """
     names = groups.groupBy("group").agg(F.min("node").alias("name"), F.count("*").alias("size"))
     return nodes.join(lookup(groups, names, ["group"], "inner"), "node", "left").select(
-        "node", F.coalesce("name", "node").alias("group"), F.coalesce("size", F.lit(1)).alias("size")
+        "node",
+        F.coalesce("name", "node").alias("group"),
+        F.coalesce("size", F.lit(1)).alias("size"),
     )
 
 
@@ -118,7 +120,8 @@ def _least_relatives(links: DataFrame) -> DataFrame:
     )
     while True:
         for _ in range(SPREADS_PER_QUERY):
-            sent = lookup(arcs, marks.withColumnRenamed("node", "src"), ["backward", "src"], "inner")
+            senders = marks.withColumnRenamed("node", "src")
+            sent = lookup(arcs, senders, ["backward", "src"], "inner")
             marks = sent.groupBy(*by_receiver).agg(
                 F.min("mark").alias("mark"),
                 F.min(F.when(own, F.col("mark"))).alias("earlier"),

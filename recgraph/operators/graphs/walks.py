@@ -100,7 +100,9 @@ def propagate_through_members(members: DataFrame, fixed: DataFrame, iterations:
     """
     degrees = members.groupBy("member").agg((F.count("*") - 1).alias("others")).where("others > 0")
     connecting = materialize(lookup(members, degrees, ["member"], "inner"))
-    reach = connecting.groupBy("node").agg(F.count("*").alias("ties"), F.sum("others").alias("total"))
+    reach = connecting.groupBy("node").agg(
+        F.count("*").alias("ties"), F.sum("others").alias("total")
+    )
     values = [name for name in fixed.columns if name != "node"]
     nodes = materialize(
         members.select("node")

@@ -90,7 +90,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     the tiles are shuffled independently. Every match lies in exactly one tile.
     """
     hashed = F.xxhash64(*on).alias("_hash")
-    sides = left.select(hashed, F.lit(True).alias("_left")).union(right.select(hashed, F.lit(False)))
+    sides = left.select(hashed, F.lit(True).alias("_left"))
+    sides = sides.union(right.select(hashed, F.lit(False)))
     grids = sides.groupBy("_hash").agg(
         F.greatest(F.ceil(F.count_if(F.col("_left")) / TILE_ROWS), F.lit(1)).alias("_height"),
         F.greatest(F.ceil(F.count_if(~F.col("_left")) / TILE_ROWS), F.lit(1)).alias("_width"),

@@ -51,7 +51,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def greatest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """Per key, the greatest combination of the ``order`` columns (null lowest) and ``aggregates``."""
+    """Per key, the greatest combination of the ``order`` columns, null lowest, and aggregates."""
     best = rows.groupBy(*key).agg(F.max(F.struct(*order)).alias("_best"), *aggregates)
     return best.select(*key, "_best.*", *best.columns[len(key) + 1 :])
 

@@ -41,7 +41,8 @@ def overlaps(members: DataFrame, owner: str, member: str) -> DataFrame:
 def daily_overlaps(sets: DataFrame, owner: str, member: str) -> DataFrame:
     """``overlaps`` for every ``day``, from the day sets on which each membership holds."""
     matches = _co_members(sets.select(owner, member, "block", "days"), owner, [member, "block"])
-    return count_by_day(matches, pair_columns(owner), common=in_both(F.col("days_1"), F.col("days_2")))
+    days = in_both(F.col("days_1"), F.col("days_2"))
+    return count_by_day(matches, pair_columns(owner), common=days)
 
 
 def daily_overlaps_of(wanted: DataFrame, sets: DataFrame, owner: str, member: str) -> DataFrame:
@@ -61,7 +62,7 @@ def common_members(
 ) -> DataFrame:
     """One row per given pair and common member, smaller id first. ``members`` is a stored table.
 
-    Each pair walks through its smaller set and probes the larger, so neither a huge set nor a member
+    Each pair walks its smaller set and probes the larger, so neither a huge set nor a member
     of very many sets makes the work quadratic. Further columns of ``members`` come back suffixed
     ``_1`` for the walked set and ``_2`` for the probed one.
     """

@@ -54,7 +54,8 @@ def similar_sets(
 
     def suffices(common: Column, size_1: Column, size_2: Column) -> Column:
         union = size_1 + size_2 - common
-        return (common >= min_common) & (common * threshold.denominator >= union * threshold.numerator)
+        similar = common * threshold.denominator >= union * threshold.numerator
+        return similar & (common >= min_common)
 
     sizes = members.groupBy(owner).agg(F.count("*").alias("size")).where(size >= min_size)
     holders = members.groupBy(*member).agg(F.count("*").alias("holders")).where("holders > 1")
@@ -85,7 +86,7 @@ def nearest_sets(members: DataFrame, owner: str, member: str, count: int) -> Dat
     """Exactly each first set's ``count`` most similar others, with their ``position``.
 
     They are ordered by ``jaccard``, then by ``common`` members, then by id. Busy members, those of
-    very many sets, don't pair all of their sets up. Among sets with the same busy members, a smaller
+    very many sets, don't pair up all their sets. Among sets with the same busy members, a smaller
     one is always at least as close as one that has nothing else in common with the first. So only
     the smallest few of each such class are paired through busy members, and for all other pairs the
     busy members are counted afterwards.
@@ -97,14 +98,16 @@ def nearest_sets(members: DataFrame, owner: str, member: str, count: int) -> Dat
     busy = marked.where(is_busy).select(owner, member)
     sets, quiet_pairs = materialize_all(
         marked.groupBy(owner).agg(
-            F.count("*").alias("size"), F.bit_xor(F.when(is_busy, F.xxhash64(member))).alias("class")
+            F.count("*").alias("size"),
+            F.bit_xor(F.when(is_busy, F.xxhash64(member))).alias("class"),
         ),
         overlaps(marked.where(~is_busy), owner, member).where(F.col(first) != F.col(second)),
     )
 
     smallest = top_per_group(sets, ["class"], ["size", owner], count + 1)
     of_smallest = materialize(lookup(busy, smallest, [owner], "semi").toDF(second, member))
-    with_smallest = tiled_join(busy.toDF(first, member), of_smallest, [member]).groupBy(*pair).count()
+    meetings = tiled_join(busy.toDF(first, member), of_smallest, [member])
+    with_smallest = meetings.groupBy(*pair).count()
     on_quiet_pairs = common_members(quiet_pairs, busy, owner, [member]).groupBy(*pair).count()
     counted = (
         both_directions(quiet_pairs.unionByName(on_quiet_pairs, allowMissingColumns=True), *pair)
@@ -137,6 +140,6 @@ def minhash_candidates(
     signatures = banded.groupBy(owner, "band").agg(F.xxhash64(*minima).alias("bucket"))
     buckets = materialize(signatures.drop("band"))
     meetings = tiled_join(
-        buckets.withColumnRenamed(owner, first), buckets.withColumnRenamed(owner, second), ["bucket"]
+        renamed(buckets, "{}_1", ["bucket"]), renamed(buckets, "{}_2", ["bucket"]), ["bucket"]
     )
     return meetings.where(F.col(first) < F.col(second)).select(first, second).distinct()

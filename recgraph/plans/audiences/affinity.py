@@ -66,7 +66,7 @@ def overlap_lift(pairs: DataFrame, active_users: DataFrame, leanings: DataFrame)
 
 
 def alike_accounts(shares: DataFrame, min_posts: int, min_jaccard: float) -> DataFrame:
-    """All pairs of accounts whose sets of posts, a post being a link and a day, are that similar."""
+    """All pairs of accounts whose sets of posts, each a link and a day, are that similar."""
     posts = materialize(shares.select("user_id", "url", "creation_date").dropna().distinct())
     pairs = similar_sets(posts, "user_id", ["url", "creation_date"], min_jaccard, min_posts)
     return pairs.select(

@@ -51,7 +51,7 @@ def first_mentions(shares: DataFrame, related: DataFrame, early_days: int) -> Da
         "first_shared",
         "first_recommended",
         days_between("first_shared", "first_recommended").alias("lag_days"),
-        F.when(F.col("first_recommended").isNotNull(), F.zeroifnull("early")).alias("early_sharers"),
+        F.when(F.isnotnull("first_recommended"), F.zeroifnull("early")).alias("early_sharers"),
     )
 
 

@@ -67,7 +67,8 @@ def turnover(shares: DataFrame, period: Period, window_days: int) -> DataFrame:
 def users_by_camp(audiences: DataFrame, leanings: DataFrame, period: Period) -> DataFrame:
     """Per day, the active users by which camps their channels are in on that same day."""
     labelled = day_sets(leanings, ["channel_id", "leaning"], "creation_date", period)
-    members = lookup(audiences, labelled.withColumnRenamed("days", "labelled"), ["channel_id", "block"])
+    labelled = labelled.withColumnRenamed("days", "labelled")
+    members = lookup(audiences, labelled, ["channel_id", "block"])
     on_labelled_days = in_both(F.col("days"), F.col("labelled"))
     users = members.groupBy("user_id", "block").agg(
         F.bit_or("days").alias("active"),

@@ -111,7 +111,7 @@ def lagged_correlations(
 def stats_as_of_recommendation(
     spark: SparkSession, data_dir: str, study: Study = STUDY
 ) -> DataFrame:
-    """Give each recommendation its channel's latest known totals, even without a same-day snapshot."""
+    """Give each recommendation its channel's latest known totals, however old they are."""
     sources = Sources(spark, data_dir)
     return with_latest_totals(build_edges(sources, study), sources.snapshots, study.period)
 

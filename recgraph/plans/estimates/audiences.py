@@ -28,7 +28,9 @@ def daily_sketches(shares: DataFrame) -> DataFrame:
 
 def audience_sketches(daily: DataFrame, study: Study) -> DataFrame:
     """A sketch of each channel's audience on each day on which it has one."""
-    return rolling_sketches(daily, "channel_id", "creation_date", study.window_ends, study.window_days)
+    return rolling_sketches(
+        daily, "channel_id", "creation_date", study.window_ends, study.window_days
+    )
 
 
 def with_estimated_user_counts(pairs: DataFrame, sketches: DataFrame) -> DataFrame:

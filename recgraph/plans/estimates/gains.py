@@ -18,7 +18,7 @@ ACCURACY = 1000
 
 
 def gain_quantiles(edges: DataFrame, stats: DataFrame) -> DataFrame:
-    """Per day, quantiles of the view gain with each channel counted once, or once per recommendation."""
+    """Per day, quantiles of the view gain, counting channels once or once per recommendation."""
     gains = materialize(stats.select(*STATS_KEY, "view_count"))
     of_channels = gains.select("creation_date", F.lit("channels"), "view_count")
     of_recommendations = with_channel_facts(edges, gains, ["recommended"]).select(

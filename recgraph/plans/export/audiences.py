@@ -73,7 +73,7 @@ def recommended_pairs(edges: DataFrame) -> DataFrame:
 
 
 def common_users(edges: DataFrame, audiences: DataFrame, period: Period) -> DataFrame:
-    """The ``common`` users of different channels on the days when ``edges`` pairs them either way."""
+    """The ``common`` users of different channels on the days when ``edges`` pairs them."""
     pair = {"channel_id_1": F.least(*CHANNEL_PAIR), "channel_id_2": F.greatest(*CHANNEL_PAIR)}
     crossing = edges.where("seed_channel_id != recommended_channel_id").withColumns(pair)
     wanted = day_sets(crossing, list(pair), "recommendation_date", period)

@@ -101,7 +101,8 @@ def conflicting_candidates(sources: Sources, study: Study, settled: DataFrame) -
     # Both are stored so that their true size, usually tiny, decides how they are joined.
     conflicts = materialize(settled.where(CONFLICT).select(*EDGE_KEY))
     placements = placements_in(sources.related, study.period)
-    disputed = materialize(lookup(placements, conflicts, EDGE_KEY, "semi", nulls_match=True).distinct())
+    disputed = lookup(placements, conflicts, EDGE_KEY, "semi", nulls_match=True)
+    disputed = materialize(disputed.distinct())
     versions = video_versions(sources.videos, sources.categories).distinct()
     return conform(edge_candidates(disputed, versions), EDGE_SCHEMA)
 

@@ -35,10 +35,11 @@ def kept_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def rejected_snapshots(snapshots: DataFrame, kept: DataFrame) -> DataFrame:
-    """The snapshots that lack their key or differ from the ``kept`` one, each with its ``reason``."""
+    """The snapshots that lack their key or differ from the ``kept`` one, with the ``reason``."""
     totals = F.struct(*TOTALS)
     winners = materialize(kept.where(CONFLICT).select(*STATS_KEY, totals.alias("winner")))
-    displaced = salted_lookup(snapshots, winners, STATS_KEY, "inner").where(totals != F.col("winner"))
+    disputed = salted_lookup(snapshots, winners, STATS_KEY, "inner")
+    displaced = disputed.where(totals != F.col("winner"))
     keyless = snapshots.where(F.col("creation_date").isNull() | F.col("channel_id").isNull())
     return keyless.withColumn("reason", F.lit("missing_key")).unionByName(
         displaced.select(*snapshots.columns, F.lit("displaced").alias("reason"))
@@ -46,7 +47,7 @@ def rejected_snapshots(snapshots: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def beside_previous(snapshots: DataFrame) -> DataFrame:
-    """Every kept snapshot with the date and totals of the one before; a first repeats its totals."""
+    """Every kept snapshot with the date and totals of the one before; a first repeats its own."""
     series = Window.partitionBy("channel_id").orderBy("creation_date")
     paired = [
         column

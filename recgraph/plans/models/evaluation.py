@@ -16,7 +16,7 @@ SCORE_SCHEMA = "measure string, model double, baseline double, cases bigint"
 
 
 def split_labels(leanings: DataFrame) -> DataFrame:
-    """Each labelled channel's ``known_leaning`` and its ``split``, fixed by a checksum of its id."""
+    """Each labelled channel's ``known_leaning`` and ``split``, fixed by a checksum of its id."""
     held_out = F.crc32(F.col("channel_id").cast("binary")) % TEST_ONE_IN == 0
     return leanings.select(
         "channel_id",

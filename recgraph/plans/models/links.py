@@ -46,7 +46,8 @@ def channel_blocks(links: DataFrame, members: DataFrame) -> DataFrame:
     )
     graph = WeightedGraph(materialize(ties.toDF("src", "dst", "weight")))
     groups = graph.improve(graph.divide(), UNSETTLED_NODES).groups
-    return groups.where(F.col("node").startswith("c")).withColumn("node", F.substr("node", F.lit(2)))
+    of_channels = groups.where(F.col("node").startswith("c"))
+    return of_channels.withColumn("node", F.substr("node", F.lit(2)))
 
 
 def known_channels(links: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def leading_candidates(
     wanted = channels.where("targets > 0").select(
         F.col("node").alias("src"), *among, F.explode(places).alias("preceding")
     )
-    offered = lookup(wanted, ranking.withColumnRenamed("node", "dst"), [*among, "preceding"], "inner")
+    ranked = ranking.withColumnRenamed("node", "dst")
+    offered = lookup(wanted, ranked, [*among, "preceding"], "inner")
     return offered.select("src", "dst").where("src != dst").join(links, ["src", "dst"], "anti")
 
 

@@ -30,7 +30,7 @@ LEVEL_ROWS = 28
 
 
 def growth_observations(stats: DataFrame, exposure: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Per channel and day, the logged predictors and the next day's logged view gain as ``outcome``."""
+    """Per channel and day, the predictors and the next day's view gain, all on a log scale."""
     series = Window.partitionBy("channel_id").orderBy("creation_date")
     has_next_day = days_between("creation_date", F.lead("creation_date").over(series)) == 1
     return (
@@ -70,7 +70,8 @@ def least_squares(rows: DataFrame, outcome: str, predictors: Sequence[str]) -> D
             coefficients = [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()]
             r_squared = float(slopes @ with_outcome / covariances[-1, -1]) if varies[-1] else None
     terms = zip(["intercept", *predictors], coefficients)
-    return literal_table(rows.sparkSession, [(*term, count, r_squared) for term in terms], FIT_SCHEMA)
+    fit = [(*term, count, r_squared) for term in terms]
+    return literal_table(rows.sparkSession, fit, FIT_SCHEMA)
 
 
 def forecast_gains(history: DataFrame, horizon: Period, min_rows: int) -> DataFrame:
@@ -80,7 +81,8 @@ def forecast_gains(history: DataFrame, horizon: Period, min_rows: int) -> DataFr
     move, plus a weekday effect pooled over all channels.
     """
     series = Window.partitionBy("channel_id").orderBy("creation_date")
-    elapsed = F.coalesce(days_between(F.lag("creation_date").over(series), "creation_date"), F.lit(1))
+    previous_date = F.lag("creation_date").over(series)
+    elapsed = F.coalesce(days_between(previous_date, "creation_date"), F.lit(1))
     channel = Window.partitionBy("channel_id")
     recent = materialize(
         history.withColumns(
@@ -139,7 +141,8 @@ def forecast_channel_views(
     horizon = Period(study.end - timedelta(days=horizon_days - 1), study.end)
     stats = daily_stats(Sources(spark, data_dir).snapshots, study.period)
     gains = materialize(stats.select(*STATS_KEY, "view_count"))
-    forecast = forecast_gains(gains.where(F.col("creation_date") < horizon.first), horizon, min_rows)
+    history = gains.where(F.col("creation_date") < horizon.first)
+    forecast = forecast_gains(history, horizon, min_rows)
     actual = gains.toDF("day", "channel_id", "actual_view_count")
     compared = materialize(
         forecast.join(actual, ["channel_id", "day"], "left").select(

@@ -27,7 +27,8 @@ _AS_LINK = {"channel_id_1": "src", "channel_id_2": "dst", "common": "weight"}
 def strong_overlap_components(members: DataFrame, min_common: int, min_jaccard: float) -> DataFrame:
     """Each channel with the component that strongly overlapping audiences connect it to."""
     strong = similar_sets(members, "channel_id", ["user_id"], min_jaccard, min_common=min_common)
-    named = name_groups(_channels(members), connected_components(strong.withColumnsRenamed(_AS_LINK)))
+    groups = connected_components(strong.withColumnsRenamed(_AS_LINK))
+    named = name_groups(_channels(members), groups)
     return named.toDF("channel_id", "component_id", "component_size")
 
 
@@ -38,7 +39,7 @@ def modularity_communities(members: DataFrame) -> DataFrame:
     """
     pairs = materialize(overlaps(members, "channel_id", "user_id").withColumnsRenamed(_AS_LINK))
     links = pairs.where("src != dst")
-    sizes = pairs.where("src = dst").select(F.col("src").alias("node"), F.col("weight").alias("size"))
+    sizes = pairs.where("src = dst").select("src", "weight").toDF("node", "size")
     strong = with_both_ends(links.where(F.col("weight") >= MIN_COMMON_USERS), sizes).where(
         jaccard("weight", "src_size", "dst_size") >= MIN_JACCARD
     )
@@ -54,7 +55,8 @@ def propagated_leanings(members: DataFrame, leanings: DataFrame, iterations: int
     """Each channel's left and right score after averaging over its neighbours that many times."""
     labels = leanings.toDF("node", "known_leaning")
     fixed = labels.select(
-        "node", *((F.col("known_leaning") == camp).cast("double").alias(camp) for camp in (LEFT, RIGHT))
+        "node",
+        *((F.col("known_leaning") == camp).cast("double").alias(camp) for camp in (LEFT, RIGHT)),
     )
     sets = members.select(F.col("channel_id").alias("node"), F.col("user_id").alias("member"))
     scores = propagate_through_members(sets, fixed, iterations)

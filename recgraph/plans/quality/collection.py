@@ -1,4 +1,4 @@
-"""Faults of the collectors: repeated keys, outages, delays and verdicts that depend on the anchor."""
+"""Faults of the collectors: repeated keys, outages, delays and anchor-dependent verdicts."""
 
 from __future__ import annotations
 
@@ -45,7 +45,8 @@ def repeated_source_keys(rows: DataFrame, source: Source) -> DataFrame:
 
 def window_calendar(shares: DataFrame, study: Study) -> DataFrame:
     """Every day of the study with its audience window and the raw shares that fall into it."""
-    needed = Period(min(study.start, study.share_period.first), max(study.end, study.share_period.last))
+    in_windows = study.share_period
+    needed = Period(min(study.start, in_windows.first), max(study.end, in_windows.last))
     daily = (
         shares.where(within("creation_date", needed))
         .groupBy(F.col("creation_date").alias("day"))

@@ -7,6 +7,11 @@ WITH counted AS (
     FROM recommendation_dataset
     GROUP BY recommendation_date
 )
-SELECT recommendation_date, column_name, recommendations, filled, filled / recommendations AS coverage
+SELECT
+    recommendation_date,
+    column_name,
+    recommendations,
+    filled,
+    filled / recommendations AS coverage
 FROM counted
 UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE (recommendation_date, recommendations))))

@@ -30,6 +30,7 @@ def audience_make_up(members: DataFrame, rings: DataFrame, max_channels: int) ->
     suspects = robots.join(rings, "user_id", "full")
     robot = F.col("count").isNotNull()
     ring = F.when(~robot, F.col("ring_id"))
+    alone = ~robot & ring.isNull()
     return (
         salted_lookup(members, suspects, ["user_id"])
         .groupBy("channel_id")
@@ -37,7 +38,7 @@ def audience_make_up(members: DataFrame, rings: DataFrame, max_channels: int) ->
             F.count("*").alias("users"),
             F.count_if(robot).alias("robots"),
             F.count(ring).alias("ring_members"),
-            (F.count_if(~robot & ring.isNull()) + F.count_distinct(ring)).alias("independent_users"),
+            (F.count_if(alone) + F.count_distinct(ring)).alias("independent_users"),
         )
     )
 

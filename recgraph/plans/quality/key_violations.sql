@@ -21,7 +21,7 @@ WITH keyed(source, key_date, key_id, key_extra, content) AS (
             statistics.commentcount]::VARCHAR[]
     FROM channel_stats
 )
-SELECT source, key_date, key_id, key_extra, count(*) AS row_count, count(DISTINCT content) AS versions
+SELECT * EXCLUDE (content), count(*) AS row_count, count(DISTINCT content) AS versions
 FROM keyed
 GROUP BY ALL
 HAVING row_count > 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recgraph.config import STUDY, Study
 from recgraph.functions.dates import within
 from recgraph.functions.urls import url_host, url_parameter, url_path
-from recgraph.functions.values import evaluated_once, is_blank, null_sentinel
+from recgraph.functions.values import evaluated_once, is_blank
 from recgraph.operators.joins import lookup, salted_lookup
 from recgraph.operators.keys import CONFLICT
 from recgraph.operators.shaping import renamed
@@ -117,7 +117,7 @@ def loosely_linked_video(
     host = F.lower(url_host(address))
 
     def after(prefix: str) -> Column:
-        return null_sentinel(F.regexp_extract(url_path(address), f"^{prefix}([^/]+)$", 1), "")
+        return F.get(F.regexp_extract_all(url_path(address), F.lit(f"^{prefix}([^/]+)$")), 0)
 
     on_site = F.coalesce(url_parameter(address, study.video_parameter), after("/embed/"))
     site_hosts = [name.lower() for name in (study.host, *mirror_hosts)]

@@ -94,9 +94,10 @@ def amplification_by_camp(edges: DataFrame, stats: DataFrame, leanings: DataFram
             F.sum("view_count").alias("view_gain"),
         )
     )
+    amounts = {"recommendation_share": "recommendations", "view_share": "view_gain"}
     shares = {
         share: F.try_divide(amount, F.sum(amount).over(Window.partitionBy("day")))
-        for share, amount in (("recommendation_share", "recommendations"), ("view_share", "view_gain"))
+        for share, amount in amounts.items()
     }
     return camps.withColumns(shares).withColumn("amplification", F.try_divide(*shares))
 

@@ -44,7 +44,7 @@ def channel_graph(edges: DataFrame) -> DataFrame:
 
 
 def leaning_flows(edges: DataFrame, leanings: DataFrame) -> DataFrame:
-    """Per day and seed camp, how recommendations divide over camps, plain and weighted by 1/rank."""
+    """Per day and seed camp, how recommendations divide over camps, also weighted by 1/rank."""
     prominence = F.when(F.col("rank") >= 1, 1 / F.col("rank")).otherwise(0.0)
     flows = (
         with_leanings(edges, leanings)

@@ -79,7 +79,8 @@ def list_changes(edges: DataFrame) -> DataFrame:
 
 def video_streaks(edges: DataFrame) -> DataFrame:
     """Each unbroken run of crawl days on which a video was recommended."""
-    rows = materialize(edges.select(*PLACEMENT).withColumnRenamed("recommended_video_id", "video_id"))
+    placements = edges.select(*PLACEMENT).withColumnRenamed("recommended_video_id", "video_id")
+    rows = materialize(placements)
     # One row per day of the study, so it is numbered in one task and broadcast.
     crawl_days = rows.select(DAY).distinct()
     crawl_days = crawl_days.withColumn("crawl", F.row_number().over(Window.orderBy(DAY)))

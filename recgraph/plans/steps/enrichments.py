@@ -12,7 +12,13 @@ from recgraph.plans.export.audiences import (
     build_audiences,
     with_user_counts,
 )
-from recgraph.plans.export.edges import CHANNEL_PAIR, EDGE_KEY, ENDS, build_edges, with_channel_facts
+from recgraph.plans.export.edges import (
+    CHANNEL_PAIR,
+    EDGE_KEY,
+    ENDS,
+    build_edges,
+    with_channel_facts,
+)
 from recgraph.plans.export.leanings import daily_leanings
 from recgraph.plans.export.stats import STATS_KEY, daily_stats
 from recgraph.scratch import materialize_all

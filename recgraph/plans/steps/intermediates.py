@@ -22,7 +22,7 @@ def join_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_videos(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """List the distinct candidate recommendations, before those with conflicting keys are dropped."""
+    """List the distinct candidate recommendations, including those whose keys conflict."""
     placements = scan_related(spark, data_dir, study).distinct()
     return conform(edge_candidates(placements, join_categories(spark, data_dir)), EDGE_SCHEMA)
 

@@ -29,7 +29,7 @@ def recommendation_stats_table(folder: Folder) -> KeyedTable:
 
 
 def fill_null_stats(table: KeyedTable, stats: DataFrame) -> None:
-    """Set the cells that are null and that ``stats`` has. Only rows that gain a value are written."""
+    """Set the null cells that ``stats`` has values for. Only rows that gain one are written."""
     found = {f"{end}_{name}": F.col(f"{end}_new_{name}") for name in MEASURES for end in ENDS}
     gained = sum((F.isnull(cell) & new.isNotNull()).cast("long") for cell, new in found.items())
     incomplete = table.read().where(F.greatest(*map(F.isnull, STAT_CELLS)))

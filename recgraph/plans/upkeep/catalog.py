@@ -32,7 +32,7 @@ class VideoCatalog:
         return self.table.read().withColumn("last_seen", F.to_date(ARRIVAL)).drop(ARRIVAL)
 
     def merge(self, videos: DataFrame) -> None:
-        """Insert or update videos. The latest fetch wins as a whole; ties go to the greatest fields."""
+        """Insert or update videos. The latest fetch wins whole; ties go to the greatest fields."""
         fetches = videos.dropna(subset="video_id").select(
             "video_id", *FIELDS, F.to_date(ARRIVAL).alias("first_seen"), ARRIVAL
         )

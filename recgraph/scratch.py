@@ -21,7 +21,7 @@ _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder in the current scope, or else in this application's part of the shared folder."""
+    """A new folder in the current scope, or in this application's part of the shared folder."""
     scope = _scope.get()
     application = f"{_shared_path(spark)}/recgraph-{spark.sparkContext.applicationId}"
     return OwnFolder(Folder(spark, scope.path if scope else application), f"{purpose}-")

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -40,9 +40,19 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session tuned for these jobs. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("recgraph").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session tuned for these jobs. Results are the same in any other session.
+
+    ``settings`` and whatever ``spark-submit`` was given take precedence over ``SETTINGS``.
+    """
+    given = SparkConf().setAll(list((settings or {}).items()))
+    if master:
+        given.setMaster(master)
+    # Submitted settings become visible only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=given)
+    conf = SparkConf().setAll(given.getAll())
+    for name, value in SETTINGS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -8,11 +8,12 @@ stores too, and readers are never disturbed. A table has one writer at a time.
 from __future__ import annotations
 
 import functools
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,7 @@ from recgraph.operators.keys import greatest_per_key, require_unique
 from recgraph.operators.shaping import conform, literal_table
 
 MARKER = "_COMMITTED"
+LAYOUT = "_LAYOUT.json"
 WHOLE = "whole"
 CHANGES = "changes"
 MAX_UNMERGED_UPSERTS = 16
@@ -84,9 +86,14 @@ class Table:
         number = number or self.latest_number() + 1
         with draft_folder(self.folder, f"{number:09d}.{scope}.") as draft:
             conform(rows, self.schema).write.parquet(draft.path, partitionBy=self.partition_by)
+            draft.write_text(LAYOUT, json.dumps(self._layout()))
             draft.write_text(MARKER, "")
         return Version(number, scope, draft.path)
 
+    def _layout(self) -> dict:
+        """What ``open_table`` must know to open the table."""
+        return {"schema": self.schema.jsonValue()}
+
     def _scan(self, version: Version) -> DataFrame:
         reader = self.folder.spark.read.schema(self.schema)
         return reader.parquet(version.path).select(*self.schema.names)
@@ -141,11 +148,14 @@ class KeyedTable(Table):
             rows = greatest_per_key(rows, self.key, ["_number", *values])
         return rows.select(*self.schema.names)
 
+    def _layout(self) -> dict:
+        return {**super()._layout(), "key": self.key}
+
 
 class DailyTable(Table):
     """A table of days, in which a write replaces a period and leaves other days alone.
 
-    Each file is sorted by day, so that readers skip other days by Parquet's statistics. A folder per
+    Each file is sorted by day, so readers skip other days by Parquet's statistics. A folder per
     day would cost either another shuffle of every row or a small file per task and day.
     """
 
@@ -173,6 +183,9 @@ class DailyTable(Table):
         live = self._replaced_days()
         return [version.path for version in self.versions() if version not in live]
 
+    def _layout(self) -> dict:
+        return {**super()._layout(), "day": self.day}
+
     def _replaced_days(self) -> dict[Version, set[date]]:
         """Each version that still holds current rows, with the days that later ones took over."""
         live: dict[Version, set[date]] = {}
@@ -195,3 +208,16 @@ def _days(version: Version) -> set[date]:
 def store(rows: DataFrame, folder: Folder) -> DataFrame:
     """Replace the table in ``folder`` with ``rows``, and return them as stored."""
     return Table(folder, rows.schema).replace(rows)
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table that some job stored at ``path``."""
+    folder = Folder(spark, path)
+    written = folder.children_with(MARKER)
+    if not written:
+        raise FileNotFoundError(f"no table is stored at {path}")
+    layout = json.loads((folder / max(written)).read_text(LAYOUT))
+    schema = StructType.fromJson(layout["schema"])
+    if "key" in layout:
+        return KeyedTable(folder, schema, layout["key"])
+    return DailyTable(folder, schema, layout["day"]) if "day" in layout else Table(folder, schema)

@@ -1,4 +1,4 @@
-"""Delimited text that keeps every value: quotes, line breaks, white space, and null versus empty."""
+"""Delimited text that keeps quotes, line breaks and white space, and tells null from empty."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def write_csv(rows: DataFrame, path: str, header: bool = True, compression: str
 def read_csv(
     spark: SparkSession, path: str, schema: str | StructType, header: bool = True, **options: str
 ) -> DataFrame:
-    """Read what ``write_csv`` wrote. A line that doesn't fit ``schema`` fails the read by default."""
+    """Read what ``write_csv`` wrote. By default, a line that doesn't fit ``schema`` is an error."""
     # Spark fills empty fields with nullValue and then nulls whatever equals it. A token that
     # occurs nowhere in the data keeps quoted empty text out of that comparison.
     defaults = {"nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST"}

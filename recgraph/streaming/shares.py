@@ -38,7 +38,7 @@ class ResolutionStore:
         )
 
     def merge(self, arrivals: DataFrame) -> None:
-        """Take in rows that are either a share (``shared_at``) or a resolution (``resolved_at``)."""
+        """Take in rows that are shares (``shared_at``) or resolutions (``resolved_at``)."""
         arrived = arrivals.dropna(subset="resolved_at").select(*self.links.schema.names)
         known = self.links.read(arrivals.select("url"))
         earliest = materialize(

@@ -116,6 +116,9 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         delay = rng.choice([0, 0, 0, 0, 1, 2, 70])
         return datetime.combine(day, time(rng.choice([0, 2, 23]))) + timedelta(days=delay)
 
+    def any_arrival() -> datetime:
+        return arrival(hot(every_day))
+
     def dirty(rows: list[tuple]) -> list[tuple]:
         rows = [
             tuple(v if isinstance(v, datetime) or rng.random() > 0.03 else None for v in row)
@@ -156,7 +159,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         ),
         "resolved_urls": dirty(
             [
-                (link, rng.choice(ADDRESS_FORMS).format(rng.choice(videos)), arrival(hot(every_day)))
+                (link, rng.choice(ADDRESS_FORMS).format(rng.choice(videos)), any_arrival())
                 for link in links[:-3] + rng.sample(links, 60)
             ]
         )

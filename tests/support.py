@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from recgraph import open_table
 from recgraph.definitions import definition
 from recgraph.folders import Folder
 from recgraph.sources.schemas import ALL_SOURCES, ARRIVAL, Source
@@ -63,8 +64,8 @@ def keyed(table: pa.Table, key: Sequence[str]) -> dict[tuple, dict]:
 
 
 def stored(table: Folder) -> DataFrame:
-    """Every row ever written to a table, read without the library's help."""
-    return table.spark.read.parquet(table.path, recursiveFileLookup=True)
+    """The current rows of a stored table."""
+    return open_table(table.spark, table.path).read()
 
 
 class Stop(Exception):
@@ -159,4 +160,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs: {got} != {wanted}")
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
-        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-8, atol=1e-10, err_msg=name)
+        np.testing.assert_allclose(
+            actual[name], expected[name], rtol=1e-8, atol=1e-10, err_msg=name
+        )

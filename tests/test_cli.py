@@ -25,7 +25,7 @@ def test_without_an_output_the_result_is_printed(spark, example, capsys):
 
 
 def test_options_follow_the_jobs_parameters():
-    export = cli.parse(["recommendation_dataset_export", "raw", "--exported-at", "2020-01-05T12:00"])
+    export = cli.parse(["recommendation_dataset_export", "raw", "--exported-at=2020-01-05T12:00"])
     assert (export.exported_at, export.file_format) == (datetime(2020, 1, 5, 12), "parquet")
     assert cli.parse(["offset_user_counts", "raw"]).study.offset_days == -7
 

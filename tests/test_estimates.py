@@ -73,7 +73,8 @@ def test_large_audiences_are_estimated_from_bounded_sketches(spark, large_shares
 @BOTH
 def test_similar_channels_are_nearly_all_found(spark, collections, collection):
     data, pair = collections[collection], ["channel_1", "channel_2"]
-    exact = {key: row for key, row in keyed(defined("audience_links", data), pair).items() if key[0] < key[1]}
+    links = keyed(defined("audience_links", data), pair)
+    exact = {(one, other): row for (one, other), row in links.items() if one < other}
     found = keyed(approx_similar_channels(spark, data).toArrow(), pair)
     clearly_similar = {key for key, row in exact.items() if row["jaccard"] >= 0.3}
     assert len(clearly_similar - found.keys()) <= math.ceil(0.05 * len(clearly_similar))
@@ -102,12 +103,12 @@ def test_gain_quantiles_lie_near_their_positions(spark, collections, collection)
     data = collections[collection]
     populations = {
         "channels": ("channel_daily_stats", ["creation_date", "view_count"]),
-        "recommendations": ("recommendation_dataset", ["recommendation_date", "recommended_view_count"]),
+        "recommendations": ("attach_stats", ["recommendation_date", "recommended_view_count"]),
     }
     expected = {
         (day, population): values.to_numpy()
         for population, (table, (by, gain)) in populations.items()
-        for day, values in defined(table, data).select([by, gain]).drop_null().to_pandas().groupby(by)[gain]
+        for day, values in defined(table, data).to_pandas().dropna(subset=gain).groupby(by)[gain]
     }
     found = keyed(approx_view_gain_quantiles(spark, data).toArrow(), ["day", "population"])
     assert found.keys() == expected.keys()
@@ -121,6 +122,7 @@ def test_gain_quantiles_of_more_values_than_a_summary_holds(spark):
         F.col("id").cast("string").alias("channel_id"),
         (F.col("id") * 7919 % 200_000).alias("view_count"),
     )
-    edges = frame(spark, "recommendation_date date, recommended_channel_id string", [(jan(1), None)])
+    schema = "recommendation_date date, recommended_channel_id string"
+    edges = frame(spark, schema, [(jan(1), None)])
     (row,) = gain_quantiles(edges, stats).collect()
     assert_near_quantiles(row, np.arange(200_000))

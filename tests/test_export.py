@@ -66,7 +66,8 @@ def test_research_table(spark, example):
     [("window_end", (None, None, None), (2, 2, 1)), ("report_date", (2, 2, 1), (1, 2, None))],
 )
 def test_a_forward_offset(spark, example, align, third, fourth):
-    table = recommendation_dataset(spark, example, replace(EXAMPLE_STUDY, offset_days=1, align=align))
+    study = replace(EXAMPLE_STUDY, offset_days=1, align=align)
+    table = recommendation_dataset(spark, example, study)
     assert rows_of(table.where("rank = 1"), "recommendation_date", *USER_COUNTS) == Counter(
         [(jan(3), *third), (jan(4), *fourth)]
     )
@@ -123,7 +124,7 @@ def test_displaced_and_keyless_snapshots_go_to_the_rejects(spark, tmp_path, fold
     )
 
 
-def test_a_stopped_export_leaves_no_release_and_can_be_run_again(spark, example, folder, monkeypatch):
+def test_a_stopped_export_leaves_no_release_and_can_be_rerun(spark, example, folder, monkeypatch):
     output = Path(folder.path)
     (output / "releases" / "20200101-000000").mkdir(parents=True)
     with monkeypatch.context() as patch:

@@ -42,6 +42,7 @@ ADDRESSES = {
     f"{SITE}/watch?v=A B": (None, None),
     f"{SITE}/watch?v=A&q=%zz": (None, None),
     f"{SITE}/watch?v=A\n": (None, None),
+    f"{SITE}/watch?v=A&list[]=1": (None, None),
     "timed out": (None, None),
     "": (None, None),
     None: (None, None),

@@ -58,7 +58,8 @@ def common_users(data: str) -> pd.DataFrame:
 
 
 def labels(data: str, nodes: pd.Index) -> pd.Series:
-    return defined("latest_leanings", data).to_pandas().set_index("channel_id").leaning.reindex(nodes)
+    latest = defined("latest_leanings", data).to_pandas()
+    return latest.set_index("channel_id").leaning.reindex(nodes)
 
 
 def reachable(weights: np.ndarray) -> np.ndarray:
@@ -98,7 +99,8 @@ def test_communities_are_the_cliques_of_a_ring_even_from_a_disconnected_start(sp
     links = [(a, b, 2) for clique in cliques for a, b in combinations(clique, 2)]
     links += [(4, 5, 1), (9, 10, 1), (14, 15, 1), (0, 19, 1), (20, 21, 1)]
     start = frame(spark, "node int, group int", [(node, 0) for node in (*cliques[0], *cliques[2])])
-    division = WeightedGraph(frame(spark, "src int, dst int, weight bigint", links)).communities(start)
+    graph = WeightedGraph(frame(spark, "src int, dst int, weight bigint", links))
+    division = graph.communities(start)
     named = name_groups(division.groups.select("node"), division.groups)
     assert by_key(named, "node", "group") == {node: node - node % 5 for node in range(22)}
 
@@ -161,7 +163,7 @@ def test_hops_and_the_smallest_predecessor(spark, collections, collection, monke
     while frontier:
         known = set(reached)
         for via in sorted(frontier):
-            reached |= {video: (reached[via][0] + 1, via) for video in targets[via] - reached.keys()}
+            reached |= dict.fromkeys(targets[via] - reached.keys(), (reached[via][0] + 1, via))
         frontier = reached.keys() - known
 
     assert max(hops for hops, _ in reached.values()) >= 2

@@ -1,4 +1,4 @@
-"""The models on held-out data: better than their baselines, and blind to what they are tested on."""
+"""The models on held-out data: better than their baselines, and blind to their test data."""
 
 from __future__ import annotations
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from recgraph import Sources
 from recgraph.config import STUDY
 from recgraph.plans.export.edges import build_edges
-from recgraph.plans.export.shares import CHANNEL_SHARE_SCHEMA, channel_shares
 from recgraph.plans.export.leanings import latest_leanings
+from recgraph.plans.export.shares import CHANNEL_SHARE_SCHEMA, channel_shares
 from recgraph.plans.models.evaluation import score_table, split_labels
 from recgraph.plans.models.ideal_points import channel_ideal_points, channel_positions
 from recgraph.plans.models.leaning import classify_channels, predict_channel_leaning
@@ -38,21 +38,24 @@ def until(tables: dict[str, list[tuple]], last: date) -> dict[str, list[tuple]]:
     }
 
 
-def test_leaning_classifier_beats_the_commoner_label_without_test_labels(spark, collections, folder):
+def test_classifier_beats_the_commoner_label_without_test_labels(spark, collections, folder):
     data = collections["sample"]
     predictions = predict_channel_leaning(spark, data, output=folder.path)
     found = predictions.toPandas()
     edges, shares = defined("recommendation_edges", data), defined("user_channel_shares", data)
     columns = shares["channel_id"], edges["seed_channel_id"], edges["recommended_channel_id"]
-    assert sorted(found.channel_id) == sorted({c for ids in columns for c in ids.drop_null().to_pylist()})
+    channels = {channel for ids in columns for channel in ids.drop_null().to_pylist()}
+    assert sorted(found.channel_id) == sorted(channels)
     for row in found.itertuples():
         held_out = zlib.crc32(row.channel_id.encode()) % 5 == 0
-        assert row.split == ("unlabelled" if not row.known_leaning else "test" if held_out else "train")
+        labelled_split = "test" if held_out else "train"
+        assert row.split == (labelled_split if row.known_leaning else "unlabelled")
         assert row.predicted_leaning == ("RIGHT" if row.right_probability >= 0.5 else "LEFT")
 
     test = found[found.split == "test"]
     accuracy = (test.predicted_leaning == test.known_leaning).mean()
-    baseline = (test.known_leaning == found[found.split == "train"].known_leaning.mode().max()).mean()
+    commoner = found[found.split == "train"].known_leaning.mode().max()
+    baseline = (test.known_leaning == commoner).mean()
     assert accuracy > baseline
     recorded = score_table(folder, "channel_leaning").read().first()
     assert recorded[1:] == pytest.approx((accuracy, baseline, len(test)))
@@ -62,7 +65,8 @@ def test_leaning_classifier_beats_the_commoner_label_without_test_labels(spark,
         "leaning", F.when(F.col("split") == "test", "LEFT").otherwise(F.col("known_leaning"))
     )
     with settings(spark, OTHER_PARTITIONING):
-        again = classify_channels(channel_shares(sources, STUDY), build_edges(sources, STUDY), falsified)
+        shares = channel_shares(sources, STUDY)
+        again = classify_channels(shares, build_edges(sources, STUDY), falsified)
     scored = "channel_id", "right_probability"
     assert by_key(again, *scored) == by_key(predictions, *scored)
 
@@ -88,7 +92,8 @@ def test_ideal_points_recover_an_order_from_two_labels(spark):
 
 def test_ideal_points_separate_held_out_labels(spark, collections, folder):
     data = collections["sample"]
-    points = channel_ideal_points(spark, data, output=folder.path).toPandas().set_index(["kind", "id"])
+    points = channel_ideal_points(spark, data, output=folder.path).toPandas()
+    points = points.set_index(["kind", "id"])
     test = points[points.split == "test"]
     accuracy = ((test.position >= 0) == (test.known_leaning == "RIGHT")).mean()
     recorded = score_table(folder, "ideal_points").read().first()
@@ -162,7 +167,8 @@ def test_forecast_ignores_snapshots_after_the_cut_off(spark, messy, tmp_path):
     with_later_rows = rows_of(forecast_channel_views(spark, messy).drop("actual_view_count"))
     assert with_later_rows
     with settings(spark, OTHER_PARTITIONING):
-        assert rows_of(forecast_channel_views(spark, earlier).drop("actual_view_count")) == with_later_rows
+        without_them = rows_of(forecast_channel_views(spark, earlier).drop("actual_view_count"))
+    assert without_them == with_later_rows
 
 
 @pytest.mark.parametrize("collection", ["sample", "messy"])
@@ -200,6 +206,7 @@ def test_regression_equals_a_dense_fit(spark, collections, collection):
     ids=["collinear", "constant predictor", "constant outcome"],
 )
 def test_degenerate_fits_are_null(spark, rows, coefficients):
-    fit = least_squares(frame(spark, "y double, a double, b double", rows), "y", ["a", "b"]).collect()
+    observed = frame(spark, "y double, a double, b double", rows)
+    fit = least_squares(observed, "y", ["a", "b"]).collect()
     assert [row.coefficient for row in fit] == coefficients
     assert {(row.observations, row.r_squared) for row in fit} == {(3, None)}

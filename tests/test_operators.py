@@ -48,7 +48,9 @@ def sets_by_day(events: list[tuple], period: Period, window_days: int) -> dict:
     return sets
 
 
-@pytest.mark.parametrize(("length", "window_days"), [(1, 1), (64, 1), (65, 64), (200, 7), (70, 150)])
+@pytest.mark.parametrize(
+    ("length", "window_days"), [(1, 1), (64, 1), (65, 64), (200, 7), (70, 150)]
+)
 def test_rolling_counts_across_block_boundaries(spark, length, window_days):
     period = Period(jan(1), jan(1) + timedelta(length - 1))
     events = random_events(period, window_days)
@@ -77,7 +79,8 @@ def test_daily_overlaps_of_all_and_of_chosen_pairs(spark, monkeypatch):
         for one, other in combinations_with_replacement(sorted(sets), 2)
         if sets[one] & sets[other]
     ]
-    sets = materialize(day_sets(frame(spark, EVENTS, events), ["owner", "member"], "at", period, 10))
+    rows = frame(spark, EVENTS, events)
+    sets = materialize(day_sets(rows, ["owner", "member"], "at", period, 10))
     assert rows_of(daily_overlaps(sets, "owner", "member")) == Counter(expected)
 
     chosen = {(day, *pair) for day in period.days()[::3] for pair in ("ab", " a", "cd", "az")}
@@ -92,7 +95,9 @@ def test_daily_overlaps_of_all_and_of_chosen_pairs(spark, monkeypatch):
 def test_similar_sets_misses_no_pair(spark, threshold):
     rng = random.Random(5)
     popularity = [1 / (rank + 1) for rank in range(14)]
-    sets = {f"s{n}": set(rng.choices(range(14), popularity, k=rng.randint(1, 25))) for n in range(60)}
+    sets = {
+        f"s{n}": set(rng.choices(range(14), popularity, k=rng.randint(1, 25))) for n in range(60)
+    }
     sets |= {"": set(range(7)), "exactly 0.7": set(range(10)), "copy": set(range(10))}
     sets["robot"] = set(range(400))
     expected = Counter(
@@ -111,14 +116,20 @@ def test_nearest_sets_are_exact_whichever_members_count_as_busy(spark, monkeypat
     rng = random.Random(7)
     robots = [-1, -2, -3]
     sets = {
-        f"s{n}": {*rng.sample(range(300), rng.randint(0, 5)), *rng.sample(robots, rng.randint(0, 3))}
+        f"s{n}": {
+            *rng.sample(range(300), rng.randint(0, 5)),
+            *rng.sample(robots, rng.randint(0, 3)),
+        }
         for n in range(150)
     }
     expected = Counter()
     for one, a in sets.items():
-        others = [(-len(a & b) / len(a | b), -len(a & b), other) for other, b in sets.items() if a & b]
+        others = [
+            (-len(a & b) / len(a | b), -len(a & b), other) for other, b in sets.items() if a & b
+        ]
         closest = sorted(entry for entry in others if entry[2] != one)[:3]
-        expected.update((one, other, -n, -j, place) for place, (j, n, other) in enumerate(closest, 1))
+        for position, (jaccard, common, other) in enumerate(closest, start=1):
+            expected[one, other, -common, -jaccard, position] += 1
     rows = frame(spark, "owner string, item int", [(s, i) for s in sets for i in sets[s]])
     assert rows_of(nearest_sets(rows, "owner", "item", 3)) == expected
 
@@ -140,8 +151,9 @@ def test_preceding_totals_and_medians_span_partitions(spark):
 
 
 def test_gains_and_previous_values_around_drops_and_nulls(spark):
-    totals = [("c", jan(2 * n + 1), total) for n, total in enumerate([100, 130, 120, 150, None, 170])]
-    series = with_gains(frame(spark, "k string, d date, x bigint", totals), ["k"], "d", {"gain": "x"})
+    totals = [("c", jan(2 * n + 1), x) for n, x in enumerate([100, 130, 120, 150, None, 170])]
+    snapshots = frame(spark, "k string, d date, x bigint", totals)
+    series = with_gains(snapshots, ["k"], "d", {"gain": "x"})
     before = previous_value("x", Window.partitionBy("k").orderBy("d"))
     rows = series.withColumn("before", before).orderBy("d").collect()
     assert [row.gain for row in rows] == [0, 30, 0, 30, 0, 0]
@@ -149,7 +161,8 @@ def test_gains_and_previous_values_around_drops_and_nulls(spark):
 
 
 def test_null_keys_are_equal_and_null_values_differ_from_others(spark):
-    rows = frame(spark, "k int, v string", [(None, "a"), (None, "a"), (1, None), (1, ""), (2, None)])
+    pairs = [(None, "a"), (None, "a"), (1, None), (1, ""), (2, None)]
+    rows = frame(spark, "k int, v string", pairs)
     assert by_key(settle_keys(rows, ["k"]), "k", "conflict") == {None: False, 1: True, 2: False}
     with pytest.raises(RepeatedKeyError, match=r"things: 2 values of the key \(k\)"):
         require_unique(rows, ["k"], "things")

@@ -1,4 +1,4 @@
-"""The properties that matter on a cluster: balanced tasks, pruned scans and plans that don't grow."""
+"""What matters on a cluster: balanced tasks, pruned scans and plans that don't grow."""
 
 from __future__ import annotations
 
@@ -94,7 +94,8 @@ def test_export_is_unchanged_by_salting_and_tiling(spark, messy, as_if_large, mo
 
 
 def test_scans_skip_other_days_and_unused_fields(spark, messy):
-    for rows in (build_edges(Sources(spark, messy), Study()), rolling_channel_audience(spark, messy)):
+    edges = build_edges(Sources(spark, messy), Study())
+    for rows in (edges, rolling_channel_audience(spark, messy)):
         plan = plan_of(rows)
         assert "LessThanOrEqual(creation_date,2020-02-20)" in plan
         for unwanted in ("description", "retrieved_at", "Python", "Cartesian", "NestedLoop"):

@@ -14,7 +14,7 @@ from recgraph.sources import tables
 from recgraph.sources.releases import CODECS, Releases
 from recgraph.sources.tables import DailyTable, KeyedTable
 from tests.samples import ODD_IDS
-from tests.support import by_key, frame, jan, rows_of
+from tests.support import by_key, frame, jan, rows_of, stored
 
 PAIRS = "k int, v string"
 
@@ -51,7 +51,7 @@ def test_unfinished_writes_are_not_part_of_a_table(spark, folder):
     table = KeyedTable(folder, PAIRS, ["k"])
     table.replace(frame(spark, PAIRS, [(1, "kept")]))
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(1).select(F.lit(1).alias("k"), F.raise_error("stopped").alias("v")))
+        table.upsert(spark.range(1).select("id", F.raise_error("stopped")).toDF("k", "v"))
     frame(spark, PAIRS, [(1, "killed")]).write.parquet((folder / "000000002.changes.lost").path)
     table.upsert(frame(spark, PAIRS, [(2, "new")]))
     assert by_key(table.read(), "k", "v") == {1: "kept", 2: "new"}
@@ -66,18 +66,21 @@ def test_upserts_merge_by_key_and_are_folded_together(spark, folder, monkeypatch
     assert by_key(table.read(frame(spark, "k int", [(None,), (7,)])), "k", "v") == {None: "a"}
     assert by_key(table.changes(3), "k", "v") == {2: "b"}
     assert len(table.superseded()) == 3
+    assert rows_of(stored(folder)) == rows_of(table.read())
 
 
 def test_a_day_stored_again_is_replaced_even_by_nothing(spark, folder):
     schema = "day date, v string"
     table = DailyTable(folder, schema, "day")
-    table.replace_days(frame(spark, schema, [(jan(d), "old") for d in (1, 2, 3)]), Period(jan(1), jan(3)))
+    old = frame(spark, schema, [(jan(d), "old") for d in (1, 2, 3)])
+    table.replace_days(old, Period(jan(1), jan(3)))
     for _ in range(2):
         new = frame(spark, schema, [(jan(d), "new") for d in (1, 3, 4)])
         table.replace_days(new, Period(jan(2), jan(4)))
     assert by_key(table.read(), "day", "v") == {jan(1): "old", jan(3): "new", jan(4): "new"}
     assert table.stored_days() == set(Period(jan(1), jan(4)).days())
     assert len(table.superseded()) == 1
+    assert rows_of(stored(folder)) == rows_of(table.read())
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
