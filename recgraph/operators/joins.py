@@ -78,7 +78,9 @@ def salted_lookup(
     )
     if not found["keys"]:
         return lookup(facts, dimension, on, how)
-    spread = _with_hot(facts, hot, on).withColumn("_salt", _one_of("_salts", facts.columns))
+    # The input partition spreads even identical rows, and is the same when a task is retried.
+    salt = F.spark_partition_id() % F.coalesce("_salts", F.lit(1))
+    spread = _with_hot(facts, hot, on).withColumn("_salt", salt)
     copied = _with_hot(dimension, hot, on).withColumn("_salt", _each_of("_salts"))
     return lookup(spread.drop("_salts"), copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 

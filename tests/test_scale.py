@@ -60,8 +60,10 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, facts, as
         assert largest_share(joins.lookup(facts, sizes, ["key"])) < 0.15
 
 
-def test_salted_lookup_spreads_a_hot_key_and_keeps_every_row(facts, as_if_large, monkeypatch):
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct rows", "copies"])
+def test_salted_lookup_spreads_a_hot_key_whole(facts, as_if_large, monkeypatch, columns):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    facts = facts.select(*columns)
     sizes = facts.groupBy("key").count().where("key % 2 = 0")
     joined = joins.salted_lookup(facts, sizes, ["key"])
     assert largest_share(joined) < 0.15
