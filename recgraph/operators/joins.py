@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 from recgraph.config import Period
 from recgraph.scratch import materialize_and_measure
 
+# A key gets one salt for this many of its rows, of which about 100 are seen in the sample.
 ROWS_PER_SALT = 2_000_000
 SAMPLED_ROWS_PER_SALT = 100
+
+# A table below this size fits into one task whole, so it isn't searched for hot keys.
 SMALL_TABLE_BYTES = 64 << 20
+
 TILE_ROWS = 256
 
 # Bounds the broadcast. A key outside this list holds under 1/20,000 of the work, and is joined
@@ -42,8 +46,7 @@ def lookup(
     aggregated by the same key. Leading the join key with its hash ensures both. It also lets the
     sort compare numbers instead of texts with long common prefixes.
     """
-    if any(facts.schema[name].dataType != dimension.schema[name].dataType for name in on):
-        raise TypeError(f"the two sides differ in the types of {list(on)}")
+    _require_same_types(facts, dimension, on)
     keys = ", ".join(f"`{name}`" for name in on)
     routed = ["*", f"xxhash64({keys}) AS _route"]
     if nulls_match:
@@ -72,7 +75,7 @@ def salted_lookup(
         return lookup(facts, dimension, on, how)
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
     salts = F.ceil(F.count("*") / fraction / ROWS_PER_SALT).alias("_salts")
-    sampled = like.select(F.xxhash64(*on).alias("_hash")).sample(fraction, seed=0)
+    sampled = like.sample(fraction, seed=0).select(F.xxhash64(*on).alias("_hash"))
     hot, found = materialize_and_measure(
         _hottest(sampled.groupBy("_hash").agg(salts), F.col("_salts")), keys=F.count("*")
     )
@@ -91,6 +94,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     A large key's matches are cut into a grid of tiles with about ``TILE_ROWS`` rows a side, and
     the tiles are shuffled independently. Every match lies in exactly one tile.
     """
+    _require_same_types(left, right, on)
     hashed = F.xxhash64(*on).alias("_hash")
     sides = left.select(hashed, F.lit(True).alias("_left"))
     sides = sides.union(right.select(hashed, F.lit(False)))
@@ -140,6 +144,12 @@ def as_of_lookup(
     return lookup(facts, daily, [*on, fact_day])
 
 
+def _require_same_types(one: DataFrame, other: DataFrame, on: Sequence[str]) -> None:
+    """Equal values of different types hash differently, and would silently fail to match."""
+    if any(one.schema[name].dataType != other.schema[name].dataType for name in on):
+        raise TypeError(f"the two sides differ in the types of {list(on)}")
+
+
 def _hottest(keys: DataFrame, pieces: Column) -> DataFrame:
     return keys.where(pieces > 1).orderBy(pieces.desc(), "_hash").limit(MAX_HOT_KEYS)
 

@@ -53,7 +53,7 @@ def ideal_points(members: DataFrame, labels: DataFrame, iterations: int) -> Data
     """One row per shared channel and per user, with its position and the ``ties`` behind it.
 
     The position is null where nothing connects to another channel. Only training labels steer the
-    axis, so that the test labels can judge it.
+    axis, so that the test labels can score it.
     """
     positions = channel_positions(members, training_labels(labels), iterations)
     channels = (
