@@ -55,8 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("recgraph", description="Run one job on the raw tables.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in sorted(jobs().items()):
-        purpose = inspect.getdoc(job).splitlines()[0]
-        command = commands.add_parser(name, help=purpose, description=purpose)
+        description = inspect.getdoc(job).replace("``", "")
+        purpose = description.splitlines()[0]
+        command = commands.add_parser(name, help=purpose, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the raw tables, or catalog:<database>")
         command.add_argument(

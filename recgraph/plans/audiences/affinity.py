@@ -82,12 +82,20 @@ def alike_accounts(shares: DataFrame, min_posts: int, min_jaccard: float) -> Dat
 def similar_channels(
     spark: SparkSession, data_dir: str, study: Study = STUDY, neighbours: int = 10
 ) -> DataFrame:
-    """Find each channel's closest channels by shared audience in the study's final window."""
+    """List the channels whose final audience is most like each channel's own.
+
+    Up to ``neighbours`` rows per channel, ordered by exact Jaccard similarity, then by common
+    users, then by id.
+    """
     return nearest_channels(last_window_members(Sources(spark, data_dir), study), neighbours)
 
 
 def overlap_lift_by_leaning(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Test whether recommended channel pairs share more audience than chance, by political camp."""
+    """Measure whether recommendations connect channels that already have the same sharers.
+
+    One row per pair of camps compares the common users of recommended channel pairs with those
+    expected if all active users shared independently. A ``lift`` above 1 means more than chance.
+    """
     sources = Sources(spark, data_dir)
     crossing = build_edges(sources, study).where("seed_channel_id != recommended_channel_id")
     pairs, audiences = materialize_all(recommended_pairs(crossing), build_audiences(sources, study))
@@ -104,5 +112,9 @@ def coordinated_sharers(
     min_posts: int = MIN_POSTS,
     min_jaccard: float = MIN_POST_JACCARD,
 ) -> DataFrame:
-    """Find accounts that post nearly the same links on the same days, and so inflate audiences."""
+    """Find the pairs of accounts that post in step, which makes audiences look larger.
+
+    A post is a link on a day, over all dates. One row for every two accounts with at least
+    ``min_posts`` posts each whose posts have a Jaccard similarity of at least ``min_jaccard``.
+    """
     return alike_accounts(Sources(spark, data_dir).shares, min_posts, min_jaccard)

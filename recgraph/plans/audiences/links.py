@@ -56,7 +56,11 @@ def first_mentions(shares: DataFrame, related: DataFrame, early_days: int) -> Da
 
 
 def shared_host_ranking(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """Rank the sites that posted links lead to, week by week."""
+    """Show which sites the posted links lead to most, week by week.
+
+    The ``top`` hosts of each week from Monday, in lower case and by distinct users, with their
+    distinct posted links. It puts the video site in proportion to the rest.
+    """
     sources = Sources(spark, data_dir)
     return weekly_top_hosts(sources.shares, sources.resolutions, top)
 
@@ -64,6 +68,11 @@ def shared_host_ranking(spark: SparkSession, data_dir: str, top: int = 20) -> Da
 def share_to_recommendation_lag(
     spark: SparkSession, data_dir: str, study: Study = STUDY, early_days: int = 7
 ) -> DataFrame:
-    """Compare when each video was first shared with when it was first recommended."""
+    """Show whether sharing of a video runs ahead of its being recommended, or behind.
+
+    One row per shared or recommended video, over all dates. ``lag_days`` is positive when sharing
+    came first, and ``early_sharers`` counts the users in the ``early_days`` before the first
+    recommendation.
+    """
     sources = Sources(spark, data_dir)
     return first_mentions(video_shares(sources, study), sources.related, early_days)

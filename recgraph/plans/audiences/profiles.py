@@ -46,14 +46,23 @@ def audience_profiles(members: DataFrame, leanings: DataFrame) -> DataFrame:
 
 
 def user_leaning_mix(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Profile each user by the latest labels of the channels that they shared."""
+    """Describe each user's political diet over all of the study's shares.
+
+    One row per known user counts their distinct channels by latest label, and their active days.
+    ``right_share`` is the right's part of the labelled channels, null without any.
+    """
     sources = Sources(spark, data_dir)
     leanings = latest_leanings(sources.classifications, study)
     return user_profiles(channel_shares(sources, study), leanings)
 
 
 def channel_audience_leaning(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Place every shared channel between left and right by what else its audience shares."""
+    """Rate each shared channel by the politics of the other channels that its users share.
+
+    A user's score is the right's part of their other labelled channels, and ``mean_right_share``
+    averages it over the ``scored_users``. The channel's own label plays no part, so this is an
+    independent check on it.
+    """
     sources = Sources(spark, data_dir)
     members = materialize(audience_members(channel_shares(sources, study)))
     return audience_profiles(members, latest_leanings(sources.classifications, study))

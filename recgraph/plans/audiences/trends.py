@@ -95,7 +95,11 @@ def audience_window_sweep(
     study: Study = STUDY,
     other_windows: Sequence[int] = (1, 7, 30),
 ) -> DataFrame:
-    """Show each channel's daily audience under the study's window length and under others."""
+    """Test how sensitive audience sizes are to the length of the window.
+
+    One row per day and channel, with a column ``users_<W>`` for the study's window and for each of
+    ``other_windows``.
+    """
     windows = [*other_windows, study.window_days]
     period = study.window_ends
     shares = channel_shares(Sources(spark, data_dir), study, period.extend_back(max(windows) - 1))
@@ -103,13 +107,21 @@ def audience_window_sweep(
 
 
 def audience_turnover(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Split each day's change in a channel's audience into new, returning and expired users."""
+    """Show whether a channel's audience lasts or keeps being replaced.
+
+    One row per channel and day compares the audience with that of the day before. Users are
+    ``retained``, ``expired``, ``first_time`` sharers of the channel, or ``returning_users``.
+    """
     shares = channel_shares(Sources(spark, data_dir), study)
     return turnover(shares, study.window_ends, study.window_days)
 
 
 def rolling_leaning_audience(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Track how many users recently shared only left channels, only right ones, both or neither."""
+    """Follow polarisation: the users who recently shared one camp, both camps or neither.
+
+    One row per day. Every user with a share in the trailing window is in one of four counts, by the
+    labels that their channels have on that day.
+    """
     sources = Sources(spark, data_dir)
     audiences = as_reported(build_audiences(sources, study), study)
     leanings = daily_leanings(sources.classifications, study)

@@ -111,13 +111,21 @@ def lagged_correlations(
 def stats_as_of_recommendation(
     spark: SparkSession, data_dir: str, study: Study = STUDY
 ) -> DataFrame:
-    """Give each recommendation its channel's latest known totals, however old they are."""
+    """Give each recommendation its channel's latest known totals, however old they are.
+
+    The research table leaves a day without a snapshot empty; this carries the last one forward
+    instead, and ``age_days`` says how far. Later snapshots never count.
+    """
     sources = Sources(spark, data_dir)
     return with_latest_totals(build_edges(sources, study), sources.snapshots, study.period)
 
 
 def monthly_channel_growth(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Sum each channel's gains by month and rank all channels by views gained."""
+    """Give each channel's gains per calendar month, and its rank by views gained.
+
+    One row per month and channel, over the study's days only. Equal view gains share a rank, and
+    ``closing_subscribers`` is the month's last known total.
+    """
     return monthly_gains(daily_stats(Sources(spark, data_dir).snapshots, study.period))
 
 
@@ -129,7 +137,12 @@ def view_spikes(
     min_days: int = 14,
     min_ratio: float = 3.0,
 ) -> DataFrame:
-    """Find days on which a channel gained far more views than it usually does."""
+    """List the days on which a channel gained far more views than it had been gaining.
+
+    A spike exceeds ``min_ratio`` times the median gain of the ``baseline_window`` days before, of
+    which ``min_days`` must be known. Gains across a gap or from a total of 0 are artefacts and are
+    left out.
+    """
     needed = study.period.extend_back(baseline_window + 1)
     snapshots = Sources(spark, data_dir).snapshots.where(within("creation_date", needed))
     found = spikes(clean_view_gains(snapshots), baseline_window, min_days, min_ratio)
@@ -143,7 +156,12 @@ def exposure_growth_correlation(
     lags: Sequence[int] = (0, 1, 7),
     min_observations: int = 10,
 ) -> DataFrame:
-    """Correlate how often a channel is recommended with the views it gains then and later."""
+    """Show for each channel whether views follow being recommended.
+
+    One row per channel and lag with at least ``min_observations`` days, giving the Pearson
+    correlation of a day's view gain with the recommendations that many days earlier; null if either
+    never varies.
+    """
     sources = Sources(spark, data_dir)
     stats = daily_stats(sources.snapshots, study.period)
     edges = build_edges(sources, study)

@@ -38,5 +38,9 @@ def label_spells(leanings: DataFrame) -> DataFrame:
 
 
 def leaning_spells(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Condense daily labels into each channel's history of leanings with validity dates."""
+    """Give each channel's label history as periods, showing which channels changed sides.
+
+    One row per run of equally labelled days. ``valid_to`` is the day before the next run, and null
+    for the current one.
+    """
     return label_spells(daily_leanings(Sources(spark, data_dir).classifications, study))

@@ -71,16 +71,26 @@ def probably_similar_channels(members: DataFrame, min_jaccard: float) -> DataFra
 def approx_rolling_audience(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output: str | None = None
 ) -> DataFrame:
-    """Store a small summary per channel and day, and estimate the rolling audiences from those."""
+    """Estimate the rolling audiences from stored daily sketches instead of from user lists.
+
+    The rows are those of ``rolling_channel_audience``. Estimates are exact up to 4,096 users and
+    typically within 2% beyond. The sketches can answer for any other period as well.
+    """
     shares = channel_shares(Sources(spark, data_dir), study)
-    daily = store(daily_sketches(shares), output_folder(spark, output) / "audience_sketches")
-    return audience_sketches(daily, study).select(
+    folder = output_folder(spark, output)
+    daily = store(daily_sketches(shares), folder / "audience_sketches")
+    estimates = audience_sketches(daily, study).select(
         "creation_date", "channel_id", estimated_size("sketch").alias("approx_user_count")
     )
+    return store(estimates, folder / "estimated_audiences")
 
 
 def approx_pair_overlap(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Estimate the export's three user counts for the channel pairs recommended on each day."""
+    """Estimate recommended pairs' user counts at a cost that doesn't grow with their audiences.
+
+    The rows are those of ``recommended_pair_overlap``, with 0 instead of null. Common users are
+    typically off by under 2% of the geometric mean of the two audiences.
+    """
     sources = Sources(spark, data_dir)
     sketches = audience_sketches(daily_sketches(channel_shares(sources, study)), study)
     pairs, sketches = materialize_all(
@@ -93,6 +103,10 @@ def approx_pair_overlap(spark: SparkSession, data_dir: str, study: Study = STUDY
 def approx_similar_channels(
     spark: SparkSession, data_dir: str, study: Study = STUDY, min_jaccard: float = 0.2
 ) -> DataFrame:
-    """Find channel pairs with largely the same final audience without counting every pair."""
+    """Find most pairs of channels with similar final audiences, by hashing instead of counting.
+
+    One row per pair found whose estimated Jaccard similarity reaches ``min_jaccard``, with exact
+    audience sizes. About 7% of the pairs at 0.2 are missed, and 0.2% of those at 0.3.
+    """
     members = last_window_members(Sources(spark, data_dir), study)
     return probably_similar_channels(members, min_jaccard)

@@ -40,6 +40,10 @@ def gain_quantiles(edges: DataFrame, stats: DataFrame) -> DataFrame:
 def approx_view_gain_quantiles(
     spark: SparkSession, data_dir: str, study: Study = STUDY
 ) -> DataFrame:
-    """Compare the daily distribution of view gains over channels with that over recommendations."""
+    """Show whether recommendations go to channels that grow faster than the typical one.
+
+    Two rows per day give the approximate median, 90th and 99th percentile of the view gain: over
+    all channels, and over the recommended channel of every recommendation.
+    """
     sources = Sources(spark, data_dir)
     return gain_quantiles(build_edges(sources, study), daily_stats(sources.snapshots, study.period))

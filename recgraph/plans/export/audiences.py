@@ -107,14 +107,22 @@ def with_user_counts(
 
 
 def rolling_channel_audience(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Count exactly, for every day and channel, the users who shared it in the trailing window."""
+    """Give every channel's exact audience size on every day of the study.
+
+    ``user_count`` is the number of distinct known users who shared the channel in the window that
+    ends on ``creation_date``. A day without an audience has no row.
+    """
     return audience_sizes(build_audiences(Sources(spark, data_dir), study))
 
 
 def rolling_channel_overlap(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output: str | None = None
 ) -> DataFrame:
-    """Store every day's audience overlap of all channel pairs. A rerun replaces its own days."""
+    """Store the daily matrix of users common to any two channels' audiences.
+
+    One row per day and ordered pair with a common user; a channel paired with itself shows its
+    audience. A run replaces its own days and leaves others alone, and the whole table is returned.
+    """
     audiences = materialize(build_audiences(Sources(spark, data_dir), study))
     table = overlap_table(output_folder(spark, output))
     table.replace_days(overlap_matrix(audiences), study.window_ends)
@@ -122,13 +130,20 @@ def rolling_channel_overlap(
 
 
 def window_channel_overlap(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Build the channel-to-channel audience graph of the study's final window."""
+    """Give the matrix of common users for the study's final audience window alone.
+
+    It equals the last day of ``rolling_channel_overlap``, and reads only that window's shares.
+    """
     pairs = overlaps(last_window_members(Sources(spark, data_dir), study), "channel_id", "user_id")
     return _as_matrix(pairs.withColumn("day", F.lit(study.last_window.last)))
 
 
 def recommended_pair_overlap(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Give audiences and common users only for the channel pairs recommended on each day."""
+    """Give each recommended channel pair its two audiences and their intersection.
+
+    One row per day and directed pair of known channels, with null for a count of 0. This is all
+    that the research table needs of the overlap matrix, at a fraction of its cost.
+    """
     sources = Sources(spark, data_dir)
     pairs, audiences = materialize_all(
         recommended_pairs(build_edges(sources, study)), build_audiences(sources, study)
@@ -139,7 +154,12 @@ def recommended_pair_overlap(spark: SparkSession, data_dir: str, study: Study =
 def offset_user_counts(
     spark: SparkSession, data_dir: str, study: Study = WEEK_EARLIER
 ) -> DataFrame:
-    """Show each recommendation's user counts under both alignments of a date offset."""
+    """Compare the two ways in which a date offset can meet a recommendation's audiences.
+
+    Two rows per recommendation. Under ``window_end`` it sees the window ending on its own day, or
+    nothing where the offset moved that day out of range. Under ``report_date`` it sees the window
+    moved by the offset, which by default lags a week.
+    """
     sources = Sources(spark, data_dir)
     edges, audiences = materialize_all(
         build_edges(sources, study).select(*EDGE_KEY, *CHANNEL_PAIR),

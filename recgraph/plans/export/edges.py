@@ -135,7 +135,11 @@ def daily_exposure(edges: DataFrame) -> DataFrame:
 def recommendation_edges(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output: str | None = None
 ) -> DataFrame:
-    """Store the keyed table of daily recommendations, and set conflicting candidates aside."""
+    """Store the study's recommendations with both videos' publish time, channel and category.
+
+    One row per day, seed video and rank. Where the crawl or the metadata give a key differing
+    candidates, none can be trusted, and all of them go to the rejects.
+    """
     sources, folder = Sources(spark, data_dir), output_folder(spark, output)
     settled = materialize(settled_edges(sources, study))
     table = KeyedTable(folder / "recommendations", EDGE_SCHEMA, EDGE_KEY)

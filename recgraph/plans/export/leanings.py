@@ -52,7 +52,11 @@ def with_leanings(edges: DataFrame, leanings: DataFrame) -> DataFrame:
 def channel_leaning(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output: str | None = None
 ) -> DataFrame:
-    """Store each channel's daily LEFT or RIGHT label. Nothing is carried to other days."""
+    """Store each channel's daily LEFT or RIGHT label, taken from its relation to the anchor.
+
+    One row per channel and day with a usable verdict. The anchor and its kin are RIGHT and its
+    opponents LEFT, which also wins when a day's verdicts contradict each other.
+    """
     labels = daily_leanings(Sources(spark, data_dir).classifications, study).withColumnsRenamed(
         {"creation_date": "related_date", "leaning": "political_leaning"}
     )

@@ -65,7 +65,12 @@ def attempt_load(table: KeyedTable, rows: DataFrame) -> tuple[int, int, bool, in
 def strict_keyed_publish(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output: str | None = None
 ) -> DataFrame:
-    """Try all-or-nothing loads of the raw and the cleaned tables, and report which went through."""
+    """Show which tables can be loaded under a strict unique key, raw and after cleaning.
+
+    Recommendations and channel statistics are each offered twice. One repeated key refuses a whole
+    load and leaves its target untouched. One row per load gives the outcome and what is stored
+    afterwards.
+    """
     sources, folder = Sources(spark, data_dir), output_folder(spark, output)
     raw_snapshots = sources.snapshots.where(within("creation_date", study.period))
     stats = daily_stats(sources.snapshots, study.period)
@@ -80,7 +85,7 @@ def strict_keyed_publish(
         return name, stage, *attempt_load(KeyedTable(folder / stage / name, schema, key), rows)
 
     outcomes = side_by_side(spark, *(functools.partial(report, *load) for load in loads))
-    return literal_table(spark, outcomes, LOAD_REPORT_SCHEMA)
+    return store(literal_table(spark, outcomes, LOAD_REPORT_SCHEMA), folder / "load_outcomes")
 
 
 def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -115,5 +120,9 @@ def load_snapshot_lines(lines: DataFrame, folder: Folder) -> DataFrame:
 
 
 def load_snapshot_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the folder of snapshot text files at ``data_dir`` into a typed, keyed table."""
+    """Load channel snapshots from text files into a typed table with one row per channel and day.
+
+    ``data_dir`` is here the folder of those files: headerless CSV with a date, a channel id and
+    four counters, in which a blank means null.
+    """
     return load_snapshot_lines(read_snapshot_lines(spark, data_dir), output_folder(spark, output))

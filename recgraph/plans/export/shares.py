@@ -74,7 +74,11 @@ def audience_members(shares: DataFrame) -> DataFrame:
 
 
 def link_host_and_video(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Extract the host and video id of every distinct final address; malformed ones give nulls."""
+    """Show how each final address is read: its host, its video and whether it counts.
+
+    One row per distinct address, for checking why a link was or wasn't traced. ``on_site`` requires
+    the study's exact host. A malformed address has neither host nor video.
+    """
     address = F.col("validated_url")
     addresses = Sources(spark, data_dir).resolutions.select(address).where(address.isNotNull())
     parsed = addresses.distinct().withColumns(
@@ -86,6 +90,10 @@ def link_host_and_video(spark: SparkSession, data_dir: str, study: Study = STUDY
 def user_channel_shares(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output: str | None = None
 ) -> DataFrame:
-    """Store who shared which channel on which day, once each; an unknown user is kept as null."""
+    """Store who shared which channel on which day, by following each link to its video.
+
+    One row per user, channel and day, from one audience window before the study to its end. A link
+    with several resolutions counts for all of them. An unknown user is kept as null.
+    """
     table = Table(output_folder(spark, output) / "channel_shares", CHANNEL_SHARE_SCHEMA)
     return table.replace(channel_shares(Sources(spark, data_dir), study).distinct())

@@ -81,7 +81,11 @@ def channel_daily_stats(
     output: str | None = None,
     view: str = "channel_gains",
 ) -> DataFrame:
-    """Store the study's daily gains and totals, leaving the whole history queryable as ``view``."""
+    """Store each channel's daily gains and totals of views, subscribers, videos and comments.
+
+    One row per channel and day of the study with a snapshot. Displaced and keyless snapshots go to
+    the rejects, and the gains of all dates stay queryable in the session as ``view``.
+    """
     folder = output_folder(spark, output)
     snapshots = Sources(spark, data_dir).snapshots
     kept = materialize(kept_snapshots(snapshots))
@@ -96,5 +100,9 @@ def channel_daily_stats(
 
 
 def previous_counter_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each channel snapshot beside the totals of the snapshot before it."""
+    """Show every snapshot next to the one from which its gains are measured.
+
+    One row per channel and day, over all dates. A channel's first snapshot has no ``previous_date``
+    and is compared with itself.
+    """
     return beside_previous(Sources(spark, data_dir).snapshots)

@@ -18,6 +18,7 @@ from recgraph.plans.models.evaluation import (
 )
 from recgraph.scratch import materialize, materialize_all, output_folder
 from recgraph.sources.readers import Sources
+from recgraph.sources.tables import store
 
 # Positions closer together than this differ only by floating-point error.
 NO_SPREAD = 1e-12
@@ -86,13 +87,18 @@ def channel_ideal_points(
     output: str | None = None,
     iterations: int = 9,
 ) -> DataFrame:
-    """Place channels and users on one left-to-right scale, learned from who shares what."""
-    sources = Sources(spark, data_dir)
+    """Place channels and users on one left-to-right scale, learned from who shares what.
+
+    One row per channel and per user, told apart by ``kind``. Right is positive, in standard
+    deviations of the channels. How well the sign predicts held-out labels is stored beside a
+    baseline.
+    """
+    sources, folder = Sources(spark, data_dir), output_folder(spark, output)
     members, labels = materialize_all(
         audience_members(channel_shares(sources, study)),
         split_labels(latest_leanings(sources.classifications, study)),
     )
-    points = ideal_points(members, labels, iterations)
+    points = store(ideal_points(members, labels, iterations), folder / "ideal_points")
     side = F.when(F.col("position") < 0, LEFT).otherwise(RIGHT)
-    score_table(output_folder(spark, output), "ideal_points").replace(label_accuracy(points, side))
+    score_table(folder, "ideal_points").replace(label_accuracy(points, side))
     return points

@@ -24,6 +24,7 @@ from recgraph.plans.models.evaluation import (
 )
 from recgraph.scratch import materialize_all, materialize_and_measure, output_folder
 from recgraph.sources.readers import Sources
+from recgraph.sources.tables import store
 
 FEATURES = ["audience_tilt", "neighbour_tilt"]
 
@@ -95,16 +96,21 @@ def classify_channels(shares: DataFrame, edges: DataFrame, leanings: DataFrame)
 def predict_channel_leaning(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output: str | None = None
 ) -> DataFrame:
-    """Learn leanings from sharers and recommendations, and score the channels without a label."""
-    sources = Sources(spark, data_dir)
+    """Estimate every channel's probability of being RIGHT, from the company that it keeps.
+
+    One row per shared or recommended channel. A fifth of the labels is held out, and the accuracy
+    on them is stored beside that of always answering the commoner label.
+    """
+    sources, folder = Sources(spark, data_dir), output_folder(spark, output)
     predictions = classify_channels(
         channel_shares(sources, study),
         build_edges(sources, study),
         latest_leanings(sources.classifications, study),
     )
-    scores = score_table(output_folder(spark, output), "channel_leaning")
-    scores.replace(label_accuracy(predictions, F.col("predicted_leaning")))
-    return predictions
+    stored = store(predictions, folder / "predicted_leanings")
+    accuracy = label_accuracy(stored, F.col("predicted_leaning"))
+    score_table(folder, "channel_leaning").replace(accuracy)
+    return stored
 
 
 def _tilt(right_share: Column, observations: Column) -> Column:

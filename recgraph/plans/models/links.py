@@ -25,6 +25,7 @@ from recgraph.plans.recommendations.flows import channel_pairs
 from recgraph.scratch import materialize, materialize_all, materialize_and_measure, output_folder
 from recgraph.session import side_by_side
 from recgraph.sources.readers import Sources
+from recgraph.sources.tables import store
 
 # A recommendation between two channels says as much as this many shares of one.
 LINK_WEIGHT = 10
@@ -126,8 +127,13 @@ def predict_recommendation_links(
     test_days: int = 31,
     count: int = 10,
 ) -> DataFrame:
-    """Predict each channel's new recommendations, and test that on the study's last days."""
-    sources = Sources(spark, data_dir)
+    """Predict the ``count`` channels that each channel will newly recommend.
+
+    The model sees nothing of the study's last ``test_days``, and ``appeared`` says whether a
+    prediction came true in them. Its hits are stored beside those of guessing the most recommended
+    channels.
+    """
+    sources, folder = Sources(spark, data_dir), output_folder(spark, output)
     cut_off = study.end - timedelta(days=test_days)
     in_training = F.count_if(F.col("recommendation_date") <= cut_off).alias("weight")
     pairs, members = materialize_all(
@@ -138,20 +144,22 @@ def predict_recommendation_links(
     new_links = pairs.where("weight = 0").select("src", "dst", F.lit(True).alias("appeared"))
 
     def tested(guesses: DataFrame) -> DataFrame:
-        return materialize(guesses.join(new_links, ["src", "dst"], "left").fillna(False))
+        return guesses.join(new_links, ["src", "dst"], "left").fillna(False)
 
     predicted, baseline_hits = side_by_side(
         spark,
         lambda: tested(likely_links(links, members, count)),
         lambda: tested(popular_links(links, count)).where("appeared").count(),
     )
-    score_table(output_folder(spark, output), "recommendation_links").replace(
-        score(predicted, "hits", F.count_if("appeared"), F.lit(baseline_hits), F.count("*"))
-    )
-    return predicted.select(
+    predictions = predicted.select(
         F.col("src").alias("seed_channel_id"),
         "position",
         F.col("dst").alias("candidate_id"),
         "score",
         "appeared",
     )
+    stored = store(predictions, folder / "predicted_links")
+    score_table(folder, "recommendation_links").replace(
+        score(stored, "hits", F.count_if("appeared"), F.lit(baseline_hits), F.count("*"))
+    )
+    return stored

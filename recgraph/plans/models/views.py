@@ -18,6 +18,7 @@ from recgraph.plans.export.stats import STATS_KEY, daily_stats
 from recgraph.plans.models.evaluation import score, score_table
 from recgraph.scratch import materialize, output_folder
 from recgraph.sources.readers import Sources
+from recgraph.sources.tables import store
 
 PREDICTORS = ("recommendations", "audience", "subscribers")
 FIT_SCHEMA = "term string, coefficient double, observations bigint, r_squared double"
@@ -119,7 +120,11 @@ def forecast_gains(history: DataFrame, horizon: Period, min_rows: int) -> DataFr
 
 
 def exposure_regression(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Estimate how next-day views relate to a channel's recommendations, audience and size."""
+    """Fit next-day views to a channel's recommendations, audience and subscribers.
+
+    Ordinary least squares over all channel-days, with everything as ln(1 + x), so that the
+    coefficients read roughly as elasticities. One row per term; null where the fit is not unique.
+    """
     sources = Sources(spark, data_dir)
     observations = growth_observations(
         daily_stats(sources.snapshots, study.period),
@@ -137,23 +142,27 @@ def forecast_channel_views(
     horizon_days: int = 7,
     min_rows: int = 14,
 ) -> DataFrame:
-    """Forecast each channel's view gains for the study's last days, from the days before them."""
+    """Forecast each channel's view gains for the study's last days, as a yardstick for growth.
+
+    One row per day of the horizon and channel with at least ``min_rows`` earlier rows, beside the
+    actual gain and the naive guess that the latest gain repeats. Both errors are stored.
+    """
     horizon = Period(study.end - timedelta(days=horizon_days - 1), study.end)
     stats = daily_stats(Sources(spark, data_dir).snapshots, study.period)
     gains = materialize(stats.select(*STATS_KEY, "view_count"))
     history = gains.where(F.col("creation_date") < horizon.first)
     forecast = forecast_gains(history, horizon, min_rows)
     actual = gains.toDF("day", "channel_id", "actual_view_count")
-    compared = materialize(
-        forecast.join(actual, ["channel_id", "day"], "left").select(
-            "channel_id", "day", "predicted_view_count", "actual_view_count", "naive_view_count"
-        )
+    compared = forecast.join(actual, ["channel_id", "day"], "left").select(
+        "channel_id", "day", "predicted_view_count", "actual_view_count", "naive_view_count"
     )
+    folder = output_folder(spark, output)
+    stored = store(compared, folder / "view_forecast")
     errors = (
         F.avg(F.abs(F.log1p(guess) - F.log1p("actual_view_count")))
         for guess in ("predicted_view_count", "naive_view_count")
     )
-    score_table(output_folder(spark, output), "view_forecast").replace(
-        score(compared, "mean_absolute_log_error", *errors, F.count("actual_view_count"))
+    score_table(folder, "view_forecast").replace(
+        score(stored, "mean_absolute_log_error", *errors, F.count("actual_view_count"))
     )
-    return compared
+    return stored

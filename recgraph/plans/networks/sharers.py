@@ -78,20 +78,33 @@ def audience_components(
     min_common: int = MIN_COMMON_USERS,
     min_jaccard: float = MIN_JACCARD,
 ) -> DataFrame:
-    """Group channels that are connected through strongly overlapping audiences."""
+    """Cluster the channels whose final audiences overlap strongly, directly or through others.
+
+    A link needs ``min_common`` users and a Jaccard similarity of ``min_jaccard``. One row per
+    channel names its cluster by the smallest id in it.
+    """
     members = last_window_members(Sources(spark, data_dir), study)
     return strong_overlap_components(members, min_common, min_jaccard)
 
 
 def audience_communities(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Divide channels into connected communities with common audiences, without using any label."""
+    """Find the communities of channels that sharing alone reveals, without any label.
+
+    One row per channel names its community by the smallest id in it. Every community is connected,
+    and at most 5% of the channels could raise the ``modularity`` by moving.
+    """
     return modularity_communities(last_window_members(Sources(spark, data_dir), study))
 
 
 def leaning_propagation(
     spark: SparkSession, data_dir: str, study: Study = STUDY, iterations: int = 10
 ) -> DataFrame:
-    """Extend the LEFT and RIGHT labels to unlabelled channels through shared audiences."""
+    """Score unlabelled channels by spreading the known labels along common users.
+
+    Labelled channels keep their label. In each iteration the others take their neighbours' mean
+    scores, weighted by common users. Two low scores mean that little evidence has reached a
+    channel.
+    """
     sources = Sources(spark, data_dir)
     leanings = latest_leanings(sources.classifications, study)
     return propagated_leanings(last_window_members(sources, study), leanings, iterations)

@@ -104,19 +104,31 @@ def bubbles(links: DataFrame, min_share: float) -> DataFrame:
 def channel_pagerank(
     spark: SparkSession, data_dir: str, study: Study = STUDY, damping: float = 0.85
 ) -> DataFrame:
-    """Score channels by how often a viewer who keeps following recommendations ends up on them."""
+    """Rank channels by PageRank: the time that a viewer led by recommendations spends there.
+
+    The viewer follows a link to another channel with probability ``damping``, by its number of
+    recommendations, and otherwise jumps anywhere. Scores add up to 1 and are right to 0.1%.
+    """
     return ranked_channels(channel_links(build_edges(Sources(spark, data_dir), study)), damping)
 
 
 def hops_from_anchor(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Find how many recommendations lead from the anchor channel to each video."""
+    """Show how many clicks on recommendations separate each video from the anchor channel.
+
+    One row per video, with null ``hops`` where no path leads. Following ``via_video_id`` backwards
+    gives a shortest path.
+    """
     return video_distances(build_edges(Sources(spark, data_dir), study), study.anchor)
 
 
 def leaning_walk_drift(
     spark: SparkSession, data_dir: str, study: Study = STUDY, steps: int = 10
 ) -> DataFrame:
-    """Compute where viewers who start in one political camp are after each recommendation."""
+    """Show whether following recommendations keeps viewers in their political camp.
+
+    Viewers start evenly on one camp's seed channels and stay put at dead ends. One row per starting
+    camp and step has the exact probabilities of being on a left, a right or an unlabelled channel.
+    """
     sources = Sources(spark, data_dir)
     leanings = latest_leanings(sources.classifications, study)
     return drift_between_camps(channel_links(build_edges(sources, study)), leanings, steps)
@@ -125,5 +137,10 @@ def leaning_walk_drift(
 def recommendation_bubbles(
     spark: SparkSession, data_dir: str, study: Study = STUDY, min_share: float = 0.1
 ) -> DataFrame:
-    """Find channels whose main recommendations lead to one another, and groups with no way out."""
+    """Find filter bubbles: channels whose main recommendations keep leading to each other.
+
+    A main link holds at least ``min_share`` of what its channel recommends elsewhere. One row per
+    channel names its bubble by the smallest id in it; the bubble is ``closed`` if no main link
+    leaves it.
+    """
     return bubbles(channel_links(build_edges(Sources(spark, data_dir), study)), min_share)

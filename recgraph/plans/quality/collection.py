@@ -112,19 +112,31 @@ def verdict_pairs(classifications: DataFrame) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the repeated keys in the raw tables, and tell harmless repeats from contradictions."""
+    """List the keys that occur more than once in the raw tables.
+
+    One row per table and key, over all dates. One version means that the rows differ at most in
+    their arrival; more mean that they contradict each other.
+    """
     sources = Sources(spark, data_dir)
     found = [repeated_source_keys(sources.read(source), source) for source in KEYED_SOURCES]
     return functools.reduce(DataFrame.unionByName, found)
 
 
 def share_window_calendar(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """List every day with its audience window and how much sharing it holds, exposing outages."""
+    """Show how many raw shares stand behind each day's audiences, to reveal outages.
+
+    One row per day of the study, even without data, with its window's bounds, rows, distinct users
+    and days without any row.
+    """
     return window_calendar(Sources(spark, data_dir).shares, study)
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late each dated table's rows arrive, to decide how long a release should wait."""
+    """Show how late each dated table's rows arrive, to decide how long a release should wait.
+
+    One row per table and delay in days. ``arrived_share`` is the part of its rows that were in
+    after that many days.
+    """
     sources = Sources(spark, data_dir)
     dated = [source for source in schemas.ALL_SOURCES if source.day and ARRIVAL in source.fields]
     profiles = [delay_profile(sources.read(source), source) for source in dated]
@@ -132,6 +144,10 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anchor_agreement(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Show how far the labels depend on the anchor, by comparing verdicts across anchors."""
+    """Check whether another anchor channel would have led to other labels.
+
+    One row per two anchors and their two verdicts counts the channel-days, and the distinct
+    channels, on which those verdicts met.
+    """
     classifications = Sources(spark, data_dir).classifications
     return verdict_pairs(classifications.where(within("related_date", study.period)))

@@ -51,10 +51,18 @@ def gaps(steps: DataFrame) -> DataFrame:
 
 
 def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain why a channel's daily gains don't add up to the net change of its totals."""
+    """Account for the difference between a channel's summed gains and its net change.
+
+    One row per channel and counter, over all dates. The net change equals ``gain_sum`` minus
+    ``loss_sum`` plus ``hidden_change``, which is what happened while the total was null.
+    """
     return reconcile(beside_previous(Sources(spark, data_dir).snapshots))
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches without snapshots, after which several days' growth lands on one day."""
+    """List the gaps in channels' snapshots, which make the next day's gain look too large.
+
+    One row per run of missing days between two snapshots, over all dates, with the views booked
+    after it and their mean per elapsed day.
+    """
     return gaps(beside_previous(Sources(spark, data_dir).snapshots))

@@ -49,14 +49,22 @@ def sharer_rings(
     min_posts: int = MIN_POSTS,
     min_jaccard: float = MIN_POST_JACCARD,
 ) -> DataFrame:
-    """Group the accounts that post nearly the same links on the same days into rings."""
+    """Group the accounts that post in step into rings.
+
+    One row per account in some pair of ``coordinated_sharers``. Chains of such pairs form a ring,
+    which is named after its smallest account id.
+    """
     return account_rings(Sources(spark, data_dir).shares, min_posts, min_jaccard)
 
 
 def audience_inflation(
     spark: SparkSession, data_dir: str, study: Study = STUDY, max_channels: int = 100
 ) -> DataFrame:
-    """Show how much of each channel's final audience is robots and rings of accounts."""
+    """Show how much of each channel's final audience is robots and rings of accounts.
+
+    A robot shared more than ``max_channels`` channels in the window. ``independent_users`` leaves
+    robots out and counts each ring once.
+    """
     sources = Sources(spark, data_dir)
     members, rings = side_by_side(
         spark,

@@ -164,21 +164,33 @@ def daily_coverage(dataset: DataFrame) -> DataFrame:
 
 
 def dropped_recommendations(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """List the crawled recommendations that the export loses, each with its reason."""
+    """Account for every crawled recommendation that is missing from the research table.
+
+    One row per distinct placement, with the first ``reason`` that applies: a video without
+    metadata, an unknown category, or differing candidates for its key.
+    """
     sources = Sources(spark, data_dir)
     placements = placements_in(sources.related, study.period)
     return lost_placements(placements, sources.videos, sources.categories)
 
 
 def share_resolution_funnel(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Show per day how many shares survive each step from posted link to channel."""
+    """Show at which step shares get lost on the way from a link to a channel.
+
+    One row per day counts the distinct shares, and those whose link is resolved, is on the site,
+    names a video, names a known video, and reaches a channel.
+    """
     sources = Sources(spark, data_dir)
     shares = sources.shares.where(within("creation_date", study.share_period))
     return resolution_funnel(shares, sources.resolutions, sources.videos, study)
 
 
 def missing_video_backlog(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """List videos that were crawled or shared but have no metadata, with the demand for each."""
+    """List the videos whose metadata should be fetched next.
+
+    One row per crawled or shared video that has no metadata, over all dates, with its days as a
+    seed, its days as a recommendation, its sharers and its first mention.
+    """
     sources = Sources(spark, data_dir)
     return unfetched_videos(sources.related, video_shares(sources, study), sources.videos)
 
@@ -190,11 +202,19 @@ def missed_link_audience(
     mirror_hosts: Sequence[str] = ("m.video.example", "video.example"),
     short_hosts: Sequence[str] = ("vid.example",),
 ) -> DataFrame:
-    """Measure how much audience each channel loses because only one exact host counts."""
+    """Show how much larger audiences would be if all forms of a video's address counted.
+
+    One row per channel compares its users under the study's exact host with those under any case of
+    it, ``mirror_hosts``, embed links and ``short_hosts``.
+    """
     wide_video = loosely_linked_video(study, mirror_hosts, short_hosts)
     return strict_and_wide_audiences(Sources(spark, data_dir), study, wide_video)
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Report per day how complete each enriched column of the research table is."""
+    """Show which columns of the research table are filled well enough to analyse.
+
+    One row per day and column other than the key, with the part of that day's rows in which it is
+    not null.
+    """
     return daily_coverage(build_dataset(Sources(spark, data_dir), study))

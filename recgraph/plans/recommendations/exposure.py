@@ -128,17 +128,30 @@ def ages_by_category(edges: DataFrame) -> DataFrame:
 def top_recommended_channels(
     spark: SparkSession, data_dir: str, study: Study = STUDY, top: int = 10
 ) -> DataFrame:
-    """Rank the channels that other channels' videos recommend most on each day."""
+    """Give the daily chart of the channels most recommended by other channels.
+
+    The ``top`` channels of each day, with ties going to the smaller id. ``previous_position`` is
+    the place on the day before, also outside the chart, and null for a channel that was absent
+    then.
+    """
     return daily_top_channels(build_edges(Sources(spark, data_dir), study), top)
 
 
 def exposure_concentration(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Measure per day how strongly recommendations concentrate on a few channels."""
+    """Show each day whether recommendations go to many channels or to a few.
+
+    One row per day, with the Herfindahl index ``hhi``, the ``gini`` coefficient and the fewest
+    channels that together receive half of the recommendations.
+    """
     return daily_concentration(build_edges(Sources(spark, data_dir), study))
 
 
 def leaning_amplification(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Compare each political camp's share of recommendations with its share of views, by day."""
+    """Show whether a political camp is recommended more than its viewing would suggest.
+
+    One row per day and label, over the channels with a snapshot that day. ``amplification`` is the
+    camp's part of the recommendations divided by its part of the views gained.
+    """
     sources = Sources(spark, data_dir)
     return amplification_by_camp(
         build_edges(sources, study),
@@ -148,5 +161,9 @@ def leaning_amplification(spark: SparkSession, data_dir: str, study: Study = STU
 
 
 def recommended_video_age(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Show per category how old videos are when they get recommended."""
+    """Show whether each category's recommendations favour new videos or old ones.
+
+    One row per recommended category, with the exact median and 90th percentile of age in days.
+    Unreadable and future publish times are counted separately.
+    """
     return ages_by_category(build_edges(Sources(spark, data_dir), study))

@@ -84,17 +84,31 @@ def category_flows(edges: DataFrame) -> DataFrame:
 def channel_recommendation_graph(
     spark: SparkSession, data_dir: str, study: Study = STUDY
 ) -> DataFrame:
-    """Collapse video recommendations into a weighted, directed graph between channels."""
+    """Give the network of which channels recommend which, over the whole study.
+
+    One row per directed pair of known channels, with its recommendations, days, seed videos and
+    ranks, its part of all that the seed channel recommends, and the count in the opposite
+    direction.
+    """
     return channel_graph(build_edges(Sources(spark, data_dir), study))
 
 
 def leaning_flow_matrix(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Measure per day how often recommendations stay within a political camp or cross over."""
+    """Show each day how recommendations from a political camp divide over the camps.
+
+    One row per day and pair of labels, NONE included. The weighted figures count a recommendation
+    as 1/rank, since viewers mostly see the top of a list.
+    """
     sources = Sources(spark, data_dir)
     leanings = daily_leanings(sources.classifications, study)
     return leaning_flows(build_edges(sources, study), leanings)
 
 
 def category_flow_rollup(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Count recommendations between categories by month, with subtotals and a grand total."""
+    """Tabulate the recommendations from category to category by month, with all subtotals.
+
+    ``level`` says whether a row is a category pair, a seed category, a month or the total. Each has
+    exact numbers of distinct recommended videos and channels, which cannot be summed from the level
+    below.
+    """
     return category_flows(build_edges(Sources(spark, data_dir), study))

@@ -109,17 +109,29 @@ def video_streaks(edges: DataFrame) -> DataFrame:
 
 
 def rank_profile(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Show how recommendations differ from the top of a list to the bottom."""
+    """Show what sets the top of a recommendation list apart from its bottom.
+
+    One row per rank counts the recommendations that stay in the seed's channel or category or cross
+    camps, and gives their mean common users and the recommended channels' exact median subscribers.
+    """
     return profile_by_rank(build_dataset(Sources(spark, data_dir), study))
 
 
 def recommendation_list_churn(
     spark: SparkSession, data_dir: str, study: Study = STUDY
 ) -> DataFrame:
-    """Measure how much a video's list of recommendations changes from one crawl to the next."""
+    """Show how stable a video's list of recommendations is between crawls.
+
+    One row per list with an earlier list of the same seed, however old: the videos kept, added and
+    removed, the Jaccard similarity, and how many places the kept videos moved on average.
+    """
     return list_changes(build_edges(Sources(spark, data_dir), study))
 
 
 def recommendation_streaks(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Find how long videos stay recommended without a break, not counting crawler outages."""
+    """Show for how many crawl days in a row each video stays recommended.
+
+    One row per video and streak. A day on which the crawler delivered nothing neither breaks nor
+    lengthens a streak.
+    """
     return video_streaks(build_edges(Sources(spark, data_dir), study))

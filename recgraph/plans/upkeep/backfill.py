@@ -44,7 +44,11 @@ def fill_null_stats(table: KeyedTable, stats: DataFrame) -> None:
 def fill_missing_stats(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output: str | None = None
 ) -> DataFrame:
-    """Store recommendations with same-day statistics, then fill only their nulls from late ones."""
+    """Store recommendations with on-time statistics, then fill their gaps from late snapshots.
+
+    A value that was once stored never changes, so earlier analyses stay reproducible. One row per
+    recommendation, with ``filled_cells`` counting the nulls that got a value.
+    """
     sources = Sources(spark, data_dir)
     on_time = sources.snapshots.where(F.to_date(ARRIVAL) <= F.col("creation_date"))
     first_pass, all_stats = materialize_all(

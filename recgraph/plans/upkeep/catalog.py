@@ -47,7 +47,11 @@ def video_catalog_upsert(
     output: str | None = None,
     second_batch_from: date = date(2019, 12, 1),
 ) -> DataFrame:
-    """Merge the metadata fetches into a stored catalogue of videos, in two batches by arrival."""
+    """Maintain a catalogue with the latest metadata of every video.
+
+    Fetches are merged in two batches, split by their day of arrival. One row per video has the
+    fields of its latest fetch, even if those are null, and the days of its first and last fetch.
+    """
     videos = Sources(spark, data_dir).videos
     catalog = VideoCatalog(output_folder(spark, output))
     earlier = F.to_date(ARRIVAL) < second_batch_from

@@ -14,6 +14,7 @@ from recgraph.plans.export.edges import EDGE_KEY
 from recgraph.scratch import output_folder
 from recgraph.session import side_by_side
 from recgraph.sources.readers import Sources
+from recgraph.sources.tables import store
 
 
 def table_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -44,7 +45,11 @@ def table_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFra
 def release_diff(
     spark: SparkSession, data_dir: str, study: Study = STUDY, output: str | None = None
 ) -> DataFrame:
-    """Publish the research table as it stood when the study ended and as it is now, and compare."""
+    """Show what late data changed, by publishing the research table with and without it.
+
+    The old release uses only rows that had arrived when the study ended. One row per recommendation
+    that was added, removed or changed since, the last with the names of the differing columns.
+    """
     folder = output_folder(spark, output)
     day_after = study.end + timedelta(days=1)
     as_it_stood = Sources(spark, data_dir, retrieved_before=day_after)
@@ -53,4 +58,4 @@ def release_diff(
         lambda: export_dataset(as_it_stood, study, folder, datetime.combine(day_after, time())),
         lambda: export_dataset(Sources(spark, data_dir), study, folder),
     )
-    return table_changes(old, new, EDGE_KEY)
+    return store(table_changes(old, new, EDGE_KEY), folder / "release_diff")

@@ -45,7 +45,11 @@ def landing_counts(landed: DataFrame, rejected: DataFrame, source: Source) -> Da
 
 
 def source_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land all raw tables as flat ones, set incomplete rows aside, and count what was stored."""
+    """Copy the raw tables into flat ones, divided by day, setting incomplete rows aside.
+
+    A row that lacks a needed field goes to the rejects with its reason; repeats are kept. One row
+    per table and day counts both kinds, so that nothing is lost unnoticed.
+    """
     sources, folder = Sources(spark, data_dir), output_folder(spark, output)
     sources.require_columns()
 
@@ -53,4 +57,4 @@ def source_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
         return landing_counts(*land(sources.read(source), source, folder), source)
 
     counts = side_by_side(spark, *(functools.partial(ingest, source) for source in ALL_SOURCES))
-    return functools.reduce(DataFrame.unionByName, counts)
+    return store(functools.reduce(DataFrame.unionByName, counts), folder / "landing_counts")

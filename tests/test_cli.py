@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +21,13 @@ def test_a_report_is_stored_under_its_name(spark, example, folder):
     assert rows_of(result) == Counter([(jan(3), "A", 2, 2, 3), (jan(4), "A", 0, 2, 2)])
 
 
+def test_a_job_with_tables_of_its_own_keeps_its_result_beside_them(spark, example, folder):
+    command = ["approx_rolling_audience", example, *EXAMPLE, "--output", folder.path]
+    cli.run(spark, cli.parse(command))
+    assert stored(folder / "audience_sketches").count() == 6
+    assert stored(folder / "estimated_audiences").count() == 5
+
+
 def test_without_an_output_the_result_is_printed(spark, example, capsys):
     cli.run(spark, cli.parse(["channel_leaning", example, *EXAMPLE]))
     assert "LEFT" in capsys.readouterr().out
@@ -49,3 +58,8 @@ def test_help(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.parse([*command, "--help"])
     assert "far more views" in capsys.readouterr().out
+
+
+def test_the_catalogue_lists_exactly_the_jobs():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^- \*\*`(\w+)`", catalogue, re.MULTILINE)) == sorted(cli.jobs())
