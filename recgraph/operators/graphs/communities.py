@@ -13,10 +13,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recgraph.operators.graphs.cliques import clique_ties, clique_weights, spanning_links
 from recgraph.operators.graphs.components import connected_components, with_both_ends
 from recgraph.operators.joins import lookup
 from recgraph.operators.overlap import both_directions
-from recgraph.scratch import materialize, materialize_and_measure
+from recgraph.scratch import materialize, materialize_all, materialize_and_measure
 
 # If all nodes that gain by moving did so together, two neighbours could swap places forever.
 MOVING_SHARE = 0.9
@@ -37,13 +38,18 @@ class Division:
 
 
 class WeightedGraph:
-    """An undirected graph, given as a stored table of links between different nodes."""
+    """An undirected graph: a stored table of links between different nodes, and any ``cliques``
+    that are too large to be given as links."""
 
-    def __init__(self, links: DataFrame) -> None:
+    def __init__(self, links: DataFrame, cliques: DataFrame | None = None) -> None:
         self.links = links.select("src", "dst", "weight")
+        self.cliques = None if cliques is None or cliques.isEmpty() else cliques
         arcs = both_directions(self.links, "src", "dst")
+        weights = arcs.select(F.col("dst").alias("node"), "weight")
+        if self.cliques is not None:
+            weights = weights.union(clique_weights(self.cliques))
         self.nodes, measured = materialize_and_measure(
-            arcs.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("strength")),
+            weights.groupBy("node").agg(F.sum("weight").alias("strength")),
             size=F.count("*"),
             strength=F.sum("strength"),
         )
@@ -84,30 +90,50 @@ class WeightedGraph:
         """Connected communities whose modularity is at least 0 and at least that of ``start``."""
         division = self.divide(start)
         while True:
-            groups = self.improve(division, tolerance).groups
-            inside = with_both_ends(self.links, groups).where("src_group = dst_group")
-            division = self.divide(connected_components(inside))
+            division = self._split(self.improve(division, tolerance).groups)
             if division.movers <= tolerance * self.size:
                 break
         if division.modularity < 0:
-            return self.divide(connected_components(self.links))
+            return self._split(self.nodes.select("node", F.lit(0).alias("group")))
         return division
 
-    def _assess(self, nodes: DataFrame) -> Division:
+    def _split(self, groups: DataFrame) -> Division:
+        """Cut every group into its connected parts, which can only raise modularity."""
+        inside = with_both_ends(self.links, groups).where("src_group = dst_group")
+        inside = inside.select("src", "dst")
+        if self.cliques is not None:
+            inside = inside.union(spanning_links(self.cliques, groups))
+        return self.divide(connected_components(inside))
+
+    def _offers(self, nodes: DataFrame) -> DataFrame:
+        """Each node's ``ties`` to its ``own`` group and to all that might suit it better."""
         volumes = nodes.groupBy("group").agg(F.sum("strength").alias("volume"))
-        senders = lookup(nodes, volumes, ["group"], "inner").select("node", "group", "volume")
+        groups = lookup(nodes, volumes, ["group"], "inner").select("node", "group", "volume")
         offers = (
-            lookup(self.arcs, senders.withColumnRenamed("node", "src"), ["src"], "inner")
+            lookup(self.arcs, groups.withColumnRenamed("node", "src"), ["src"], "inner")
             .groupBy(F.col("dst").alias("node"), "strength", "group", "volume")
             .agg(F.sum("weight").alias("ties"), F.bool_or(F.expr("src = dst")).alias("own"))
         )
+        if self.cliques is None:
+            return offers
+        groups, offers = materialize_all(groups, offers.drop("strength", "volume"))
+        combined = (
+            offers.join(clique_ties(self.cliques, groups, offers), ["node", "group"], "full")
+            .fillna({"ties": 0, "clique_ties": 0, "own": False})
+            .withColumn("ties", F.col("ties") + F.col("clique_ties"))
+        )
+        return lookup(lookup(combined, volumes, ["group"]), self.nodes, ["node"])
+
+    def _assess(self, nodes: DataFrame) -> Division:
         strength, own = F.col("strength").cast("decimal(19)"), F.col("own")
         others = F.when(own, F.col("volume") - F.col("strength")).otherwise(F.col("volume"))
         # The modularity that the node adds to a group, times half the squared total strength.
         worth = F.col("ties").cast("decimal(19)") * self.strength - strength * others
         offer = F.struct(worth.alias("worth"), own, "group")
-        choices = offers.groupBy("node", "strength").agg(
-            F.max(offer).alias("best"), F.max(F.when(own, offer)).alias("current")
+        choices = (
+            self._offers(nodes)
+            .groupBy("node", "strength")
+            .agg(F.max(offer).alias("best"), F.max(F.when(own, offer)).alias("current"))
         )
         assessed, measured = materialize_and_measure(
             choices.select(

@@ -146,7 +146,8 @@ def as_of_lookup(
 
 def _require_same_types(one: DataFrame, other: DataFrame, on: Sequence[str]) -> None:
     """Equal values of different types hash differently, and would silently fail to match."""
-    if any(one.schema[name].dataType != other.schema[name].dataType for name in on):
+    types, other_types = dict(one.dtypes), dict(other.dtypes)
+    if any(types[name] != other_types[name] for name in on):
         raise TypeError(f"the two sides differ in the types of {list(on)}")
 
 

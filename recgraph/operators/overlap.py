@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recgraph.operators.daysets import count_by_day, in_both
-from recgraph.operators.joins import lookup, tiled_join
+from recgraph.operators.joins import lookup, salted_lookup, tiled_join
 from recgraph.operators.shaping import renamed
 from recgraph.scratch import materialize
 
@@ -79,6 +79,12 @@ def common_members(
     return matches.withColumns({first: F.least(first, second), second: F.greatest(first, second)})
 
 
+def mark_busy(members: DataFrame, member: str, most_sets: int) -> DataFrame:
+    """``members``, materialized, with ``busy`` set for the members of more than ``most_sets``."""
+    busy = members.groupBy(member).agg((F.count("*") > most_sets).alias("busy")).where("busy")
+    return materialize(salted_lookup(members, busy, [member]).fillna(False, ["busy"]))
+
+
 def with_both_owners(
     pairs: DataFrame, facts: DataFrame, owner: str, within: Sequence[str] = ()
 ) -> DataFrame:

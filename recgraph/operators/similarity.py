@@ -17,6 +17,7 @@ from recgraph.operators.joins import lookup, salted_lookup, tiled_join
 from recgraph.operators.overlap import (
     both_directions,
     common_members,
+    mark_busy,
     overlaps,
     pair_columns,
     with_both_owners,
@@ -28,6 +29,11 @@ from recgraph.scratch import materialize, materialize_all
 # Decides only which way ``nearest_sets`` counts a member, not what it returns.
 BUSY_MEMBER_SETS = 128
 
+# These bring together 99.8% of the pairs with similarity 0.3, and 2.5% of those with 0.02.
+MINHASH_BANDS = 64
+HASHES_PER_BAND = 2
+CROWDED_BUCKET_SETS = 256
+
 
 def similar_sets(
     members: DataFrame,
@@ -92,9 +98,7 @@ def nearest_sets(members: DataFrame, owner: str, member: str, count: int) -> Dat
     busy members are counted afterwards.
     """
     first, second = pair = pair_columns(owner)
-    busy_members = members.groupBy(member).count().where(F.col("count") > BUSY_MEMBER_SETS)
-    marked = materialize(salted_lookup(members, busy_members.toDF(member, "busy"), [member]))
-    is_busy = F.col("busy").isNotNull()
+    marked, is_busy = mark_busy(members, member, BUSY_MEMBER_SETS), F.col("busy")
     busy = marked.where(is_busy).select(owner, member)
     sets, quiet_pairs = materialize_all(
         marked.groupBy(owner).agg(
@@ -123,23 +127,28 @@ def nearest_sets(members: DataFrame, owner: str, member: str, count: int) -> Dat
 
 
 def minhash_candidates(
-    members: DataFrame, owner: str, member: str, bands: int, hashes_per_band: int
+    members: DataFrame, owner: str, member: str, min_jaccard: float
 ) -> DataFrame:
-    """Pairs that are probably similar, smaller id first.
+    """Intersecting pairs, smaller id first, among them most of those that reach ``min_jaccard``.
 
-    A pair with Jaccard similarity j is found with probability 1 - (1 - j^hashes_per_band)^bands,
-    and a disjoint pair never. Each set is reduced to ``bands`` rows, whatever its size.
+    Each set, whatever its size, is hashed into ``MINHASH_BANDS`` buckets, and meets the others in
+    them. A member of very many sets can crowd a bucket. The sets in such a bucket are not paired
+    up, but searched exactly with ``similar_sets``.
     """
     first, second = pair_columns(owner)
     banded = members.select(
         owner,
         F.xxhash64(member).alias("member"),
-        F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band"),
+        F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))).alias("band"),
     )
-    minima = [F.min(F.xxhash64("member", "band", F.lit(seed))) for seed in range(hashes_per_band)]
+    minima = [F.min(F.xxhash64("member", "band", F.lit(seed))) for seed in range(HASHES_PER_BAND)]
     signatures = banded.groupBy(owner, "band").agg(F.xxhash64(*minima).alias("bucket"))
-    buckets = materialize(signatures.drop("band"))
-    meetings = tiled_join(
-        renamed(buckets, "{}_1", ["bucket"]), renamed(buckets, "{}_2", ["bucket"]), ["bucket"]
-    )
-    return meetings.where(F.col(first) < F.col(second)).select(first, second).distinct()
+    buckets = mark_busy(materialize(signatures.drop("band")), "bucket", CROWDED_BUCKET_SETS)
+    pairs = overlaps(buckets.where("NOT busy"), owner, "bucket").select(first, second)
+
+    crowded = buckets.where("busy").select(owner)
+    if not crowded.isEmpty():
+        their_members = materialize(lookup(members, crowded.distinct(), [owner], "semi"))
+        exact = similar_sets(their_members, owner, [member], min_jaccard)
+        pairs = pairs.union(exact.select(first, second)).distinct()
+    return pairs.where(F.col(first) != F.col(second))

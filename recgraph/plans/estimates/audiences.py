@@ -16,10 +16,6 @@ from recgraph.scratch import materialize_all, output_folder
 from recgraph.sources.readers import Sources
 from recgraph.sources.tables import store
 
-# These find a pair with similarity 0.3 in 99.8% of cases, and one with 0.02 in 2.5%.
-MINHASH_BANDS = 64
-HASHES_PER_BAND = 2
-
 
 def daily_sketches(shares: DataFrame) -> DataFrame:
     """A sketch of each channel's users on each day, from which any period can be estimated."""
@@ -48,7 +44,7 @@ def with_estimated_user_counts(pairs: DataFrame, sketches: DataFrame) -> DataFra
 def probably_similar_channels(members: DataFrame, min_jaccard: float) -> DataFrame:
     """The channel pairs that MinHash brings together and whose sketches are similar enough."""
     candidates, sketches = materialize_all(
-        minhash_candidates(members, "channel_id", "user_id", MINHASH_BANDS, HASHES_PER_BAND),
+        minhash_candidates(members, "channel_id", "user_id", min_jaccard),
         sketch_by(members, ["channel_id"], "user_id", F.count("*").alias("users")),
     )
     common, either = (

@@ -6,44 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recgraph.config import LEFT, RIGHT, STUDY, Study
-from recgraph.functions.values import jaccard
 from recgraph.operators.graphs.communities import WeightedGraph
-from recgraph.operators.graphs.components import connected_components, name_groups, with_both_ends
+from recgraph.operators.graphs.components import connected_components, name_groups
 from recgraph.operators.graphs.walks import propagate_through_members
-from recgraph.operators.overlap import overlaps
+from recgraph.operators.overlap import mark_busy, overlaps
 from recgraph.operators.similarity import similar_sets
 from recgraph.plans.export.audiences import last_window_members
 from recgraph.plans.export.leanings import latest_leanings
 from recgraph.scratch import materialize
+from recgraph.session import side_by_side
 from recgraph.sources.readers import Sources
 
 # Two audiences overlap strongly from this many common users and this part of their union.
 MIN_COMMON_USERS = 3
 MIN_JACCARD = 0.1
 
+# The channels of a user who shared more are not paired up. This changes the cost, not the result.
+CLIQUE_CHANNELS = 1000
+
 _AS_LINK = {"channel_id_1": "src", "channel_id_2": "dst", "common": "weight"}
 
 
 def strong_overlap_components(members: DataFrame, min_common: int, min_jaccard: float) -> DataFrame:
     """Each channel with the component that strongly overlapping audiences connect it to."""
-    strong = similar_sets(members, "channel_id", ["user_id"], min_jaccard, min_common=min_common)
-    groups = connected_components(strong.withColumnsRenamed(_AS_LINK))
-    named = name_groups(_channels(members), groups)
+    named = name_groups(_channels(members), _strong_groups(members, min_common, min_jaccard))
     return named.toDF("channel_id", "component_id", "component_size")
 
 
+def audience_graph(members: DataFrame) -> WeightedGraph:
+    """The channels, linked by their number of common users."""
+    marked = mark_busy(members, "user_id", CLIQUE_CHANNELS)
+    pairs = overlaps(marked.where("NOT busy"), "channel_id", "user_id").withColumnsRenamed(_AS_LINK)
+    cliques = marked.where("busy").select("user_id", "channel_id").toDF("clique", "node")
+    return WeightedGraph(materialize(pairs.where("src != dst")), cliques)
+
+
 def modularity_communities(members: DataFrame) -> DataFrame:
     """Each channel's community in the graph weighted by common users, and the modularity reached.
 
     The search starts from the strong-overlap components, so it can only improve on them.
     """
-    pairs = materialize(overlaps(members, "channel_id", "user_id").withColumnsRenamed(_AS_LINK))
-    links = pairs.where("src != dst")
-    sizes = pairs.where("src = dst").select("src", "weight").toDF("node", "size")
-    strong = with_both_ends(links.where(F.col("weight") >= MIN_COMMON_USERS), sizes).where(
-        jaccard("weight", "src_size", "dst_size") >= MIN_JACCARD
+    graph, start = side_by_side(
+        members.sparkSession,
+        lambda: audience_graph(members),
+        lambda: _strong_groups(members, MIN_COMMON_USERS, MIN_JACCARD),
     )
-    division = WeightedGraph(links).communities(connected_components(strong))
+    division = graph.communities(start)
     return (
         name_groups(_channels(members), division.groups)
         .toDF("channel_id", "community_id", "community_size")
@@ -112,3 +120,8 @@ def leaning_propagation(
 
 def _channels(members: DataFrame) -> DataFrame:
     return members.select(F.col("channel_id").alias("node")).distinct()
+
+
+def _strong_groups(members: DataFrame, min_common: int, min_jaccard: float) -> DataFrame:
+    strong = similar_sets(members, "channel_id", ["user_id"], min_jaccard, min_common=min_common)
+    return connected_components(strong.withColumnsRenamed(_AS_LINK))

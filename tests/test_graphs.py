@@ -18,6 +18,7 @@ from recgraph.operators.graphs.components import (
     name_groups,
     strong_components,
 )
+from recgraph.plans.networks import sharers
 from recgraph.plans.networks.sharers import audience_communities, leaning_propagation
 from recgraph.plans.networks.viewers import (
     channel_pagerank,
@@ -131,6 +132,18 @@ def test_audience_communities_are_connected_settled_and_better(spark, collection
     assert np.mean([can_improve(node) for node in range(len(groups))]) <= 0.05
 
 
+def test_communities_are_the_same_when_busy_users_stay_cliques(spark, monkeypatch):
+    rng = random.Random(4)
+    ties = [(f"u{n}", f"c{n % 6}{rng.randrange(10)}") for n in range(150) for _ in range(2)]
+    channels = sorted({channel for _, channel in ties} | {f"only{n}" for n in range(15)})
+    ties += [(robot, channel) for robot in ("r1", "r2", "") for channel in rng.sample(channels, 20)]
+    members = frame(spark, "user_id string, channel_id string", set(ties))
+    from_pairs = rows_of(sharers.modularity_communities(members))
+    assert len({community for _, community, *_ in from_pairs}) > 2
+    monkeypatch.setattr(sharers, "CLIQUE_CHANNELS", 10)
+    assert rows_of(sharers.modularity_communities(members)) == from_pairs
+
+
 @BOTH
 def test_pagerank_is_the_stationary_distribution(spark, collections, collection):
     data = collections[collection]

@@ -20,7 +20,7 @@ from recgraph.operators.daysets import count_by_day, day_sets
 from recgraph.operators.keys import RepeatedKeyError, require_unique, settle_keys
 from recgraph.operators.overlap import daily_overlaps, daily_overlaps_of
 from recgraph.operators.ranking import exact_median, with_preceding
-from recgraph.operators.similarity import nearest_sets, similar_sets
+from recgraph.operators.similarity import minhash_candidates, nearest_sets, similar_sets
 from recgraph.operators.sketches import estimated_size, rolling_sketches, sketch_by
 from recgraph.scratch import materialize
 from tests.support import by_key, frame, jan, rows_of, settings
@@ -134,6 +134,16 @@ def test_nearest_sets_are_exact_whichever_members_count_as_busy(spark, monkeypat
     assert rows_of(nearest_sets(rows, "owner", "item", 3)) == expected
 
 
+def test_crowded_buckets_are_searched_instead_of_paired_up(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWDED_BUCKET_SETS", 4)
+    own_members = [(f"s{n:03d}", 3 * (n // 2) + k) for n in range(300) for k in range(3)]
+    robot = [(f"s{n:03d}", -1) for n in range(300)]
+    rows = frame(spark, "owner string, item int", own_members + robot)
+    found = rows_of(minhash_candidates(rows, "owner", "item", 0.5))
+    assert {(f"s{n:03d}", f"s{n + 1:03d}") for n in range(0, 300, 2)} <= found.keys()
+    assert found.total() < 300
+
+
 def test_preceding_totals_and_medians_span_partitions(spark):
     rng = random.Random(2)
     rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), n, rng.randrange(9)) for n in range(500)]
