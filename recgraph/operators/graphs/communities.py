@@ -38,8 +38,11 @@ class Division:
 
 
 class WeightedGraph:
-    """An undirected graph: a stored table of links between different nodes, and any ``cliques``
-    that are too large to be given as links."""
+    """An undirected graph.
+
+    It is a stored table of links between different nodes, plus any ``cliques`` that are too large
+    to be given as links.
+    """
 
     def __init__(self, links: DataFrame, cliques: DataFrame | None = None) -> None:
         self.links = links.select("src", "dst", "weight")

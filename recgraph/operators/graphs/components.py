@@ -97,10 +97,10 @@ def strong_components(links: DataFrame) -> DataFrame:
 
 
 def _least_relatives(links: DataFrame) -> DataFrame:
-    """Each node's ``ancestor`` and ``descendant`` of least hash, among the nodes that could be on a
-    cycle because links both enter and leave them.
+    """Each node's ``ancestor`` and ``descendant`` of least hash.
 
-    Marks spread along the links and against them at once. Every node also keeps a ``jump`` to one
+    Only nodes that links both enter and leave take part, since no other can be on a cycle. Marks
+    spread along the links and against them at once. Every node also keeps a ``jump`` to one
     relative, doubled in every query, which carries marks along a long chain in logarithmic time.
     """
     inner = links.select(F.col("src").alias("node")).intersect(links.select("dst"))

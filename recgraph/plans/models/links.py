@@ -29,8 +29,13 @@ from recgraph.sources.tables import store
 
 # A recommendation between two channels says as much as this many shares of one.
 LINK_WEIGHT = 10
+
+# The search for communities ends when no more than this fraction of the nodes would still move.
 UNSETTLED_NODES = 0.05
 
+# A hub's places in a ranking are listed in stretches of this length, by different tasks.
+PLACES_PER_ROW = 10_000
+
 
 def channel_blocks(links: DataFrame, members: DataFrame) -> DataFrame:
     """The community, as ``group``, of each channel in the joint graph of channels and sharers."""
@@ -52,8 +57,7 @@ def channel_blocks(links: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def known_channels(links: DataFrame) -> DataFrame:
-    """Each channel with how often it was ``recommended``, by how many ``sources``, and its own
-    number of ``targets``."""
+    """How often each channel was ``recommended``, by how many ``sources``, and its ``targets``."""
     ends = links.select("weight", F.posexplode(F.array("src", "dst")).alias("end", "node"))
     receives = F.col("end") == 1
     return ends.groupBy("node").agg(
@@ -73,9 +77,13 @@ def leading_candidates(
     certain to be enough. The work is the number of links, not of channel pairs.
     """
     ranking = with_preceding(channels, among, [F.desc(by), "node"], F.lit(1))
-    places = F.sequence(F.lit(0), F.col("targets") + count)
-    wanted = channels.where("targets > 0").select(
-        F.col("node").alias("src"), *among, F.explode(places).alias("preceding")
+    last = F.col("targets") + count
+    places = F.sequence("first", F.least(F.col("first") + (PLACES_PER_ROW - 1), last))
+    wanted = (
+        channels.where("targets > 0")
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_ROW))))
+        .repartition("node", "first")
+        .select(F.col("node").alias("src"), *among, F.explode(places).alias("preceding"))
     )
     ranked = ranking.withColumnRenamed("node", "dst")
     offered = lookup(wanted, ranked, [*among, "preceding"], "inner")
@@ -93,7 +101,7 @@ def likely_links(links: DataFrame, members: DataFrame, count: int) -> DataFrame:
         popularity=F.sum("popularity"),
     )
     at_home = F.col("src_group") == F.col("dst_group")
-    staying = F.zeroifnull(F.try_divide(F.count_if(at_home), F.count("*") + 1))
+    staying = F.count_if(at_home) / (F.count("*") + 1)
     (home_share,), near, anywhere = side_by_side(
         links.sparkSession,
         with_both_ends(links.where("src != dst"), channels).agg(staying).first,

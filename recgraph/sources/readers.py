@@ -27,6 +27,8 @@ class MissingColumnError(ValueError):
 class Sources:
     """The raw tables of one collection.
 
+    Each table's files are listed once, so all steps of a job see the same rows while more arrive.
+
     Attributes:
         location: a folder with one ``<table>.parquet`` file or folder per table, or
             ``catalog:<database>`` for tables registered in Spark's catalog.
@@ -37,31 +39,31 @@ class Sources:
     location: str
     retrieved_before: date | None = None
 
-    @property
+    @functools.cached_property
     def related(self) -> DataFrame:
         return self.read(schemas.RELATED_VIDEOS)
 
-    @property
+    @functools.cached_property
     def videos(self) -> DataFrame:
         return self.read(schemas.VIDEO_SNIPPETS)
 
-    @property
+    @functools.cached_property
     def categories(self) -> DataFrame:
         return self.read(schemas.VIDEO_CATEGORIES)
 
-    @property
+    @functools.cached_property
     def shares(self) -> DataFrame:
         return self.read(schemas.URL_SHARES)
 
-    @property
+    @functools.cached_property
     def resolutions(self) -> DataFrame:
         return self.read(schemas.RESOLVED_URLS)
 
-    @property
+    @functools.cached_property
     def classifications(self) -> DataFrame:
         return self.read(schemas.CHANNEL_CLASSIFICATIONS)
 
-    @property
+    @functools.cached_property
     def snapshots(self) -> DataFrame:
         return self.read(schemas.CHANNEL_STATS)
 

@@ -227,3 +227,9 @@ def test_propagation_equals_averaging_over_channel_pairs(spark, collections, col
     np.testing.assert_allclose(found[["left_score", "right_score"]], scores, atol=1e-12)
     assert list(found.known_leaning.fillna("")) == list(leaning.fillna(""))
     assert (found.left_score + found.right_score <= 1).all()
+
+
+def test_a_division_below_zero_modularity_gives_way_to_the_components(spark):
+    graph = WeightedGraph(frame(spark, "src int, dst int, weight bigint", [(1, 2, 1), (3, 4, 1)]))
+    division = graph.communities(frame(spark, "node int, group int", []), tolerance=1)
+    assert (division.modularity, division.movers) == (0.5, 0)

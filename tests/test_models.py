@@ -106,7 +106,8 @@ def test_ideal_points_separate_held_out_labels(spark, collections, folder):
     np.testing.assert_allclose(points.position["user"].sort_index(), means, atol=1e-12)
 
 
-def test_link_prediction_beats_popularity(spark, collections, folder):
+def test_link_prediction_beats_popularity(spark, collections, folder, monkeypatch):
+    monkeypatch.setattr("recgraph.plans.models.links.PLACES_PER_ROW", 7)
     data = collections["sample"]
     before, after, received = defaultdict(set), set(), Counter()
     for row in defined("recommendation_edges", data).to_pylist():
