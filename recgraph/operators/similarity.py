@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recgraph.functions.values import jaccard
+from recgraph.operators.graphs.components import connected_components
 from recgraph.operators.joins import lookup, salted_lookup, tiled_join
 from recgraph.operators.overlap import (
     both_directions,
@@ -32,60 +33,123 @@ BUSY_MEMBER_SETS = 128
 # These bring together 99.8% of the pairs with similarity 0.3, and 2.5% of those with 0.02.
 MINHASH_BANDS = 64
 HASHES_PER_BAND = 2
+
+# More sets than this, under one hash or one member, are not simply paired up.
 CROWDED_BUCKET_SETS = 256
 
 
-def similar_sets(
-    members: DataFrame,
-    owner: str,
-    member: Sequence[str],
-    min_jaccard: float,
-    min_size: int = 1,
-    min_common: int = 1,
-) -> DataFrame:
-    """Exactly the pairs whose Jaccard similarity is at least ``min_jaccard``, smaller id first.
+class PrefixIndex:
+    """Sets listed under their rarest members, to find exactly those that are similar enough.
 
-    Each comes with ``size_1``, ``size_2`` and its ``common`` members. This is prefix filtering with
-    positions (Xiao, Wang, Lin and Yu, 2008). With all members ordered from rare to popular, two
-    similar sets must meet in a member from which on both still have enough left to reach the
-    threshold. Popular members come last, so they count towards the similarity but almost never
-    bring sets together.
+    Two sets of at least ``min_size`` are similar from ``min_common`` common members and a Jaccard
+    similarity of ``min_jaccard``. This is prefix filtering with positions (Xiao, Wang, Lin and Yu,
+    2008). With all members ordered from rare to popular, two similar sets must meet in a member
+    from which on both still have enough left to reach the threshold. Popular members come last, so
+    they count towards the similarity but almost never bring sets together.
     """
-    if not 0 < min_jaccard <= 1:
-        raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
-    threshold = Fraction(min_jaccard).limit_denominator(1_000_000)
-    first, second = pair_columns(owner)
-    size, left = F.col("size"), F.col("left")
-    both_sizes = F.col("size_1"), F.col("size_2")
 
-    def suffices(common: Column, size_1: Column, size_2: Column) -> Column:
+    def __init__(
+        self,
+        members: DataFrame,
+        owner: str,
+        member: Sequence[str],
+        min_jaccard: float,
+        min_size: int = 1,
+        min_common: int = 1,
+    ) -> None:
+        if not 0 < min_jaccard <= 1:
+            raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
+        self.owner, self.member, self.pair = owner, list(member), pair_columns(owner)
+        self.threshold = Fraction(min_jaccard).limit_denominator(1_000_000)
+        self.min_common = min_common
+
+        size, left = F.col("size"), F.col("left")
+        self.sizes = members.groupBy(owner).agg(F.count("*").alias("size")).where(size >= min_size)
+        holders = members.groupBy(*member).agg(F.count("*").alias("holders")).where("holders > 1")
+        sized = salted_lookup(members, self.sizes, [owner], "inner")
+        shared = salted_lookup(sized, holders, member, "inner", like=members)
+        ranked = with_preceding(shared, [owner], [F.desc("holders"), *member], F.lit(1))
+        ranked = ranked.select(owner, *member, size, (F.col("preceding") + 1).alias("left"))
+        self.shared = ranked.select(owner, *member)
+        self.prefixes = materialize(ranked.where(self._suffices(left, size, left)))
+
+    def similar_pairs(self) -> DataFrame:
+        """Every similar pair, smaller id first, with ``size_1``, ``size_2`` and ``common``."""
+        return self._verified(self._meetings(self.prefixes, self.prefixes))
+
+    def similar_groups(self) -> DataFrame:
+        """Each set that is similar to another, as ``node``, and the ``group`` that chains form.
+
+        A crowd of copies or near copies is never paired up. Sets that are listed under a crowded
+        member are first compared with two samples from that list. The largest group that this
+        connects needs no more links inside, so only the pairs that reach out of it are searched.
+        """
+        samples = materialize(self._crowd_samples())
+        if samples.isEmpty():
+            return connected_components(self._as_links(self.similar_pairs()))
+
+        ends = [self.owner, "sample"]
+        trials = salted_lookup(self.prefixes, samples, self.member, "inner")
+        trials = trials.select(F.least(*ends), F.greatest(*ends)).toDF(*self.pair)
+        crowds = connected_components(self._as_links(self._verified(trials)))
+
+        marked = self._mark_largest(crowds)
+        inside, outside = marked.where("inside"), marked.where("NOT inside")
+        reaching_out = self._meetings(outside, marked).union(self._meetings(inside, outside))
+        return connected_components(self._as_links(self._verified(reaching_out)).union(crowds))
+
+    def _crowd_samples(self) -> DataFrame:
+        """For each crowded member, its smallest set and one drawn by lot."""
+        lot = F.xxhash64(self.owner, *self.member)
+        drawn = (F.min_by(self.owner, F.struct(by, self.owner)) for by in (F.col("size"), lot))
+        return (
+            self.prefixes.groupBy(*self.member)
+            .agg(F.count("*").alias("sets"), F.array(*drawn).alias("samples"))
+            .where(F.col("sets") > CROWDED_BUCKET_SETS)
+            .select(*self.member, F.explode("samples").alias("sample"))
+        )
+
+    def _mark_largest(self, groups: DataFrame) -> DataFrame:
+        """The prefixes, with ``inside`` set where the set is in its member's largest group."""
+        grouped = salted_lookup(self.prefixes, groups.toDF(self.owner, "group"), [self.owner])
+        largest = (
+            grouped.groupBy(*self.member, "group")
+            .agg(F.count("group").alias("sets"))
+            .groupBy(*self.member)
+            .agg(F.max_by("group", F.struct("sets", "group")).alias("largest"))
+        )
+        inside = F.coalesce(F.col("group") == F.col("largest"), F.lit(False)).alias("inside")
+        marked = salted_lookup(grouped, largest, self.member, like=self.prefixes)
+        return materialize(marked.select(*self.prefixes.columns, inside))
+
+    def _meetings(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        """The pairs of a ``smaller`` and a ``larger`` set that meet early enough to be similar."""
+        smaller = smaller.where(self._suffices(F.col("left"), F.col("size"), F.col("size")))
+        sides = renamed(smaller, "{}_1", self.member), renamed(larger, "{}_2", self.member)
+        first, second = self.pair
+        return (
+            tiled_join(*sides, self.member)
+            .where(F.struct("size_1", first) < F.struct("size_2", second))
+            .where(self._suffices(F.least("left_1", "left_2"), F.col("size_1"), F.col("size_2")))
+            .select(first, second)
+        )
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        matches = common_members(candidates.distinct(), self.shared, self.owner, self.member)
+        counted = matches.groupBy(*self.pair).agg(F.count("*").alias("common"))
+        return (
+            with_both_owners(counted, self.sizes, self.owner)
+            .where(self._suffices(F.col("common"), F.col("size_1"), F.col("size_2")))
+            .select(*self.pair, "size_1", "size_2", "common")
+        )
+
+    def _suffices(self, common: Column, size_1: Column, size_2: Column) -> Column:
         union = size_1 + size_2 - common
-        similar = common * threshold.denominator >= union * threshold.numerator
-        return similar & (common >= min_common)
-
-    sizes = members.groupBy(owner).agg(F.count("*").alias("size")).where(size >= min_size)
-    holders = members.groupBy(*member).agg(F.count("*").alias("holders")).where("holders > 1")
-    sized = salted_lookup(members, sizes, [owner], "inner")
-    shared = salted_lookup(sized, holders, member, "inner", like=members)
-    shared = with_preceding(shared, [owner], [F.desc("holders"), *member], F.lit(1))
-
-    ranked = shared.select(owner, *member, size, (F.col("preceding") + 1).alias("left"))
-    as_larger = materialize(ranked.where(suffices(left, size, left)))
-    as_smaller = as_larger.where(suffices(left, size, size))
-    candidates = (
-        tiled_join(renamed(as_smaller, "{}_1", member), renamed(as_larger, "{}_2", member), member)
-        .where(F.struct("size_1", first) < F.struct("size_2", second))
-        .where(suffices(F.least("left_1", "left_2"), *both_sizes))
-        .select(first, second)
-        .distinct()
-    )
-    matches = common_members(candidates, shared.select(owner, *member), owner, member)
-    counted = matches.groupBy(first, second).agg(F.count("*").alias("common"))
-    return (
-        with_both_owners(counted, sizes, owner)
-        .where(suffices(F.col("common"), *both_sizes))
-        .select(first, second, *both_sizes, "common")
-    )
+        similar = common * self.threshold.denominator >= union * self.threshold.numerator
+        return similar & (common >= self.min_common)
+
+    def _as_links(self, pairs: DataFrame) -> DataFrame:
+        return pairs.select(*self.pair).toDF("src", "dst")
 
 
 def nearest_sets(members: DataFrame, owner: str, member: str, count: int) -> DataFrame:
@@ -133,7 +197,7 @@ def minhash_candidates(
 
     Each set, whatever its size, is hashed into ``MINHASH_BANDS`` buckets, and meets the others in
     them. A member of very many sets can crowd a bucket. The sets in such a bucket are not paired
-    up, but searched exactly with ``similar_sets``.
+    up, but searched exactly with a ``PrefixIndex``.
     """
     first, second = pair_columns(owner)
     banded = members.select(
@@ -149,6 +213,6 @@ def minhash_candidates(
     crowded = buckets.where("busy").select(owner)
     if not crowded.isEmpty():
         their_members = materialize(lookup(members, crowded.distinct(), [owner], "semi"))
-        exact = similar_sets(their_members, owner, [member], min_jaccard)
+        exact = PrefixIndex(their_members, owner, [member], min_jaccard).similar_pairs()
         pairs = pairs.union(exact.select(first, second)).distinct()
     return pairs.where(F.col(first) != F.col(second))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recgraph.config import STUDY, Study
 from recgraph.functions.values import jaccard
 from recgraph.operators.daysets import count_by_day
-from recgraph.operators.similarity import nearest_sets, similar_sets
+from recgraph.operators.similarity import PrefixIndex, nearest_sets
 from recgraph.plans.export.audiences import (
     as_reported,
     build_audiences,
@@ -65,10 +65,15 @@ def overlap_lift(pairs: DataFrame, active_users: DataFrame, leanings: DataFrame)
     )
 
 
-def alike_accounts(shares: DataFrame, min_posts: int, min_jaccard: float) -> DataFrame:
-    """All pairs of accounts whose sets of posts, each a link and a day, are that similar."""
+def post_index(shares: DataFrame, min_posts: int, min_jaccard: float) -> PrefixIndex:
+    """The accounts as sets of posts, each a link and a day, ready to be compared."""
     posts = materialize(shares.select("user_id", "url", "creation_date").dropna().distinct())
-    pairs = similar_sets(posts, "user_id", ["url", "creation_date"], min_jaccard, min_posts)
+    return PrefixIndex(posts, "user_id", ["url", "creation_date"], min_jaccard, min_posts)
+
+
+def alike_accounts(shares: DataFrame, min_posts: int, min_jaccard: float) -> DataFrame:
+    """All pairs of accounts whose sets of posts are that similar."""
+    pairs = post_index(shares, min_posts, min_jaccard).similar_pairs()
     return pairs.select(
         F.col("user_id_1").alias("user_1"),
         F.col("user_id_2").alias("user_2"),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from recgraph.config import LEFT, RIGHT, STUDY, Study
 from recgraph.operators.graphs.communities import WeightedGraph
-from recgraph.operators.graphs.components import connected_components, name_groups
+from recgraph.operators.graphs.components import name_groups
 from recgraph.operators.graphs.walks import propagate_through_members
 from recgraph.operators.overlap import mark_busy, overlaps
-from recgraph.operators.similarity import similar_sets
+from recgraph.operators.similarity import PrefixIndex
 from recgraph.plans.export.audiences import last_window_members
 from recgraph.plans.export.leanings import latest_leanings
 from recgraph.scratch import materialize
@@ -123,5 +123,5 @@ def _channels(members: DataFrame) -> DataFrame:
 
 
 def _strong_groups(members: DataFrame, min_common: int, min_jaccard: float) -> DataFrame:
-    strong = similar_sets(members, "channel_id", ["user_id"], min_jaccard, min_common=min_common)
-    return connected_components(strong.withColumnsRenamed(_AS_LINK))
+    audiences = PrefixIndex(members, "channel_id", ["user_id"], min_jaccard, min_common=min_common)
+    return audiences.similar_groups()

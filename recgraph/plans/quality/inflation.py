@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recgraph.config import STUDY, Study
-from recgraph.operators.graphs.components import connected_components, name_groups
+from recgraph.operators.graphs.components import name_groups
 from recgraph.operators.joins import salted_lookup
-from recgraph.plans.audiences.affinity import MIN_POST_JACCARD, MIN_POSTS, alike_accounts
+from recgraph.plans.audiences.affinity import MIN_POST_JACCARD, MIN_POSTS, post_index
 from recgraph.plans.export.audiences import last_window_members
 from recgraph.session import side_by_side
 from recgraph.sources.readers import Sources
@@ -16,8 +16,7 @@ from recgraph.sources.readers import Sources
 
 def account_rings(shares: DataFrame, min_posts: int, min_jaccard: float) -> DataFrame:
     """Each account that posts like another, with the ring that such likenesses connect it to."""
-    pairs = alike_accounts(shares, min_posts, min_jaccard)
-    groups = connected_components(pairs.withColumnsRenamed({"user_1": "src", "user_2": "dst"}))
+    groups = post_index(shares, min_posts, min_jaccard).similar_groups()
     return name_groups(groups.select("node"), groups).toDF("user_id", "ring_id", "ring_size")
 
 

@@ -20,7 +20,7 @@ from recgraph.operators.daysets import count_by_day, day_sets
 from recgraph.operators.keys import RepeatedKeyError, require_unique, settle_keys
 from recgraph.operators.overlap import daily_overlaps, daily_overlaps_of
 from recgraph.operators.ranking import exact_median, with_preceding
-from recgraph.operators.similarity import minhash_candidates, nearest_sets, similar_sets
+from recgraph.operators.similarity import PrefixIndex, minhash_candidates, nearest_sets
 from recgraph.operators.sketches import estimated_size, rolling_sketches, sketch_by
 from recgraph.scratch import materialize
 from tests.support import by_key, frame, jan, rows_of, settings
@@ -107,7 +107,28 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     )
     rows = frame(spark, "owner string, item int", [(s, i) for s in sets for i in sets[s]])
     with settings(spark, MANY_PARTITIONS):
-        assert rows_of(similar_sets(rows, "owner", ["item"], float(threshold), 2)) == expected
+        index = PrefixIndex(rows, "owner", ["item"], float(threshold), 2)
+        assert rows_of(index.similar_pairs()) == expected
+
+
+@pytest.mark.parametrize("crowded_from", [0, 6, 1000])
+def test_similar_groups_are_exact_whichever_members_are_crowded(spark, monkeypatch, crowded_from):
+    monkeypatch.setattr(similarity, "CROWDED_BUCKET_SETS", crowded_from)
+    rng = random.Random(11)
+    sets = {f"s{n}": set(rng.sample(range(n % 5 * 6, n % 5 * 6 + 11), 6)) for n in range(70)}
+    sets |= {"": {100, 101}, "copy": {100, 101}, "tiny": {200}, "tiny copy": {200}}
+    group = {name: {name} for name in sets}
+    for (one, a), (other, b) in combinations(sets.items(), 2):
+        if len(a & b) >= 2 and 10 * len(a & b) >= 7 * len(a | b):
+            merged = group[one] | group[other]
+            group |= dict.fromkeys(merged, merged)
+    expected = {frozenset(names) for names in group.values() if len(names) > 1}
+    assert len(expected) > 3
+
+    rows = frame(spark, "owner string, item int", [(s, i) for s in sets for i in sets[s]])
+    index = PrefixIndex(rows, "owner", ["item"], 0.7, min_common=2)
+    found = by_key(index.similar_groups(), "node", "group")
+    assert {frozenset(n for n in found if found[n] == g) for g in found.values()} == expected
 
 
 @pytest.mark.parametrize("busy_from", [0, 20, 1000])

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recgraph import Sources, Study
-from recgraph.operators import joins
+from recgraph.operators import joins, similarity
 from recgraph.operators.ranking import top_per_group, with_preceding
 from recgraph.plans.export.audiences import rolling_channel_audience
 from recgraph.plans.export.dataset import recommendation_dataset_export
 from recgraph.plans.export.edges import build_edges
+from recgraph.scratch import materialize
 from tests.support import assert_same_rows, defined, plan_of, rows_of, settings
 
 ROWS = 60_000
@@ -84,6 +85,26 @@ def test_a_hot_group_is_ranked_by_many_tasks(facts, as_if_large):
     assert largest_share(with_preceding(facts, ["key"], ["id"], F.lit(1))) < 0.2
 
 
+def test_a_crowd_of_near_copies_is_grouped_without_pairing_it_up(spark, monkeypatch):
+    meetings = []
+
+    def counted_join(*arguments) -> DataFrame:
+        joined = joins.tiled_join(*arguments)
+        meetings.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(similarity, "tiled_join", counted_join)
+    crowd = 3000
+    all_but_one_item = (
+        spark.range(crowd)
+        .withColumn("item", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        .where("item != id % 12")
+    )
+    index = similarity.PrefixIndex(materialize(all_but_one_item), "id", ["item"], 0.7)
+    assert list(rows_of(index.similar_groups(), "group").values()) == [crowd]
+    assert sum(meetings) < crowd
+
+
 def test_top_rows_are_cut_before_the_shuffle(facts):
     assert "Partial" in plan_of(top_per_group(facts, ["key"], ["id"], 10))
 
