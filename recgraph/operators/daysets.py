@@ -17,6 +17,7 @@ from recgraph.config import Period
 from recgraph.functions.dates import within
 
 BLOCK_DAYS = 64
+STRETCH_DAYS = 8
 
 
 def day_sets(
@@ -83,13 +84,11 @@ def count_by_day(sets: DataFrame, keys: Sequence[str], **measures: Column) -> Da
     A day on which every count is 0 has no row. Each input row updates 64 counters in one step, and
     the days are only unfolded after the shuffle.
     """
-    day = F.date_add("block", F.col("_bit")).alias("day")
     if len(measures) == 1:
         ((name, days),) = measures.items()
-        tallies = _tally(sets.select(*keys, "block", days.alias("_set")))
-        daily = tallies.select(*keys, "block", F.posexplode("_counts").alias("_bit", name))
-        return daily.where(F.col(name) > 0).select(day, *keys, name)
+        return _unfold(_tally(sets.select(*keys, "block", days.alias("_set"))), keys, name)
 
+    day = F.date_add("block", F.col("_bit")).alias("day")
     stacked = F.posexplode(F.array(*measures.values())).alias("_measure", "_set")
     per_measure = [
         F.max(F.when(F.col("_measure") == index, F.col("_counts"))).alias(name)
@@ -105,6 +104,32 @@ def count_by_day(sets: DataFrame, keys: Sequence[str], **measures: Column) -> Da
     )
 
 
+def count_in_day_order(sets: DataFrame, keys: Sequence[str], name: str, days: Column) -> DataFrame:
+    """``count_by_day`` for a result to be stored, with each task's rows roughly in order of day.
+
+    Counts are sorted in stretches of ``STRETCH_DAYS`` and only then unfolded. That sorts a fraction
+    of the rows, and still lets a reader of one day skip the other stretches.
+    """
+    start = F.col("_start")
+    stretches = (
+        _tally(sets.select(*keys, "block", days.alias("_set")))
+        .withColumn("_start", F.explode(F.lit(list(range(0, BLOCK_DAYS, STRETCH_DAYS)))))
+        .select(
+            *keys,
+            F.date_add("block", start).alias("block"),
+            F.slice("_counts", start + 1, STRETCH_DAYS).alias("_counts"),
+        )
+    )
+    return _unfold(stretches.sortWithinPartitions("block"), keys, name)
+
+
+def _unfold(tallies: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """A row for each of the ``_counts`` above 0, the first of which belongs to day ``block``."""
+    daily = tallies.select(*keys, "block", F.posexplode("_counts").alias("_bit", name))
+    day = F.date_add("block", F.col("_bit")).alias("day")
+    return daily.where(F.col(name) > 0).select(day, *keys, name)
+
+
 def _tally(sets: DataFrame) -> DataFrame:
     """Per combination of the other columns, how often each bit of ``_set`` is on."""
     counters = ", ".join(f"sum(getbit(_set, {bit}))" for bit in range(BLOCK_DAYS))

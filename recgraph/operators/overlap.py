@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recgraph.operators.daysets import count_by_day, in_both
+from recgraph.operators.daysets import count_by_day, count_in_day_order, in_both
 from recgraph.operators.joins import lookup, salted_lookup, tiled_join
 from recgraph.operators.shaping import renamed
 from recgraph.scratch import materialize
@@ -42,15 +42,15 @@ def daily_overlaps(sets: DataFrame, owner: str, member: str) -> DataFrame:
     """``overlaps`` for every ``day``, from the day sets on which each membership holds."""
     matches = _co_members(sets.select(owner, member, "block", "days"), owner, [member, "block"])
     days = in_both(F.col("days_1"), F.col("days_2"))
-    return count_by_day(matches, pair_columns(owner), common=days)
+    return count_in_day_order(matches, pair_columns(owner), "common", days)
 
 
 def daily_overlaps_of(wanted: DataFrame, sets: DataFrame, owner: str, member: str) -> DataFrame:
     """``daily_overlaps`` for only the pairs and days in ``wanted``, one day set per pair."""
     sets = sets.select(owner, member, "block", "days")
-    matches = common_members(wanted, sets, owner, [member], ["block"])
-    days = in_both(F.col("days"), in_both(F.col("days_1"), F.col("days_2")))
-    return count_by_day(matches, pair_columns(owner), common=days)
+    possible = in_both(F.col("days"), F.col("days_1"))
+    matches = common_members(wanted, sets, owner, [member], ["block"], probe_if=possible != 0)
+    return count_by_day(matches, pair_columns(owner), common=in_both(possible, F.col("days_2")))
 
 
 def common_members(
@@ -59,12 +59,14 @@ def common_members(
     owner: str,
     member: Sequence[str],
     within: Sequence[str] = (),
+    probe_if: Column | None = None,
 ) -> DataFrame:
     """One row per given pair and common member, smaller id first. ``members`` is a stored table.
 
     Each pair walks its smaller set and probes the larger, so neither a huge set nor a member
     of very many sets makes the work quadratic. Further columns of ``members`` come back suffixed
-    ``_1`` for the walked set and ``_2`` for the probed one.
+    ``_1`` for the walked set and ``_2`` for the probed one. ``probe_if`` rules out walked members
+    before they are shuffled.
     """
     first, second = pair_columns(owner)
     sizes = members.groupBy(owner, *within).agg(F.count("*").alias("_size"))
@@ -75,6 +77,8 @@ def common_members(
     )
     shared = [*member, *within]
     probes = tiled_join(smaller_first, renamed(members, "{}_1", shared), [first, *within])
+    if probe_if is not None:
+        probes = probes.where(probe_if)
     matches = lookup(probes, renamed(members, "{}_2", shared), [second, *shared], "inner")
     return matches.withColumns({first: F.least(first, second), second: F.greatest(first, second)})
 

@@ -10,7 +10,7 @@ from recgraph.operators.overlap import with_both_owners
 from recgraph.operators.similarity import minhash_candidates
 from recgraph.operators.sketches import estimated_size, rolling_sketches, sketch_by
 from recgraph.plans.export.audiences import last_window_members, recommended_pairs
-from recgraph.plans.export.edges import build_edges, with_channel_facts
+from recgraph.plans.export.edges import CHANNEL_PAIR, build_edges, with_channel_facts
 from recgraph.plans.export.shares import by_known_users, channel_shares
 from recgraph.scratch import materialize_all, output_folder
 from recgraph.sources.readers import Sources
@@ -23,17 +23,28 @@ def daily_sketches(shares: DataFrame) -> DataFrame:
 
 
 def audience_sketches(daily: DataFrame, study: Study) -> DataFrame:
-    """A sketch of each channel's audience on each day on which it has one."""
-    return rolling_sketches(
+    """Each channel's ``sketch`` and estimated ``users`` on each day on which it has any."""
+    sketches = rolling_sketches(
         daily, "channel_id", "creation_date", study.window_ends, study.window_days
     )
+    return sketches.withColumn("users", estimated_size("sketch"))
 
 
 def with_estimated_user_counts(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Add estimates of both channels' audiences and of their common users; 0 for none."""
-    seed, recommended = estimated_size("seed_sketch"), estimated_size("recommended_sketch")
-    common = estimated_size(F.theta_intersection("seed_sketch", "recommended_sketch"))
-    return with_channel_facts(pairs, sketches, like=pairs).select(
+    """Add estimates of both channels' audiences and of their common users; 0 for none.
+
+    Both tables are stored. A pair picks up its smaller sketch and carries it to the larger, so the
+    full sketch of a much-recommended channel is not copied through the shuffle for every pair.
+    """
+    seed, recommended = F.zeroifnull("seed_users"), F.zeroifnull("recommended_users")
+    by_size = F.when(seed <= recommended, F.array(*CHANNEL_PAIR)).otherwise(
+        F.array(*reversed(CHANNEL_PAIR))
+    )
+    sized = with_channel_facts(pairs, sketches.drop("sketch"), like=pairs).withColumns(
+        {"smaller_channel_id": by_size[0], "larger_channel_id": by_size[1]}
+    )
+    common = estimated_size(F.theta_intersection("smaller_sketch", "larger_sketch"))
+    return with_channel_facts(sized, sketches.drop("users"), ["smaller", "larger"]).select(
         *pairs.columns,
         seed.alias("approx_seed_users"),
         recommended.alias("approx_recommended_users"),
@@ -76,7 +87,7 @@ def approx_rolling_audience(
     folder = output_folder(spark, output)
     daily = store(daily_sketches(shares), folder / "audience_sketches")
     estimates = audience_sketches(daily, study).select(
-        "creation_date", "channel_id", estimated_size("sketch").alias("approx_user_count")
+        "creation_date", "channel_id", F.col("users").alias("approx_user_count")
     )
     return store(estimates, folder / "estimated_audiences")
 

@@ -58,13 +58,13 @@ def beside_previous(snapshots: DataFrame) -> DataFrame:
     return kept_snapshots(snapshots).select(*STATS_KEY, previous_date, *paired)
 
 
-def gain_history(kept: DataFrame) -> DataFrame:
-    """Every kept snapshot with its totals and its non-negative gains since the previous one."""
+def gain_history(kept: DataFrame, *carried: str) -> DataFrame:
+    """Every kept snapshot's totals, non-negative gains since the one before, and ``carried``."""
     gains = {f"{counter}_count": total for counter, total in COUNTERS.items()}
     return (
         with_gains(kept, ["channel_id"], "creation_date", gains)
         .withColumnsRenamed(CUMULATIVE)
-        .select(*STATS_KEY, *MEASURES)
+        .select(*STATS_KEY, *MEASURES, *carried)
     )
 
 

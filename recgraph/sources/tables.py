@@ -155,8 +155,9 @@ class KeyedTable(Table):
 class DailyTable(Table):
     """A table of days, in which a write replaces a period and leaves other days alone.
 
-    Each file is sorted by day, so readers skip other days by Parquet's statistics. A folder per
-    day would cost either another shuffle of every row or a small file per task and day.
+    Rows are stored in the order given. If that follows their days, readers skip other days by
+    Parquet's statistics. A folder per day would cost either another shuffle of every row or a small
+    file per task and day.
     """
 
     def __init__(self, folder: Folder, schema: str | StructType, day: str) -> None:
@@ -165,8 +166,7 @@ class DailyTable(Table):
 
     def replace_days(self, rows: DataFrame, period: Period) -> None:
         """Make ``rows`` the content of every day of ``period``, also of days that they lack."""
-        days = rows.where(within(self.day, period)).sortWithinPartitions(self.day)
-        self._write(days, f"{period.first}_{period.last}")
+        self._write(rows.where(within(self.day, period)), f"{period.first}_{period.last}")
 
     def stored_days(self) -> set[date]:
         """The days that ``replace_days`` has stored, with or without rows."""
