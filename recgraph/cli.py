@@ -59,7 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = description.splitlines()[0]
         command = commands.add_parser(name, help=purpose, description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder of the raw tables, or catalog:<database>")
+        command.add_argument(
+            "data_dir", help="folder of the raw tables, catalog:<database> or landed:<folder>"
+        )
         command.add_argument(
             "--output",
             required=_default(job, "output") is inspect.Parameter.empty,

@@ -31,6 +31,11 @@ class Folder:
         files, pattern = (self / "*" / file_name)._resolve()
         return [found.getPath().getParent().getName() for found in files.globStatus(pattern) or []]
 
+    def count_files(self, pattern: str) -> int:
+        """How many files here match a pattern such as ``part-*``."""
+        files, pattern = (self / pattern)._resolve()
+        return len(files.globStatus(pattern) or [])
+
     def write_text(self, file_name: str, text: str) -> None:
         """Create a small UTF-8 file here. Fails if it exists."""
         files, path = (self / file_name)._resolve()

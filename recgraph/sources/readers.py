@@ -14,8 +14,10 @@ from pyspark.sql.types import DataType, StructType
 from recgraph.session import side_by_side
 from recgraph.sources import schemas
 from recgraph.sources.schemas import ARRIVAL, Source
+from recgraph.sources.tables import open_table
 
 CATALOG_PREFIX = "catalog:"
+LANDED_PREFIX = "landed:"
 FILES_PER_BATCH = 10_000
 
 
@@ -30,8 +32,9 @@ class Sources:
     Each table's files are listed once, so all steps of a job see the same rows while more arrive.
 
     Attributes:
-        location: a folder with one ``<table>.parquet`` file or folder per table, or
-            ``catalog:<database>`` for tables registered in Spark's catalog.
+        location: a folder with one ``<table>.parquet`` file or folder per table;
+            ``catalog:<database>`` for tables registered in Spark's catalog; or ``landed:<folder>``
+            for the tables of ``source_ingest``, which are divided by day and lack its rejects.
         retrieved_before: see the collection as it was when this day began.
     """
 
@@ -69,13 +72,18 @@ class Sources:
 
     def read(self, source: Source) -> DataFrame:
         """The flat columns of ``source``, with their declared types."""
-        rows = flatten(self._load(source, source.schema), source)
+        if self._is_landed:
+            rows = self._load(source)
+        else:
+            rows = flatten(self._load(source, source.schema), source)
         if self.retrieved_before and ARRIVAL in source.fields:
             return rows.where(F.to_date(ARRIVAL) < self.retrieved_before)
         return rows
 
     def stream(self, source: Source) -> DataFrame:
         """``source`` as a stream of the files that arrive in its folder."""
+        if str(self.location).startswith((CATALOG_PREFIX, LANDED_PREFIX)):
+            raise ValueError(f"a stream needs a folder of raw tables, not {self.location}")
         return read_stream(self.spark, source, self._path(source))
 
     def require_columns(self) -> None:
@@ -83,16 +91,23 @@ class Sources:
         checks = (functools.partial(self._require_columns, s) for s in schemas.ALL_SOURCES)
         side_by_side(self.spark, *checks)
 
+    @property
+    def _is_landed(self) -> bool:
+        return str(self.location).startswith(LANDED_PREFIX)
+
     def _require_columns(self, source: Source) -> None:
         stored = dict(_leaves(self._load(source).schema))
-        missing = [field for field in source.fields.values() if field not in stored]
-        if missing:
+        declared = source.fields.keys() if self._is_landed else source.fields.values()
+        if missing := [field for field in declared if field not in stored]:
             raise MissingColumnError(f"{source.name} lacks {', '.join(missing)}")
 
     def _load(self, source: Source, schema: str | None = None) -> DataFrame:
         location = str(self.location)
         if location.startswith(CATALOG_PREFIX):
             return self.spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{source.name}")
+        if self._is_landed:
+            folder = location.removeprefix(LANDED_PREFIX)
+            return open_table(self.spark, f"{folder}/{source.name}").read()
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self._path(source))
 

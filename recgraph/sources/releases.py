@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recgraph.folders import Folder, draft_folder
@@ -21,9 +22,16 @@ from recgraph.sources.text import read_csv, write_csv
 # The compression used for each file format.
 CODECS = {"parquet": "zstd", "orc": "zstd", "csv": "bzip2"}
 
+MANIFEST = "_MANIFEST.json"
+DATA_FILES = "part-*"
+
 logger = logging.getLogger(__name__)
 
 
+class IncompleteReleaseError(OSError):
+    """A release's folder lacks some of the files that were published."""
+
+
 def release_stamp(moment: datetime | None = None) -> str:
     """``moment`` (by default now) in UTC as ``yyyyMMdd-HHmmss``. A naive time is taken as UTC."""
     moment = moment or datetime.now(timezone.utc)
@@ -33,7 +41,11 @@ def release_stamp(moment: datetime | None = None) -> str:
 
 
 class Releases:
-    """A folder with one subfolder per release, named by its stamp."""
+    """A folder with one subfolder per release, named by its stamp.
+
+    Each release has a manifest with its format, columns, size and parameters. Object stores rename
+    a folder file by file, so there the manifest is also what tells a whole release from a part.
+    """
 
     def __init__(self, folder: Folder, schema: str | StructType, file_format: str) -> None:
         if file_format not in CODECS:
@@ -42,24 +54,55 @@ class Releases:
         self.schema = schema
         self.file_format = file_format
 
-    def exists(self, stamp: str) -> bool:
-        return (self.folder / stamp).exists()
-
-    def publish(self, rows: DataFrame, stamp: str) -> None:
+    def holds(self, stamp: str, parameters: Mapping[str, Any]) -> bool:
+        """Whether this very release is published already. Fails if another one has its stamp."""
+        if not (self.folder / stamp).exists():
+            return False
+        manifest = self.manifest(stamp)
+        published = {**manifest["parameters"], "file_format": manifest["file_format"]}
+        asked = json.loads(_as_json({**parameters, "file_format": self.file_format}))
+        if differing := [name for name in asked if asked[name] != published.get(name)]:
+            raise FileExistsError(f"release {stamp} exists with another {', '.join(differing)}")
+        return True
+
+    def publish(
+        self, rows: DataFrame, stamp: str, parameters: Mapping[str, Any] | None = None
+    ) -> None:
         """Write a release out of sight and then give it its name, so that it appears whole."""
-        codec = CODECS[self.file_format]
+        codec, written = CODECS[self.file_format], Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
         with draft_folder(self.folder, "_draft-") as draft:
             if self.file_format == "csv":
                 write_csv(rows, draft.path, compression=codec)
             else:
                 rows.write.save(draft.path, self.file_format, compression=codec)
+            manifest = {
+                "file_format": self.file_format,
+                "compression": codec,
+                "files": draft.count_files(DATA_FILES),
+                "rows": written.get["rows"],
+                "columns": dict(rows.dtypes),
+                "parameters": dict(parameters or {}),
+            }
+            draft.write_text(MANIFEST, _as_json(manifest))
             draft.move_to(self.folder / stamp)
 
+    def manifest(self, stamp: str) -> dict[str, Any]:
+        """The description of a release, after checking that all of its files are there."""
+        release = self.folder / stamp
+        if not (release / MANIFEST).exists():
+            raise IncompleteReleaseError(f"{release.path} has no manifest")
+        manifest, found = json.loads(release.read_text(MANIFEST)), release.count_files(DATA_FILES)
+        if found != manifest["files"]:
+            raise IncompleteReleaseError(f"{release.path} has {found} of {manifest['files']} files")
+        return manifest
+
     def read(self, stamp: str) -> DataFrame:
         spark, path = self.folder.spark, (self.folder / stamp).path
-        if self.file_format == "csv":
+        file_format = self.manifest(stamp)["file_format"]
+        if file_format == "csv":
             return read_csv(spark, path, self.schema)
-        return spark.read.load(path, self.file_format, self.schema)
+        return spark.read.load(path, file_format, self.schema)
 
 
 class RunLog:
@@ -77,7 +120,7 @@ class RunLog:
         if error:
             self.record["error"] = "".join(traceback.format_exception(error))
         name = f"{self.record['stamp']}-{uuid.uuid4().hex[:8]}.json"
-        self.folder.write_text(name, json.dumps(self.record, indent=2, default=str))
+        self.folder.write_text(name, _as_json(self.record))
 
     @contextmanager
     def step(self, name: str) -> Iterator[None]:
@@ -89,3 +132,7 @@ class RunLog:
         finally:
             seconds = round(time.monotonic() - began, 3)
             self.record["steps"].append({"name": name, "seconds": seconds})
+
+
+def _as_json(record: Mapping[str, Any]) -> str:
+    return json.dumps(record, indent=2, default=str)

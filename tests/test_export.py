@@ -152,6 +152,14 @@ def test_a_csv_release_is_bzip2_with_a_header_and_is_published_once(spark, examp
     assert sum(line.startswith("2020-01-03,a1,") for part in lines for line in part) == 3
 
 
+def test_a_published_stamp_is_refused_for_another_study_or_format(spark, example, folder):
+    recommendation_dataset_export(spark, example, EXAMPLE_STUDY, folder.path, NOON)
+    shorter = replace(EXAMPLE_STUDY, window_days=1)
+    with pytest.raises(FileExistsError, match="another window_days, file_format"):
+        recommendation_dataset_export(spark, example, shorter, folder.path, NOON, "csv")
+    assert run_statuses(Path(folder.path)) == ["failed", "finished"]
+
+
 def test_fields_match_in_any_case_and_a_missing_one_fails_the_export(spark, tmp_path, folder):
     data = write_sources(tmp_path, **worked_example())
     crawl = {

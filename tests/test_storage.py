@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from recgraph import Period
 from recgraph.operators.keys import RepeatedKeyError
 from recgraph.scratch import materialize, materialize_all, scratch_folder, scratch_scope
 from recgraph.sources import tables
-from recgraph.sources.releases import CODECS, Releases
+from recgraph.sources.releases import CODECS, MANIFEST, IncompleteReleaseError, Releases
 from recgraph.sources.tables import DailyTable, KeyedTable
 from tests.samples import ODD_IDS
 from tests.support import by_key, frame, jan, rows_of, stored
@@ -40,6 +41,21 @@ def test_a_release_is_never_overwritten(spark, folder):
     assert [path.name for path in Path(folder.path).iterdir()] == ["stamp"]
 
 
+@pytest.mark.parametrize("not_copied", [MANIFEST, "part-00001*"])
+def test_a_partly_copied_release_is_neither_read_nor_taken_as_published(spark, folder, not_copied):
+    releases = Releases(folder, "id bigint", "parquet")
+    releases.publish(spark.range(10, numPartitions=2), "whole")
+    manifest = releases.manifest("whole")
+    assert (manifest["rows"], manifest["files"], manifest["columns"]) == (10, 2, {"id": "bigint"})
+
+    whole, part = (folder / "whole").path, (folder / "part").path
+    shutil.copytree(whole, part, ignore=shutil.ignore_patterns(not_copied))
+    with pytest.raises(IncompleteReleaseError):
+        releases.read("part")
+    with pytest.raises(IncompleteReleaseError):
+        releases.holds("part", {})
+
+
 def test_a_load_with_a_repeated_key_writes_nothing(spark, folder):
     table = KeyedTable(folder / "things", PAIRS, ["k"])
     with pytest.raises(RepeatedKeyError, match=r"things: 1 values of the key \(k\)"):

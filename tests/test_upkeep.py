@@ -11,9 +11,11 @@ import pytest
 from recgraph import Sources
 from recgraph.config import STUDY
 from recgraph.plans.export.audiences import overlap_table, rolling_channel_overlap
+from recgraph.plans.export.dataset import recommendation_dataset_export
 from recgraph.plans.export.edges import EDGE_KEY
 from recgraph.plans.export.shares import CHANNEL_SHARE_SCHEMA
 from recgraph.plans.export.stats import STAT_CELLS, daily_stats
+from recgraph.plans.steps.scans import scan_shares
 from recgraph.plans.upkeep.audiences import AudienceStore, complete_overlap_table
 from recgraph.plans.upkeep.backfill import (
     fill_missing_stats,
@@ -32,6 +34,7 @@ from tests.support import (
     frame,
     jan,
     keyed,
+    plan_of,
     rows_of,
     stopping_before_commit,
     stored,
@@ -52,6 +55,14 @@ def test_ingest_divides_by_day_and_a_rerun_doubles_nothing(spark, tmp_path, fold
     assert rows_of(source_ingest(spark, data, folder.path)) == first
 
 
+def test_landed_tables_give_the_same_export_and_are_pruned_by_day(spark, example, folder):
+    source_ingest(spark, example, folder.path)
+    landed = f"landed:{folder.path}/landed"
+    from_raw = recommendation_dataset_export(spark, example, EXAMPLE_STUDY)
+    assert rows_of(recommendation_dataset_export(spark, landed, EXAMPLE_STUDY)) == rows_of(from_raw)
+    assert "PartitionFilters: [isnotnull(creation_date" in plan_of(scan_shares(spark, landed))
+
+
 def test_an_audience_merge_that_stopped_between_its_tables_is_completed(spark, folder):
     store = AudienceStore(folder, EXAMPLE_STUDY)
     store.merge(frame(spark, CHANNEL_SHARE_SCHEMA, [("u1", "A", jan(1))]))
