@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from recgraph.config import Period
 from recgraph.scratch import materialize_and_measure
 
-# A key gets one salt for this many of its rows, of which about 100 are seen in the sample.
-ROWS_PER_SALT = 2_000_000
-SAMPLED_ROWS_PER_SALT = 100
+# A key gets one salt for this many of its rows, of which about 25 are seen in the sample.
+ROWS_PER_SALT = 250_000
+SAMPLED_ROWS_PER_SALT = 25
+
+# More salts than this would only copy the dimension's rows, and spread the key no better.
+SALTS_PER_PARTITION = 8
 
 # A table below this size fits into one task whole, so it isn't searched for hot keys.
-SMALL_TABLE_BYTES = 64 << 20
+SMALL_TABLE_BYTES = 16 << 20
 
 TILE_ROWS = 256
 
@@ -74,7 +77,8 @@ def salted_lookup(
     if like.isStreaming or _stored_bytes(like) < SMALL_TABLE_BYTES:
         return lookup(facts, dimension, on, how)
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
-    salts = F.ceil(F.count("*") / fraction / ROWS_PER_SALT).alias("_salts")
+    most_salts = F.lit(SALTS_PER_PARTITION * _shuffle_partitions(like))
+    salts = F.least(F.ceil(F.count("*") / fraction / ROWS_PER_SALT), most_salts).alias("_salts")
     sampled = like.sample(fraction, seed=0).select(F.xxhash64(*on).alias("_hash"))
     hot, found = materialize_and_measure(
         _hottest(sampled.groupBy("_hash").agg(salts), F.col("_salts")), keys=F.count("*")
@@ -105,7 +109,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     grids = _hottest(grids, F.col("_height") * F.col("_width"))
     tile = [*on, "_row", "_column"]
     # A fixed partition count, because adaptive execution would size the tasks by their small input.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(left)
 
     def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
         placed = _with_hot(side, grids, on).select(
@@ -151,6 +155,10 @@ def _require_same_types(one: DataFrame, other: DataFrame, on: Sequence[str]) ->
         raise TypeError(f"the two sides differ in the types of {list(on)}")
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hottest(keys: DataFrame, pieces: Column) -> DataFrame:
     return keys.where(pieces > 1).orderBy(pieces.desc(), "_hash").limit(MAX_HOT_KEYS)
 
