@@ -136,14 +136,25 @@ class KeyedTable(Table):
         """The current rows; none if the table doesn't exist yet.
 
         ``matching`` holds values of some key columns, and narrows the rows before they are merged.
+        Only the upserts are merged by key. The whole copy just loses the keys that they hold, which
+        needs no shuffle of it while they are small.
         """
         live = self._live()
-        if not live:
+        whole = [version for version in live if version.scope == WHOLE]
+        upserts = live[len(whole) :]
+        if not (whole and upserts):
+            return self._latest_rows(live, matching)
+        earlier, changed = self._latest_rows(whole, matching), self._latest_rows(upserts, matching)
+        kept = lookup(earlier, changed.select(*self.key), self.key, "anti", nulls_match=True)
+        return changed.unionByName(kept)
+
+    def _latest_rows(self, versions: Sequence[Version], matching: DataFrame | None) -> DataFrame:
+        if not versions:
             return self._union([])
-        rows = self._union([self._scan(v).withColumn("_number", F.lit(v.number)) for v in live])
+        rows = self._union([self._scan(v).withColumn("_number", F.lit(v.number)) for v in versions])
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "semi", nulls_match=True)
-        if len(live) > 1:
+        if len(versions) > 1:
             values = [name for name in self.schema.names if name not in self.key]
             rows = greatest_per_key(rows, self.key, ["_number", *values])
         return rows.select(*self.schema.names)

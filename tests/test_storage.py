@@ -15,7 +15,7 @@ from recgraph.sources import tables
 from recgraph.sources.releases import CODECS, MANIFEST, IncompleteReleaseError, Releases
 from recgraph.sources.tables import DailyTable, KeyedTable
 from tests.samples import ODD_IDS
-from tests.support import by_key, frame, jan, rows_of, stored
+from tests.support import by_key, frame, jan, plan_of, rows_of, stored
 
 PAIRS = "k int, v string"
 
@@ -85,6 +85,14 @@ def test_upserts_merge_by_key_and_are_folded_together(spark, folder, monkeypatch
     assert rows_of(stored(folder)) == rows_of(table.read())
 
 
+def test_reading_a_few_upserts_does_not_shuffle_the_whole_copy(spark, folder):
+    table = KeyedTable(folder, PAIRS, ["k"])
+    table.replace(spark.range(1000).select(F.col("id").alias("k"), F.lit("old").alias("v")))
+    table.upsert(frame(spark, PAIRS, [(7, "new"), (None, "new")]))
+    assert rows_of(table.read(), "v") == Counter({("old",): 999, ("new",): 2})
+    assert "hashpartitioning" not in plan_of(table.read())
+
+
 def test_a_day_stored_again_is_replaced_even_by_nothing(spark, folder):
     schema = "day date, v string"
     table = DailyTable(folder, schema, "day")
