@@ -12,7 +12,7 @@ from recgraph.operators.joins import salted_lookup
 from recgraph.operators.keys import CONFLICT, settle_keys
 from recgraph.plans.export.edges import ENDS
 from recgraph.scratch import materialize, output_folder
-from recgraph.session import side_by_side
+from recgraph.session import named_view, side_by_side
 from recgraph.sources.readers import Sources
 from recgraph.sources.tables import KeyedTable, store
 
@@ -89,8 +89,7 @@ def channel_daily_stats(
     folder = output_folder(spark, output)
     snapshots = Sources(spark, data_dir).snapshots
     kept = materialize(kept_snapshots(snapshots))
-    gain_history(kept).createOrReplaceTempView(view)
-    stats = spark.table(view).where(within("creation_date", study.period))
+    stats = named_view(gain_history(kept), view).where(within("creation_date", study.period))
     stored, _ = side_by_side(
         spark,
         lambda: KeyedTable(folder / "channel_daily_stats", STATS_SCHEMA, STATS_KEY).replace(stats),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,6 +38,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_view_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,11 +59,35 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def named_view(rows: DataFrame, name: str) -> DataFrame:
+    """Create or replace a session view, and open it before another thread can replace it."""
+    with _view_lock:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions at once, so that one's narrow stages don't idle the cluster."""
+    """Run independent actions at once, so that one's narrow stages don't idle the cluster.
+
+    The first to fail cancels the others' Spark jobs, and its error is the one raised.
+    """
+    tag = f"side-by-side-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], Any]) -> Any:
+        spark.sparkContext.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged), action)
             for action in actions
         ]
-        return [action.result() for action in running]
+        ended, unfinished = wait(running, return_when=FIRST_EXCEPTION)
+        # Repeated, because an action may be between two jobs.
+        while unfinished:
+            spark.sparkContext.cancelJobsWithTag(tag)
+            unfinished = wait(unfinished, timeout=1).not_done
+    for action in running:
+        if action in ended and action.exception():
+            raise action.exception()
+    return [action.result() for action in running]
