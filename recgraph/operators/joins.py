@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from recgraph.config import Period
 from recgraph.scratch import materialize_and_measure
+from recgraph.session import shuffle_partitions
 
 # A key gets one salt for this many of its rows, of which about 25 are seen in the sample.
 ROWS_PER_SALT = 250_000
@@ -77,7 +78,7 @@ def salted_lookup(
     if like.isStreaming or _stored_bytes(like) < SMALL_TABLE_BYTES:
         return lookup(facts, dimension, on, how)
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
-    most_salts = F.lit(SALTS_PER_PARTITION * _shuffle_partitions(like))
+    most_salts = F.lit(SALTS_PER_PARTITION * shuffle_partitions(like.sparkSession))
     salts = F.least(F.ceil(F.count("*") / fraction / ROWS_PER_SALT), most_salts).alias("_salts")
     sampled = like.sample(fraction, seed=0).select(F.xxhash64(*on).alias("_hash"))
     hot, found = materialize_and_measure(
@@ -109,7 +110,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     grids = _hottest(grids, F.col("_height") * F.col("_width"))
     tile = [*on, "_row", "_column"]
     # A fixed partition count, because adaptive execution would size the tasks by their small input.
-    partitions = _shuffle_partitions(left)
+    partitions = shuffle_partitions(left.sparkSession)
 
     def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
         placed = _with_hot(side, grids, on).select(
@@ -155,10 +156,6 @@ def _require_same_types(one: DataFrame, other: DataFrame, on: Sequence[str]) ->
         raise TypeError(f"the two sides differ in the types of {list(on)}")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _hottest(keys: DataFrame, pieces: Column) -> DataFrame:
     return keys.where(pieces > 1).orderBy(pieces.desc(), "_hash").limit(MAX_HOT_KEYS)
 

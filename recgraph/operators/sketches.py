@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recgraph.config import Period
 from recgraph.functions.dates import within
+from recgraph.session import shuffle_partitions
 
 
 def sketch_by(rows: DataFrame, keys: Sequence[str], member: str, *aggregates: Column) -> DataFrame:
@@ -37,8 +38,10 @@ def rolling_sketches(
     """
     needed = period.extend_back(window_days - 1)
     # A key has at most one sketch per day, so the calendar bounds both the map and the windows.
+    # The partition count is fixed because the work is many times what the shuffle's size suggests.
     every_day = (
         daily.where(within(day, needed))
+        .repartition(shuffle_partitions(daily.sparkSession), key)
         .groupBy(key)
         .agg(F.map_from_entries(F.collect_list(F.struct(day, "sketch"))).alias("by_day"))
         .withColumn(day, F.explode(F.sequence(F.lit(needed.first), F.lit(needed.last))))

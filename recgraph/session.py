@@ -59,6 +59,11 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def named_view(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace a session view, and open it before another thread can replace it."""
     with _view_lock:
