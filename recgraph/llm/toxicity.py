@@ -25,7 +25,13 @@ NGRAM_LENGTHS = (4, 5, 6)
 HASH_BITS = 22
 BATCH_BYTES = 1 << 16
 
-MOST_FEATURES = 1 << 15
+# Every n-gram counts as seen in this many more texts, of the classes' usual mix, so that rare ones
+# lean to neither. A feature must then still lean this far, and be this many deviations from chance.
+IMAGINED_TEXTS = 20
+LEAST_RATIO = 0.5
+LEAST_DEVIATIONS = 3
+
+MOST_FEATURES = 1 << 14
 SAMPLE_ROWS = 200_000
 SAMPLE_VALUES = 4_000_000
 
@@ -123,10 +129,12 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, text_column: str = "t
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = model.scorer()
-        for batch in bounded(batches, 64 * BATCH_BYTES, text_column):
-            yield batch.filter(_in_parts(scorer, batch[text_column].fill_null("")) < THRESHOLD)
+        for batch in bounded(batches, 64 * BATCH_BYTES, text):
+            yield batch.filter(_in_parts(scorer, batch[text].fill_null("")) < THRESHOLD)
 
-    return documents.mapInArrow(keep, documents.schema)
+    numbered = documents.toDF(*(f"column_{place}" for place in range(len(documents.columns))))
+    text = numbered.columns[documents.columns.index(text_column)]
+    return numbered.mapInArrow(keep, numbered.schema).toDF(*documents.columns)
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,11 +235,11 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) ->
     counts = examples.mapInArrow(_count_holders, "feature long, clean int, toxic int")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("p"), F.sum("clean").alias("q"))
     p, q, rate = F.col("p"), F.col("q"), toxic / (toxic + clean)
-    # Both classes get their share of two imaginary texts, so that rare n-grams lean to neither.
-    ratio = F.log((p + 2 * rate) / toxic) - F.log((q + 2 * (1 - rate)) / clean)
-    # How many standard deviations the toxic holders exceed what chance would give.
-    excess = (p - rate * (p + q)) / F.sqrt((p + q) * rate * (1 - rate))
-    ranked = counts.where((excess > 3) & (ratio > 1)).orderBy(excess.desc(), "feature").limit(most)
+    ratio = F.log((p + IMAGINED_TEXTS * rate) / toxic)
+    ratio -= F.log((q + IMAGINED_TEXTS * (1 - rate)) / clean)
+    deviations = (p - rate * (p + q)) / F.sqrt((p + q) * rate * (1 - rate))
+    telling = counts.where((deviations > LEAST_DEVIATIONS) & (ratio > LEAST_RATIO))
+    ranked = telling.orderBy(deviations.desc(), "feature").limit(most)
     return ranked.select("feature", ratio.alias("ratio"), (p + q).alias("holders")).toArrow()
 
 
