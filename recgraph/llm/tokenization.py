@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +39,7 @@ class Codec:
         self._threads = threads
         self._original = SentencePieceProcessor(model_proto=model.serialized) if verify else None
         self._by_word = model.keeps_words_apart and model.adds_prefix and not model.character_map
+        self._trims = model.trims_spaces
         self._surfaces = pa.array(model.surfaces())
         self._is_prefixed = np.array(
             [
@@ -70,16 +72,17 @@ class Codec:
         flat = ids.flatten().to_numpy()
         bounds = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         data, offsets = flat_bytes(self._surfaces.take(flat))
-        texts = byte_strings(data, offsets[bounds])
-        # The space that encoding put in front is in the first piece that spells anything.
-        starts, spelled = offsets[bounds[:-1]], np.diff(offsets[bounds]) > 0
-        prefixed = np.zeros(len(ids), bool)
-        first = np.searchsorted(offsets, starts[spelled], "right") - 1
-        prefixed[spelled] = self._is_prefixed[flat[first]]
-        decoded = [
-            text[skip:].decode(errors="replace")
-            for text, skip in zip(texts.to_pylist(), prefixed.tolist())
-        ]
+        raw = data.tobytes()
+        decoded = []
+        for first, end in pairwise(bounds.tolist()):
+            # Drops the space that encoding put in front; a trimming model drops further ones too.
+            start = offsets[first]
+            while first < end and offsets[first] == start:
+                start += self._is_prefixed[flat[first]]
+                if start > offsets[first] and not self._trims:
+                    break
+                first += 1
+            decoded.append(raw[start : offsets[end]].decode(errors="replace"))
         return pa.array(decoded, pa.string())
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
