@@ -26,7 +26,7 @@ from recgraph.llm.gru import END, Network, Shape, Trainer
 from recgraph.operators.joins import salted_lookup
 
 SMOOTHING = 0.1
-LEARNING_RATES = (0.03, 0.02, 0.01, 0.004)
+LEARNING_RATES = (0.05, 0.03, 0.015, 0.005)
 BATCH_BYTES = 4 << 20
 
 # The counts of this many words of up to this many bytes go to every task; the rest are joined.

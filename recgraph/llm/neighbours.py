@@ -26,8 +26,8 @@ SEARCH_BEAM = 128
 EXACT_NEIGHBOURS_SQL = """
 WITH usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE list_bool_and(list_transform(embedding, x -> coalesce(isfinite(x), false)))
-      AND list_bool_or(list_transform(embedding, x -> x <> 0)))
+    WHERE list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
+      AND list_bool_or(list_transform(embedding, lambda x: x <> 0)))
 SELECT q.vec_id AS query_id,
        (row_number() OVER (PARTITION BY q.vec_id
                            ORDER BY list_cosine_similarity(q.vector, c.vector) DESC, c.vec_id))::INT
