@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows`` and let Spark free their shuffle files at once, which nothing rereads."""
+    """Materialize ``rows`` and let Spark free their shuffle files, which nothing rereads."""
     conf = rows.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP)
     conf.set(SHUFFLE_CLEANUP, True)

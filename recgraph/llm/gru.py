@@ -51,7 +51,9 @@ class Network:
         self.shape = shape
         self.flat = np.zeros(bounds[-1], np.float32) if flat is None else flat
         self.embedding, self.input, self.recurrent, self.bias, self.classes, self.members = (
-            self.flat[first:end].reshape(part) for (first, end), part in zip(pairwise(bounds), layout)
+            self.flat[first:end].reshape(part) for (first, end), part in zip(
+                pairwise(bounds), layout
+            )
         )
 
     @classmethod
@@ -197,7 +199,9 @@ class Trainer:
         inputs, targets = (np.resize(row, (lanes, steps)).T for row in (np.roll(units, 1), units))
         state = np.zeros((self.network.shape.hidden, lanes), np.float32)
         for first in range(0, steps, self.WINDOW):
-            window = [row[first : first + self.WINDOW].astype(np.intp, "C") for row in (inputs, targets)]
+            window = [
+                row[first : first + self.WINDOW].astype(np.intp, "C") for row in (inputs, targets)
+            ]
             _, state = self.network.backpropagate(*window, state, self._gradient)
             self._update(self._gradient.flat)
 

@@ -128,7 +128,9 @@ def extract_text(
         sent = set(everywhere.tolist())
         for batch in bounded(batches, BATCH_BYTES, "html"):
             texts = []
-            for site, html, own in zip(*batch.select(["site", "html", "noise"]).to_pydict().values()):
+            for site, html, own in zip(
+                *batch.select(["site", "html", "noise"]).to_pydict().values()
+            ):
                 elements, blocks = read_layout(html)
                 nodes, noisy = _nodes(site, elements), set(own) if own else sent
                 texts.append(" ".join(text for at, text in blocks if nodes[at] not in noisy))
@@ -146,7 +148,9 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sited(pages: DataFrame, url_column: str, html_column: str, *carried: Column) -> DataFrame:
     html = F.coalesce(F.col(html_column), F.lit(""))
-    host = F.regexp_extract(F.lower(url_column), r"^\s*(?:[a-z+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    host = F.regexp_extract(
+        F.lower(url_column), r"^\s*(?:[a-z+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:]*)", 1
+    )
     site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64(html))
     return pages.select(*carried, site.alias("site"), html.alias("html"))
 
@@ -171,7 +175,9 @@ def _merge_page(seen: dict[int, Sightings], site: int, html: str) -> None:
     for element, text in blocks:
         texts[element].add(_hash(text))
     for element in texts:
-        prose[element.main] += 0 if element.furniture else max(element.characters - element.linked, 0)
+        prose[element.main] += 0 if element.furniture else max(
+            element.characters - element.linked, 0
+        )
     outside = OUTSIDE_MAIN if prose[True] > FAIR_PART * prose.total() else 1.0
 
     for element, node in nodes.items():

@@ -78,7 +78,9 @@ def plan_mix(
     most = F.col("source_size") * float(most_passes)
     target = _fill(sources, most, budget_share * (measured["size"] or 0))
     passes = F.coalesce(F.floor(F.try_divide(target, F.col("source_size"))), F.lit(0))
-    targets = sources.select("source", "source_size", target.alias("target"), passes.alias("passes"))
+    targets = sources.select(
+        "source", "source_size", target.alias("target"), passes.alias("passes")
+    )
     partial = targets.selectExpr("source", "target - passes * source_size AS wanted")
     thresholds = _thresholds(sizes.withColumn("hash", _hash(F.col("id"), F.lit(seed))), partial)
     planned = _by_source(targets, thresholds, "left").fillna(0, ["threshold"])
@@ -88,7 +90,9 @@ def plan_mix(
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Give rows of ``id`` and ``source`` their source's plan and the ``copies`` that it takes."""
     in_partial_pass = _hash(F.col("id"), F.col("seed")) < F.col("threshold")
-    return _by_source(rows, plan).withColumn("copies", F.col("passes") + in_partial_pass.cast("int"))
+    return _by_source(rows, plan).withColumn(
+        "copies", F.col("passes") + in_partial_pass.cast("int")
+    )
 
 
 def apply_mix(

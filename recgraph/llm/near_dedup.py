@@ -245,7 +245,9 @@ def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:
                 {"id": batch["id"], "n_shingles": counts, "fingerprint": prints, "buckets": buckets}
             )
 
-    return texts.mapInArrow(sign, "id long, n_shingles long, fingerprint binary, buckets array<long>")
+    return texts.mapInArrow(
+        sign, "id long, n_shingles long, fingerprint binary, buckets array<long>"
+    )
 
 
 def _sets(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -300,7 +302,9 @@ def _tiles(groups: DataFrame, sets: DataFrame, percent: int, block_shingles: int
     targets = gridded.select(*member, each_below(height), F.pmod(hashed, width))
     probes = gridded.where("probe").select(*member, F.pmod(hashed, height), each_below(width))
     placed = targets.union(probes).toDF(*member, "row", "column")
-    return placed.select(F.xxhash64("group", "row", "column").alias("tile"), "id", "label").distinct()
+    return placed.select(
+        F.xxhash64("group", "row", "column").alias("tile"), "id", "label"
+    ).distinct()
 
 
 def _with_grid(groups: DataFrame, block_shingles: int) -> DataFrame:

@@ -25,7 +25,8 @@ FURNITURE_ROLES |= {"dialog", "alertdialog", "alert"}
 FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent
     notice popup modal newsletter subscribe nav navbar navigation menu breadcrumb breadcrumbs
-    pagination header masthead footer sidebar widget related share social comment comments""".split()
+    pagination header masthead footer sidebar widget related share social
+    comment comments""".split()
 )
 
 # An open element of the second kind ends where one of the first begins.
@@ -60,7 +61,8 @@ class Element:
 def read_layout(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     """A page's elements, parents first, and its blocks of text in order, each with its element."""
     reader = _LayoutReader()
-    # The standard parser gives up on marked sections that it doesn't know; to browsers all are comments.
+    # The standard parser gives up on marked sections that it doesn't know; to browsers all are
+    # comments.
     reader.feed(html.replace("<![", "<!?"))
     reader.close()
     reader.end_block()
@@ -121,13 +123,17 @@ class _LayoutReader(HTMLParser):
             self._close_block()
         element = parent = self._open[-1][1]
         if attributes or tag not in PARAGRAPHS:
-            words = re.findall("[a-z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+            words = re.findall(
+                "[a-z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}"
+            )
             furniture = self._is_furniture(tag, words, attributes)
             # Within the declared content, lists and tables are part of the running text.
             apart = tag in SECTIONS or not parent.main and (tag in GRIDS or words)
             if apart and parent.depth < MAX_DEPTH or furniture and not parent.furniture:
                 main = parent.main or tag in MAIN or attributes.get("role") == "main"
-                element = Element(" ".join([tag, *words]), parent, parent.depth + 1, furniture, main)
+                element = Element(
+                    " ".join([tag, *words]), parent, parent.depth + 1, furniture, main
+                )
                 parent.children.append(element)
                 self.elements.append(element)
         if tag == "main" or tag == "h1" and self._open_tags["article"]:
@@ -144,7 +150,9 @@ class _LayoutReader(HTMLParser):
         names = {tag} & FURNITURE | FURNITURE_WORDS.intersection(words)
         if self._open_tags["article"]:
             names.discard("header")
-        hidden = "hidden" in attributes or re.search(r"display:\s*none", attributes.get("style", ""))
+        hidden = "hidden" in attributes or re.search(
+            r"display:\s*none", attributes.get("style", "")
+        )
         return bool(names or hidden or attributes.get("role") in FURNITURE_ROLES)
 
     def _acquit(self, element: Element | None) -> None:

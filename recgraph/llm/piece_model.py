@@ -34,7 +34,8 @@ class PieceModel:
     @classmethod
     def parse(cls, serialized: bytes) -> PieceModel:
         """Read a model's protocol buffer. Refuses models that could not be rebuilt faithfully."""
-        # The numbers are the format's field numbers, each with the default that the format gives it.
+        # The numbers are the format's field numbers, each with the default that the format gives
+        # it.
         top = _fields(serialized)
         entries = [_fields(entry) for entry in top[1]]
         trainer, normaliser = (_fields(b"".join(top[number])) for number in (2, 3))
@@ -109,8 +110,10 @@ class PieceModel:
         return models.Unigram(vocabulary, self.kinds.index(UNKNOWN), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
-        """The file lists no merges: any two pieces merge that spell a third, by that one's score."""
-        scores = {p: s for p, s, kind in zip(self.pieces, self.scores, self.kinds) if kind == NORMAL}
+        """The file lists no merges: two pieces merge if they spell a third, by its score."""
+        scores = {
+            p: s for p, s, kind in zip(self.pieces, self.scores, self.kinds) if kind == NORMAL
+        }
         merges = [
             (piece[:cut], piece[cut:])
             for piece in scores

@@ -58,7 +58,9 @@ class Codec:
         row[place.drop_null().to_numpy()] = np.flatnonzero(place.is_valid().to_numpy(False))
         new = pa.record_batch({"text": parts.dictionary.filter(row < 0)})
         row[row < 0] = len(self._known) + np.arange(len(new))
-        fresh = (self._encode_each(some["text"].to_pylist()) for some in bounded([new], BACKEND_BYTES))
+        fresh = (
+            self._encode_each(some["text"].to_pylist()) for some in bounded([new], BACKEND_BYTES)
+        )
         known = pa.concat_batches([self._known, *fresh])
         if known["text"].nbytes <= REMEMBERED_BYTES:
             self._known = known
@@ -88,8 +90,8 @@ class Codec:
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Parts that encode like the texts, and which of them each text begins with.
 
-        A text is cut at each space that follows a word and precedes something. The space is dropped,
-        because the model puts one in front of every part.
+        A text is cut at each space that follows a word and precedes something. The space is
+        dropped, because the model puts one in front of every part.
         """
         data, offsets = flat_bytes(texts)
         if not self._by_word:
@@ -116,7 +118,9 @@ class Codec:
             {
                 "text": pa.array(texts, pa.string()),
                 "ids": pa.array(ids, pa.list_(pa.int32())),
-                "differs": pa.array([one != other for one, other in zip(ids, expected)], pa.bool_()),
+                "differs": pa.array(
+                    [one != other for one, other in zip(ids, expected)], pa.bool_()
+                ),
             }
         )
 

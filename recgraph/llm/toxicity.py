@@ -2,7 +2,8 @@
 
 A feature is present or absent in a text, and its value is the log-count ratio of naive Bayes: how
 much likelier toxic texts are to hold it than clean ones (Wang and Manning, 2012). The ratios come
-from all labelled texts. A logistic regression on a bounded sample then learns how far to trust each.
+from all labelled texts. A logistic regression on a bounded sample then learns how far to trust
+each.
 """
 
 from __future__ import annotations
@@ -110,8 +111,9 @@ def score_toxicity(
 ) -> DataFrame:
     """The id, the ``score`` from 0 to 1 and the ``predicted`` label of every row.
 
-    Only the text counts, whole. A null or empty one scores by the bias alone, and a score of exactly
-    one half is toxic. Null ids and repeated rows pass through, and an empty table gives no rows.
+    Only the text counts, whole. A null or empty one scores by the bias alone, and a score of
+    exactly one half is toxic. Null ids and repeated rows pass through, and an empty table gives no
+    rows.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +233,7 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) -> pa.Table:
-    """``feature``, log-count ``ratio`` and ``holders`` of the n-grams that best mark toxic texts."""
+    """``feature``, log-count ``ratio`` and ``holders`` of the best markers of toxic texts."""
     counts = examples.mapInArrow(_count_holders, "feature long, clean int, toxic int")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("p"), F.sum("clean").alias("q"))
     p, q, rate = F.col("p"), F.col("q"), toxic / (toxic + clean)

@@ -167,7 +167,9 @@ def _store_payloads(rows: DataFrame, path: str, *facts: Column | str) -> DataFra
     grouped = with_group(described.select("id", "address"), ["address"])
     shared = settle(grouped.where("group_size > 1").drop("address").distinct())
     payloads = rows.select("id", "payload")
-    single = payloads.join(shared, "id", "left_anti").withColumn("group_size", F.lit(1).cast("long"))
+    single = payloads.join(shared, "id", "left_anti").withColumn(
+        "group_size", F.lit(1).cast("long")
+    )
     firsts = fetch(payloads, shared.where("id = first_id")).drop("first_id").distinct()
     stored = single.unionByName(firsts).select(address, "group_size", "payload")
     stored.write.parquet(f"{path}/payloads", compression="zstd")
@@ -182,7 +184,8 @@ def _address(payload: Column) -> Column:
 
 def _capture_head(revisit: Column, captured_at: datetime) -> Column:
     http = F.format_string(
-        f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s{BLANK_LINE}",
+        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+        f"Content-Length: %s{BLANK_LINE}",
         "length",
     )
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))

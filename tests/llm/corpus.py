@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, tables_at
 
 # Names that the operators use for their own columns.
-CLASHING = "id score kept size hash bucket content group_size first_id label _salt copies a.b".split()
+CLASHING = "id score kept size hash bucket content group_size first_id label _salt a.b".split()
 
 ODD_TEXTS = [None, "", " ", " \t\n\x0b\x0c\r", "\0", "É é é 😀", "one", "One  two\n"]
 

@@ -53,7 +53,9 @@ def test_a_template_that_nothing_declares_is_found_by_entropy(spark, max_sent_no
     stories[1:6] = stories[:1] * 5
     page = """<div class="a">Welcome to our fine site</div><div class="b">Offer {}</div>
               <div class="c"><p>{}</p><p>The end.</p></div><div class="d">All rights kept</div>"""
-    rows = [(n, f"https://one.example/{n}", page.format("AB"[n % 2], s)) for n, s in enumerate(stories)]
+    rows = [
+        (n, f"https://one.example/{n}", page.format("AB"[n % 2], s)) for n, s in enumerate(stories)
+    ]
     rows += [(n, "http://copies.example/", "<div>Same story</div>") for n in (50, 51, 51, None)]
     rows += [(60, "http://other.example/", '<div class="a">Welcome to our fine site</div>')]
     found = extract_text(pages_of(spark, rows), max_sent_nodes=max_sent_nodes)

@@ -51,7 +51,9 @@ def test_state_is_carried_across_windows_and_not_across_documents(monkeypatch):
     network, rng = random_network(), np.random.default_rng(2)
     texts = [np.append(rng.integers(1, SMALL.units, words), END) for words in (3, 0, 40, 3, 11)]
     scratch, blank = Network(SMALL, np.zeros_like(network.flat)), np.zeros((SMALL.hidden, 1))
-    whole = [-network.backpropagate(np.roll(t, 1)[:, None], t[:, None], blank, scratch)[0] for t in texts]
+    whole = [
+        -network.backpropagate(np.roll(t, 1)[:, None], t[:, None], blank, scratch)[0] for t in texts
+    ]
     lengths = np.array([len(text) for text in texts])
     np.testing.assert_allclose(network.log_likelihoods(np.concatenate(texts), lengths), whole)
 
@@ -89,7 +91,9 @@ def test_odd_rows_and_joined_counts(spark, trained):
     rows = list(enumerate([*ODD_TEXTS, *(prose(rng, 80) for _ in range(20)), prose(rng, 30_000)]))
     rows += rows[7:10]
     model = train_language_model(documents(spark, rows[:trained]), Shape(4, 4, 4), [0.01])
-    scored = score_documents(documents(spark, [*rows, (None, "a")]), model, common_words=5).toPandas()
+    scored = score_documents(
+        documents(spark, [*rows, (None, "a")]), model, common_words=5
+    ).toPandas()
     assert_counts(scored, rows[:trained], rows)
     assert (np.isfinite(scored.score) & (scored.score < 0)).all()
     assert score_documents(documents(spark, []), model).isEmpty()

@@ -21,7 +21,8 @@ SOURCE = ", source string"
 
 
 def test_targets_are_capped_and_reshared(spark):
-    # 10, 100, 90 and 0 words at weights 3, 1, 2 and 3 share 300; two sources stop at twice their size.
+    # 10, 100, 90 and 0 words at weights 3, 1, 2 and 3 share 300; two sources stop at twice their
+    # size.
     counts = {"Z": 10, "a": 100, "é": 90}
     rows = [("w\t", source) for source, count in counts.items() for _ in range(count)]
     rows += [(None, None), (" \n", None)]
@@ -52,7 +53,9 @@ def test_odd_rows(spark):
     rows += [(None, "a", "unnamed"), (3, "a", "unweighted")]
     sizes = document_sizes(documents(spark, rows, SOURCE))
     weights = cyclic_weights(sizes).where(F.col("source") != "unweighted")
-    assert rows_of(with_copies(sizes, plan_mix(sizes, weights, 5)), "id", "size", "copies") == Counter(
+    assert rows_of(
+        with_copies(sizes, plan_mix(sizes, weights, 5)), "id", "size", "copies"
+    ) == Counter(
         [(1, 300_000, 2), (2, 2, 2), (2, 2, 2), (None, 1, 2), (3, 1, 0)]
     )
 

@@ -41,7 +41,9 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch, spread):
     points += spread * rng.normal(size=points.shape)
     points[::3] = points[0]
     vectors = vectors_of(spark, enumerate(points.tolist()))
-    index, queries = materialize(build_index(vectors, shard_rows=4500)), vectors.where("id % 20 = 0")
+    index, queries = materialize(
+        build_index(vectors, shard_rows=4500)
+    ), vectors.where("id % 20 = 0")
     assert rows_of(index.selectExpr("explode(ids)")) == Counter(zip(range(9000)))
     exact = materialize(exact_search(index, queries, 5))
     assert exact.count() == 5 * 450
@@ -54,7 +56,9 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows += [(15, [1, float("inf")]), (16, [1, 0, 0]), (None, [1, 0])]
     vectors = vectors_of(spark, rows)
     found = search(materialize(build_index(vectors)), vectors.where("id = 0 OR id > 9"), 5)
-    assert rows_of(found) == Counter([(0, 1, 5, 1.0), (0, 2, 7, 1.0), (0, 3, 3, 0.0), (0, 4, 2, -1.0)])
+    assert rows_of(found) == Counter(
+        [(0, 1, 5, 1.0), (0, 2, 7, 1.0), (0, 3, 3, 0.0), (0, 4, 2, -1.0)]
+    )
 
 
 def test_empty_table(spark):

@@ -68,6 +68,8 @@ def test_nothing_to_parse(spark, rows):
     assert remove_repeats(documents(spark, rows)).count() == len(rows)
 
 
-@given(st.binary(min_size=9, max_size=300) | st.text("ab", min_size=9, max_size=300).map(str.encode))
+@given(
+    st.binary(min_size=9, max_size=300) | st.text("ab", min_size=9, max_size=300).map(str.encode)
+)
 def test_every_string_of_the_length_holds_a_trigger(string):
     assert len(find_triggers(np.frombuffer(string, np.uint8), trigger_bytes(len(string))))

@@ -18,7 +18,9 @@ INSULT = "grumpwort"
 def test_held_out_documents_are_classified_well(spark):
     scored = toxicity_scores(spark, tables_at("sf0.1")).toPandas()
     assert scored.doc_id.is_unique and scored.score.between(0, 1).all()
-    scored["toxic"] = scored.doc_id.map(dict(sample_rows("labels", "doc_id", "toxic", scale="sf0.1")))
+    scored["toxic"] = scored.doc_id.map(
+        dict(sample_rows("labels", "doc_id", "toxic", scale="sf0.1"))
+    )
     tested = scored[scored.held_out].dropna()
     assert tested.predicted[tested.toxic == 1].mean() > 0.8
     assert tested.predicted[tested.toxic == 0].mean() < 0.01
@@ -46,7 +48,9 @@ def test_an_insult_is_found_anywhere_and_odd_rows_are_clean(spark, bounds):
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     given = documents(spark, [(1, "some text"), (2, None)])
     model = train_toxicity(given, frame(spark, LABELS, labels))
-    assert by_key(score_toxicity(given, model), "doc_id", "score") == pytest.approx({1: score, 2: score})
+    assert by_key(
+        score_toxicity(given, model), "doc_id", "score"
+    ) == pytest.approx({1: score, 2: score})
 
 
 def test_empty_table(spark):

@@ -48,7 +48,9 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, copies):
     urls = [None, "", "https://é.example/\r\n\r\nWARC-Type: revisit"]
     rows = [(n - 2, urls[n % 3], text) for n, text in enumerate(texts)]
     rows += rows[:4] + [(999, "u", "alone")][:copies]
-    cluttered(frame(spark, PAGES, [*rows, (None, "u", "hot")])).write.parquet(f"{tmp_path}/pages.parquet")
+    cluttered(
+        frame(spark, PAGES, [*rows, (None, "u", "hot")])
+    ).write.parquet(f"{tmp_path}/pages.parquet")
     firsts, expected = {}, Counter()
     for number, _, text in rows:
         payload = (text or "").encode()
@@ -61,7 +63,9 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, copies):
 
 
 def test_archived_pages_make_valid_files_and_small_payloads_are_not_revisited(spark, tmp_path):
-    rows = [(1, "https://é.example/", "tiny"), (2, "b", "tiny"), (3, "c", "larger"), (4, "d", "larger")]
+    rows = [
+        (1, "https://é.example/", "tiny"), (2, "b", "tiny"), (3, "c", "larger"), (4, "d", "larger")
+    ]
     archive_pages(frame(spark, PAGES, rows), f"{tmp_path}/archive", min_revisit_bytes=5)
     write_warc_files(read_archive(spark, f"{tmp_path}/archive"), f"{tmp_path}/files")
     parsed = parse_records(read_warc_files(spark, f"{tmp_path}/files"))
