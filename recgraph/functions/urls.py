@@ -41,8 +41,8 @@ def parameter_on_host(url: Column, host: str, name: str) -> Column:
 
 
 def _part(url: Column, part: str, key: Column | None = None) -> Column:
-    # Spark's parser is laxer in two points: square brackets, and non-ASCII letters in the host.
+    # Spark's parser is laxer: it takes square brackets, and most non-ASCII characters anywhere.
     has_brackets = url.contains("[") | url.contains("]")
     not_ascii = F.octet_length(url) != F.length(url)
-    foreign_host = not_ascii & url.rlike(_BEFORE_HOST + r"[^/?#]*[^\x00-\x7F]")
-    return F.when(~has_brackets & ~foreign_host, F.try_parse_url(url, F.lit(part), key))
+    foreign = not_ascii & url.rlike(_BEFORE_HOST + r"[^/?#]*[^\x00-\x7F]|[^\x00-\x7F\p{L}]")
+    return F.when(~has_brackets & ~foreign, F.try_parse_url(url, F.lit(part), key))

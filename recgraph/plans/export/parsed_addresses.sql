@@ -14,7 +14,7 @@ judged AS (
     SELECT
         *,
         regexp_full_match(
-            validated_url, '([\w\-.!~*''();/?:@&=+$,#]|%[0-9A-Fa-f]{2}|[^\x00-\x9F\pZ])*'
+            validated_url, '([\w\-.!~*''();/?:@&=+$,#]|%[0-9A-Fa-f]{2}|\pL)*'
         )
         AND validated_url NOT LIKE '%#%#%'
         AND regexp_full_match(part.scheme, '([A-Za-z][A-Za-z0-9+.\-]*:)?')

@@ -39,6 +39,9 @@ ADDRESSES = {
     "https://my_site.example:80/?v=A": ("my_site.example", "A"),
     f"{HOST}/watch?v=A": (None, "A"),
     "https://www.vidéo.example/watch?v=A": (None, None),
+    f"{SITE}/watch?v=A…": (None, None),
+    f"{SITE}/watch?v=A&x=€": (None, None),
+    f"{SITE}/😀?v=A": (None, None),
     f"{SITE}/watch?v=A B": (None, None),
     f"{SITE}/watch?v=A&q=%zz": (None, None),
     f"{SITE}/watch?v=A\n": (None, None),
