@@ -10,14 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recgraph.operators.graphs.cliques import clique_ties, clique_weights, spanning_links
 from recgraph.operators.graphs.components import connected_components, with_both_ends
 from recgraph.operators.joins import lookup
 from recgraph.operators.overlap import both_directions
-from recgraph.scratch import materialize, materialize_all, materialize_and_measure
+from recgraph.scratch import discard, materialize, materialize_and_measure
 
 # If all nodes that gain by moving did so together, two neighbours could swap places forever.
 MOVING_SHARE = 0.9
@@ -26,9 +26,13 @@ _LOTS = 1 << 40
 
 @dataclass(frozen=True)
 class Division:
-    """A ``group`` for every node, with the ``better`` group that it would move to, if any."""
+    """A ``group`` for every node, with the ``better`` group that it would move to, if any.
+
+    ``ties`` has the weight of each node's links into each group, and 0 at least for its ``own``.
+    """
 
     nodes: DataFrame
+    ties: DataFrame
     modularity: Fraction
     movers: int
 
@@ -65,10 +69,12 @@ class WeightedGraph:
 
     def divide(self, groups: DataFrame | None = None) -> Division:
         """Assess a grouping. Nodes that it lacks, by default all, are alone."""
-        if groups is None:
-            return self._assess(self.nodes.withColumn("group", F.col("node")))
-        grouped = self.nodes.join(groups, "node", "left")
-        return self._assess(grouped.withColumn("group", F.coalesce("group", "node")))
+        nodes = self.nodes.withColumn("group", F.col("node"))
+        if groups is not None:
+            nodes = self.nodes.join(groups, "node", "left").withColumn(
+                "group", F.coalesce("group", "node")
+            )
+        return self._assess(nodes, self._ties_of(nodes.withColumn("sign", F.lit(1))))
 
     def improve(self, division: Division, tolerance: float) -> Division:
         """Move nodes until at most the fraction ``tolerance`` could still raise modularity alone.
@@ -80,12 +86,12 @@ class WeightedGraph:
         while division.movers > tolerance * self.size:
             attempt += 1
             drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(_LOTS)) < share * _LOTS
-            group = F.coalesce(F.when(drawn, F.col("better")), "group").alias("group")
-            moved = self._assess(division.nodes.select("node", "strength", group))
+            moved = self._move(division, F.when(drawn, F.col("better")))
             if moved.modularity > division.modularity:
-                division, share = moved, 2 * share
+                division, spent, share = moved, division, 2 * share
             else:
-                share = max(share / 2, 1 / division.movers)
+                spent, share = moved, max(share / 2, 1 / division.movers)
+            discard(spent.nodes, spent.ties)
             share = min(share, MOVING_SHARE)
         return division
 
@@ -108,18 +114,36 @@ class WeightedGraph:
             inside = inside.union(spanning_links(self.cliques, groups))
         return self.divide(connected_components(inside))
 
-    def _offers(self, nodes: DataFrame) -> DataFrame:
+    def _move(self, division: Division, target: Column) -> Division:
+        """Move the nodes that have a ``target``. Only their links are followed."""
+        leaving = F.struct("group", F.lit(-1).alias("sign"))
+        entering = F.struct(target.alias("group"), F.lit(1).alias("sign"))
+        moves = division.nodes.where(target.isNotNull())
+        changes = self._ties_of(moves.select("node", F.inline(F.array(leaving, entering))))
+        nodes = division.nodes.select(
+            "node", "strength", F.coalesce(target, "group").alias("group")
+        )
+        return self._assess(nodes, division.ties.unionByName(changes))
+
+    def _ties_of(self, members: DataFrame) -> DataFrame:
+        """What entering or leaving a ``group``, by ``sign``, adds to the neighbours' ties."""
+        senders = members.selectExpr("node AS src", "group", "sign")
+        return lookup(self.arcs, senders, ["src"], "inner").selectExpr(
+            "dst AS node",
+            "strength",
+            "group",
+            "sign * weight AS ties",
+            "if(src = dst, sign, 0) AS own",
+        )
+
+    def _offers(self, nodes: DataFrame, ties: DataFrame) -> DataFrame:
         """Each node's ``ties`` to its ``own`` group and to all that might suit it better."""
         volumes = nodes.groupBy("group").agg(F.sum("strength").alias("volume"))
-        groups = lookup(nodes, volumes, ["group"], "inner").select("node", "group", "volume")
-        offers = (
-            lookup(self.arcs, groups.withColumnRenamed("node", "src"), ["src"], "inner")
-            .groupBy(F.col("dst").alias("node"), "strength", "group", "volume")
-            .agg(F.sum("weight").alias("ties"), F.bool_or(F.expr("src = dst")).alias("own"))
-        )
+        offers = ties.withColumn("own", F.col("own") > 0)
         if self.cliques is None:
-            return offers
-        groups, offers = materialize_all(groups, offers.drop("strength", "volume"))
+            return lookup(offers, volumes, ["group"], "inner")
+        groups = lookup(nodes, volumes, ["group"], "inner").select("node", "group", "volume")
+        groups = materialize(groups)
         combined = (
             offers.join(clique_ties(self.cliques, groups, offers), ["node", "group"], "full")
             .fillna({"ties": 0, "clique_ties": 0, "own": False})
@@ -127,14 +151,17 @@ class WeightedGraph:
         )
         return lookup(lookup(combined, volumes, ["group"]), self.nodes, ["node"])
 
-    def _assess(self, nodes: DataFrame) -> Division:
+    def _assess(self, nodes: DataFrame, contributions: DataFrame) -> Division:
+        sums = (F.sum(name).alias(name) for name in ("ties", "own"))
+        ties = contributions.groupBy("node", "strength", "group").agg(*sums)
+        ties = materialize(ties.where("ties != 0 OR own != 0"))
         strength, own = F.col("strength").cast("decimal(19)"), F.col("own")
         others = F.when(own, F.col("volume") - F.col("strength")).otherwise(F.col("volume"))
         # The modularity that the node adds to a group, times half the squared total strength.
         worth = F.col("ties").cast("decimal(19)") * self.strength - strength * others
         offer = F.struct(worth.alias("worth"), own, "group")
         choices = (
-            self._offers(nodes)
+            self._offers(nodes, ties)
             .groupBy("node", "strength")
             .agg(F.max(offer).alias("best"), F.max(F.when(own, offer)).alias("current"))
         )
@@ -150,4 +177,4 @@ class WeightedGraph:
             movers=F.count("better"),
         )
         modularity = Fraction(int(measured["total"] or 0), self.strength**2)
-        return Division(assessed, modularity, measured["movers"])
+        return Division(assessed, ties, modularity, measured["movers"])

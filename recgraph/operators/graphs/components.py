@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from recgraph.operators.joins import lookup
 from recgraph.operators.overlap import both_directions, swapped
 from recgraph.operators.shaping import renamed
-from recgraph.scratch import materialize, materialize_and_measure
+from recgraph.scratch import discard, materialize, materialize_and_measure
 
 SPREADS_PER_QUERY = 4
 
@@ -46,10 +46,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     the merged nodes (Bögeholz, Brand and Todor, 2020). The graph shrinks geometrically, so the
     passes are logarithmic in number even along a chain, and all but the first few are cheap.
     """
-    merges = []
+    merges, spent = [], []
     remaining = links.select("src", "dst").where("src != dst")
     while True:
         remaining, measured = materialize_and_measure(remaining, links=F.count("*"))
+        discard(*spent)
+        spent = [remaining]
         if not measured["links"]:
             break
         src, dst = (
@@ -66,11 +68,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = with_both_ends(remaining, merge).select(F.least(*ends), F.greatest(*ends))
         remaining = merged.toDF("src", "dst").where("src != dst").distinct()
 
-    groups = merges.pop() if merges else remaining.toDF("node", "group")
-    for merge in reversed(merges):
+    groups = merges[-1] if merges else remaining.toDF("node", "group")
+    for merge in reversed(merges[:-1]):
         followed = lookup(merge, groups.toDF("group", "final"), ["group"])
         groups = followed.select("node", F.coalesce("final", "group").alias("group"))
-    return materialize(groups)
+    groups = materialize(groups)
+    discard(*merges, *spent)
+    return groups
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -118,6 +122,7 @@ def _least_relatives(links: DataFrame) -> DataFrame:
         .agg(F.min_by("src", F.struct(own, "src")).alias("jump"))
         .withColumn("mark", F.struct(F.xxhash64("node").alias("hash"), "node"))
     )
+    stored = []
     while True:
         for _ in range(SPREADS_PER_QUERY):
             senders = marks.withColumnRenamed("node", "src")
@@ -130,6 +135,8 @@ def _least_relatives(links: DataFrame) -> DataFrame:
         marks, measured = materialize_and_measure(
             marks, changed=F.count_if(F.col("mark") != F.col("earlier"))
         )
+        discard(*stored)
+        stored = [marks]
         if not measured["changed"]:
             return marks.groupBy("node").agg(
                 F.min(F.when(~F.col("backward"), F.col("mark.node"))).alias("ancestor"),

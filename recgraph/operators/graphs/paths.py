@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recgraph.operators.joins import lookup
-from recgraph.scratch import materialize, materialize_and_measure
+from recgraph.scratch import discard, materialize, materialize_and_measure
 
-# The levels reached so far are merged this often, so that the plan stays small on deep graphs.
-LEVELS_PER_MERGE = 16
+# This often the levels are merged and the spent links dropped, so that later passes stay small.
+LEVELS_PER_MERGE = 4
 
 
 def breadth_first(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Every node that some start reaches, with its ``hops`` and the smallest node it comes ``via``.
 
     ``links`` is a stored table. Each level joins only its frontier and writes only its new nodes.
+    Links into nodes that are reached already are of no more use, and are dropped on the way.
     """
     no_node = F.lit(None).cast(starts.schema["node"].dataType)
     frontier = reached = materialize(
         starts.distinct().select("node", F.lit(0).cast("long").alias("hops"), no_node.alias("via"))
     )
-    hops = 0
+    hops, levels, remaining = 0, [reached], links.select("src", "dst")
     while True:
         hops += 1
-        followed = lookup(links, frontier.select(F.col("node").alias("src")), ["src"], "semi")
+        followed = lookup(remaining, frontier.select(F.col("node").alias("src")), ["src"], "semi")
         arrivals = followed.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("via"))
         frontier, measured = materialize_and_measure(
             arrivals.join(reached, "node", "anti"), nodes=F.count("*")
@@ -33,4 +34,8 @@ def breadth_first(links: DataFrame, starts: DataFrame) -> DataFrame:
             return reached
         reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
         if hops % LEVELS_PER_MERGE == 0:
-            reached = materialize(reached)
+            reached, spent = materialize(reached), [*levels, remaining]
+            closed = reached.select(F.col("node").alias("dst"))
+            remaining, levels = materialize(lookup(remaining, closed, ["dst"], "anti")), [reached]
+            discard(*spent)
+        levels.append(frontier)

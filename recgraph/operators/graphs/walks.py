@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recgraph.operators.joins import lookup
-from recgraph.scratch import materialize, materialize_all, materialize_and_measure
+from recgraph.scratch import discard, materialize, materialize_all, materialize_and_measure
 
 # Steps planned as one query. They share the shuffle of their links and a single scratch table.
 STEPS_PER_QUERY = 6
@@ -24,10 +24,13 @@ def step(links: DataFrame, values: DataFrame) -> DataFrame:
 
 def take_steps(route: Sequence[DataFrame], values: DataFrame) -> DataFrame:
     """Take one ``step`` along each table of links in ``route``, and materialize the result."""
+    stored = []
     for taken, links in enumerate(route, start=1):
         values = step(links, values)
         if taken % STEPS_PER_QUERY == 0 or taken == len(route):
             values = materialize(values)
+            discard(*stored)
+            stored = [values]
     return values
 
 
@@ -72,6 +75,7 @@ def pagerank(
     earlier = F.max(F.when(F.col("src") == F.col("dst"), F.col("visits")))
 
     current = nodes.select("node", F.lit(1.0).alias("visits"))
+    stored = []
     while True:
         for _ in range(STEPS_PER_QUERY):
             sent = lookup(transitions, current.withColumnRenamed("node", "src"), ["src"], "inner")
@@ -84,6 +88,8 @@ def pagerank(
             mean_change=F.avg(F.col("visits") - F.col("earlier")),
             largest_change=F.max(F.abs(F.col("visits") - F.col("earlier"))),
         )
+        discard(*stored)
+        stored = [current]
         if (measured["largest_change"] or 0) <= relative_error / (2 + relative_error):
             return current.select("node", (F.col("visits") / measured["total"]).alias("score"))
         balanced = 1 + (F.col("visits") - 1) / (1 - measured["mean_change"])

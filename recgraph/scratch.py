@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +19,7 @@ from recgraph.session import side_by_side
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -51,9 +53,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     reader skip the columns that it doesn't need.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of materialized tables that nothing will read again. Others are ignored."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
