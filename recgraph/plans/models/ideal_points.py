@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recgraph.config import LEFT, RIGHT, STUDY, Study
-from recgraph.operators.graphs.walks import normalized, take_steps
+from recgraph.operators.graphs.axes import correspondence_axes
+from recgraph.operators.graphs.components import connected_components
 from recgraph.operators.joins import lookup, salted_lookup
 from recgraph.plans.export.leanings import latest_leanings
 from recgraph.plans.export.shares import audience_members, channel_shares
@@ -20,43 +23,59 @@ from recgraph.scratch import materialize, materialize_all, output_folder
 from recgraph.sources.readers import Sources
 from recgraph.sources.tables import store
 
-# Positions closer together than this differ only by floating-point error.
-NO_SPREAD = 1e-12
+# The political axis is looked for among this many of the strongest.
+CANDIDATE_AXES = 2
+TOLERANCE = 1e-3
+
+
+def main_component(members: DataFrame) -> DataFrame:
+    """The ties of users with several channels, within the largest set of channels they connect."""
+    users = members.groupBy("user_id").agg(
+        F.min("channel_id").alias("first"), F.count("*").alias("n")
+    )
+    ties = materialize(lookup(members, users.where("n > 1"), ["user_id"], "inner"))
+    groups = connected_components(ties.selectExpr("channel_id AS src", "first AS dst").distinct())
+    sizes = groups.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("name"))
+    largest = sizes.orderBy(F.desc("size"), "name").limit(1).select("group")
+    inside = groups.join(F.broadcast(largest), "group").selectExpr("node AS channel_id")
+    return salted_lookup(ties, inside, ["channel_id"], "semi").select("channel_id", "user_id")
 
 
-def channel_positions(members: DataFrame, leanings: DataFrame, iterations: int) -> DataFrame:
-    """A ``position`` for each channel that has a user in common with another.
+def channel_positions(members: DataFrame, leanings: DataFrame, tolerance: float) -> DataFrame:
+    """A ``position`` with mean 0 and deviation 1 for each channel of the ``main_component``.
 
-    This is correspondence analysis by reciprocal averaging (Hill, 1973): a user stands at the mean
-    of their channels and a channel at the mean of its users, over and over. Starting from the
-    labels picks the political axis among the strong ones, and makes right positive; each iteration
-    then washes out more of what only the labels say. Positions have mean 0 and deviation 1.
+    The axes come from who shares what alone. Labels only choose the one that agrees best with them
+    and make right positive; without any it is the strongest. Channels outside the component get no
+    position, since nothing relates theirs to this scale, and they move no other.
     """
-    bridging = members.groupBy("user_id").count().where("count > 1")
-    ties = materialize(lookup(members, bridging, ["user_id"], "semi"))
-    route = materialize_all(
-        *(
-            normalized(ties.select(src, dst, F.lit(1)).toDF("src", "dst", "weight"), "dst")
-            for src, dst in (("channel_id", "user_id"), ("user_id", "channel_id"))
-        )
-    )
-    side = F.when(F.col("leaning") == RIGHT, 1.0).otherwise(-1.0)
-    start = leanings.select("channel_id", side.alias("position"))
-    start = ties.select("channel_id").distinct().join(start, "channel_id", "left").fillna(0.0)
-    positions = take_steps(route * iterations, start.withColumnRenamed("channel_id", "node"))
+    ties = materialize(main_component(members).toDF("node", "member"))
+    placed, count = correspondence_axes(ties, CANDIDATE_AXES, tolerance)
+    placed = placed.withColumnRenamed("node", "channel_id")
+    if not count:
+        return placed.select("channel_id", F.lit(0.0).alias("position"))
 
-    mean, spread = positions.agg(F.avg("position"), F.stddev_pop("position")).first()
-    standard = (F.col("position") - mean) / spread if (spread or 0) > NO_SPREAD else F.lit(0.0)
-    return positions.select(F.col("node").alias("channel_id"), standard.alias("position"))
+    side = F.when(F.col("leaning") == RIGHT, 1.0).when(F.col("leaning") == LEFT, -1.0)
+    axes = [F.col("axes")[number] for number in range(count)]
+    figures = (
+        F.array(F.avg(a), F.stddev_pop(a), F.covar_pop(a, side), F.min_by(a, "channel_id"))
+        for a in axes
+    )
+    candidates = []
+    measured = placed.join(leanings, "channel_id", "left").agg(*figures).first()
+    for axis, (mean, spread, agreement, first) in zip(axes, measured):
+        direction = math.copysign(spread, agreement or mean - first)
+        candidates.append((abs(agreement or 0) / spread, (axis - mean) / direction))
+    _, position = max(candidates, key=lambda candidate: candidate[0])
+    return placed.select("channel_id", position.alias("position"))
 
 
-def ideal_points(members: DataFrame, labels: DataFrame, iterations: int) -> DataFrame:
+def ideal_points(members: DataFrame, labels: DataFrame, tolerance: float) -> DataFrame:
     """One row per shared channel and per user, with its position and the ``ties`` behind it.
 
-    The position is null where nothing connects to another channel. Only training labels steer the
-    axis, so that the test labels can score it.
+    The position is null where nothing connects to the main component. Only training labels choose
+    the axis, so that the test labels can score it.
     """
-    positions = channel_positions(members, training_labels(labels), iterations)
+    positions = channel_positions(members, training_labels(labels), tolerance)
     channels = (
         members.groupBy("channel_id")
         .agg(F.count("*").alias("ties"))
@@ -85,7 +104,7 @@ def channel_ideal_points(
     data_dir: str,
     study: Study = STUDY,
     output: str | None = None,
-    iterations: int = 9,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Place channels and users on one left-to-right scale, learned from who shares what.
 
@@ -98,7 +117,7 @@ def channel_ideal_points(
         audience_members(channel_shares(sources, study)),
         split_labels(latest_leanings(sources.classifications, study)),
     )
-    points = store(ideal_points(members, labels, iterations), folder / "ideal_points")
+    points = store(ideal_points(members, labels, tolerance), folder / "ideal_points")
     side = F.when(F.col("position") < 0, LEFT).otherwise(RIGHT)
     score_table(folder, "ideal_points").replace(label_accuracy(points, side))
     return points

@@ -26,8 +26,8 @@ FIT_SCHEMA = "term string, coefficient double, observations bigint, r_squared do
 # Predictors count as collinear when their correlation matrix has an eigenvalue below this.
 COLLINEAR = 1e-10
 
-# A forecast rests on a channel's latest rows, this many of them.
-LEVEL_ROWS = 28
+# A row's weight in a forecast halves with every so many days of its age.
+HALF_LIFE_DAYS = 10.0
 
 
 def growth_observations(stats: DataFrame, exposure: DataFrame, audiences: DataFrame) -> DataFrame:
@@ -75,40 +75,45 @@ def least_squares(rows: DataFrame, outcome: str, predictors: Sequence[str]) -> D
     return literal_table(rows.sparkSession, fit, FIT_SCHEMA)
 
 
-def forecast_gains(history: DataFrame, horizon: Period, min_rows: int) -> DataFrame:
+def forecast_gains(
+    history: DataFrame, horizon: Period, min_rows: int, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Each channel's predicted and latest view gain for every ``day`` of ``horizon``.
 
-    On a log scale, the forecast is the channel's recent median, which spikes and resets barely
-    move, plus a weekday effect pooled over all channels.
+    On a log scale, the forecast is the channel's median, which spikes and resets barely move, plus
+    a weekday effect pooled over all channels. Both use every row, weighted by its age.
     """
     series = Window.partitionBy("channel_id").orderBy("creation_date")
     previous_date = F.lag("creation_date").over(series)
     elapsed = F.coalesce(days_between(previous_date, "creation_date"), F.lit(1))
     channel = Window.partitionBy("channel_id")
-    recent = materialize(
-        history.withColumns(
-            {
-                "log_gain": F.log1p(F.col("view_count") / elapsed),
-                "weekday": F.dayofweek("creation_date"),
-                "rows": F.count("*").over(channel),
-                "row": F.row_number().over(series),
-            }
-        )
-        .where((F.col("rows") >= min_rows) & (F.col("row") > F.col("rows") - LEVEL_ROWS))
-        .withColumn("deviation", F.col("log_gain") - F.median("log_gain").over(channel))
-        .select(*STATS_KEY, "view_count", "log_gain", "weekday", "deviation")
-    )
+    age = days_between("creation_date", F.max("creation_date").over(channel))
+
+    def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
+        reached = F.sum("weight").over(channel.orderBy(value, "creation_date"))
+        upper_half = 2 * F.col("reached") >= F.max("reached").over(channel)
+        marked = rows.withColumn("reached", reached).withColumn("upper", upper_half)
+        return marked.withColumn(name, F.min(F.when(F.col("upper"), F.col(value))).over(channel))
+
+    weighted = history.withColumns(
+        {
+            "log_gain": F.log1p(F.col("view_count") / elapsed),
+            "weekday": F.dayofweek("creation_date"),
+            "rows": F.count("*").over(channel),
+            "weight": F.pow(0.5, age / half_life_days),
+        }
+    ).where(F.col("rows") >= min_rows)
+    weighted = materialize(with_median(weighted, "log_gain", "usual"))
     # Seven rows. Clipping keeps outliers out, and the rounding hides the order of the sums.
-    clipped = F.greatest(F.least("deviation", F.lit(1.0)), F.lit(-1.0))
-    effects = F.broadcast(recent.groupBy("weekday").agg(F.round(F.avg(clipped), 6).alias("effect")))
+    clipped = F.greatest(F.least(F.col("log_gain") - F.col("usual"), F.lit(1.0)), F.lit(-1.0))
+    effect = F.round(F.sum(clipped * F.col("weight")) / F.sum("weight"), 6).alias("effect")
+    effects = F.broadcast(weighted.where("weight > 0").groupBy("weekday").agg(effect))
 
+    adjusted = weighted.join(effects, "weekday").withColumn("adjusted", F.expr("log_gain - effect"))
     levels = (
-        recent.join(effects, "weekday")
-        .groupBy("channel_id")
-        .agg(
-            F.median(F.col("log_gain") - F.col("effect")).alias("level"),
-            F.max_by("view_count", "creation_date").alias("naive_view_count"),
-        )
+        with_median(adjusted, "adjusted", "level")
+        .groupBy("channel_id", "level")
+        .agg(F.max_by("view_count", "creation_date").alias("naive_view_count"))
     )
     predicted = F.greatest(F.expm1(F.col("level") + F.zeroifnull("effect")), F.lit(0.0))
     return (
@@ -141,6 +146,7 @@ def forecast_channel_views(
     output: str | None = None,
     horizon_days: int = 7,
     min_rows: int = 14,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast each channel's view gains for the study's last days, as a yardstick for growth.
 
@@ -151,7 +157,7 @@ def forecast_channel_views(
     stats = daily_stats(Sources(spark, data_dir).snapshots, study.period)
     gains = materialize(stats.select(*STATS_KEY, "view_count"))
     history = gains.where(F.col("creation_date") < horizon.first)
-    forecast = forecast_gains(history, horizon, min_rows)
+    forecast = forecast_gains(history, horizon, min_rows, half_life_days)
     actual = gains.toDF("day", "channel_id", "actual_view_count")
     compared = forecast.join(actual, ["channel_id", "day"], "left").select(
         "channel_id", "day", "predicted_view_count", "actual_view_count", "naive_view_count"

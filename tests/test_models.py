@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recgraph import Sources
+from recgraph import Period, Sources
 from recgraph.config import STUDY
 from recgraph.plans.export.edges import build_edges
 from recgraph.plans.export.leanings import latest_leanings
@@ -19,7 +19,12 @@ from recgraph.plans.models.evaluation import score_table, split_labels
 from recgraph.plans.models.ideal_points import channel_ideal_points, channel_positions
 from recgraph.plans.models.leaning import classify_channels, predict_channel_leaning
 from recgraph.plans.models.links import predict_recommendation_links
-from recgraph.plans.models.views import exposure_regression, forecast_channel_views, least_squares
+from recgraph.plans.models.views import (
+    exposure_regression,
+    forecast_channel_views,
+    forecast_gains,
+    least_squares,
+)
 from tests.samples import messy_tables
 from tests.support import by_key, defined, frame, keyed, rows_of, settings, write_sources
 
@@ -84,12 +89,43 @@ def test_ideal_points_recover_an_order_from_two_labels(spark):
     ties = [(f"u{n}", f"c{c}") for n in range(6) for c in range(n, n + 4)]
     members = frame(spark, "user_id string, channel_id string", [*ties, ("loner", "island")])
     leanings = frame(spark, LABELS, [("c2", "LEFT"), ("c6", "RIGHT"), ("unshared", "RIGHT")])
-    positions = by_key(channel_positions(members, leanings, 9), "channel_id", "position")
+    positions = by_key(channel_positions(members, leanings, 1e-4), "channel_id", "position")
     assert sorted(positions, key=positions.get) == [f"c{n}" for n in range(9)]
     values = list(positions.values())
     assert (np.mean(values), np.std(values)) == pytest.approx((0, 1))
 
 
+def test_two_camps_part_without_labels_and_a_detached_pair_moves_nothing(spark):
+    schema = "user_id string, channel_id string"
+    ties = [
+        (f"{camp}{n}", f"{camp}{(n + k) % 4}") for camp in "ab" for n in range(8) for k in range(3)
+    ]
+    ties += [("bridge", "a0"), ("bridge", "b0")]
+    positions, beside_pair = (
+        by_key(
+            channel_positions(frame(spark, schema, rows), labels, 1e-4), "channel_id", "position"
+        )
+        for rows, labels in (
+            (ties, frame(spark, LABELS, [])),
+            ([*ties, ("own", "x"), ("own", "y")], frame(spark, LABELS, [("x", "RIGHT")])),
+        )
+    )
+    assert {name: round(at) for name, at in positions.items()} == {
+        f"{camp}{n}": side for camp, side in (("a", -1), ("b", 1)) for n in range(4)
+    }
+    assert beside_pair == pytest.approx(positions)
+
+
+def test_a_forecast_weighs_all_rows_by_their_age(spark):
+    # 70 days with a gain of 10, then 30 with 1,000.
+    days = Period(date(2019, 9, 23), date(2019, 12, 31)).days()
+    rows = [(day, "A", 10 if n < 70 else 1000) for n, day in enumerate(days)]
+    history = frame(spark, "creation_date date, channel_id string, view_count long", rows)
+    horizon = Period(date(2020, 1, 1), date(2020, 1, 1))
+    recent, even = (forecast_gains(history, horizon, 14, half).first()[2] for half in (10, 1000))
+    assert (recent, even) == pytest.approx((1000, 10), rel=0.1)
+
+
 def test_ideal_points_separate_held_out_labels(spark, collections, folder):
     data = collections["sample"]
     points = channel_ideal_points(spark, data, output=folder.path).toPandas()
