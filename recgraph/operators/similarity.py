@@ -34,7 +34,8 @@ BUSY_MEMBER_SETS = 128
 MINHASH_BANDS = 64
 HASHES_PER_BAND = 2
 
-# More sets than this, under one hash or one member, are not simply paired up.
+# More sets than this, under one hash or one member, are not simply paired up. No result
+# depends on it.
 CROWDED_BUCKET_SETS = 256
 
 
@@ -60,8 +61,7 @@ class PrefixIndex:
         if not 0 < min_jaccard <= 1:
             raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
         self.owner, self.member, self.pair = owner, list(member), pair_columns(owner)
-        self.threshold = Fraction(min_jaccard).limit_denominator(1_000_000)
-        self.min_common = min_common
+        self.min_jaccard, self.min_common = min_jaccard, min_common
 
         size, left = F.col("size"), F.col("left")
         self.sizes = members.groupBy(owner).agg(F.count("*").alias("size")).where(size >= min_size)
@@ -144,9 +144,7 @@ class PrefixIndex:
         )
 
     def _suffices(self, common: Column, size_1: Column, size_2: Column) -> Column:
-        union = size_1 + size_2 - common
-        similar = common * self.threshold.denominator >= union * self.threshold.numerator
-        return similar & (common >= self.min_common)
+        return _reaches(self.min_jaccard, common, size_1, size_2) & (common >= self.min_common)
 
     def _as_links(self, pairs: DataFrame) -> DataFrame:
         return pairs.select(*self.pair).toDF("src", "dst")
@@ -190,14 +188,12 @@ def nearest_sets(members: DataFrame, owner: str, member: str, count: int) -> Dat
     return top_per_group(scored, [first], [F.desc("jaccard"), F.desc("common"), second], count)
 
 
-def minhash_candidates(
-    members: DataFrame, owner: str, member: str, min_jaccard: float
-) -> DataFrame:
-    """Intersecting pairs, smaller id first, among them most of those that reach ``min_jaccard``.
+def minhash_pairs(members: DataFrame, owner: str, member: str, min_jaccard: float) -> DataFrame:
+    """The pairs, smaller id first, that share a MinHash bucket and reach ``min_jaccard``.
 
-    Each set, whatever its size, is hashed into ``MINHASH_BANDS`` buckets, and meets the others in
-    them. A member of very many sets can crowd a bucket. The sets in such a bucket are not paired
-    up, but searched exactly with a ``PrefixIndex``.
+    Each set, whatever its size, is hashed into ``MINHASH_BANDS`` buckets, and is compared with the
+    others in them. A member of very many sets can crowd a bucket. Its sets are not paired up: the
+    same two conditions are applied in the other order, starting with a ``PrefixIndex``.
     """
     first, second = pair_columns(owner)
     banded = members.select(
@@ -208,11 +204,21 @@ def minhash_candidates(
     minima = [F.min(F.xxhash64("member", "band", F.lit(seed))) for seed in range(HASHES_PER_BAND)]
     signatures = banded.groupBy(owner, "band").agg(F.xxhash64(*minima).alias("bucket"))
     buckets = mark_busy(materialize(signatures.drop("band")), "bucket", CROWDED_BUCKET_SETS)
-    pairs = overlaps(buckets.where("NOT busy"), owner, "bucket").select(first, second)
-
-    crowded = buckets.where("busy").select(owner)
-    if not crowded.isEmpty():
-        their_members = materialize(lookup(members, crowded.distinct(), [owner], "semi"))
-        exact = PrefixIndex(their_members, owner, [member], min_jaccard).similar_pairs()
-        pairs = pairs.union(exact.select(first, second)).distinct()
-    return pairs.where(F.col(first) != F.col(second))
+    pair, shared = [first, second], F.count("*").alias("common")
+    met = overlaps(buckets.where("NOT busy"), owner, "bucket").where(F.col(first) != F.col(second))
+    counted = common_members(met.select(*pair), members, owner, [member]).groupBy(*pair).agg(shared)
+    sized = with_both_owners(counted, members.groupBy(owner).count(), owner)
+    enough = _reaches(min_jaccard, F.col("common"), F.col("count_1"), F.col("count_2"))
+    pairs = sized.where(enough).select(*pair)
+
+    crowded = buckets.where("busy").select(owner, "bucket")
+    if crowded.isEmpty():
+        return pairs
+    their_members = materialize(lookup(members, crowded.select(owner).distinct(), [owner], "semi"))
+    similar = PrefixIndex(their_members, owner, [member], min_jaccard).similar_pairs().select(*pair)
+    return pairs.union(common_members(similar, crowded, owner, ["bucket"]).select(*pair)).distinct()
+
+
+def _reaches(min_jaccard: float, common: Column, size_1: Column, size_2: Column) -> Column:
+    threshold = Fraction(min_jaccard).limit_denominator(1_000_000)
+    return common * threshold.denominator >= (size_1 + size_2 - common) * threshold.numerator

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recgraph.config import STUDY, Study
 from recgraph.operators.overlap import with_both_owners
-from recgraph.operators.similarity import minhash_candidates
+from recgraph.operators.similarity import minhash_pairs
 from recgraph.operators.sketches import estimated_size, rolling_sketches, sketch_by
 from recgraph.plans.export.audiences import last_window_members, recommended_pairs
 from recgraph.plans.export.edges import CHANNEL_PAIR, build_edges, with_channel_facts
@@ -53,9 +53,9 @@ def with_estimated_user_counts(pairs: DataFrame, sketches: DataFrame) -> DataFra
 
 
 def probably_similar_channels(members: DataFrame, min_jaccard: float) -> DataFrame:
-    """The channel pairs that MinHash brings together and whose sketches are similar enough."""
+    """The similar channel pairs that MinHash brings together, if their sketches bear that out."""
     candidates, sketches = materialize_all(
-        minhash_candidates(members, "channel_id", "user_id", min_jaccard),
+        minhash_pairs(members, "channel_id", "user_id", min_jaccard),
         sketch_by(members, ["channel_id"], "user_id", F.count("*").alias("users")),
     )
     common, either = (

@@ -20,7 +20,7 @@ from recgraph.operators.daysets import count_by_day, day_sets
 from recgraph.operators.keys import RepeatedKeyError, require_unique, settle_keys
 from recgraph.operators.overlap import daily_overlaps, daily_overlaps_of
 from recgraph.operators.ranking import exact_median, with_preceding
-from recgraph.operators.similarity import PrefixIndex, minhash_candidates, nearest_sets
+from recgraph.operators.similarity import PrefixIndex, minhash_pairs, nearest_sets
 from recgraph.operators.sketches import estimated_size, rolling_sketches, sketch_by
 from recgraph.scratch import materialize
 from tests.support import by_key, frame, jan, rows_of, settings
@@ -160,11 +160,23 @@ def test_crowded_buckets_are_searched_instead_of_paired_up(spark, monkeypatch):
     own_members = [(f"s{n:03d}", 3 * (n // 2) + k) for n in range(300) for k in range(3)]
     robot = [(f"s{n:03d}", -1) for n in range(300)]
     rows = frame(spark, "owner string, item int", own_members + robot)
-    found = rows_of(minhash_candidates(rows, "owner", "item", 0.5))
+    found = rows_of(minhash_pairs(rows, "owner", "item", 0.5))
     assert {(f"s{n:03d}", f"s{n + 1:03d}") for n in range(0, 300, 2)} <= found.keys()
     assert found.total() < 300
 
 
+def test_the_size_from_which_a_bucket_is_crowded_changes_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MINHASH_BANDS", 4)
+    rng = random.Random(5)
+    sets = {n: set(rng.sample(range(25), 5)) for n in range(60)}
+    rows = frame(spark, "owner int, item int", [(n, item) for n in sets for item in sets[n]])
+    uncrowded = rows_of(minhash_pairs(rows, "owner", "item", 0.2))
+    monkeypatch.setattr(similarity, "CROWDED_BUCKET_SETS", 3)
+    assert rows_of(minhash_pairs(rows, "owner", "item", 0.2)) == uncrowded
+    similar = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 2}
+    assert set() < uncrowded.keys() < similar
+
+
 def test_preceding_totals_and_medians_span_partitions(spark):
     rng = random.Random(2)
     rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), n, rng.randrange(9)) for n in range(500)]
