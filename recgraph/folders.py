@@ -8,6 +8,13 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# An empty file that is put into a folder last, to say that the folder is complete.
+MARKER = "_COMMITTED"
+
+# Where a marker decides what counts, each task can move its own files into place. Otherwise a
+# single machine moves them all at the end, which an object store does by copying.
+COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 class Folder:
     """A path, with the few file operations that Spark's readers and writers lack."""
@@ -22,6 +29,10 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         files, path = self._resolve()
         return files.exists(path)
@@ -31,10 +42,10 @@ class Folder:
         files, pattern = (self / "*" / file_name)._resolve()
         return [found.getPath().getParent().getName() for found in files.globStatus(pattern) or []]
 
-    def count_files(self, pattern: str) -> int:
-        """How many files here match a pattern such as ``part-*``."""
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names here that match a pattern such as ``part-*``."""
         files, pattern = (self / pattern)._resolve()
-        return len(files.globStatus(pattern) or [])
+        return sorted(found.getPath().getName() for found in files.globStatus(pattern) or [])
 
     def write_text(self, file_name: str, text: str) -> None:
         """Create a small UTF-8 file here. Fails if it exists."""
@@ -54,17 +65,11 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A uniquely named folder made by this run: the only kind that is ever moved or removed."""
+    """A uniquely named folder made by this run: the only kind that is ever removed."""
 
     def __init__(self, parent: Folder, prefix: str) -> None:
         super().__init__(parent.spark, f"{parent.path}/{prefix}{uuid.uuid4().hex}")
 
-    def move_to(self, target: Folder) -> None:
-        """Rename the folder to a path that is still free."""
-        files, path = self._resolve()
-        if target.exists() or not files.rename(path, target._resolve()[1]):
-            raise FileExistsError(f"could not move {self.path} to {target.path}")
-
     def remove(self) -> None:
         files, path = self._resolve()
         files.delete(path, True)

@@ -9,6 +9,7 @@ Blocks are laid out from the first day of a period, so only sets over one period
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +70,14 @@ def cut_by_block(sets: DataFrame, period: Period, part: Period) -> list[tuple[Pe
     return pieces
 
 
+def checksums_by_day(sets: DataFrame, keys: Sequence[str], period: Period) -> dict[date, int]:
+    """For every day of ``period``, a number that changes when other keys hold on that day."""
+    alike = sets.groupBy("block", "days").agg(F.bit_xor(F.xxhash64(*keys)).alias("checksum"))
+    bits = alike.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
+    daily = bits.where("getbit(days, bit) = 1").groupBy(F.date_add("block", F.col("bit")))
+    return dict.fromkeys(period.days(), 0) | dict(daily.agg(F.bit_xor("checksum")).collect())
+
+
 def in_both(days: Column, other: Column) -> Column:
     return days.bitwiseAND(other)
 

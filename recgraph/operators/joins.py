@@ -3,6 +3,7 @@
 * ``lookup``: many rows to few, shaped so that adaptive execution can split a hot partition.
 * ``salted_lookup``: the same for stored tables, whose hot keys are found and spread beforehand.
 * ``tiled_join``: many to many, where the output of a key is large although its input is not.
+* ``tiled_pairs``: the same for a table with itself, forming each pair in one direction only.
 
 None of them drops a row. Only the bounded list of hot keys is broadcast by hand; whether a data
 table is small enough for that is left to Spark's own size check.
@@ -73,9 +74,14 @@ def salted_lookup(
     The hot keys are estimated from one more scan of ``like``, a table whose keys are distributed
     like those of ``facts``; by default ``facts`` itself. The estimate only decides where rows
     meet, never which rows do.
+
+    Spark moves no filter below the salting, so ``facts`` should be filtered beforehand.
     """
     like = facts if like is None else like
-    if like.isStreaming or _stored_bytes(like) < SMALL_TABLE_BYTES:
+    if how in ("inner", "semi"):
+        for name in on:
+            facts = facts.where(F.col(name).isNotNull())
+    if _stored_bytes(like) < SMALL_TABLE_BYTES:
         return lookup(facts, dimension, on, how)
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
     most_salts = F.lit(SALTS_PER_PARTITION * shuffle_partitions(like.sparkSession))
@@ -123,6 +129,47 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return left_tiles.join(right_tiles.hint("merge"), tile).drop("_row", "_column")
 
 
+def tiled_pairs(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every two of the distinct ``rows`` that share a key, once, and every row with itself.
+
+    The other columns come back suffixed ``_1`` for the lesser row and ``_2`` for the greater. A
+    key's rows are gathered in lists of about ``TILE_ROWS``. Each list is paired up in place, and
+    only the lists of a large key are shuffled again, over the upper triangle of its tiles.
+    """
+    values = [name for name in rows.columns if name not in on]
+    sizes = rows.groupBy(F.xxhash64(*on).alias("_hash"))
+    large = _hottest(sizes.agg(F.ceil(F.count("*") / TILE_ROWS).alias("_lists")), F.col("_lists"))
+    # A fixed partition count, because adaptive execution would size the tasks by their small input.
+    partitions = shuffle_partitions(rows.sparkSession)
+    lists = (
+        _with_hot(rows, large, on)
+        .withColumn("_list", _one_of("_lists", values))
+        .repartition(partitions, *on, "_list")
+        .groupBy(*on, "_list", "_lists")
+        .agg(F.collect_list(F.struct(*values)).alias("_rows"))
+    )
+    rest = F.slice("_rows", F.col("_at") + 1, F.size("_rows"))
+    within = lists.select(*on, "_rows", F.posexplode("_rows").alias("_at", "_one"))
+    within = within.select(*on, "_one", F.explode(rest).alias("_other"))
+
+    def tiled(condition: str, name: str) -> DataFrame:
+        met = lists.where("_lists > 1").withColumn("_met", _each_of("_lists")).where(condition)
+        tile = F.sort_array(F.array("_list", "_met")).alias("_tile")
+        return met.select(
+            *on, tile, F.col("_rows").alias(name)
+        ).repartition(partitions, *on, "_tile")
+
+    tiles = tiled("_list < _met", "_one").join(
+        tiled("_list > _met", "_other").hint("merge"), [*on, "_tile"]
+    )
+    across = tiles.withColumn("_one", F.explode("_one")).select(*on, "_one", F.explode("_other"))
+    ends = {1: F.least("_one", "_other"), 2: F.greatest("_one", "_other")}
+    ordered = within.union(across).withColumns({f"_{end}": row for end, row in ends.items()})
+    return ordered.select(
+        *on, *(F.col(f"_{end}.{v}").alias(f"{v}_{end}") for end in ends for v in values)
+    )
+
+
 def as_of_lookup(
     facts: DataFrame,
     history: DataFrame,

@@ -56,15 +56,13 @@ def greatest_per_key(
     return best.select(*key, "_best.*", *best.columns[len(key) + 1 :])
 
 
-def settle_keys(rows: DataFrame, key: Sequence[str], identity: str | None = None) -> DataFrame:
+def settle_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, with ``conflict`` set where the key's rows differ or already had it set.
 
-    The row kept is the greatest by its other columns in order, null lowest. If one column, the
-    ``identity``, determines all the others, only that one needs comparing.
+    The row kept is the greatest by its other columns in order, null lowest.
     """
     values = F.struct(*(name for name in rows.columns if name not in (*key, CONFLICT)))
-    compared = F.col(identity) if identity else values
-    conflict = F.min(compared) != F.max(compared)
+    conflict = F.min(values) != F.max(values)
     if CONFLICT in rows.columns:
         conflict |= F.bool_or(CONFLICT)
     settled = rows.groupBy(*key).agg(F.max(values).alias("_values"), conflict.alias(CONFLICT))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recgraph.operators.daysets import count_by_day, count_in_day_order, in_both
-from recgraph.operators.joins import lookup, salted_lookup, tiled_join
+from recgraph.operators.joins import lookup, salted_lookup, tiled_join, tiled_pairs
 from recgraph.operators.shaping import renamed
 from recgraph.scratch import materialize
 
@@ -34,13 +34,13 @@ def overlaps(members: DataFrame, owner: str, member: str) -> DataFrame:
     A pair appears once, smaller id first. A member of k sets puts about k²/2 rows into the result,
     so that work cannot be avoided; it is tiled over the cluster instead.
     """
-    matches = _co_members(members.select(owner, member), owner, [member])
+    matches = tiled_pairs(members.select(owner, member), [member])
     return matches.groupBy(*pair_columns(owner)).agg(F.count("*").alias("common"))
 
 
 def daily_overlaps(sets: DataFrame, owner: str, member: str) -> DataFrame:
     """``overlaps`` for every ``day``, from the day sets on which each membership holds."""
-    matches = _co_members(sets.select(owner, member, "block", "days"), owner, [member, "block"])
+    matches = tiled_pairs(sets.select(owner, member, "block", "days"), [member, "block"])
     days = in_both(F.col("days_1"), F.col("days_2"))
     return count_in_day_order(matches, pair_columns(owner), "common", days)
 
@@ -108,9 +108,3 @@ def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
         .withColumns(swapped(first, second, mirrored))
         .drop("_mirrored")
     )
-
-
-def _co_members(members: DataFrame, owner: str, on: Sequence[str]) -> DataFrame:
-    first, second = pair_columns(owner)
-    matches = tiled_join(renamed(members, "{}_1", on), renamed(members, "{}_2", on), on)
-    return matches.where(F.col(first) <= F.col(second))

@@ -7,6 +7,7 @@ that day.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,17 @@ from pyspark.sql import functions as F
 
 from recgraph.config import ALIGNMENTS, STUDY, Period, Study
 from recgraph.folders import Folder
-from recgraph.operators.daysets import count_by_day, day_sets
+from recgraph.operators.daysets import checksums_by_day, count_by_day, cut_by_block, day_sets
 from recgraph.operators.joins import salted_lookup
 from recgraph.operators.overlap import both_directions, daily_overlaps, daily_overlaps_of, overlaps
 from recgraph.plans.export.edges import CHANNEL_PAIR, EDGE_KEY, build_edges, with_channel_facts
-from recgraph.plans.export.shares import audience_members, by_known_users, channel_shares
+from recgraph.plans.export.shares import (
+    audience_members,
+    by_known_users,
+    countable,
+    link_channels,
+    trace_shares,
+)
 from recgraph.scratch import materialize, materialize_all, output_folder
 from recgraph.session import side_by_side
 from recgraph.sources.readers import Sources
@@ -39,12 +46,14 @@ def audience_days(shares: DataFrame, study: Study) -> DataFrame:
 
 def build_audiences(sources: Sources, study: Study) -> DataFrame:
     """The ``audience_days`` of all the study's shares."""
-    return audience_days(channel_shares(sources, study), study)
+    shares = countable(sources.shares, study.share_period)
+    return audience_days(trace_shares(shares, link_channels(sources, study)), study)
 
 
 def last_window_members(sources: Sources, study: Study) -> DataFrame:
     """The materialized audiences of the study's final window, one row per user and channel."""
-    return materialize(audience_members(channel_shares(sources, study, study.last_window)))
+    shares = countable(sources.shares, study.last_window)
+    return materialize(audience_members(trace_shares(shares, link_channels(sources, study))))
 
 
 def audience_sizes(audiences: DataFrame) -> DataFrame:
@@ -62,6 +71,29 @@ def overlap_table(folder: Folder) -> DailyTable:
     return DailyTable(folder / "channel_overlap", OVERLAP_SCHEMA, "creation_date")
 
 
+class OverlapWriter:
+    """Stores days of a study's overlap matrix, each with a checksum of the audiences behind it."""
+
+    def __init__(self, sources: Sources, study: Study, folder: Folder) -> None:
+        self.table, self.period = overlap_table(folder), study.window_ends
+        self.audiences = materialize(build_audiences(sources, study))
+        self.checksums = checksums_by_day(self.audiences, ["user_id", "channel_id"], self.period)
+
+    def outdated(self) -> list[Period]:
+        """The runs of days that are missing, or were stored from other shares or by other rules."""
+        stored = self.table.stored_days()
+        return self.period.without({day for day, _ in stored.items() & self.checksums.items()})
+
+    def store(self, days: Period) -> Iterator[Period]:
+        """Store ``days`` a block at a time, yielding each stretch once it is safe.
+
+        A run that stops loses at most the stretch that it was writing.
+        """
+        for stretch, sets in cut_by_block(self.audiences, self.period, days):
+            self.table.replace_days(overlap_matrix(sets), stretch, self.checksums)
+            yield stretch
+
+
 def as_reported(audiences: DataFrame, study: Study) -> DataFrame:
     """Date ``audiences`` by the recommendations that see them instead of by their window's end."""
     return audiences.withColumn("block", F.date_sub("block", study.audience_lead))
@@ -123,10 +155,9 @@ def rolling_channel_overlap(
     One row per day and ordered pair with a common user; a channel paired with itself shows its
     audience. A run replaces its own days and leaves others alone, and the whole table is returned.
     """
-    audiences = materialize(build_audiences(Sources(spark, data_dir), study))
-    table = overlap_table(output_folder(spark, output))
-    table.replace_days(overlap_matrix(audiences), study.window_ends)
-    return table.read()
+    writer = OverlapWriter(Sources(spark, data_dir), study, output_folder(spark, output))
+    list(writer.store(study.window_ends))
+    return writer.table.read()
 
 
 def window_channel_overlap(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

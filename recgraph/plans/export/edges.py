@@ -17,7 +17,7 @@ from recgraph.operators.shaping import conform, renamed
 from recgraph.scratch import materialize, output_folder
 from recgraph.session import side_by_side
 from recgraph.sources.readers import Sources
-from recgraph.sources.tables import KeyedTable, store
+from recgraph.sources.tables import UniqueTable, store
 
 ENDS = ("seed", "recommended")
 CHANNEL_PAIR = ["seed_channel_id", "recommended_channel_id"]
@@ -62,18 +62,17 @@ def edge_candidates(placements: DataFrame, versions: DataFrame) -> DataFrame:
 def settle_edges(placements: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per day, seed and rank, with ``conflict`` set where its candidates differ.
 
-    Each video is reduced to one row first, so repeated fetches never multiply the placements.
+    Keys are settled on the bare placements. Metadata is attached afterwards, reduced to one row per
+    video, so it neither widens that shuffle nor multiplies the placements.
     """
-    videos = settle_keys(versions, ["video_id"])
-    targets = _with_video(placements, videos, "recommended", placements)
-    targets = targets.withColumnRenamed(f"recommended_{CONFLICT}", CONFLICT)
-    places = settle_keys(targets, EDGE_KEY, identity="recommended_video_id")
-    seed_conflict = f"seed_{CONFLICT}"
-    return (
-        _with_video(places, videos, "seed", placements)
-        .withColumn(CONFLICT, F.col(CONFLICT) | F.col(seed_conflict))
-        .drop(seed_conflict)
-    )
+    known = versions.select(F.col("video_id").alias("recommended_video_id")).distinct()
+    candidates = salted_lookup(placements, known, known.columns, "semi")
+    places, videos = settle_keys(candidates, EDGE_KEY), settle_keys(versions, ["video_id"])
+    for end in ENDS:
+        conflict = f"{end}_{CONFLICT}"
+        places = _with_video(places, videos, end, placements)
+        places = places.withColumn(CONFLICT, F.col(CONFLICT) | F.col(conflict)).drop(conflict)
+    return places
 
 
 def accepted_edges(settled: DataFrame) -> DataFrame:
@@ -142,7 +141,7 @@ def recommendation_edges(
     """
     sources, folder = Sources(spark, data_dir), output_folder(spark, output)
     settled = materialize(settled_edges(sources, study))
-    table = KeyedTable(folder / "recommendations", EDGE_SCHEMA, EDGE_KEY)
+    table = UniqueTable(folder / "recommendations", EDGE_SCHEMA, EDGE_KEY)
     rejects = folder / "rejects" / "recommendations"
     stored, _ = side_by_side(
         spark,

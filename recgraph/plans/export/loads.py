@@ -11,7 +11,7 @@ from recgraph.config import STUDY, Study
 from recgraph.folders import Folder
 from recgraph.functions.dates import within
 from recgraph.functions.values import is_blank
-from recgraph.operators.keys import RepeatedKeyError, greatest_per_key
+from recgraph.operators.keys import RepeatedKeyError, greatest_per_key, require_unique
 from recgraph.operators.shaping import conform, literal_table
 from recgraph.plans.export.edges import (
     EDGE_KEY,
@@ -25,8 +25,8 @@ from recgraph.plans.export.stats import STATS_KEY, STATS_SCHEMA, TOTALS, daily_s
 from recgraph.scratch import materialize, output_folder
 from recgraph.session import side_by_side
 from recgraph.sources.readers import Sources
-from recgraph.sources.tables import KeyedTable, store
-from recgraph.sources.text import read_csv
+from recgraph.sources.tables import Table, UniqueTable, store
+from recgraph.sources.text import MALFORMED, read_lines
 
 SNAPSHOT_FIELDS = [*STATS_KEY, *TOTALS]
 SNAPSHOT_SCHEMA = "creation_date date, channel_id string, " + ", ".join(
@@ -36,7 +36,6 @@ LOAD_REPORT_SCHEMA = """table_name string, stage string, offered_rows bigint, re
                         published boolean, stored_rows bigint"""
 
 COPIES = "copies"
-MALFORMED = "malformed_line"
 
 
 def raw_candidates(sources: Sources, study: Study) -> DataFrame:
@@ -52,14 +51,14 @@ def raw_candidates(sources: Sources, study: Study) -> DataFrame:
     return candidates.withColumn(COPIES, F.col(f"seed_{COPIES}") * F.col(f"recommended_{COPIES}"))
 
 
-def attempt_load(table: KeyedTable, rows: DataFrame) -> tuple[int, int, bool, int]:
+def attempt_load(table: Table, key: list[str], rows: DataFrame) -> tuple[int, int, bool, int]:
     """Load ``rows`` if their key is unique: (rows offered, keys repeated, loaded, rows stored)."""
     rows = materialize(rows)
     try:
-        table.replace(rows, COPIES if COPIES in rows.columns else None)
+        require_unique(rows, key, table.folder.path, COPIES if COPIES in rows.columns else None)
     except RepeatedKeyError as refusal:
         return refusal.rows, refusal.repeated_keys, False, table.read().count()
-    return rows.count(), 0, True, table.read().count()
+    return rows.count(), 0, True, table.replace(rows).count()
 
 
 def strict_keyed_publish(
@@ -82,20 +81,12 @@ def strict_keyed_publish(
     ]
 
     def report(name: str, stage: str, rows: DataFrame, schema: str, key: list[str]) -> tuple:
-        return name, stage, *attempt_load(KeyedTable(folder / stage / name, schema, key), rows)
+        return name, stage, *attempt_load(Table(folder / stage / name, schema), key, rows)
 
     outcomes = side_by_side(spark, *(functools.partial(report, *load) for load in loads))
     return store(literal_table(spark, outcomes, LOAD_REPORT_SCHEMA), folder / "load_outcomes")
 
 
-def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless CSV lines of a date, a channel id and four counters, all still text."""
-    schema = ", ".join(f"{name} string" for name in (*SNAPSHOT_FIELDS, MALFORMED))
-    return read_csv(
-        spark, path, schema, header=False, mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED
-    )
-
-
 def load_snapshot_lines(lines: DataFrame, folder: Folder) -> DataFrame:
     """Store text snapshots as a typed table with one row per day and channel, and return it.
 
@@ -116,13 +107,15 @@ def load_snapshot_lines(lines: DataFrame, folder: Folder) -> DataFrame:
     typed = conform(judged.where(F.col("reason").isNull()), SNAPSHOT_SCHEMA)
     kept = greatest_per_key(typed, STATS_KEY, TOTALS, F.count("*").alias("line_count"))
     schema = f"{SNAPSHOT_SCHEMA}, line_count bigint"
-    return KeyedTable(folder / "channel_snapshots", schema, STATS_KEY).replace(kept)
+    return UniqueTable(folder / "channel_snapshots", schema, STATS_KEY).replace(kept)
 
 
 def load_snapshot_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load channel snapshots from text files into a typed table with one row per channel and day.
 
     ``data_dir`` is here the folder of those files: headerless CSV with a date, a channel id and
-    four counters, in which a blank means null.
+    four counters, in which a blank means null. Every line is judged on its own, so line breaks and
+    backslashes within a value must be escaped with a backslash.
     """
-    return load_snapshot_lines(read_snapshot_lines(spark, data_dir), output_folder(spark, output))
+    lines = read_lines(spark, data_dir, SNAPSHOT_FIELDS)
+    return load_snapshot_lines(lines, output_folder(spark, output))

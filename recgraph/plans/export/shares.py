@@ -33,20 +33,25 @@ def video_channels(videos: DataFrame) -> DataFrame:
     return videos.where(F.col("channel_id").isNotNull()).select("video_id", "channel_id").distinct()
 
 
-def link_channels(sources: Sources, study: Study) -> DataFrame:
+def channels_behind(resolutions: DataFrame, videos: DataFrame, study: Study) -> DataFrame:
     """The distinct channels behind each posted ``url``."""
-    links = link_videos(sources.resolutions, study)
-    channels = lookup(links, video_channels(sources.videos), ["video_id"], "inner")
+    links = link_videos(resolutions, study)
+    channels = lookup(links, video_channels(videos), ["video_id"], "inner")
     return channels.select("url", "channel_id").distinct()
 
 
-def trace_shares(shares: DataFrame, links: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def link_channels(sources: Sources, study: Study) -> DataFrame:
+    """``channels_behind`` all links of a collection."""
+    return channels_behind(sources.resolutions, sources.videos, study)
+
+
+def trace_shares(shares: DataFrame, links: DataFrame) -> DataFrame:
     """Who shared which channel on which day, repeats included.
 
     Links are resolved to channels beforehand, so the shares, by far the largest table, meet one
-    join only. A viral link is spread over many tasks; ``like`` is as in ``salted_lookup``.
+    join only. A viral link is spread over many tasks.
     """
-    return salted_lookup(shares, links, ["url"], "inner", like).select(*CHANNEL_SHARE)
+    return salted_lookup(shares, links, ["url"], "inner").select(*CHANNEL_SHARE)
 
 
 def channel_shares(sources: Sources, study: Study, period: Period | None = None) -> DataFrame:
@@ -56,11 +61,11 @@ def channel_shares(sources: Sources, study: Study, period: Period | None = None)
 
 
 def video_shares(sources: Sources, study: Study) -> DataFrame:
-    """Who shared which video on which day, over all dates. The video needs no metadata."""
+    """Who shared which video on which day, once each and over all dates. No metadata is needed."""
     dated = sources.shares.where(F.col("creation_date").isNotNull())
     links = link_videos(sources.resolutions, study).distinct()
     shares = salted_lookup(dated, links, ["url"], "inner")
-    return shares.select("user_id", "video_id", "creation_date")
+    return shares.select("user_id", "video_id", "creation_date").distinct()
 
 
 def by_known_users(shares: DataFrame) -> DataFrame:
@@ -68,6 +73,11 @@ def by_known_users(shares: DataFrame) -> DataFrame:
     return shares.where(F.col("user_id").isNotNull())
 
 
+def countable(shares: DataFrame, period: Period) -> DataFrame:
+    """The shares of ``period`` by known users. Applied before tracing, it reaches the scan."""
+    return by_known_users(shares).where(within("creation_date", period))
+
+
 def audience_members(shares: DataFrame) -> DataFrame:
     """Each known user once for every channel that they shared."""
     return by_known_users(shares).select("user_id", "channel_id").distinct()

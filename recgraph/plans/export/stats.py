@@ -14,7 +14,7 @@ from recgraph.plans.export.edges import ENDS
 from recgraph.scratch import materialize, output_folder
 from recgraph.session import named_view, side_by_side
 from recgraph.sources.readers import Sources
-from recgraph.sources.tables import KeyedTable, store
+from recgraph.sources.tables import UniqueTable, store
 
 # Each counter with its snapshot column, in the order that decides between a day's snapshots.
 COUNTERS = {"view": "views", "subscriber": "subscribers", "video": "videos", "comment": "comments"}
@@ -90,9 +90,10 @@ def channel_daily_stats(
     snapshots = Sources(spark, data_dir).snapshots
     kept = materialize(kept_snapshots(snapshots))
     stats = named_view(gain_history(kept), view).where(within("creation_date", study.period))
+    table = UniqueTable(folder / "channel_daily_stats", STATS_SCHEMA, STATS_KEY)
     stored, _ = side_by_side(
         spark,
-        lambda: KeyedTable(folder / "channel_daily_stats", STATS_SCHEMA, STATS_KEY).replace(stats),
+        lambda: table.replace(stats),
         lambda: store(rejected_snapshots(snapshots, kept), folder / "rejects" / "snapshots"),
     )
     return stored

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recgraph.config import STUDY, Study
@@ -25,20 +27,23 @@ from recgraph.sources.tables import KeyedTable
 def recommendation_stats_table(folder: Folder) -> KeyedTable:
     """Recommendations with both ends' statistics, and how many of those were filled in later."""
     counts = ", ".join(f"{name} bigint" for name in (*STAT_CELLS, "filled_cells"))
-    return KeyedTable(folder / "recommendation_stats", f"{EDGE_SCHEMA}, {counts}", EDGE_KEY)
+    schema = f"{EDGE_SCHEMA}, {counts}"
+    return KeyedTable(folder / "recommendation_stats", schema, EDGE_KEY, EDGE_KEY[0])
+
+
+def with_gaps_filled(rows: DataFrame, found: Mapping[str, Column]) -> DataFrame:
+    """The rows in which ``found`` sets a null cell, with those counted in ``filled_cells``."""
+    gained = sum((F.isnull(cell) & new.isNotNull()).cast("long") for cell, new in found.items())
+    improved = rows.where(gained > 0).withColumn("filled_cells", F.col("filled_cells") + gained)
+    return fill_missing(improved, found)
 
 
 def fill_null_stats(table: KeyedTable, stats: DataFrame) -> None:
     """Set the null cells that ``stats`` has values for. Only rows that gain one are written."""
     found = {f"{end}_{name}": F.col(f"{end}_new_{name}") for name in MEASURES for end in ENDS}
-    gained = sum((F.isnull(cell) & new.isNotNull()).cast("long") for cell, new in found.items())
     incomplete = table.read().where(F.greatest(*map(F.isnull, STAT_CELLS)))
-    improved = (
-        with_channel_facts(incomplete, renamed(stats, "new_{}", STATS_KEY))
-        .where(gained > 0)
-        .withColumn("filled_cells", F.col("filled_cells") + gained)
-    )
-    table.upsert(fill_missing(improved, found))
+    offered = with_channel_facts(incomplete, renamed(stats, "new_{}", STATS_KEY), like=incomplete)
+    table.upsert(with_gaps_filled(offered, found))
 
 
 def fill_missing_stats(

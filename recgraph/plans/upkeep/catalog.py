@@ -26,6 +26,7 @@ class VideoCatalog:
             f"""video_id string, published_at string, channel_id string, category_id string,
                 first_seen date, {ARRIVAL} timestamp_ntz""",
             ["video_id"],
+            "video_id",
         )
 
     def read(self) -> DataFrame:

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recgraph.config import STUDY, Study
-from recgraph.plans.export.dataset import export_dataset
+from recgraph.plans.export.dataset import dataset_releases, export_dataset
 from recgraph.plans.export.edges import EDGE_KEY
 from recgraph.scratch import output_folder
 from recgraph.session import side_by_side
 from recgraph.sources.readers import Sources
+from recgraph.sources.releases import release_stamp
 from recgraph.sources.tables import store
 
 
@@ -49,13 +50,17 @@ def release_diff(
 
     The old release uses only rows that had arrived when the study ended. One row per recommendation
     that was added, removed or changed since, the last with the names of the differing columns.
+    Every run publishes both anew, under the next two free stamps.
     """
     folder = output_folder(spark, output)
-    day_after = study.end + timedelta(days=1)
-    as_it_stood = Sources(spark, data_dir, retrieved_before=day_after)
+    releases, second = dataset_releases(folder), timedelta(seconds=1)
+    moment, taken = datetime.now(timezone.utc), set(releases.stamps())
+    while taken & {release_stamp(moment), release_stamp(moment + second)}:
+        moment += second
+    as_it_stood = Sources(spark, data_dir, retrieved_before=study.end + timedelta(days=1))
     old, new = side_by_side(
         spark,
-        lambda: export_dataset(as_it_stood, study, folder, datetime.combine(day_after, time())),
-        lambda: export_dataset(Sources(spark, data_dir), study, folder),
+        lambda: export_dataset(as_it_stood, study, folder, releases, moment),
+        lambda: export_dataset(Sources(spark, data_dir), study, folder, releases, moment + second),
     )
     return store(table_changes(old, new, EDGE_KEY), folder / "release_diff")

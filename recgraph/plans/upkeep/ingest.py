@@ -49,7 +49,7 @@ def source_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
 
     A row that lacks a needed field goes to the rejects with its reason; repeats are kept. One row
     per table and day counts both kinds, so that nothing is lost unnoticed. Other jobs read the copy
-    as ``landed:<output>/landed``, and then open only the days that they need.
+    as ``landed:<output>/landed``, rejects included, and then open only the days that they need.
     """
     sources, folder = Sources(spark, data_dir), output_folder(spark, output)
     sources.require_columns()

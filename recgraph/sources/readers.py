@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import functools
+import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ class Sources:
     Attributes:
         location: a folder with one ``<table>.parquet`` file or folder per table;
             ``catalog:<database>`` for tables registered in Spark's catalog; or ``landed:<folder>``
-            for the tables of ``source_ingest``, which are divided by day and lack its rejects.
+            for the tables of ``source_ingest``, which hold the same rows divided by day.
         retrieved_before: see the collection as it was when this day began.
     """
 
@@ -91,6 +93,15 @@ class Sources:
         checks = (functools.partial(self._require_columns, s) for s in schemas.ALL_SOURCES)
         side_by_side(self.spark, *checks)
 
+    def fingerprint(self) -> str:
+        """A checksum of the names, sizes and times of this collection's files."""
+        tables = (self.related, self.videos, self.categories, self.shares, self.resolutions)
+        tables += (self.classifications, self.snapshots)
+        paths = [unquote(path) for table in tables for path in table.inputFiles()]
+        files = self.spark.read.format("binaryFile").load(paths)
+        checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.hex(checksum)).first()[0]
+
     @property
     def _is_landed(self) -> bool:
         return str(self.location).startswith(LANDED_PREFIX)
@@ -106,11 +117,16 @@ class Sources:
         if location.startswith(CATALOG_PREFIX):
             return self.spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{source.name}")
         if self._is_landed:
-            folder = location.removeprefix(LANDED_PREFIX)
-            return open_table(self.spark, f"{folder}/{source.name}").read()
+            return self._landed(location.removeprefix(LANDED_PREFIX).rstrip("/"), source)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self._path(source))
 
+    def _landed(self, folder: str, source: Source) -> DataFrame:
+        """The landed rows and the rejects, some of which count in one job or another."""
+        landed = open_table(self.spark, f"{folder}/{source.name}").read()
+        rejects = posixpath.join(posixpath.dirname(folder), "rejects", source.name)
+        return landed.unionByName(open_table(self.spark, rejects).read().drop("reason"))
+
     def _path(self, source: Source) -> str:
         return f"{self.location}/{source.name}.parquet"
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recgraph.folders import Folder, draft_folder
+from recgraph.folders import COMMIT_IN_TASKS, MARKER, Folder, draft_folder
 from recgraph.sources.text import read_csv, write_csv
 
 # The compression used for each file format.
@@ -24,12 +24,13 @@ CODECS = {"parquet": "zstd", "orc": "zstd", "csv": "bzip2"}
 
 MANIFEST = "_MANIFEST.json"
 DATA_FILES = "part-*"
+ATTEMPT = "data-"
 
 logger = logging.getLogger(__name__)
 
 
 class IncompleteReleaseError(OSError):
-    """A release's folder lacks some of the files that were published."""
+    """A release was never completed, or has lost some of the files that were published."""
 
 
 def release_stamp(moment: datetime | None = None) -> str:
@@ -43,8 +44,10 @@ def release_stamp(moment: datetime | None = None) -> str:
 class Releases:
     """A folder with one subfolder per release, named by its stamp.
 
-    Each release has a manifest with its format, columns, size and parameters. Object stores rename
-    a folder file by file, so there the manifest is also what tells a whole release from a part.
+    Nothing relies on renaming a folder, which object stores do file by file. Every attempt at a
+    release writes into a subfolder of its own, adds a manifest of its files, columns and
+    parameters, and is marked complete last. Readers see only a marked attempt, so the leftovers of
+    a stopped one are never read, and the same stamp can simply be published again.
     """
 
     def __init__(self, folder: Folder, schema: str | StructType, file_format: str) -> None:
@@ -54,9 +57,13 @@ class Releases:
         self.schema = schema
         self.file_format = file_format
 
+    def stamps(self) -> list[str]:
+        """The stamps of the complete releases, oldest first."""
+        return [stamp for stamp in self.folder.names("*") if self._completed(stamp)]
+
     def holds(self, stamp: str, parameters: Mapping[str, Any]) -> bool:
         """Whether this very release is published already. Fails if another one has its stamp."""
-        if not (self.folder / stamp).exists():
+        if not self._completed(stamp):
             return False
         manifest = self.manifest(stamp)
         published = {**manifest["parameters"], "file_format": manifest["file_format"]}
@@ -68,42 +75,57 @@ class Releases:
     def publish(
         self, rows: DataFrame, stamp: str, parameters: Mapping[str, Any] | None = None
     ) -> None:
-        """Write a release out of sight and then give it its name, so that it appears whole."""
-        codec, written = CODECS[self.file_format], Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
-        with draft_folder(self.folder, "_draft-") as draft:
-            if self.file_format == "csv":
-                write_csv(rows, draft.path, compression=codec)
-            else:
-                rows.write.save(draft.path, self.file_format, compression=codec)
+        """Write a release, which appears whole or not at all. A complete one is never replaced."""
+        if self._completed(stamp):
+            raise FileExistsError(f"release {stamp} is already published")
+        written = Observation()
+        with draft_folder(self.folder / stamp, ATTEMPT) as attempt:
+            self.write_files(rows.observe(written, F.count("*").alias("rows")), attempt)
             manifest = {
                 "file_format": self.file_format,
-                "compression": codec,
-                "files": draft.count_files(DATA_FILES),
+                "compression": CODECS[self.file_format],
                 "rows": written.get["rows"],
                 "columns": dict(rows.dtypes),
                 "parameters": dict(parameters or {}),
+                "files": attempt.names(DATA_FILES),
             }
-            draft.write_text(MANIFEST, _as_json(manifest))
-            draft.move_to(self.folder / stamp)
+            attempt.write_text(MANIFEST, _as_json(manifest))
+            attempt.write_text(MARKER, "")
+
+    def write_files(self, rows: DataFrame, attempt: Folder) -> None:
+        """Let the executors write the compressed files of an attempt in their final place."""
+        options = {**COMMIT_IN_TASKS, "compression": CODECS[self.file_format]}
+        if self.file_format == "csv":
+            write_csv(rows, attempt.path, **options)
+        else:
+            rows.write.save(attempt.path, self.file_format, **options)
+
+    def location(self, stamp: str) -> Folder:
+        """The folder with the files of a complete release."""
+        if not (completed := self._completed(stamp)):
+            raise IncompleteReleaseError(f"{self.folder.path} has no complete release {stamp}")
+        return self.folder / stamp / min(completed)
 
     def manifest(self, stamp: str) -> dict[str, Any]:
-        """The description of a release, after checking that all of its files are there."""
-        release = self.folder / stamp
+        """The description of a release, after checking that exactly its files are there."""
+        release = self.location(stamp)
         if not (release / MANIFEST).exists():
             raise IncompleteReleaseError(f"{release.path} has no manifest")
-        manifest, found = json.loads(release.read_text(MANIFEST)), release.count_files(DATA_FILES)
-        if found != manifest["files"]:
-            raise IncompleteReleaseError(f"{release.path} has {found} of {manifest['files']} files")
+        manifest = json.loads(release.read_text(MANIFEST))
+        if release.names(DATA_FILES) != manifest["files"]:
+            raise IncompleteReleaseError(f"{release.path} doesn't hold the files of its manifest")
         return manifest
 
     def read(self, stamp: str) -> DataFrame:
-        spark, path = self.folder.spark, (self.folder / stamp).path
+        spark, path = self.folder.spark, self.location(stamp).path
         file_format = self.manifest(stamp)["file_format"]
         if file_format == "csv":
             return read_csv(spark, path, self.schema)
         return spark.read.load(path, file_format, self.schema)
 
+    def _completed(self, stamp: str) -> list[str]:
+        return (self.folder / stamp).children_with(MARKER)
+
 
 class RunLog:
     """The steps of one run, saved as a JSON file when the run ends, however it ends."""

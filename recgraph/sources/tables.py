@@ -9,26 +9,31 @@ from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from recgraph.config import Period
-from recgraph.folders import Folder, draft_folder
+from recgraph.folders import COMMIT_IN_TASKS, MARKER, Folder, draft_folder
 from recgraph.functions.dates import within
 from recgraph.operators.joins import lookup
 from recgraph.operators.keys import greatest_per_key, require_unique
 from recgraph.operators.shaping import conform, literal_table
 
-MARKER = "_COMMITTED"
 LAYOUT = "_LAYOUT.json"
-WHOLE = "whole"
-CHANGES = "changes"
-MAX_UNMERGED_UPSERTS = 16
+WHOLE, CHANGES, FOLDED = "whole", "changes", "folded"
+
+# This many pieces of a partition that were folded equally often are folded into one.
+PIECES_PER_FOLD = 8
+HASH_PARTITIONS = 8
+
+Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,10 @@ class Version:
 
 
 class Table:
-    """A typed table that is replaced as a whole."""
+    """A typed table that is replaced as a whole.
+
+    A write can carry ``notes``, which are committed with its rows and must be expressible as JSON.
+    """
 
     def __init__(
         self, folder: Folder, schema: str | StructType, partition_by: str | None = None
@@ -64,11 +72,11 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
-        return self._scan(self._write(rows, WHOLE))
+        return self._write(rows, WHOLE)
 
     def read(self) -> DataFrame:
         """The current rows; none if the table doesn't exist yet."""
-        return self._union([self._scan(version) for version in self._live()])
+        return self._union([self._scan(version.path) for version in self._live()])
 
     def superseded(self) -> list[str]:
         """The folders that no longer hold current rows, for a retention policy to expire."""
@@ -82,21 +90,41 @@ class Table:
             live = [version] if version.scope == WHOLE else [*live, version]
         return live
 
-    def _write(self, rows: DataFrame, scope: str, number: int | None = None) -> Version:
-        number = number or self.latest_number() + 1
+    def _write(
+        self,
+        rows: DataFrame,
+        scope: str,
+        notes: Notes | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        with self._commit(scope, self.latest_number() + 1, notes) as (draft, _):
+            writer = conform(rows, self.schema).write.options(**COMMIT_IN_TASKS)
+            writer.parquet(draft.path, partitionBy=self.partition_by)
+            written = self._scan(draft.path)
+            if check:
+                check(written)
+        return written
+
+    @contextmanager
+    def _commit(
+        self, scope: str, number: int, notes: Notes | None
+    ) -> Iterator[tuple[Folder, dict]]:
+        """A folder to write into and its layout. Both count once the block ends."""
+        layout = {**self._layout(), "notes": notes or {}}
         with draft_folder(self.folder, f"{number:09d}.{scope}.") as draft:
-            conform(rows, self.schema).write.parquet(draft.path, partitionBy=self.partition_by)
-            draft.write_text(LAYOUT, json.dumps(self._layout()))
+            yield draft, layout
+            draft.write_text(LAYOUT, json.dumps(layout))
             draft.write_text(MARKER, "")
-        return Version(number, scope, draft.path)
 
     def _layout(self) -> dict:
         """What ``open_table`` must know to open the table."""
         return {"schema": self.schema.jsonValue()}
 
-    def _scan(self, version: Version) -> DataFrame:
-        reader = self.folder.spark.read.schema(self.schema)
-        return reader.parquet(version.path).select(*self.schema.names)
+    def _stored_layout(self, version: Version) -> dict:
+        return json.loads(Folder(self.folder.spark, version.path).read_text(LAYOUT))
+
+    def _scan(self, path: str) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
     def _union(self, parts: Sequence[DataFrame]) -> DataFrame:
         if not parts:
@@ -104,63 +132,183 @@ class Table:
         return functools.reduce(DataFrame.unionByName, parts)
 
 
-class KeyedTable(Table):
-    """A table with at most one row per key. Nulls in a key compare equal."""
+class UniqueTable(Table):
+    """A table that is loaded as a whole, with at most one row per key. Nulls compare equal."""
 
     def __init__(self, folder: Folder, schema: str | StructType, key: Sequence[str]) -> None:
         super().__init__(folder, schema)
         self.key = list(key)
 
-    def replace(self, rows: DataFrame, copies: str | None = None) -> DataFrame:
-        """Load ``rows`` all or nothing: a repeated key raises before anything is written."""
-        require_unique(rows, self.key, self.folder.path, copies)
-        return super().replace(rows)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Load ``rows`` all or nothing: a repeated key raises and leaves no row behind.
+
+        The keys are checked in the uncommitted files, so ``rows`` is computed only once.
+        """
+        check = functools.partial(require_unique, key=self.key, table=self.folder.path)
+        return self._write(rows, WHOLE, check=check)
+
+
+class KeyedTable(Table):
+    """A table that is updated by key, at a cost that follows the update. Nulls compare equal.
+
+    It is partitioned by the key column ``divided_by``: by week if that is a date, else by hash. An
+    upsert adds a piece to each partition that it has rows for, and the newest row of a key wins.
+    A partition's pieces are folded like the digits of a counter, so there are few at any time and a
+    row is rewritten only a logarithmic number of times. Every write lists all current pieces.
+    """
+
+    def __init__(
+        self, folder: Folder, schema: str | StructType, key: Sequence[str], divided_by: str
+    ) -> None:
+        super().__init__(folder, schema)
+        if divided_by not in key:
+            raise ValueError(f"{divided_by} is not part of the key")
+        self.key = list(key)
+        self.divided_by = divided_by
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Insert or update ``rows``, which must be distinct by key; return the write's number.
+    def notes(self) -> Notes:
+        """The notes of the latest write."""
+        return self._state()["notes"]
 
-        Only these rows are written. Now and then all upserts are folded into one whole copy, so
-        that reading never has many of them to merge.
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Load ``rows`` all or nothing: a repeated key raises and leaves no row behind."""
+        number = self.latest_number() + 1
+        with self._commit(WHOLE, number, None) as (draft, layout):
+            written = self._write_pieces(self._stamped(rows, number, False), draft)
+            require_unique(self._pieces(list(written.values())), self.key, self.folder.path)
+            layout["pieces"] = {part: [[piece, None]] for part, piece in written.items()}
+        return self.read()
+
+    def upsert(
+        self, rows: DataFrame, removed: DataFrame | None = None, notes: Notes | None = None
+    ) -> int:
+        """Insert or update ``rows`` and delete the keys in ``removed``; return the write's number.
+
+        No key may occur twice among them.
         """
-        number = self._write(rows, CHANGES).number
-        if len(self._live()) > MAX_UNMERGED_UPSERTS:
-            self._write(self.read(), WHOLE, number)
+        number, pieces = self.latest_number() + 1, self._state()["pieces"]
+        changes = self._stamped(rows, number, False)
+        if removed is not None:
+            blanks = self._union([]).unionByName(
+                removed.select(*self.key), allowMissingColumns=True
+            )
+            changes = changes.union(self._stamped(blanks, number, True))
+        with self._commit(CHANGES, number, notes) as (draft, layout):
+            for part, piece in self._write_pieces(changes, draft).items():
+                pieces.setdefault(part, []).append([piece, 0])
+            layout["pieces"] = pieces
+        self._fold(pieces, number, notes)
         return number
 
+    def insert(self, rows: DataFrame) -> int:
+        """Add the distinct ``rows`` whose key is new."""
+        return self.upsert(self.lacking(rows))
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The distinct ``rows`` whose key is not in the table. ``rows`` is read several times."""
+        known = self.read(rows.select(*self.key)).select(*self.key)
+        offered = rows.select(*self.schema.names).distinct()
+        return lookup(offered, known, self.key, "anti", nulls_match=True)
+
     def changes(self, number: int) -> DataFrame:
         """The rows that upsert ``number`` wrote."""
-        written = (v for v in self.versions() if (v.number, v.scope) == (number, CHANGES))
-        return self._union([self._scan(version) for version in written])
+        written = [v.path for v in self.versions() if (v.number, v.scope) == (number, CHANGES)]
+        return self._files(written).where("NOT _removed").select(*self.schema.names)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; none if the table doesn't exist yet.
 
-        ``matching`` holds values of some key columns, and narrows the rows before they are merged.
-        Only the upserts are merged by key. The whole copy just loses the keys that they hold, which
-        needs no shuffle of it while they are small.
+        ``matching`` is a stored table with values of some key columns, and narrows the rows before
+        they are merged. If it has ``divided_by``, other partitions aren't even opened. The oldest
+        piece of a partition, usually its bulk, just loses the keys that later pieces hold, which
+        needs no shuffle of it while those are small.
         """
-        live = self._live()
-        whole = [version for version in live if version.scope == WHOLE]
-        upserts = live[len(whole) :]
-        if not (whole and upserts):
-            return self._latest_rows(live, matching)
-        earlier, changed = self._latest_rows(whole, matching), self._latest_rows(upserts, matching)
-        kept = lookup(earlier, changed.select(*self.key), self.key, "anti", nulls_match=True)
-        return changed.unionByName(kept)
-
-    def _latest_rows(self, versions: Sequence[Version], matching: DataFrame | None) -> DataFrame:
-        if not versions:
-            return self._union([])
-        rows = self._union([self._scan(v).withColumn("_number", F.lit(v.number)) for v in versions])
-        if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "semi", nulls_match=True)
-        if len(versions) > 1:
-            values = [name for name in self.schema.names if name not in self.key]
-            rows = greatest_per_key(rows, self.key, ["_number", *values])
-        return rows.select(*self.schema.names)
+        stacks, days = self._touched(self._state()["pieces"], matching)
+
+        def narrowed(pieces: list[str]) -> DataFrame:
+            rows = self._pieces(pieces).where(days)
+            if matching is None:
+                return rows
+            return lookup(rows, matching.distinct(), matching.columns, "semi", nulls_match=True)
+
+        rows = narrowed([stack[0][0] for stack in stacks])
+        if later := [piece for stack in stacks for piece, _ in stack[1:]]:
+            several = any(len(stack) > 2 for stack in stacks)
+            newest = self._newest(narrowed(later)) if several else narrowed(later)
+            kept = lookup(rows, newest.select(*self.key), self.key, "anti", nulls_match=True)
+            rows = newest.unionByName(kept)
+        return rows.where("NOT _removed").select(*self.schema.names)
+
+    def superseded(self) -> list[str]:
+        stacks = self._state()["pieces"].values()
+        live = {(self.folder / piece.split("/")[0]).path for stack in stacks for piece, _ in stack}
+        return [version.path for version in self.versions()[:-1] if version.path not in live]
+
+    def _touched(self, pieces: dict, matching: DataFrame | None) -> tuple[list[list], Column]:
+        """The partitions that ``matching`` can have rows in, and a filter that skips other days."""
+        if not pieces or matching is None or self.divided_by not in matching.columns:
+            return list(pieces.values()), F.lit(True)
+        day = F.col(self.divided_by) if self._is_dated else F.lit(None)
+        # Bounded by the calendar or by the number of hash partitions.
+        found = matching.select(self._partition(), day).distinct().collect()
+        stacks = [pieces[part] for part in sorted({part for part, _ in found} & pieces.keys())]
+        days = [value for _, value in found]
+        return stacks, F.lit(True) if None in days else day.isin(days)
+
+    def _fold(self, pieces: dict, number: int, notes: Notes | None) -> None:
+        due = {part: folds for part, stack in pieces.items() if (folds := _folds_due(stack))}
+        tops = {
+            part: slice(-1 - folds * (PIECES_PER_FOLD - 1), None) for part, folds in due.items()
+        }
+        if not tops:
+            return
+        rows = self._newest(self._pieces([p for part in tops for p, _ in pieces[part][tops[part]]]))
+        with self._commit(FOLDED, number, notes) as (draft, layout):
+            for part, piece in self._write_pieces(rows, draft).items():
+                pieces[part][tops[part]] = [[piece, due[part]]]
+            layout["pieces"] = pieces
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in self.key]
+        return greatest_per_key(rows, self.key, ["_number", "_removed", *values])
+
+    def _write_pieces(self, rows: DataFrame, draft: Folder) -> dict[str, str]:
+        """Write rows by partition, and return each partition's piece relative to the table."""
+        # Gathers each partition into few files, but splits one that is too large for a task.
+        gathered = rows.withColumn("part", self._partition()).hint("rebalance", "part")
+        writer = gathered.sortWithinPartitions("part", self.divided_by).write
+        writer.options(**COMMIT_IN_TASKS).parquet(draft.path, partitionBy="part")
+        names = draft.names("part=*")
+        return {name.removeprefix("part="): f"{draft.name}/{name}" for name in names}
+
+    def _stamped(self, rows: DataFrame, number: int, removed: bool) -> DataFrame:
+        stamps = {"_number": F.lit(number), "_removed": F.lit(removed)}
+        return conform(rows, self.schema).withColumns(stamps)
+
+    def _pieces(self, pieces: Sequence[str]) -> DataFrame:
+        return self._files([(self.folder / piece).path for piece in pieces])
+
+    def _files(self, paths: Sequence[str]) -> DataFrame:
+        empty = self._stamped(self._union([]), 0, False)
+        reader = self.folder.spark.read.schema(empty.schema)
+        return reader.parquet(*paths, recursiveFileLookup=True) if paths else empty
+
+    @property
+    def _is_dated(self) -> bool:
+        return self.schema[self.divided_by].dataType == DateType()
+
+    def _partition(self) -> Column:
+        if self._is_dated:
+            return F.coalesce(F.trunc(self.divided_by, "week").cast("string"), F.lit("undated"))
+        return F.pmod(F.xxhash64(self.divided_by), F.lit(HASH_PARTITIONS)).cast("string")
+
+    def _state(self) -> dict:
+        """The latest notes, and each partition's pieces, oldest first, with their folds."""
+        latest = self.versions()[-1:]
+        return self._stored_layout(*latest) if latest else {"pieces": {}, "notes": {}}
 
     def _layout(self) -> dict:
-        return {**super()._layout(), "key": self.key}
+        return {**super()._layout(), "key": self.key, "divided_by": self.divided_by}
 
 
 class DailyTable(Table):
@@ -175,17 +323,21 @@ class DailyTable(Table):
         super().__init__(folder, schema)
         self.day = day
 
-    def replace_days(self, rows: DataFrame, period: Period) -> None:
+    def replace_days(
+        self, rows: DataFrame, period: Period, notes: Mapping[date, Any] | None = None
+    ) -> None:
         """Make ``rows`` the content of every day of ``period``, also of days that they lack."""
-        self._write(rows.where(within(self.day, period)), f"{period.first}_{period.last}")
+        by_day = {str(day): (notes or {}).get(day) for day in period.days()}
+        self._write(rows.where(within(self.day, period)), f"{period.first}_{period.last}", by_day)
 
-    def stored_days(self) -> set[date]:
-        """The days that ``replace_days`` has stored, with or without rows."""
-        return {day for version in self._live() for day in _days(version)}
+    def stored_days(self) -> dict[date, Any]:
+        """The days that ``replace_days`` has stored, with or without rows, and each one's note."""
+        notes = (self._stored_layout(version)["notes"] for version in self._live())
+        return {date.fromisoformat(day): note for by_day in notes for day, note in by_day.items()}
 
     def read(self) -> DataFrame:
         parts = [
-            self._scan(version).where(~F.col(self.day).isin(sorted(replaced)))
+            self._scan(version.path).where(~F.col(self.day).isin(sorted(replaced)))
             for version, replaced in self._replaced_days().items()
         ]
         return self._union(parts)
@@ -210,12 +362,26 @@ class DailyTable(Table):
         return live
 
 
+def _folds_due(stack: list[list]) -> int:
+    """How many digits of a partition's counter its newest piece makes overflow."""
+    older, folds = [folds for _, folds in stack[:-1]], 0
+    while older[1 - PIECES_PER_FOLD :] == [folds] * (PIECES_PER_FOLD - 1):
+        older, folds = older[: 1 - PIECES_PER_FOLD], folds + 1
+    return folds
+
+
 def _days(version: Version) -> set[date]:
     if version.scope == WHOLE:
         return set()
     return set(Period(*map(date.fromisoformat, version.scope.split("_"))).days())
 
 
+def set_table(folder: Folder, schema: str, divided_by: str) -> KeyedTable:
+    """A ``KeyedTable`` of distinct rows: all of its columns are its key."""
+    struct = StructType.fromDDL(schema)
+    return KeyedTable(folder, struct, struct.names, divided_by)
+
+
 def store(rows: DataFrame, folder: Folder) -> DataFrame:
     """Replace the table in ``folder`` with ``rows``, and return them as stored."""
     return Table(folder, rows.schema).replace(rows)
@@ -229,6 +395,6 @@ def open_table(spark: SparkSession, path: str) -> Table:
         raise FileNotFoundError(f"no table is stored at {path}")
     layout = json.loads((folder / max(written)).read_text(LAYOUT))
     schema = StructType.fromJson(layout["schema"])
-    if "key" in layout:
-        return KeyedTable(folder, schema, layout["key"])
+    if "divided_by" in layout:
+        return KeyedTable(folder, schema, layout["key"], layout["divided_by"])
     return DailyTable(folder, schema, layout["day"]) if "day" in layout else Table(folder, schema)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting, as R, pandas and spreadsheets expect it.
@@ -20,19 +22,50 @@ _DIALECT = {
 # A file whose values may span lines is read by one task, so files are kept small.
 ROWS_PER_FILE = 2_000_000
 
+MALFORMED = "malformed_line"
 
-def write_csv(rows: DataFrame, path: str, header: bool = True, compression: str = "none") -> None:
+
+def write_csv(rows: DataFrame, path: str, header: bool = True, **options: str) -> None:
     """Write null as an empty field, and empty text as two quotes."""
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, header=header, compression=compression)
+    writer = rows.write.options(**_DIALECT, **options, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, header=header)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType, header: bool = True, **options: str
-) -> DataFrame:
-    """Read what ``write_csv`` wrote. By default, a line that doesn't fit ``schema`` is an error."""
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote with a header. A row that doesn't fit is an error."""
     # Spark fills empty fields with nullValue and then nulls whatever equals it. A token that
     # occurs nowhere in the data keeps quoted empty text out of that comparison.
-    defaults = {"nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST"}
-    reader = spark.read.schema(schema).options(**{**_DIALECT, **defaults, **options})
-    return reader.csv(path, header=header, enforceSchema=not header)
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex)
+    return reader.csv(path, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
+
+
+def write_lines(rows: DataFrame, path: str) -> None:
+    r"""Write headerless CSV with one line per row, using the escapes ``\n``, ``\r`` and ``\\``."""
+    escaped = [
+        _replaced(F.col(name).cast("string"), {"\\": "\\\\", "\n": "\\n", "\r": "\\r"}).alias(name)
+        for name in rows.columns
+    ]
+    write_csv(rows.select(*escaped), path, header=False)
+
+
+def read_lines(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    """Read the format of ``write_lines`` as text ``fields``, with exactly one row for every line.
+
+    Large files are split over tasks, and a stray quote spoils its own line only. A line with too
+    many or too few fields is also kept whole, in the column ``MALFORMED``.
+    """
+    schema = ", ".join(f"{name} string" for name in (*fields, MALFORMED))
+    options = {"escape": _DIALECT["escape"], "columnNameOfCorruptRecord": MALFORMED}
+    parsed = spark.read.text(path).select(F.inline(F.array(F.from_csv("value", schema, options))))
+    return parsed.withColumns({name: _unescaped(F.col(name)) for name in fields})
+
+
+def _unescaped(value: Column) -> Column:
+    parts = F.transform(F.split(value, r"\\\\"), lambda p: _replaced(p, {"\\n": "\n", "\\r": "\r"}))
+    return F.when(value.contains("\\"), F.array_join(parts, "\\")).otherwise(value)
+
+
+def _replaced(value: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        value = F.replace(value, F.lit(old), F.lit(new))
+    return value

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recgraph.config import STUDY, Study
 from recgraph.folders import Folder
-from recgraph.operators.joins import lookup
-from recgraph.plans.export.shares import CHANNEL_SHARE, CHANNEL_SHARE_SCHEMA, trace_shares
+from recgraph.operators.joins import salted_lookup
+from recgraph.plans.export.shares import (
+    CHANNEL_SHARE_SCHEMA,
+    channels_behind,
+    countable,
+    trace_shares,
+)
 from recgraph.plans.upkeep.audiences import AudienceStore
 from recgraph.scratch import materialize
 from recgraph.sources.schemas import ARRIVAL
-from recgraph.sources.tables import KeyedTable
-from recgraph.streaming.running import CHECKPOINT, first_sightings, run
+from recgraph.sources.tables import KeyedTable, set_table
+from recgraph.streaming.running import run
+from recgraph.streaming.tracing import ShareTracer
 
 
 class ResolutionStore:
@@ -29,76 +37,82 @@ class ResolutionStore:
             folder / "earliest_resolutions",
             "url string, resolved_at timestamp_ntz, validated_url string",
             ["url"],
+            "url",
         )
         self.outcomes = KeyedTable(
             folder / "share_outcomes",
             """user_id string, url string, shared_at timestamp_ntz, resolved boolean,
-               validated_url string, wait_seconds bigint""",
-            ["user_id", "url", "shared_at"],
+               validated_url string, wait_seconds bigint, day date""",
+            ["user_id", "url", "shared_at", "day"],
+            "day",
         )
+        # The days on which each link was shared, so that revising its shares opens no others.
+        self.days = set_table(self.outcomes.folder / "days", "url string, day date", "url")
 
-    def merge(self, arrivals: DataFrame) -> None:
-        """Take in rows that are shares (``shared_at``) or resolutions (``resolved_at``)."""
-        arrived = arrivals.dropna(subset="resolved_at").select(*self.links.schema.names)
-        known = self.links.read(arrivals.select("url"))
+    def merge(self, shares: DataFrame, resolutions: DataFrame) -> None:
+        """Take in shares with their ``shared_at`` and resolutions with their ``resolved_at``."""
+        shares = shares.withColumn("day", F.to_date("shared_at"))
+        known = self.links.read(shares.select("url").union(resolutions.select("url")))
         earliest = materialize(
             known.withColumn("new", F.lit(False))
-            .unionByName(arrived.withColumn("new", F.lit(True)))
+            .unionByName(resolutions.withColumn("new", F.lit(True)))
             .groupBy("url")
             .agg(F.min(F.struct("resolved_at", "validated_url", "new")).alias("earliest"))
             .select("url", "earliest.*")
         )
         key = self.outcomes.key
-        revised = self.outcomes.read(earliest.where("new").select("url")).select(*key)
-        shares = arrivals.dropna(subset="shared_at").select(*key).union(revised).distinct()
+        days = materialize(self.days.read(earliest.where("new").select("url")))
+        due = shares.select(*key).union(self.outcomes.read(days).select(*key)).distinct()
 
         wait = F.col("resolved_at") - F.col("shared_at")
         patience = F.make_dt_interval(hours=F.lit(self.patience_hours))
         resolved = F.coalesce(wait <= patience, F.lit(False))
-        outcomes = lookup(shares, earliest, ["url"]).withColumns(
+        outcomes = salted_lookup(materialize(due), earliest, ["url"]).withColumns(
             {
                 "resolved": resolved,
                 "validated_url": F.when(resolved, F.col("validated_url")),
                 "wait_seconds": F.when(resolved, F.greatest(wait.cast("long"), F.lit(0))),
             }
         )
-        # The outcomes go first: if the job stops in between, the links are still new on the retry.
+        # The links go last: if the job stops in between, they are still new on the retry.
+        self.days.upsert(shares.select("url", "day").distinct())
         self.outcomes.upsert(outcomes)
         self.links.upsert(earliest.where("new"))
 
 
 def follow_channel_shares(
     shares: DataFrame,
-    links: DataFrame,
+    resolutions: DataFrame,
+    videos: DataFrame,
     folder: Folder,
     every: str | None = None,
-    like: DataFrame | None = None,
+    study: Study = STUDY,
 ) -> DataFrame:
     """Record each user, channel and day once as shares arrive.
 
-    ``links`` is the fixed table of channels per link. Viral links are spread over tasks if ``like``
-    shows them, for example as the shares received so far.
+    ``resolutions`` and ``videos`` are both fixed tables or both streams.
     """
-    table = KeyedTable(folder / "channel_share_history", CHANNEL_SHARE_SCHEMA, CHANNEL_SHARE)
-    new = first_sightings(trace_shares(shares.dropna(subset="creation_date"), links, like))
-    run(new, lambda batch, _number: table.upsert(batch), table.folder / CHECKPOINT, every)
+    table = set_table(folder / "channel_share_history", CHANNEL_SHARE_SCHEMA, "creation_date")
+    dated = shares.dropna(subset="creation_date")
+    _follow_traced(table.insert, dated, resolutions, videos, table.folder, every, study)
     return table.read()
 
 
 def follow_audiences(
     shares: DataFrame,
-    links: DataFrame,
+    resolutions: DataFrame,
+    videos: DataFrame,
     folder: Folder,
     every: str | None = None,
     study: Study = STUDY,
 ) -> DataFrame:
-    """Keep each channel's exact rolling audience current; a late share revises all of its days."""
-    audiences = AudienceStore(folder, study)
+    """Keep each channel's exact rolling audience current; a late share revises all of its days.
 
-    def merge(batch: DataFrame, _number: int) -> None:
-        audiences.merge(trace_shares(batch, links))
-
-    run(shares.drop(ARRIVAL), merge, audiences.folder / CHECKPOINT, every)
+    ``resolutions`` and ``videos`` are both fixed tables or both streams.
+    """
+    audiences = AudienceStore(folder, study)
+    shares = countable(shares, audiences.share_period)
+    _follow_traced(audiences.merge, shares, resolutions, videos, audiences.folder, every, study)
     return audiences.read()
 
 
@@ -113,8 +127,35 @@ def follow_resolutions(
     shared = shares.select("user_id", "url", F.col(ARRIVAL).alias("shared_at")).dropna()
     resolved = resolutions.select("url", F.col(ARRIVAL).alias("resolved_at"), "validated_url")
     usable = resolved.dropna().where(F.col("validated_url") != "")
-    arrivals = shared.unionByName(usable, allowMissingColumns=True)
     stored = ResolutionStore(folder, patience_hours)
-    checkpoint = stored.outcomes.folder / CHECKPOINT
-    run(arrivals, lambda batch, _number: stored.merge(batch), checkpoint, every)
-    return stored.outcomes.read()
+    run(stored.merge, stored.outcomes.folder, every, shares=shared, resolutions=usable)
+    return stored.outcomes.read().drop("day")
+
+
+def _follow_traced(
+    take: Callable[[DataFrame], object],
+    shares: DataFrame,
+    resolutions: DataFrame,
+    videos: DataFrame,
+    folder: Folder,
+    every: str | None,
+    study: Study,
+) -> None:
+    """Let ``take`` store the traced shares of every batch."""
+    if not resolutions.isStreaming:
+        links = materialize(channels_behind(resolutions, videos, study))
+
+        def merge_shares(shares: DataFrame) -> None:
+            take(materialize(trace_shares(shares, links).distinct()))
+
+        run(merge_shares, folder, every, shares=shares.drop(ARRIVAL))
+        return
+
+    tracer = ShareTracer(folder / "state", study)
+
+    def merge(**batch: DataFrame) -> None:
+        with tracer.tracing(**batch) as traced:
+            take(traced)
+
+    videos = videos.select("video_id", "channel_id")
+    run(merge, folder, every, shares=shares, resolutions=resolutions, videos=videos)

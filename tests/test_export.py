@@ -27,8 +27,9 @@ from recgraph.plans.export.loads import load_snapshot_text
 from recgraph.plans.export.stats import channel_daily_stats
 from recgraph.sources.readers import MissingColumnError
 from recgraph.sources.schemas import ALL_SOURCES
+from recgraph.sources.text import read_lines
 from tests.samples import EXAMPLE_STUDY, worked_example
-from tests.support import jan, rows_of, stored, write_sources
+from tests.support import jan, rows_of, settings, stored, write_sources
 
 NOON = datetime(2020, 1, 5, 12)
 
@@ -132,13 +133,14 @@ def test_a_stopped_export_leaves_no_release_and_can_be_rerun(spark, example, fol
         patch.setattr(dataset, "enrich_edges", lambda *_: failing)
         with pytest.raises(Exception, match="is not true"):
             recommendation_dataset_export(spark, example, EXAMPLE_STUDY, folder.path, NOON)
-    assert [path.name for path in output.glob("releases/[!_]*")] == ["20200101-000000"]
+    assert (output / "releases" / "20200101-000000").exists()
+    assert not list(output.glob("releases/*/*"))
     assert run_statuses(output) == ["failed"]
 
     published = recommendation_dataset_export(spark, example, EXAMPLE_STUDY, folder.path, NOON)
     assert published.count() == 5
     assert run_statuses(output) == ["failed", "finished"]
-    files = [path.name for path in output.glob("releases/20200105-120000/[!._]*")]
+    files = [path.name for path in output.glob("releases/20200105-120000/*/[!._]*")]
     assert files and all(name.endswith(".zstd.parquet") for name in files)
 
 
@@ -146,7 +148,7 @@ def test_a_csv_release_is_bzip2_with_a_header_and_is_published_once(spark, examp
     for _ in range(2):
         published = compressed_csv_release(spark, example, EXAMPLE_STUDY, folder.path)
         assert published.count() == 5
-    parts = Path(folder.path).glob("releases/20200221-030405/*.csv.bz2")
+    parts = Path(folder.path).glob("releases/20200221-030405/*/*.csv.bz2")
     lines = [bz2.decompress(part.read_bytes()).decode().splitlines() for part in parts]
     assert {part[0] for part in lines} == {",".join(published.columns)}
     assert sum(line.startswith("2020-01-03,a1,") for part in lines for line in part) == 3
@@ -160,6 +162,26 @@ def test_a_published_stamp_is_refused_for_another_study_or_format(spark, example
     assert run_statuses(Path(folder.path)) == ["failed", "finished"]
 
 
+def test_a_published_stamp_is_refused_once_its_input_has_changed(spark, tmp_path, folder):
+    tables = worked_example()
+    compressed_csv_release(spark, write_sources(tmp_path, **tables), EXAMPLE_STUDY, folder.path)
+    tables["channel_classifications"].append((jan(4), "B", "A", "KINSHIP"))
+    with pytest.raises(FileExistsError, match="another input"):
+        compressed_csv_release(spark, write_sources(tmp_path, **tables), EXAMPLE_STUDY, folder.path)
+
+
+def test_a_stray_quote_spoils_one_line_and_a_large_file_is_split(spark, tmp_path, folder):
+    # Made up for the test; the first line is broken on purpose.
+    lines = ['2020-01-01,"open,1,1,1,1', *(f"2020-01-01,c{n},1,1,1,1" for n in range(1000))]
+    (path := tmp_path / "snapshots.csv").write_text("\n".join(lines))
+    assert load_snapshot_text(spark, str(path), folder.path).count() == 1000
+    rejects = stored(folder / "rejects" / "snapshot_lines")
+    assert rows_of(rejects, "malformed_line") == Counter(zip(lines[:1]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        tasks = read_lines(spark, str(path), ["day"]).select(F.spark_partition_id())
+        assert len(rows_of(tasks)) > 4
+
+
 def test_fields_match_in_any_case_and_a_missing_one_fails_the_export(spark, tmp_path, folder):
     data = write_sources(tmp_path, **worked_example())
     crawl = {

@@ -14,6 +14,8 @@ from recgraph.operators.ranking import top_per_group, with_preceding
 from recgraph.plans.export.audiences import rolling_channel_audience
 from recgraph.plans.export.dataset import recommendation_dataset_export
 from recgraph.plans.export.edges import build_edges
+from recgraph.plans.export.shares import trace_shares
+from recgraph.plans.upkeep import audiences as upkeep
 from recgraph.scratch import materialize
 from tests.support import assert_same_rows, defined, plan_of, rows_of, settings
 
@@ -81,6 +83,30 @@ def test_tiled_join_spreads_one_groups_matches_and_makes_each_once(spark, as_if_
     assert rows_of(joined) == rows_of(left.join(right, "key"))
 
 
+def test_tiled_pairs_spread_one_groups_pairs_and_make_each_once(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 16)
+    rows = spark.range(300).select(F.expr("if(id < 200, 0, id % 50) AS key"), "id")
+    paired = joins.tiled_pairs(rows, ["key"])
+    assert largest_share(paired) < 0.15
+    assert rows_of(paired) == rows_of(rows.join(rows.toDF("key", "to"), "key").where("id <= to"))
+
+
+def test_salted_plans_keep_their_filters_in_the_scan(spark, messy, as_if_large, monkeypatch):
+    plans = []
+
+    def noted(*arguments) -> DataFrame:
+        plans.append(plan_of(traced := trace_shares(*arguments)))
+        return traced
+
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(upkeep, "trace_shares", noted)
+    upkeep.late_share_refresh(spark, messy)
+    for plan in (*plans, plan_of(rolling_channel_audience(spark, messy))):
+        assert "SPARK_PARTITION_ID" in plan
+        (pushed,) = (line for line in plan.splitlines() if "IsNotNull(user_id)" in line)
+        assert "IsNotNull(url)" in pushed and "LessThanOrEqual(creation_date,2020-02-20)" in pushed
+
+
 def test_a_hot_group_is_ranked_by_many_tasks(facts, as_if_large):
     assert largest_share(with_preceding(facts, ["key"], ["id"], F.lit(1))) < 0.2
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import functools
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -13,7 +14,7 @@ from recgraph.operators.keys import RepeatedKeyError
 from recgraph.scratch import materialize, materialize_all, scratch_folder, scratch_scope
 from recgraph.sources import tables
 from recgraph.sources.releases import CODECS, MANIFEST, IncompleteReleaseError, Releases
-from recgraph.sources.tables import DailyTable, KeyedTable
+from recgraph.sources.tables import DailyTable, KeyedTable, UniqueTable
 from tests.samples import ODD_IDS
 from tests.support import by_key, frame, jan, plan_of, rows_of, stored
 
@@ -42,11 +43,13 @@ def test_a_release_is_never_overwritten(spark, folder):
 
 
 @pytest.mark.parametrize("not_copied", [MANIFEST, "part-00001*"])
-def test_a_partly_copied_release_is_neither_read_nor_taken_as_published(spark, folder, not_copied):
+def test_a_release_that_lost_files_is_neither_read_nor_taken_as_whole(spark, folder, not_copied):
     releases = Releases(folder, "id bigint", "parquet")
     releases.publish(spark.range(10, numPartitions=2), "whole")
     manifest = releases.manifest("whole")
-    assert (manifest["rows"], manifest["files"], manifest["columns"]) == (10, 2, {"id": "bigint"})
+    assert (
+        manifest["rows"], len(manifest["files"]), manifest["columns"]
+    ) == (10, 2, {"id": "bigint"})
 
     whole, part = (folder / "whole").path, (folder / "part").path
     shutil.copytree(whole, part, ignore=shutil.ignore_patterns(not_copied))
@@ -56,15 +59,31 @@ def test_a_partly_copied_release_is_neither_read_nor_taken_as_published(spark, f
         releases.holds("part", {})
 
 
-def test_a_load_with_a_repeated_key_writes_nothing(spark, folder):
-    table = KeyedTable(folder / "things", PAIRS, ["k"])
+def test_a_killed_release_is_never_read_and_is_completed_under_its_stamp(spark, folder):
+    releases = Releases(folder, "id bigint", "parquet")
+    releases.publish(spark.range(3), "first")
+    releases.write_files(spark.range(5), folder / "second" / "data-killed")
+    (folder / "second" / "data-killed").write_text(MANIFEST, '{"cut off')
+    assert releases.stamps() == ["first"]
+    assert not releases.holds("second", {})
+    with pytest.raises(IncompleteReleaseError):
+        releases.read("second")
+
+    releases.publish(spark.range(10), "second")
+    assert releases.stamps() == ["first", "second"]
+    assert rows_of(releases.read("second")) == Counter(zip(range(10)))
+
+
+@pytest.mark.parametrize("kind", [UniqueTable, functools.partial(KeyedTable, divided_by="k")])
+def test_a_load_with_a_repeated_key_leaves_nothing(spark, folder, kind):
+    table = kind(folder / "things", PAIRS, ["k"])
     with pytest.raises(RepeatedKeyError, match=r"things: 1 values of the key \(k\)"):
         table.replace(frame(spark, PAIRS, [(None, "a"), (None, "a")]))
-    assert not folder.exists()
+    assert not table.folder.names("*")
 
 
 def test_unfinished_writes_are_not_part_of_a_table(spark, folder):
-    table = KeyedTable(folder, PAIRS, ["k"])
+    table = KeyedTable(folder, PAIRS, ["k"], "k")
     table.replace(frame(spark, PAIRS, [(1, "kept")]))
     with pytest.raises(Exception, match="stopped"):
         table.upsert(spark.range(1).select("id", F.raise_error("stopped")).toDF("k", "v"))
@@ -74,8 +93,9 @@ def test_unfinished_writes_are_not_part_of_a_table(spark, folder):
 
 
 def test_upserts_merge_by_key_and_are_folded_together(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UNMERGED_UPSERTS", 2)
-    table = KeyedTable(folder, PAIRS, ["k"])
+    monkeypatch.setattr(tables, "PIECES_PER_FOLD", 3)
+    monkeypatch.setattr(tables, "HASH_PARTITIONS", 1)
+    table = KeyedTable(folder, PAIRS, ["k"], "k")
     for rows in ([(1, "z"), (None, "z")], [(1, None)], [(2, "b")], [(None, "a")]):
         table.upsert(frame(spark, PAIRS, rows))
     assert by_key(table.read(), "k", "v") == {1: None, 2: "b", None: "a"}
@@ -85,8 +105,27 @@ def test_upserts_merge_by_key_and_are_folded_together(spark, folder, monkeypatch
     assert rows_of(stored(folder)) == rows_of(table.read())
 
 
+def test_a_one_day_batch_reads_and_rewrites_only_its_own_week(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "PIECES_PER_FOLD", 2)
+    schema, days = "day date, v int", [None, *Period(jan(1), jan(31)).days()]
+    table = KeyedTable(folder, schema, ["day"], "day")
+    table.upsert(frame(spark, schema, [(day, 0) for day in days]))
+    before = set(Path(folder.path).glob("*/part=*"))
+    for value in (1, 2, 3):
+        batch = frame(spark, schema, [(jan(15), value)])
+        table.upsert(batch, removed=frame(spark, "day date", [(jan(15 + value),)]))
+
+    written = set(Path(folder.path).glob("*/part=*")) - before
+    opened = {Path(file).parent for file in table.read(batch.select("day")).inputFiles()}
+    assert {path.name for path in written} == {"part=2020-01-13"}
+    assert [path.name for path in opened] == ["part=2020-01-13"]
+    left = [day for day in days if day not in (jan(16), jan(17), jan(18))]
+    assert by_key(stored(folder), "day", "v") == {day: 3 * (day == jan(15)) for day in left}
+    assert by_key(table.read(frame(spark, "day date", [(None,)])), "day", "v") == {None: 0}
+
+
 def test_reading_a_few_upserts_does_not_shuffle_the_whole_copy(spark, folder):
-    table = KeyedTable(folder, PAIRS, ["k"])
+    table = KeyedTable(folder, PAIRS, ["k"], "k")
     table.replace(spark.range(1000).select(F.col("id").alias("k"), F.lit("old").alias("v")))
     table.upsert(frame(spark, PAIRS, [(7, "new"), (None, "new")]))
     assert rows_of(table.read(), "v") == Counter({("old",): 999, ("new",): 2})
@@ -102,7 +141,7 @@ def test_a_day_stored_again_is_replaced_even_by_nothing(spark, folder):
         new = frame(spark, schema, [(jan(d), "new") for d in (1, 3, 4)])
         table.replace_days(new, Period(jan(2), jan(4)))
     assert by_key(table.read(), "day", "v") == {jan(1): "old", jan(3): "new", jan(4): "new"}
-    assert table.stored_days() == set(Period(jan(1), jan(4)).days())
+    assert table.stored_days().keys() == set(Period(jan(1), jan(4)).days())
     assert len(table.superseded()) == 1
     assert rows_of(stored(folder)) == rows_of(table.read())
 

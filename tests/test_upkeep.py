@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from recgraph import Sources
 from recgraph.config import STUDY
-from recgraph.plans.export.audiences import overlap_table, rolling_channel_overlap
-from recgraph.plans.export.dataset import recommendation_dataset_export
+from recgraph.plans.export.audiences import USER_COUNTS, overlap_table, rolling_channel_overlap
+from recgraph.plans.export.dataset import (
+    LEANING_CELLS,
+    recommendation_dataset,
+    recommendation_dataset_export,
+)
 from recgraph.plans.export.edges import EDGE_KEY
 from recgraph.plans.export.shares import CHANNEL_SHARE_SCHEMA
 from recgraph.plans.export.stats import STAT_CELLS, daily_stats
 from recgraph.plans.steps.scans import scan_shares
-from recgraph.plans.upkeep.audiences import AudienceStore, complete_overlap_table
+from recgraph.plans.upkeep.audiences import AudienceStore, complete_overlap_table, extend_audiences
 from recgraph.plans.upkeep.backfill import (
     fill_missing_stats,
     fill_null_stats,
@@ -25,8 +31,10 @@ from recgraph.plans.upkeep.backfill import (
 from recgraph.plans.upkeep.catalog import VideoCatalog
 from recgraph.plans.upkeep.diff import release_diff
 from recgraph.plans.upkeep.ingest import source_ingest
+from recgraph.plans.upkeep.repair import repair_research_table
 from recgraph.sources.schemas import ALL_SOURCES, ARRIVAL
-from tests.samples import EXAMPLE_STUDY, worked_example
+from recgraph.sources.tables import Table
+from tests.samples import EXAMPLE_STUDY, SITE, worked_example
 from tests.support import (
     Stop,
     assert_same_rows,
@@ -63,6 +71,82 @@ def test_landed_tables_give_the_same_export_and_are_pruned_by_day(spark, example
     assert "PartitionFilters: [isnotnull(creation_date" in plan_of(scan_shares(spark, landed))
 
 
+def test_landed_sources_hold_every_raw_row(spark, messy, folder):
+    source_ingest(spark, messy, folder.path)
+    raw, landed = Sources(spark, messy), Sources(spark, f"landed:{folder.path}/landed")
+    for source in ALL_SOURCES:
+        assert rows_of(landed.read(source)) == rows_of(raw.read(source))
+
+
+def test_a_later_end_adds_days_and_revises_only_what_late_rows_touch(spark, tmp_path, folder):
+    tables = worked_example()
+    tables["url_shares"].append(("u6", "slow", jan(1), datetime(2020, 1, 1)))
+    data = write_sources(tmp_path / "first", **tables)
+    extend_audiences(spark, data, replace(EXAMPLE_STUDY, end=jan(3)), folder.path)
+
+    tables["url_shares"].append(("u5", "t3", jan(2), datetime(2020, 1, 4)))
+    tables["resolved_urls"].append(("slow", f"{SITE}/watch?v=c1"))
+    data = write_sources(tmp_path / "second", **tables)
+    with stopping_before_commit("rolling_audiences"), pytest.raises(Stop):
+        extend_audiences(spark, data, EXAMPLE_STUDY, folder.path)
+    for _ in range(2):
+        assert rows_of(extend_audiences(spark, data, EXAMPLE_STUDY, folder.path)) == Counter(
+            [(jan(3), "A", 3, 1, 1), (jan(3), "B", 3, 1, 2), (jan(3), "C", 1, 2, 2)]
+            + [(jan(4), "A", 2, 2, 2), (jan(4), "B", 3, 2, 2), (jan(4), "C", 1, 2, 2)]
+        )
+    with pytest.raises(ValueError, match="another window_days"):
+        extend_audiences(spark, data, replace(EXAMPLE_STUDY, window_days=2), folder.path)
+
+
+def test_overlap_days_are_redone_after_a_late_share_or_for_another_window(spark, tmp_path, folder):
+    def count_sums(study=EXAMPLE_STUDY) -> list[int]:
+        summary = complete_overlap_table(
+            spark, write_sources(tmp_path, **tables), study, folder.path
+        )
+        return [row.count_sum for row in sorted(summary.collect())]
+
+    tables = worked_example()
+    assert count_sums() == [9, 7]
+    tables["url_shares"].append(("u9", "t4", jan(4)))
+    assert count_sums() == [9, 8]
+    assert overlap_table(folder).versions()[-1].scope == "2020-01-04_2020-01-04"
+    assert count_sums(replace(EXAMPLE_STUDY, window_days=1)) == [3, 2]
+
+
+def test_a_repair_fills_null_cells_and_missing_columns_and_nothing_else(spark, example, folder):
+    gaps = {"seed_user_count": F.lit(0).cast("long"), "common_user_count": F.lit(None).cast("long")}
+    rows = recommendation_dataset(
+        spark, example, EXAMPLE_STUDY
+    ).drop(*LEANING_CELLS).withColumns(gaps)
+    Table(folder, rows.schema).replace(rows)
+    with stopping_before_commit(folder.name), pytest.raises(Stop):
+        repair_research_table(spark, example, folder.path, EXAMPLE_STUDY)
+    assert stored(folder).count() == 5
+
+    for _ in range(2):
+        repaired = repair_research_table(spark, example, folder.path, EXAMPLE_STUDY)
+        shown = rows_of(
+            repaired, "recommended_video_id", *USER_COUNTS, *LEANING_CELLS, "filled_cells"
+        )
+        assert shown == Counter(
+            [
+                ("b1", 0, 2, 2, "RIGHT", "LEFT", 3),
+                ("a2", 0, 3, 3, "RIGHT", "RIGHT", 3),
+                ("gone", 0, None, None, "RIGHT", None, 1),
+                ("a1", 0, 2, 1, None, None, 1),
+                ("c1", 0, 1, None, None, "RIGHT", 1),
+            ]
+        )
+
+
+def test_a_repeated_diff_sees_new_verdicts_on_both_sides(spark, tmp_path, folder):
+    tables = worked_example()
+    for verdicts in ([], [(jan(4), "B", "A", "KINSHIP")]):
+        tables["channel_classifications"] += verdicts
+        data = write_sources(tmp_path, **tables)
+        assert release_diff(spark, data, EXAMPLE_STUDY, folder.path).isEmpty()
+
+
 def test_an_audience_merge_that_stopped_between_its_tables_is_completed(spark, folder):
     store = AudienceStore(folder, EXAMPLE_STUDY)
     store.merge(frame(spark, CHANNEL_SHARE_SCHEMA, [("u1", "A", jan(1))]))
