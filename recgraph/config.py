@@ -39,6 +39,11 @@ class Period:
     def extend_back(self, days: int) -> Period:
         return Period(self.first - timedelta(days=days), self.last)
 
+    def whole_months(self) -> Period:
+        """The calendar months that this period touches."""
+        next_month = (self.last.replace(day=1) + timedelta(days=31)).replace(day=1)
+        return Period(self.first.replace(day=1), next_month - timedelta(days=1))
+
     def split(self, length: int) -> list[Period]:
         """Consecutive periods of at most ``length`` days that together cover this one."""
         reach = timedelta(days=length - 1)

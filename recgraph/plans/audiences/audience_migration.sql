@@ -1,10 +1,10 @@
--- uses: user_channel_shares, latest_leanings
+-- uses: channel_share_history, latest_leanings
 WITH camps AS (
     SELECT
         user_id,
         date_trunc('month', creation_date)::DATE AS month,
         if(count(DISTINCT leaning) = 2, 'BOTH', coalesce(min(leaning), 'NONE')) AS camp
-    FROM user_channel_shares
+    FROM channel_share_history
     LEFT JOIN latest_leanings USING (channel_id)
     WHERE user_id IS NOT NULL
     GROUP BY ALL

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recgraph.config import LEFT, RIGHT, STUDY, Period, Study
-from recgraph.operators.joins import lookup
+from recgraph.operators.joins import salted_lookup
 from recgraph.plans.export.leanings import NO_LEANING, latest_leanings
 from recgraph.plans.export.shares import by_known_users, channel_shares
+from recgraph.scratch import materialize
 from recgraph.sources.readers import Sources
 
 BOTH_CAMPS = "BOTH"
@@ -22,10 +23,12 @@ def monthly_moves(shares: DataFrame, leanings: DataFrame, period: Period) -> Dat
     therefore sees both months, however much a user posts.
     """
     month, is_past = F.col("month"), F.col("months_ago") == 1
+    monthly = by_known_users(shares).withColumn("month", F.trunc("creation_date", "month"))
+    monthly = materialize(monthly.select("user_id", "channel_id", "month").distinct())
     moves = (
-        lookup(by_known_users(shares), leanings, ["channel_id"])
+        salted_lookup(monthly, leanings, ["channel_id"])
         .withColumn("months_ago", F.explode(F.lit([0, 1])))
-        .withColumn("month", F.add_months(F.trunc("creation_date", "month"), "months_ago"))
+        .withColumn("month", F.add_months("month", "months_ago"))
         .where((month > period.first) & (month <= period.last))
         .groupBy("user_id", "month")
         .agg(_camp(is_past).alias("from_camp"), _camp(~is_past).alias("to_camp"))
@@ -41,11 +44,13 @@ def audience_migration(spark: SparkSession, data_dir: str, study: Study = STUDY)
 
     A user's month is LEFT, RIGHT, BOTH, NONE with only unlabelled channels, or ABSENT without any.
     One row per month and move, with its ``share`` of those who started from that camp. Channels
-    keep their latest label throughout, so that a relabelled channel moves nobody.
+    keep their latest label throughout, so that a relabelled channel moves nobody. Every month that
+    the audience windows touch is read whole.
     """
     sources = Sources(spark, data_dir)
     leanings = latest_leanings(sources.classifications, study)
-    return monthly_moves(channel_shares(sources, study), leanings, study.share_period)
+    months = study.share_period.whole_months()
+    return monthly_moves(channel_shares(sources, study, months), leanings, months)
 
 
 def _camp(counted: Column) -> Column:

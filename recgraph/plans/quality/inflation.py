@@ -10,6 +10,7 @@ from recgraph.operators.graphs.components import name_groups
 from recgraph.operators.joins import salted_lookup
 from recgraph.plans.audiences.affinity import MIN_POST_JACCARD, MIN_POSTS, post_index
 from recgraph.plans.export.audiences import last_window_members
+from recgraph.plans.export.shares import countable
 from recgraph.session import side_by_side
 from recgraph.sources.readers import Sources
 
@@ -20,14 +21,25 @@ def account_rings(shares: DataFrame, min_posts: int, min_jaccard: float) -> Data
     return name_groups(groups.select("node"), groups).toDF("user_id", "ring_id", "ring_size")
 
 
-def audience_make_up(members: DataFrame, rings: DataFrame, max_channels: int) -> DataFrame:
+def robot_accounts(
+    posts: DataFrame, members: DataFrame, max_channels: int, max_posts: float, max_repeats: float
+) -> DataFrame:
+    """The accounts that share too many channels, post too much, or repeat their links too often."""
+    broad = members.groupBy("user_id").count().where(F.col("count") > max_channels)
+    per_link = posts.groupBy("user_id", "url").count()
+    posted, links = F.sum("count"), F.count("*")
+    excessive = ((posted > max_posts) | (posted - links > max_repeats)).alias("excessive")
+    busy = per_link.groupBy("user_id").agg(excessive).where("excessive")
+    return broad.select("user_id").union(busy.select("user_id")).distinct()
+
+
+def audience_make_up(members: DataFrame, rings: DataFrame, robots: DataFrame) -> DataFrame:
     """Per channel, its users by kind, and its audience without robots and with each ring as one.
 
-    A robot is an account that shared more than ``max_channels`` channels, whether in a ring or not.
+    A robot counts as such whether it is in a ring or not.
     """
-    robots = members.groupBy("user_id").count().where(F.col("count") > max_channels)
-    suspects = robots.join(rings, "user_id", "full")
-    robot = F.col("count").isNotNull()
+    suspects = robots.withColumn("robot", F.lit(True)).join(rings, "user_id", "full")
+    robot = F.col("robot").isNotNull()
     ring = F.when(~robot, F.col("ring_id"))
     alone = ~robot & ring.isNull()
     return (
@@ -57,12 +69,18 @@ def sharer_rings(
 
 
 def audience_inflation(
-    spark: SparkSession, data_dir: str, study: Study = STUDY, max_channels: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = STUDY,
+    max_channels: int = 100,
+    max_daily_posts: float = 5.0,
+    max_daily_repeats: float = 2.0,
 ) -> DataFrame:
     """Show how much of each channel's final audience is robots and rings of accounts.
 
-    A robot shared more than ``max_channels`` channels in the window. ``independent_users`` leaves
-    robots out and counts each ring once.
+    Over the final window, a robot shared more than ``max_channels`` channels, or averaged more than
+    ``max_daily_posts`` posts of any link a day, or more than ``max_daily_repeats`` posts of links
+    that it had posted before. ``independent_users`` leaves robots out and counts each ring once.
     """
     sources = Sources(spark, data_dir)
     members, rings = side_by_side(
@@ -70,4 +88,6 @@ def audience_inflation(
         lambda: last_window_members(sources, study),
         lambda: account_rings(sources.shares, MIN_POSTS, MIN_POST_JACCARD),
     )
-    return audience_make_up(members, rings, max_channels)
+    limits = (daily * study.window_days for daily in (max_daily_posts, max_daily_repeats))
+    posts = countable(sources.shares, study.last_window)
+    return audience_make_up(members, rings, robot_accounts(posts, members, max_channels, *limits))

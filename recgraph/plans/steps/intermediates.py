@@ -9,9 +9,10 @@ from recgraph.operators.joins import salted_lookup
 from recgraph.operators.shaping import conform
 from recgraph.plans.export.edges import EDGE_SCHEMA, edge_candidates, video_versions
 from recgraph.plans.export.leanings import anchor_verdicts
-from recgraph.plans.export.shares import video_shares
+from recgraph.plans.export.shares import video_channels, video_shares
 from recgraph.plans.export.stats import gain_history, kept_snapshots
 from recgraph.plans.steps.scans import scan_related, scan_shares
+from recgraph.scratch import materialize
 from recgraph.sources.readers import Sources
 
 
@@ -35,8 +36,11 @@ def join_resolved_urls(spark: SparkSession, data_dir: str, study: Study = STUDY)
 
 
 def join_url_video(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """List who shared which video on which day, over all dates."""
-    return video_shares(Sources(spark, data_dir), study).distinct()
+    """List who shared which video on which day, over all dates, with the video's channels."""
+    sources = Sources(spark, data_dir)
+    shares = materialize(video_shares(sources, study))
+    joined = salted_lookup(shares, video_channels(sources.videos), ["video_id"], "inner")
+    return joined.select(*shares.columns, "channel_id")
 
 
 def filter_relationships(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
