@@ -8,7 +8,7 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +51,10 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("recgraph", description="Run one job on the raw tables.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         description = inspect.getdoc(job).replace("``", "")
         purpose = description.splitlines()[0]
         command = commands.add_parser(name, help=purpose, description=description)
@@ -76,9 +76,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse(
+    argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None
+) -> argparse.Namespace:
     """Read the command line, refusing an impossible study before any session is started."""
-    parser = build_parser()
+    parser = build_parser(offered or jobs())
     arguments = parser.parse_args(argv)
     if "study" in _parameters(arguments.job):
         try:
@@ -98,8 +100,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = parse(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default one of ``jobs()``."""
+    arguments = parse(argv, offered)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("recgraph").setLevel(logging.INFO)
     with build_session(settings={"spark.app.name": arguments.job.__name__}) as spark:

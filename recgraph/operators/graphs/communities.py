@@ -143,7 +143,7 @@ class WeightedGraph:
         if self.cliques is None:
             return lookup(offers, volumes, ["group"], "inner")
         groups = lookup(nodes, volumes, ["group"], "inner").select("node", "group", "volume")
-        groups = materialize(groups)
+        groups, offers = materialize(groups), offers.drop("strength")
         combined = (
             offers.join(clique_ties(self.cliques, groups, offers), ["node", "group"], "full")
             .fillna({"ties": 0, "clique_ties": 0, "own": False})

@@ -155,9 +155,8 @@ def tiled_pairs(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     def tiled(condition: str, name: str) -> DataFrame:
         met = lists.where("_lists > 1").withColumn("_met", _each_of("_lists")).where(condition)
         tile = F.sort_array(F.array("_list", "_met")).alias("_tile")
-        return met.select(
-            *on, tile, F.col("_rows").alias(name)
-        ).repartition(partitions, *on, "_tile")
+        placed = met.select(*on, tile, F.col("_rows").alias(name))
+        return placed.repartition(partitions, *on, "_tile")
 
     tiles = tiled("_list < _met", "_one").join(
         tiled("_list > _met", "_other").hint("merge"), [*on, "_tile"]

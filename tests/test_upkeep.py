@@ -115,9 +115,8 @@ def test_overlap_days_are_redone_after_a_late_share_or_for_another_window(spark,
 
 def test_a_repair_fills_null_cells_and_missing_columns_and_nothing_else(spark, example, folder):
     gaps = {"seed_user_count": F.lit(0).cast("long"), "common_user_count": F.lit(None).cast("long")}
-    rows = recommendation_dataset(
-        spark, example, EXAMPLE_STUDY
-    ).drop(*LEANING_CELLS).withColumns(gaps)
+    whole = recommendation_dataset(spark, example, EXAMPLE_STUDY)
+    rows = whole.drop(*LEANING_CELLS).withColumns(gaps)
     Table(folder, rows.schema).replace(rows)
     with stopping_before_commit(folder.name), pytest.raises(Stop):
         repair_research_table(spark, example, folder.path, EXAMPLE_STUDY)
