@@ -181,9 +181,8 @@ def _best(
     # A point's ids ascend, so none after these can win a tie, even if one is the query's own.
     taken = np.minimum(members.value_lengths().to_numpy()[node], count + 1)
     ids = members.values.to_numpy()[ranges(members.offsets.to_numpy()[node], taken)]
-    query, score, query_ids = np.repeat(
-        query, taken
-    ), np.repeat(score, taken), queries["id"].to_numpy()
+    query, score = np.repeat(query, taken), np.repeat(score, taken)
+    query_ids = queries["id"].to_numpy()
     order = np.lexsort((ids, -score, query))
     order = order[ids[order] != query_ids[query[order]]]
     rank = np.arange(len(order)) - offsets_of(np.bincount(query[order]))[query[order]]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from recgraph.llm.batches import bounded, byte_strings, flat_bytes, offsets_of
+from recgraph.llm.batches import bounded, byte_strings, flat_bytes, offsets_of, pieces
 from recgraph.llm.frames import read_table, texts_of
 from recgraph.llm.piece_model import MARKER, NORMAL, PieceModel
 
@@ -176,7 +176,10 @@ def decode_documents(
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"id": batch["id"], "text": codec.decode(batch["ids"])})
+            lengths = batch["ids"].value_lengths().fill_null(0).to_numpy()
+            for first, end in pieces(lengths, BATCH_BYTES // 4):
+                part = batch[first:end]
+                yield pa.record_batch({"id": part["id"], "text": codec.decode(part["ids"])})
 
     ids = F.array_compact(F.col(ids_column).cast("array<int>"))
     rows = encoded.select(F.col(id_column).cast("long"), ids).toDF("id", "ids")

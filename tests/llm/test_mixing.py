@@ -53,9 +53,8 @@ def test_odd_rows(spark):
     rows += [(None, "a", "unnamed"), (3, "a", "unweighted")]
     sizes = document_sizes(documents(spark, rows, SOURCE))
     weights = cyclic_weights(sizes).where(F.col("source") != "unweighted")
-    assert rows_of(
-        with_copies(sizes, plan_mix(sizes, weights, 5)), "id", "size", "copies"
-    ) == Counter(
+    mixed = with_copies(sizes, plan_mix(sizes, weights, 5))
+    assert rows_of(mixed, "id", "size", "copies") == Counter(
         [(1, 300_000, 2), (2, 2, 2), (2, 2, 2), (None, 1, 2), (3, 1, 0)]
     )
 

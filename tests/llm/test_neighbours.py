@@ -41,9 +41,8 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch, spread):
     points += spread * rng.normal(size=points.shape)
     points[::3] = points[0]
     vectors = vectors_of(spark, enumerate(points.tolist()))
-    index, queries = materialize(
-        build_index(vectors, shard_rows=4500)
-    ), vectors.where("id % 20 = 0")
+    index = materialize(build_index(vectors, shard_rows=4500))
+    queries = vectors.where("id % 20 = 0")
     assert rows_of(index.selectExpr("explode(ids)")) == Counter(zip(range(9000)))
     exact = materialize(exact_search(index, queries, 5))
     assert exact.count() == 5 * 450

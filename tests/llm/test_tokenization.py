@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from recgraph.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from recgraph.llm.tokenization import (
@@ -68,6 +68,20 @@ def test_ids_and_texts_equal_those_of_sentencepiece(codecs, texts):
     assert codec.decode(ids).to_pylist() == [original.decode(row) for row in ids.to_pylist()]
 
 
+def test_a_models_character_map_is_rebuilt():
+    folding = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    with_spaces = field(3, field(3, True) + field(4, True) + field(5, True))
+    model = PieceModel.parse(handmade_model(UNIGRAM, True, True) + folding + with_spaces)
+    codec = Codec(model, verify=True)
+    ids, parity = codec.encode(pa.array(["ＡＢ\tÉ ", "ﬁ ①\u3000\u3000b", ""]))
+    assert parity.all()
+    assert codec.decode(ids).to_pylist() == ["ab é", "fi 1 b", ""]
+
+    # The backend can lose a combining mark after a mapped letter, which must not go unnoticed.
+    ids, parity = codec.encode(pa.array(["E\u0301"]))
+    assert parity.all() == (codec.decode(ids).to_pylist() == ["é"])
+
+
 def test_a_backend_that_differs_is_reported():
     model = PieceModel.parse(handmade_model(UNIGRAM, True, False))
     model.scores[model.pieces.index("▁ab")] = -50.0

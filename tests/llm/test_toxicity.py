@@ -48,9 +48,8 @@ def test_an_insult_is_found_anywhere_and_odd_rows_are_clean(spark, bounds):
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     given = documents(spark, [(1, "some text"), (2, None)])
     model = train_toxicity(given, frame(spark, LABELS, labels))
-    assert by_key(
-        score_toxicity(given, model), "doc_id", "score"
-    ) == pytest.approx({1: score, 2: score})
+    scores = by_key(score_toxicity(given, model), "doc_id", "score")
+    assert scores == pytest.approx({1: score, 2: score})
 
 
 def test_empty_table(spark):

@@ -48,9 +48,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, copies):
     urls = [None, "", "https://é.example/\r\n\r\nWARC-Type: revisit"]
     rows = [(n - 2, urls[n % 3], text) for n, text in enumerate(texts)]
     rows += rows[:4] + [(999, "u", "alone")][:copies]
-    cluttered(
-        frame(spark, PAGES, [*rows, (None, "u", "hot")])
-    ).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = cluttered(frame(spark, PAGES, [*rows, (None, "u", "hot")]))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     firsts, expected = {}, Counter()
     for number, _, text in rows:
         payload = (text or "").encode()
