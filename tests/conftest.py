@@ -15,8 +15,11 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
-        # Thousands of tiny queries each generate code, which would fill the default cache.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+        # Thousands of tiny queries each generate code, which would fill the default cache and
+        # runs too briefly to be worth optimizing.
+        "spark.driver.extraJavaOptions": (
+            "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -XX:TieredStopAtLevel=1"
+        ),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -73,12 +73,12 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping_before_commit(table: str) -> Iterator[None]:
+def stopping_before_commit(table: str, under: Path = Path("/")) -> Iterator[None]:
     """Make every write to the table of that name stop when its rows are written but not marked."""
     write_text = Folder.write_text
 
     def write_or_stop(folder: Folder, file_name: str, text: str) -> None:
-        if Path(folder.path).parent.name == table:
+        if Path(folder.path).parent.name == table and Path(folder.path).is_relative_to(under):
             raise Stop(table)
         write_text(folder, file_name, text)
 
