@@ -2,24 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 4 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType
+) -> DataFrame:
+    """``mapInArrow`` for long texts, which leaves little memory behind for the next step.
+
+    Spark's default batch of 64 MB is held several times over, outside the heap and in Python, and
+    neither side gives that memory back. So unless the session has chosen a size, this sets one.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(TRANSFER_SETTING, None) is None:
+        conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+    def tidily(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(tidily, schema)
 
 
 def bounded(
     batches: Iterable[pa.RecordBatch], most_bytes: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about ``most_bytes`` of text. A longer text stays whole."""
+    """Regroup batches into ones of about ``most_bytes`` of text. A longer text stays whole."""
+    held, room = [], most_bytes
     for batch in batches:
         # Even an empty text costs some working memory.
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + 64
-        for first, end in pieces(sizes, most_bytes):
-            yield batch.slice(first, end - first)
+        offsets, first = offsets_of(sizes), 0
+        while first < len(batch):
+            end = min(int(np.searchsorted(offsets, offsets[first] + room)), len(batch))
+            held.append(batch[first:end])
+            room, first = room - (offsets[end] - offsets[first]), end
+            if room <= 0:
+                full, held, room = pa.concat_batches(held), [], most_bytes
+                yield full
+    if held:
+        yield pa.concat_batches(held)
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

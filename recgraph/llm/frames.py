@@ -1,4 +1,4 @@
-"""DataFrame steps that the corpus operators share. All use Spark's own functions only."""
+"""DataFrame steps that the corpus operators share."""
 
 from __future__ import annotations
 

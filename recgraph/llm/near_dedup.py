@@ -23,6 +23,7 @@ from recgraph.llm.batches import (
     bounded,
     lists,
     lower_words,
+    map_batches,
     offsets_of,
     owners,
     ranges,
@@ -245,8 +246,8 @@ def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:
                 {"id": batch["id"], "n_shingles": counts, "fingerprint": prints, "buckets": buckets}
             )
 
-    return texts.mapInArrow(
-        sign, "id long, n_shingles long, fingerprint binary, buckets array<long>"
+    return map_batches(
+        texts, sign, "id long, n_shingles long, fingerprint binary, buckets array<long>"
     )
 
 
@@ -257,7 +258,7 @@ def _sets(texts: DataFrame, likeness: Likeness) -> DataFrame:
             sets = lists(shingles.view(np.int64), counts)
             yield pa.record_batch({"id": batch["id"], "shingles": sets})
 
-    return texts.mapInArrow(shingle, "id long, shingles array<long>")
+    return map_batches(texts, shingle, "id long, shingles array<long>")
 
 
 def _around_smallest_neighbours(members: DataFrame) -> DataFrame:
@@ -343,7 +344,7 @@ def _verified_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFram
         sets.join(tiles.hint("shuffle_hash"), "id")
         .repartition(shuffle_partitions(sets.sparkSession), "tile")
         .sortWithinPartitions("tile", "id")
-        .mapInArrow(verify, "src long, dst long")
+        .transform(map_batches, verify, "src long, dst long")
     )
 
 

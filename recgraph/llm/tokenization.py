@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from recgraph.llm.batches import bounded, byte_strings, flat_bytes, offsets_of, pieces
+from recgraph.llm.batches import bounded, byte_strings, flat_bytes, map_batches, offsets_of, pieces
 from recgraph.llm.frames import read_table, texts_of
 from recgraph.llm.piece_model import MARKER, NORMAL, PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 THREADS = 2
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 BACKEND_BYTES = 1 << 19
 
 # A task remembers the ids of this many bytes of the first words that it meets.
@@ -160,7 +160,7 @@ def encode_documents(
 
     checks = ", parity boolean, round_trip boolean" if verify else ""
     texts = texts_of(documents, id_column, text_column)
-    encoded = texts.mapInArrow(encode, f"id long, n_tokens long, ids array<int>{checks}")
+    encoded = map_batches(texts, encode, f"id long, n_tokens long, ids array<int>{checks}")
     return encoded.withColumnsRenamed({"ids": "token_ids", "id": id_column})
 
 
@@ -183,7 +183,7 @@ def decode_documents(
 
     ids = F.array_compact(F.col(ids_column).cast("array<int>"))
     rows = encoded.select(F.col(id_column).cast("long"), ids).toDF("id", "ids")
-    return rows.mapInArrow(decode, "id long, text string").withColumnRenamed("id", id_column)
+    return map_batches(rows, decode, "id long, text string").withColumnRenamed("id", id_column)
 
 
 def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

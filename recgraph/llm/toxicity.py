@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recgraph.llm.batches import bounded, lists, offsets_of, run_starts
+from recgraph.llm.batches import bounded, lists, map_batches, offsets_of, run_starts
 from recgraph.llm.frames import fetch, held_out, read_table, settle, texts_of
 from recgraph.scratch import materialize_and_measure
 
@@ -102,7 +102,9 @@ def train_toxicity(
 
     share = min(sample_rows / (toxic + clean), sample_values / int(holders.sum()))
     sampled = examples.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < share * (1 << 40))
-    sample = sampled.mapInArrow(vectorise, "id long, toxic boolean, features array<int>").toArrow()
+    sample = map_batches(
+        sampled, vectorise, "id long, toxic boolean, features array<int>"
+    ).toArrow()
     return ToxicityModel(features, *fit_logistic(sample.sort_by("id"), ratios))
 
 
@@ -121,7 +123,8 @@ def score_toxicity(
         for batch in batches:
             yield pa.record_batch({"id": batch["id"], "score": _in_parts(scorer, batch["text"])})
 
-    scored = texts_of(documents, id_column, text_column).mapInArrow(score, "id long, score double")
+    texts = texts_of(documents, id_column, text_column)
+    scored = map_batches(texts, score, "id long, score double")
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select(F.col("id").alias(id_column), "score", predicted)
 
@@ -136,7 +139,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, text_column: str = "t
 
     numbered = documents.toDF(*(f"column_{place}" for place in range(len(documents.columns))))
     text = numbered.columns[documents.columns.index(text_column)]
-    return numbered.mapInArrow(keep, numbered.schema).toDF(*documents.columns)
+    return map_batches(numbered, keep, numbered.schema).toDF(*documents.columns)
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,13 +231,13 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         row, feature = _present(batch["text"])
         np.add.at(counts, 2 * feature + batch["toxic"].to_numpy(False)[row], np.int32(1))
     clean, toxic = counts[::2], counts[1::2]
-    seen = np.flatnonzero(clean + toxic)
-    yield pa.record_batch({"feature": seen, "clean": clean[seen], "toxic": toxic[seen]})
+    for seen in np.array_split(np.flatnonzero(clean + toxic), 16):
+        yield pa.record_batch({"feature": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
 
 def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) -> pa.Table:
     """``feature``, log-count ``ratio`` and ``holders`` of the best markers of toxic texts."""
-    counts = examples.mapInArrow(_count_holders, "feature long, clean int, toxic int")
+    counts = map_batches(examples, _count_holders, "feature long, clean int, toxic int")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("p"), F.sum("clean").alias("q"))
     p, q, rate = F.col("p"), F.col("q"), toxic / (toxic + clean)
     ratio = F.log((p + IMAGINED_TEXTS * rate) / toxic)
