@@ -303,9 +303,8 @@ def _tiles(groups: DataFrame, sets: DataFrame, percent: int, block_shingles: int
     targets = gridded.select(*member, each_below(height), F.pmod(hashed, width))
     probes = gridded.where("probe").select(*member, F.pmod(hashed, height), each_below(width))
     placed = targets.union(probes).toDF(*member, "row", "column")
-    return placed.select(
-        F.xxhash64("group", "row", "column").alias("tile"), "id", "label"
-    ).distinct()
+    tile = F.xxhash64("group", "row", "column").alias("tile")
+    return placed.select(tile, "id", "label").distinct()
 
 
 def _with_grid(groups: DataFrame, block_shingles: int) -> DataFrame:
