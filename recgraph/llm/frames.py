@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -107,6 +108,19 @@ def fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return likely.join(wanted.hint("shuffle_hash"), "id")
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` rows of a stored table, those with the largest positive ``count``.
+
+    The cut is read off a histogram on a log scale. A limit of this size would instead send that
+    many rows of every partition to one task.
+    """
+    level = F.floor(16 * F.log2("count"))
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    reached = accumulate(rows for _, rows in histogram)
+    too_low = next((low for (low, _), rows in zip(histogram, reached) if rows > most), -1)
+    return counts.where(level > too_low)
+
+
 def without_ids(documents: DataFrame, dropped: DataFrame, id_column: str) -> DataFrame:
     """The documents, with all their columns, whose id is not in ``dropped``."""
     ids = settle(dropped.select(id_column))

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -32,20 +32,22 @@ from recgraph.llm.batches import (
     byte_strings,
     flat_bytes,
     lists,
+    map_batches,
     offsets_of,
     owners,
     ranges,
     run_starts,
     scramble,
 )
-from recgraph.llm.frames import fetch, identified_texts, read_table, settle
+from recgraph.llm.frames import fetch, identified_texts, most_frequent, read_table, settle
+from recgraph.scratch import materialize_and_measure
 from recgraph.session import shuffle_partitions
 
 REPEAT_BYTES = 200
 GRAM_BYTES = 8
 BATCH_BYTES = 4 << 20
 SCAN_BYTES = 1 << 16
-SHARDS_PER_PARTITION = 4
+SHARD_ENTRIES = 1 << 19
 
 # A trigger with more occurrences is spread over all shards. Such triggers are looked for in a
 # sample that shows about SAMPLED_OCCURRENCES of that many; it decides only where suffixes meet.
@@ -53,7 +55,8 @@ CROWDED_OCCURRENCES = 2_000
 SAMPLED_OCCURRENCES = 40
 MAX_CROWDED_TRIGGERS = 1 << 20
 
-# ``lead`` bytes lie between ``start`` and the closing trigger. ``suffixes`` begin from ``start`` on.
+# An entry stands for ``suffixes`` consecutive suffixes, the first of which begins at ``start``,
+# ``lead`` bytes before the closing trigger.
 ENTRY = np.dtype(
     [
         ("trigger", "i8"),
@@ -82,8 +85,9 @@ def find_repeats(
     """
     if not GRAM_BYTES < length <= 10_000:
         raise ValueError(f"length must be between {GRAM_BYTES + 1} and 10,000 bytes")
-    shards = SHARDS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
-    crowded = _crowded_triggers(texts, length, crowded_occurrences)
+    partitions = shuffle_partitions(texts.sparkSession)
+    entries, crowded = _estimate(texts, length, crowded_occurrences)
+    shards = partitions * (entries // (partitions * SHARD_ENTRIES) + 1)
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, BATCH_BYTES):
@@ -93,20 +97,22 @@ def find_repeats(
         for batch in bounded(batches, BATCH_BYTES // 4):
             yield _deal(_entry_per_suffix(batch, length), crowded[:0], shards)
 
+    def by_shard(rows: DataFrame) -> GroupedData:
+        # In turn rather than by hash, which would give some partitions several times their share.
+        numbered = rows.withColumn("shard", F.col("shard").cast("int"))
+        return numbered.repartitionById(partitions, "shard").groupBy("shard")
+
     def merged(dealt: DataFrame) -> DataFrame:
-        return dealt.groupBy("shard").applyInArrow(lambda rows: _merge(rows, crowded), VERDICTS)
-
-    verdicts = settle(merged(texts.mapInArrow(parsed, "shard long, entries binary")))
-    spans = (
-        _spelled(texts, verdicts.where("unsorted AND NOT crowded"), length)
-        .withColumn("trigger", F.pmod("trigger", F.lit(shards)))
-        .groupBy("trigger")
-        .applyInArrow(lambda entries: _repeats_in_order(entries, length), SPANS)
-    )
+        return by_shard(dealt).applyInArrow(lambda rows: _merge(rows, crowded), VERDICTS)
+
+    verdicts = settle(merged(map_batches(texts, parsed, "shard long, entries binary")))
+    sortable = _spelled(texts, verdicts.where("unsorted AND NOT crowded"), length)
+    sortable = sortable.withColumn("shard", F.pmod("trigger", F.lit(shards))).drop("trigger")
+    spans = by_shard(sortable).applyInArrow(lambda rows: _repeats_in_order(rows, length), SPANS)
     if len(crowded):
         # No task could sort these. Their suffixes are told apart by fingerprints instead.
         spelled = _spelled(texts, verdicts.where("unsorted AND crowded"), length)
-        matched = merged(spelled.mapInArrow(single_suffixes, "shard long, entries binary"))
+        matched = merged(map_batches(spelled, single_suffixes, "shard long, entries binary"))
         spans = spans.union(matched.where("repeated").select(spans.columns))
     spans = settle(spans).union(verdicts.where("repeated").select(spans.columns))
     return spans.select("id", "start", (F.col("last") + length).alias("end"))
@@ -138,7 +144,7 @@ def remove_repeats(
 
     columns = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     marked = texts.join(spans.hint("shuffle_hash"), "id", "left")
-    return marked.mapInArrow(cut, columns).withColumnRenamed("id", id_column)
+    return map_batches(marked, cut, columns).withColumnRenamed("id", id_column)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,16 +224,21 @@ def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed:
     return np.array(hashes, np.uint64).view(np.int64)
 
 
-def _crowded_triggers(texts: DataFrame, length: int, occurrences: int) -> np.ndarray:
+def _estimate(texts: DataFrame, length: int, occurrences: int) -> tuple[int, np.ndarray]:
+    """Roughly how many entries the parse has, and which triggers are crowded."""
+
     def triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, BATCH_BYTES):
             yield pa.record_batch({"trigger": parse(batch, length)["trigger"]})
 
     share = min(1.0, SAMPLED_OCCURRENCES / occurrences)
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
-    counts = sample.mapInArrow(triggers, "trigger long").groupBy("trigger").count()
-    crowded = counts.where(F.col("count") > share * occurrences).orderBy(F.desc("count"), "trigger")
-    return np.sort(crowded.limit(MAX_CROWDED_TRIGGERS).toArrow()["trigger"].to_numpy())
+    counts = map_batches(sample, triggers, "trigger long").groupBy("trigger").count()
+    counts, seen = materialize_and_measure(counts, all=F.sum("count"))
+    crowded = most_frequent(
+        counts.where(F.col("count") > share * occurrences), MAX_CROWDED_TRIGGERS
+    )
+    return int((seen["all"] or 0) / share), np.sort(crowded.toArrow()["trigger"].to_numpy())
 
 
 def _deal(entries: np.ndarray, crowded: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -370,7 +381,9 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
 
     kept = np.concatenate([data[a:b] for a, b in zip([0, *end], [*start, len(data)])])
     lost = np.bincount(row, end - start, len(batch)).astype(np.int64)
-    removed = pa.StructArray.from_arrays([start - offsets[row], end - offsets[row]], ["start", "end"])
+    removed = pa.StructArray.from_arrays(
+        [start - offsets[row], end - offsets[row]], ["start", "end"]
+    )
     return pa.record_batch(
         {
             "id": batch["id"],
