@@ -20,8 +20,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recgraph.llm.batches import bounded, flat_bytes, lists, lower_words, owners, scramble
-from recgraph.llm.frames import held_out, identified_texts, read_table, settle, texts_of
+from recgraph.llm.batches import (
+    bounded,
+    flat_bytes,
+    lists,
+    lower_words,
+    map_batches,
+    owners,
+    scramble,
+)
+from recgraph.llm.frames import (
+    held_out,
+    identified_texts,
+    most_frequent,
+    read_table,
+    settle,
+    texts_of,
+)
 from recgraph.llm.gru import END, Network, Shape, Trainer
 from recgraph.operators.joins import salted_lookup
 
@@ -96,9 +111,11 @@ def train_language_model(
     likely. The counts are exact; the weights also depend on how the table is split into tasks.
     """
     texts = texts_of(documents, id_column, text_column)
-    counted = texts.mapInArrow(_count_words, "word string, count long")
+    counted = map_batches(texts, _count_words, "word string, count long")
     counts = settle(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    own = _most_common(counts, shape.units // 2)["word"].combine_chunks()
+    by_count = [("count", "descending"), ("word", "ascending")]
+    ranked = _most_common(counts, COMMON_WORDS).sort_by(by_count)
+    own = ranked["word"].take(np.arange(min(shape.units // 2, len(ranked)))).combine_chunks()
     tokens, distinct = _unit_totals(counts, Units(own, np.arange(shape.units)))
     tokens[END] = texts.count()
     distinct[END] = tokens[END] > 0
@@ -144,13 +161,10 @@ def score_documents(
             log_p = network.log_likelihoods(np.concatenate(streams), scored["n_tokens"].to_numpy())
             yield scored.append_column("log_units", pa.array(log_p / math.log(10)))
 
-    scored = settle(
-        identified_texts(documents, id_column, text_column).mapInArrow(
-            score,
-            "id long, n_tokens long, n_common long, log_common double, rare array<string>, "
-            "log_masses double, log_units double",
-        )
-    )
+    columns = """id long, n_tokens long, n_common long, log_common double, rare array<string>,
+                 log_masses double, log_units double"""
+    texts = identified_texts(documents, id_column, text_column)
+    scored = settle(map_batches(texts, score, columns))
     rare = scored.select("id", F.explode("rare").alias("word"))
     gain = F.log10((F.col("count") + SMOOTHING) / SMOOTHING)
     found = salted_lookup(rare, model.counts, ["word"], "inner").select("id", gain.alias("gain"))
@@ -197,7 +211,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _most_common(counts: DataFrame, words: int) -> pa.Table:
     short = counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-    return short.orderBy(F.desc("count"), "word").limit(words).toArrow()
+    return most_frequent(short, words).toArrow()
 
 
 def _unit_totals(counts: DataFrame, units: Units) -> np.ndarray:
@@ -207,7 +221,7 @@ def _unit_totals(counts: DataFrame, units: Units) -> np.ndarray:
         for batch in batches:
             yield pa.record_batch({"unit": units.of_words(batch["word"]), "count": batch["count"]})
 
-    by_unit = counts.mapInArrow(assign, "unit long, count long").groupBy("unit")
+    by_unit = map_batches(counts, assign, "unit long, count long").groupBy("unit")
     totals = np.zeros((2, len(units.numbers)), np.int64)
     for unit, *sums in by_unit.agg(F.sum("count"), F.count("*")).collect():
         totals[:, unit] = sums
@@ -228,7 +242,7 @@ def _learn(
         if tokens:
             yield pa.record_batch({"tokens": [tokens], "weights": [trainer.network.flat]})
 
-    reached = texts.mapInArrow(learn, "tokens long, weights array<float>")
+    reached = map_batches(texts, learn, "tokens long, weights array<float>")
     mean = F.sum(F.col("col").cast("double") * F.col("tokens")) / F.sum("tokens")
     averaged = reached.select("tokens", F.posexplode("weights")).groupBy("pos").agg(mean).toArrow()
     return averaged.sort_by("pos")[1].to_numpy().astype(np.float32) if len(averaged) else weights
