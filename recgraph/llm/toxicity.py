@@ -1,9 +1,9 @@
 """Toxicity scores from a linear classifier over character n-grams with naive Bayes features.
 
-A feature is present or absent in a text, and its value is the log-count ratio of naive Bayes: how
-much likelier toxic texts are to hold it than clean ones (Wang and Manning, 2012). The ratios come
-from all labelled texts. A logistic regression on a bounded sample then learns how far to trust
-each.
+A feature is an n-gram of a word and the spaces around it. It is present or absent in a text, and
+its value is the log-count ratio of naive Bayes: how much likelier toxic texts are to hold it than
+clean ones (Wang and Manning, 2012). The ratios come from all labelled texts. A logistic regression
+on a bounded sample then learns how far to trust each.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from recgraph.llm.batches import bounded, lists, map_batches, offsets_of, run_st
 from recgraph.llm.frames import fetch, held_out, read_table, settle, texts_of
 from recgraph.scratch import materialize_and_measure
 
-NGRAM_LENGTHS = (4, 5, 6)
+NGRAM_LENGTHS = range(4, 9)
 HASH_BITS = 22
 BATCH_BYTES = 1 << 16
 
@@ -30,7 +30,7 @@ BATCH_BYTES = 1 << 16
 # lean to neither. A feature must then still lean this far, and be this many deviations from chance.
 IMAGINED_TEXTS = 20
 LEAST_RATIO = 0.5
-LEAST_DEVIATIONS = 3
+LEAST_DEVIATIONS = 4
 
 MOST_FEATURES = 1 << 14
 SAMPLE_ROWS = 200_000
@@ -175,7 +175,7 @@ def fit_logistic(
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Stretch by stretch, the rows and hashes of all n-grams of the lowered, space-padded texts."""
+    """Stretch by stretch, the rows and hashes of all n-grams of the lowered, space-padded words."""
     lowered = pc.utf8_lower(texts).to_pylist()
     bounds = offsets_of([len(text) + 2 for text in lowered])
     joined = "".join(f" {text} " for text in lowered)
@@ -186,12 +186,15 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         codes = np.frombuffer(part.encode("utf-32-le"), np.uint32)
         codes = np.where(codes < 128, plain.take(codes, mode="clip"), codes).astype(np.uint64)
         row = np.repeat(np.arange(len(texts)), np.diff(np.clip(bounds, first, first + len(part))))
-        rolled = np.zeros(len(codes) + 1, np.uint64)
+        rolled, unbroken = np.zeros(len(codes) + 1, np.uint64), np.ones(len(codes), bool)
+        in_word = codes != 32
         for length in range(1, min(max(NGRAM_LENGTHS), len(codes)) + 1):
             rolled = (rolled[:-1] + codes[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
+            if length > 2:
+                unbroken = unbroken[: len(rolled)] & in_word[length - 2 : -1]
             if length in NGRAM_LENGTHS:
-                inside = row[: len(rolled)] == row[length - 1 :]
-                yield row[length - 1 :][inside], (rolled >> 64 - HASH_BITS).view(np.int64)[inside]
+                starts = np.flatnonzero(unbroken)
+                yield row[starts], (rolled[starts] >> 64 - HASH_BITS).view(np.int64)
 
 
 def _present(texts: pa.Array, numbers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

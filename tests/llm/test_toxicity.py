@@ -1,10 +1,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from recgraph.llm import toxicity
 from recgraph.llm.toxicity import drop_toxic, score_toxicity, toxicity_scores, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
 from tests.support import by_key, frame, rows_of, tables_at
@@ -22,10 +25,23 @@ def test_held_out_documents_are_classified_well(spark):
         dict(sample_rows("labels", "doc_id", "toxic", scale="sf0.1"))
     )
     tested = scored[scored.held_out].dropna()
-    assert tested.predicted[tested.toxic == 1].mean() > 0.8
+    assert tested.predicted[tested.toxic == 1].mean() > 0.85
     assert tested.predicted[tested.toxic == 0].mean() < 0.01
 
 
+@pytest.mark.parametrize("batch_bytes", [toxicity.BATCH_BYTES, 3])
+def test_features_are_the_ngrams_within_words_wherever_texts_are_cut(monkeypatch, batch_bytes):
+    monkeypatch.setattr(toxicity, "BATCH_BYTES", batch_bytes)
+    texts = ["", "a", "ab", "a b c d e", "Über-long,  wordiness! ab", prose(random.Random(2), 40)]
+    expected = Counter()
+    for row, text in enumerate(texts):
+        words = [f" {word} " for word in re.findall(r"\w+", text.lower())]
+        expected[row] = len(
+            {w[at : at + n] for w in words for n in range(4, 9) for at in range(len(w) - n + 1)}
+        )
+    assert Counter(toxicity._present(pa.array(texts))[0].tolist()) == expected
+
+
 @pytest.mark.parametrize("bounds", [{}, {"sample_rows": 150}])
 def test_an_insult_is_found_anywhere_and_odd_rows_are_clean(spark, bounds):
     rng = random.Random(1)
