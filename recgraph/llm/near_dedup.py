@@ -56,6 +56,9 @@ SHINGLES_PER_DOCUMENT = 500
 # Beyond this many rows of tiles, counting a group's shingles costs less than tiling all of it.
 SCREENED_ABOVE_BLOCKS = 4
 
+# One task sends a document's set to about this many tiles.
+TILES_PER_SALT = 64
+
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
 UNFILLED = np.iinfo(np.uint64).max
 
@@ -299,12 +302,13 @@ def _tiles(groups: DataFrame, sets: DataFrame, percent: int, block_shingles: int
         gridded = gridded.where(~crowded).unionByName(_with_grid(viable, block_shingles))
     height, width = F.col("height"), F.col("width")
     hashed = F.xxhash64("id", "group")
-    member = ["group", "id", "label"]
+    gridded = gridded.withColumn("places", height + F.when(F.col("probe"), width).otherwise(0))
+    member = ["group", "id", "label", "places"]
     targets = gridded.select(*member, each_below(height), F.pmod(hashed, width))
     probes = gridded.where("probe").select(*member, F.pmod(hashed, height), each_below(width))
     placed = targets.union(probes).toDF(*member, "row", "column")
     tile = F.xxhash64("group", "row", "column").alias("tile")
-    return placed.select(tile, "id", "label").distinct()
+    return placed.select(tile, "id", "label", "places").distinct()
 
 
 def _with_grid(groups: DataFrame, block_shingles: int) -> DataFrame:
@@ -329,6 +333,19 @@ def _viable(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * shared >= percent * F.col("n_shingles")).drop("count")
 
 
+def _with_sets(tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give every place in a tile its document's set.
+
+    The probe of a huge group has ``places`` in all its tiles, so those are salted.
+    """
+    most = F.lit(4 * shuffle_partitions(sets.sparkSession))
+    salts = F.least(F.ceil(F.col("places") / TILES_PER_SALT), most)
+    dealt = tiles.withColumn("salt", F.pmod("tile", salts)).drop("places")
+    further = settle(dealt.where("salt > 0").select("id", "salt").distinct())
+    copies = sets.withColumn("salt", F.lit(0).cast("long")).unionByName(sets.join(further, "id"))
+    return copies.join(dealt.hint("shuffle_hash"), ["id", "salt"]).drop("salt")
+
+
 def _verified_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, "tile"):
@@ -340,7 +357,7 @@ def _verified_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFram
                 yield pa.record_batch({"src": src, "dst": dst})
 
     return (
-        sets.join(tiles.hint("shuffle_hash"), "id")
+        _with_sets(tiles, sets)
         .repartition(shuffle_partitions(sets.sparkSession), "tile")
         .sortWithinPartitions("tile", "id")
         .transform(map_batches, verify, "src long, dst long")

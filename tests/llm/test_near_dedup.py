@@ -42,7 +42,8 @@ def test_sample_equals_brute_force(spark):
 
 
 @pytest.mark.parametrize("block_shingles", [near_dedup.BLOCK_SHINGLES, 4000])
-def test_clouds_chains_shared_passages_and_odd_rows(spark, block_shingles):
+def test_clouds_chains_shared_passages_and_odd_rows(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr(near_dedup, "TILES_PER_SALT", 4)
     rng = random.Random(1)
     original, passage, long = prose(rng, 120), prose(rng, 90), prose(rng, 60_000)
     chain = [prose(rng, 100)]
