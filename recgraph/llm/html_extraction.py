@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from recgraph.llm.batches import bounded
+from recgraph.llm.batches import bounded, map_batches
 from recgraph.llm.frames import read_table, settle
 from recgraph.llm.page_layout import Element, read_layout
 from recgraph.operators.joins import lookup
@@ -85,7 +85,7 @@ def style_trees(pages: DataFrame, url_column: str = "url", html_column: str = "h
                 _merge_page(seen, site, html)
             yield pa.RecordBatch.from_pylist([vars(node) for node in seen.values()], schema)
 
-    sightings = settle(_sited(pages, url_column, html_column).mapInArrow(sight, SIGHTINGS))
+    sightings = settle(map_batches(_sited(pages, url_column, html_column), sight, SIGHTINGS))
     return _with_branch_importance(settle(_node_entropies(sightings)))
 
 
@@ -110,8 +110,9 @@ def extract_text(
     ``noise`` is a table of ``noisy_nodes``; by default that of the pages themselves.
 
     Null HTML is empty, broken HTML is read as far as it goes, and long pages are read whole. A page
-    without a host is a site of its own. Null ids and repeated rows pass through, and copies of a
-    page keep their text. Other columns are ignored. An empty table gives no rows.
+    without a host is a site of its own. Null ids and repeated rows pass through. A page that would
+    lose everything keeps what its markup declares to be the article. Other columns are ignored. An
+    empty table gives no rows.
     """
     noise = noisy_nodes(style_trees(pages, url_column, html_column)) if noise is None else noise
     noise, measured = materialize_and_measure(noise, nodes=F.count("*"))
@@ -127,17 +128,12 @@ def extract_text(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = set(everywhere.tolist())
         for batch in bounded(batches, BATCH_BYTES, "html"):
-            texts = []
-            for site, html, own in zip(
-                *batch.select(["site", "html", "noise"]).to_pydict().values()
-            ):
-                elements, blocks = read_layout(html)
-                nodes, noisy = _nodes(site, elements), set(own) if own else sent
-                texts.append(" ".join(text for at, text in blocks if nodes[at] not in noisy))
+            rows = zip(*batch.select(["site", "html", "noise"]).to_pydict().values())
+            texts = [_main_text(site, html, set(own) if own else sent) for site, html, own in rows]
             yield pa.record_batch({"page": batch["page"], "text": pa.array(texts, pa.string())})
 
     schema = sited.select("page").schema.add("text", "string")
-    return sited.mapInArrow(extract, schema).select("page.*", "text")
+    return map_batches(sited, extract, schema).select("page.*", "text")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +165,14 @@ def _nodes(site: int, elements: list[Element]) -> dict[Element, int]:
     return nodes
 
 
+def _main_text(site: int, html: str, noisy: set[int]) -> str:
+    elements, blocks = read_layout(html)
+    nodes = _nodes(site, elements)
+    kept = [text for at, text in blocks if nodes[at] not in noisy]
+    # To entropy, one article that is served many times in a layout of its own is a template.
+    return " ".join(kept or (text for at, text in blocks if at.main and not at.furniture))
+
+
 def _merge_page(seen: dict[int, Sightings], site: int, html: str) -> None:
     elements, blocks = read_layout(html)
     nodes, texts, prose = _nodes(site, elements), defaultdict(set), Counter()
@@ -265,6 +269,6 @@ def _with_own_noise(sited: DataFrame, noise: DataFrame) -> DataFrame:
             yield pa.record_batch({"row": batch["row"], "nodes": nodes})
 
     keyed = sited.withColumn("row", F.xxhash64("page", "html"))
-    held = keyed.mapInArrow(list_nodes, "row long, nodes array<long>")
+    held = map_batches(keyed, list_nodes, "row long, nodes array<long>")
     noisy = lookup(held.select("row", F.explode("nodes").alias("node")), noise, ["node"], "inner")
     return keyed.join(noisy.groupBy("row").agg(F.collect_set("node").alias("noise")), "row", "left")

@@ -66,6 +66,14 @@ def test_a_template_that_nothing_declares_is_found_by_entropy(spark, max_sent_no
     )
 
 
+def test_an_article_served_many_times_in_its_own_layout_is_kept(spark):
+    special = '<nav>menu</nav><div class="special"><article>Big news</article></div>'
+    rows = [(n, f"//site.example/news?from={n}", special) for n in range(4)]
+    rows += [(n, f"//site.example/{n}", f"<article>Story {n}</article>") for n in (4, 5)]
+    found = by_key(extract_text(pages_of(spark, rows)), "page_id", "text")
+    assert found == dict.fromkeys(range(4), "Big news") | {4: "Story 4", 5: "Story 5"}
+
+
 def test_pages_without_a_site(spark):
     found = extract_text(pages_of(spark, [(n, None, page) for n, page in enumerate(SINGLE_PAGES)]))
     assert by_key(found, "page_id", "text") == dict(enumerate(SINGLE_PAGES.values()))
