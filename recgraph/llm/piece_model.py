@@ -15,6 +15,12 @@ MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
+# The score of a user-defined piece in a unigram model, which beats any other spelling of it.
+SYMBOL_SCORE = -0.1
+
+# No normalised text holds a plain space, so a piece that ends in one never matches.
+UNMATCHABLE = " "
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -34,8 +40,7 @@ class PieceModel:
     @classmethod
     def parse(cls, serialized: bytes) -> PieceModel:
         """Read a model's protocol buffer. Refuses models that could not be rebuilt faithfully."""
-        # The numbers are the format's field numbers, each with the default that the format gives
-        # it.
+        # The numbers are the format's field numbers, each followed by the field's default.
         top = _fields(serialized)
         entries = [_fields(entry) for entry in top[1]]
         trainer, normaliser = (_fields(b"".join(top[number])) for number in (2, 3))
@@ -53,12 +58,21 @@ class PieceModel:
         )
         if model.algorithm not in (UNIGRAM, BPE) or UNKNOWN not in model.kinds:
             raise ValueError("not a unigram or BPE SentencePiece model")
-        if {USER_DEFINED, UNUSED} & set(model.kinds):
-            raise ValueError("user-defined and unused pieces are not supported")
+        if model.algorithm == BPE and UNUSED in model.kinds:
+            raise ValueError("unused pieces are supported in unigram models only")
+        if model.character_map:
+            mapped = normalizers.Precompiled(model.character_map).normalize_str
+            if any(mapped(symbol) != symbol for symbol in model.symbols):
+                raise ValueError("the character map would change a user-defined piece")
         if _last(trainer, 24, False) or not _last(normaliser, 5, True):
             raise ValueError("only models that mark the space before a word are supported")
         return model
 
+    @property
+    def symbols(self) -> list[str]:
+        """The user-defined pieces, which are encoded whole wherever a text spells them."""
+        return [piece for piece, kind in zip(self.pieces, self.kinds) if kind == USER_DEFINED]
+
     @property
     def keeps_words_apart(self) -> bool:
         """Whether no piece reaches from one word into the next."""
@@ -87,7 +101,9 @@ class PieceModel:
         cuts = []
         if self.keeps_words_apart and self.algorithm == UNIGRAM:
             cuts.append(pre_tokenizers.Split(Regex(f"{MARKER}*[^{MARKER}]+"), "isolated"))
-        if self.byte_fallback and self.algorithm == UNIGRAM:
+        if self.symbols and self.algorithm == BPE:
+            cuts.append(pre_tokenizers.Split(_longest_of(self.symbols), "isolated"))
+        if self.byte_fallback and (self.symbols or self.algorithm == UNIGRAM):
             # The library would take the name of a byte piece in a text for that piece.
             cuts.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence(cuts)
@@ -102,9 +118,11 @@ class PieceModel:
         return tokenizer
 
     def _unigram(self) -> models.Unigram:
-        # No normalised text holds a plain space, so a piece that ends in one never matches.
         vocabulary = [
-            (piece + " " * (kind in (UNKNOWN, CONTROL)), score)
+            (
+                piece + UNMATCHABLE * (kind in (UNKNOWN, CONTROL, UNUSED)),
+                {NORMAL: score, USER_DEFINED: SYMBOL_SCORE}.get(kind, 0.0),
+            )
             for piece, score, kind in zip(self.pieces, self.scores, self.kinds)
         ]
         return models.Unigram(vocabulary, self.kinds.index(UNKNOWN), self.byte_fallback)
@@ -122,15 +140,31 @@ class PieceModel:
         ]
         # Among equal scores the leftmost merge wins, so a run grows from its left end.
         merges.sort(key=lambda pair: (-scores["".join(pair)], -len(pair[0])))
+        numbers = {
+            piece + UNMATCHABLE * (kind in (UNKNOWN, CONTROL)): number
+            for number, (piece, kind) in enumerate(zip(self.pieces, self.kinds))
+        }
+        unknown = self.pieces[self.kinds.index(UNKNOWN)] + UNMATCHABLE
+        options = {"unk_token": unknown, "fuse_unk": True, "byte_fallback": self.byte_fallback}
+        merging = models.BPE(numbers, merges, **options)
+        if not self.symbols:
+            return merging
+        # No merge leads to a user-defined piece, so the parts of a text are first looked up whole.
+        # That must not find the ordinary pieces that merging never reaches.
+        unreached = {piece for piece in scores if len(merging.tokenize(piece)) > 1}
         return models.BPE(
-            {piece: number for number, piece in enumerate(self.pieces)},
-            merges,
-            unk_token=self.pieces[self.kinds.index(UNKNOWN)],
-            fuse_unk=True,
-            byte_fallback=self.byte_fallback,
+            {piece + UNMATCHABLE * (piece in unreached): at for piece, at in numbers.items()},
+            [pair for pair in merges if unreached.isdisjoint([*pair, "".join(pair)])],
+            ignore_merges=True,
+            **options,
         )
 
 
+def _longest_of(symbols: list[str]) -> Regex:
+    by_length = sorted(symbols, key=len, reverse=True)
+    return Regex("|".join("".join(rf"\x{{{ord(c):x}}}" for c in symbol) for symbol in by_length))
+
+
 def _fields(message: bytes) -> dict[int, list]:
     """The values of a protocol buffer by field number: integers, or bytes for all other types."""
     fields, at = defaultdict(list), 0

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from recgraph.llm.batches import bounded, byte_strings, flat_bytes, map_batches, offsets_of, pieces
 from recgraph.llm.frames import read_table, texts_of
-from recgraph.llm.piece_model import MARKER, NORMAL, PieceModel
+from recgraph.llm.piece_model import BPE, CONTROL, MARKER, PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 THREADS = 2
@@ -30,23 +30,23 @@ REMEMBERED_BYTES = 6 << 20
 class Codec:
     """Encodes and decodes Arrow arrays within a task.
 
-    Where the model allows it, texts are cut between words and the backend sees each distinct word
+    Where a BPE model allows it, texts are cut between words and the backend sees each distinct word
     once. With ``verify``, SentencePiece itself encodes everything that the backend does.
+
+    Unigram models get whole texts. Between spellings of equal score SentencePiece chooses by the
+    rounding of all earlier scores, so a difference there would not show in the word alone.
     """
 
     def __init__(self, model: PieceModel, threads: int = THREADS, verify: bool = False) -> None:
         self._backend = model.tokenizer()
         self._threads = threads
         self._original = SentencePieceProcessor(model_proto=model.serialized) if verify else None
-        self._by_word = model.keeps_words_apart and model.adds_prefix and not model.character_map
+        separable = model.keeps_words_apart and model.adds_prefix and not model.character_map
+        self._by_word = separable and model.algorithm == BPE
         self._trims = model.trims_spaces
         self._surfaces = pa.array(model.surfaces())
-        self._is_prefixed = np.array(
-            [
-                (model.adds_prefix or model.trims_spaces) and kind == NORMAL and piece[0] == MARKER
-                for piece, kind in zip(model.pieces, model.kinds)
-            ]
-        )
+        marked = [p[0] == MARKER and kind != CONTROL for p, kind in zip(model.pieces, model.kinds)]
+        self._is_prefixed = np.array(marked) & (model.adds_prefix or model.trims_spaces)
         self._known = self._encode_each([])
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:

@@ -10,7 +10,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from recgraph.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
+from recgraph.llm.piece_model import (
+    BPE,
+    BYTE,
+    CONTROL,
+    NORMAL,
+    UNIGRAM,
+    UNKNOWN,
+    UNUSED,
+    USER_DEFINED,
+    PieceModel,
+)
 from recgraph.llm.tokenization import (
     Codec,
     decode_documents,
@@ -22,6 +32,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
 from tests.support import by_key, frame, rows_of, tables_at
 
 AWKWARD = [" ", "  ", " " * 19, "▁", "a", "b", "ab", "é", "😀", "\n", "<s>", "<unk>", "<0x41>", "Á"]
+SYMBOLS = dict.fromkeys(["<m>", "<m>b", "[a]", "ba", "\n"], USER_DEFINED)
+AWKWARD += [*SYMBOLS, "aaa"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4)).map("".join), max_size=6)
 
 
@@ -38,21 +50,31 @@ def field(number: int, value: int | float | bytes) -> bytes:
     return varint(8 * number) + varint(value)
 
 
-def handmade_model(algorithm: int, byte_fallback: bool, trims: bool, kind: int = NORMAL) -> bytes:
+def handmade_model(
+    algorithm: int, byte_fallback: bool, trims: bool, more: dict[str, int] | None = None
+) -> bytes:
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
-    spelled = ["▁", "a", "b", "é", "▁a", "ab", "▁ab", "bé", "abé"]
-    pieces += [(piece, -((place + 2) ** 0.53), kind) for place, piece in enumerate(spelled)]
+    kinds = dict.fromkeys(["▁", "a", "b", "é", "▁a", "ab", "▁ab", "bé", "abé"], NORMAL)
+    kinds |= more or {}
+    pieces += [(piece, -((place + 2) ** 0.53), kinds[piece]) for place, piece in enumerate(kinds)]
     entries = (field(1, field(1, p.encode()) + field(2, s) + field(3, k)) for p, s, k in pieces)
     trainer = field(3, algorithm) + field(35, byte_fallback)
     return b"".join(entries) + field(2, trainer) + field(3, field(4, trims))
 
 
-@pytest.fixture(
-    scope="module",
-    params=[None, (UNIGRAM, True, False), (UNIGRAM, False, True), (BPE, False, True)],
-    ids=["published", "unigram with bytes", "trimming unigram", "trimming BPE"],
-)
+MODELS = {
+    "published": None,
+    "unigram with bytes": (UNIGRAM, True, False),
+    "trimming unigram": (UNIGRAM, False, True),
+    "trimming BPE": (BPE, False, True),
+    "unigram with symbols and an unused piece": (UNIGRAM, True, False, SYMBOLS | {"ab": UNUSED}),
+    "BPE with symbols and an unreachable piece": (BPE, True, False, SYMBOLS | {"aaa": NORMAL}),
+    "BPE with a symbol of spaces": (BPE, False, False, {"▁▁": USER_DEFINED}),
+}
+
+
+@pytest.fixture(scope="module", params=MODELS.values(), ids=MODELS.keys())
 def codecs(request):
     model = PieceModel.parse(handmade_model(*request.param)) if request.param else load_model()
     return Codec(model, verify=True), SentencePieceProcessor(model_proto=model.serialized)
@@ -82,6 +104,26 @@ def test_a_models_character_map_is_rebuilt():
     assert parity.all() == (codec.decode(ids).to_pylist() == ["é"])
 
 
+def test_a_symbol_that_the_character_map_would_change_is_refused():
+    folding = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    lower, upper = (handmade_model(UNIGRAM, True, True, {s: USER_DEFINED}) for s in ("<m>", "<M>"))
+    assert PieceModel.parse(lower + folding).symbols == ["<m>"]
+    with pytest.raises(ValueError, match="character map"):
+        PieceModel.parse(upper + folding)
+
+
+@pytest.mark.parametrize("kind", [NORMAL, USER_DEFINED])
+def test_ties_that_sentencepiece_settles_by_rounding_are_reported_exactly(kind):
+    serialized = handmade_model(UNIGRAM, True, False, {"▁▁": kind, "aa": kind})
+    codec = Codec(PieceModel.parse(serialized), verify=True)
+    texts = ["b " * words + run * n for words in range(30) for run in " a" for n in (4, 5, 20, 21)]
+    ids, parity = codec.encode(pa.array(texts))
+    pairs = list(zip(ids.to_pylist(), SentencePieceProcessor(model_proto=serialized).encode(texts)))
+    assert parity.tolist() == [found == expected for found, expected in pairs]
+    assert all(sorted(found) == sorted(expected) for found, expected in pairs)
+    assert codec.decode(ids).to_pylist() == texts
+
+
 def test_a_backend_that_differs_is_reported():
     model = PieceModel.parse(handmade_model(UNIGRAM, True, False))
     model.scores[model.pieces.index("▁ab")] = -50.0
@@ -90,7 +132,8 @@ def test_a_backend_that_differs_is_reported():
 
 
 @pytest.mark.parametrize(
-    "serialized", [b"", b"\x0a\x7f", b"\xff" * 20, handmade_model(UNIGRAM, False, False, kind=4)]
+    "serialized",
+    [b"", b"\x0a\x7f", b"\xff" * 20, handmade_model(BPE, False, False, {"ab": UNUSED})],
 )
 def test_damaged_and_unsupported_models_are_refused(serialized):
     with pytest.raises(ValueError):
