@@ -2,7 +2,8 @@
 
 An archive is a folder of two Parquet tables. ``payloads`` holds each distinct payload once, under
 its SHA-256. ``heads`` holds what precedes the payload in every record, byte for byte: the WARC
-header and any HTTP header. A join puts the records together again and verifies every digest.
+header and any HTTP header. A join puts the records together again and verifies every digest. A
+revisit record is its head alone, but keeps the address of the payload that it stands for.
 
 In a DataFrame, a ``record`` is its bytes without the blank lines that separate records in a file.
 """
@@ -62,8 +63,8 @@ def archive_pages(
     )
     revisit = (F.col("id") != F.col("first_id")) & (F.col("length") >= min_revisit_bytes)
     head = _capture_head(revisit, captured_at).cast("binary").alias("head")
-    address = F.when(~revisit, F.col("address")).alias("address")
-    described.select("id", head, address, "group_size").write.parquet(f"{path}/heads")
+    heads = described.select("id", "address", head, "group_size", revisit.alias("head_only"))
+    heads.write.parquet(f"{path}/heads")
 
 
 def archive_records(records: DataFrame, path: str) -> None:
@@ -74,19 +75,31 @@ def archive_records(records: DataFrame, path: str) -> None:
         F.substring("record", 1, F.col("length")).alias("head"),
         F.substring("record", F.col("length") + 1, F.length("record")).alias("payload"),
     )
-    _store_payloads(split, path, "head").drop("first_id").write.parquet(f"{path}/heads")
+    heads = _store_payloads(split, path, "head").drop("first_id")
+    heads.withColumn("head_only", F.lit(False)).write.parquet(f"{path}/heads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The ``id`` and exact ``record`` of all records. A lost or altered payload is an error."""
+    """The ``id`` and exact ``record`` of all records. A lost or altered payload is an error.
+
+    ``content`` is the record's payload or, for an archived page's revisit, that of its response.
+    """
     heads, payloads = (spark.read.parquet(f"{path}/{table}") for table in ("heads", "payloads"))
-    addressed = F.col("address").isNotNull()
-    joined = join_members(heads.where(addressed), payloads, "address", "left", wide_groups=True)
+    joined = join_members(heads, payloads, "address", "left", wide_groups=True)
     intact = F.when(_address(F.col("payload")) == F.col("address"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("missing or corrupt payload "), F.hex("address")))
     )
-    whole = joined.select("id", F.concat("head", intact).alias("record"))
-    return whole.union(heads.where(~addressed).select("id", "head"))
+    record = F.when(F.col("head_only"), F.col("head")).otherwise(F.concat("head", "content"))
+    return joined.withColumn("content", intact).select("id", record.alias("record"), "content")
+
+
+def restore_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of all pages as ``archive_pages`` stored them."""
+    return parse_records(read_archive(spark, path)).select(
+        F.col("id").alias("page_id"),
+        header("WARC-Target-URI").alias("url"),
+        F.col("content").cast("string").alias("html"),
+    )
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -137,21 +150,14 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     """Archive every page as a WARC record, and list the records as they are read back."""
     path = (output_folder(spark, output) / "archive").path
     archive_pages(read_table(spark, data_dir, "pages"), path)
-    records = parse_records(read_archive(spark, path)).select(
-        "head",
-        header("WARC-Type").alias("record_type"),
-        F.length("payload").cast("long").alias("length"),
-        F.sha1("payload").alias("sha1"),
-    )
-    # A revisit record has no payload, but describes that of the response.
-    stated_length = header("Content-Length", http=True).cast("long")
-    stated_digest = F.substring_index(header("WARC-Payload-Digest"), ":", -1)
-    revisit = F.col("record_type") == "revisit"
-    return records.select(
+    records = parse_records(read_archive(spark, path)).withColumn("type", header("WARC-Type"))
+    payload = F.when(F.col("type") == "revisit", F.col("content")).otherwise(F.col("payload"))
+    measured = records.withColumns({"length": F.length(payload), "sha1": F.sha1(payload)})
+    return measured.select(
         _page_of(header("WARC-Record-ID")).alias("page_id"),
-        F.when(revisit, stated_length).otherwise(F.col("length")).alias("payload_bytes"),
-        F.when(revisit, stated_digest).otherwise(_base32(F.col("sha1"))).alias("payload_digest"),
-        "record_type",
+        F.col("length").cast("long").alias("payload_bytes"),
+        _base32(F.col("sha1")).alias("payload_digest"),
+        F.col("type").alias("record_type"),
         _page_of(header("WARC-Refers-To")).alias("refers_to"),
     )
 

@@ -19,6 +19,7 @@ from recgraph.llm.warc import (
     parse_records,
     read_archive,
     read_warc_files,
+    restore_pages,
     write_warc_files,
 )
 from tests.llm.corpus import ODD_TEXTS, cluttered
@@ -59,6 +60,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, copies):
         expected[number, len(payload), digest, *kind] += 1
     assert rows_of(archived_pages(spark, str(tmp_path), str(tmp_path))) == expected
     assert spark.read.parquet(f"{tmp_path}/archive/payloads").count() == len(firsts)
+    restored = restore_pages(spark, f"{tmp_path}/archive")
+    assert rows_of(restored, "page_id", "html") == Counter((n, text or "") for n, _, text in rows)
 
 
 def test_archived_pages_make_valid_files_and_small_payloads_are_not_revisited(spark, tmp_path):
@@ -73,6 +76,7 @@ def test_archived_pages_make_valid_files_and_small_payloads_are_not_revisited(sp
         [("https://é.example/", "response", b"tiny"), ("b", "response", b"tiny")]
         + [("c", "response", b"larger"), ("d", "revisit", b"")]
     )
+    assert rows_of(restore_pages(spark, f"{tmp_path}/archive")) == Counter(rows)
 
 
 def test_foreign_files_are_reconstructed_byte_for_byte(spark, tmp_path):
