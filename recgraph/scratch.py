@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -52,12 +52,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, a Parquet table tells the optimizer its true size and lets each
     reader skip the columns that it doesn't need.
     """
-    spark = rows.sparkSession
+    return _stored_in(scratch_folder(rows.sparkSession, "table"), rows)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``step`` returns, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder.path)
-    table = spark.read.schema(rows.schema).parquet(folder.path)
-    _folders[table] = folder
-    return table
+    with scratch_scope(spark):
+        return _stored_in(folder, step())
 
 
 def discard(*tables: DataFrame) -> None:
@@ -82,6 +84,13 @@ def materialize_and_measure(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def _stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder.path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folders[table] = folder
+    return table
+
+
 def _shared_path(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
