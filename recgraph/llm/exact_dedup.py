@@ -11,9 +11,9 @@ from recgraph.llm.frames import (
     fetch,
     identified_texts,
     join_members,
+    kept_rows,
     read_table,
     with_group,
-    without_ids,
 )
 from recgraph.scratch import materialize
 
@@ -94,9 +94,12 @@ def find_copies(
 def drop_copies(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The documents, with all their columns, except those whose text a smaller id has too."""
-    copies = find_copies(documents, id_column, text_column).where("NOT kept")
-    return without_ids(documents, copies, id_column)
+    """The documents, with all their columns, except those whose text a smaller id has too.
+
+    A repeated row stays once, and rows without an id all stay. See ``find_copies`` for the rest.
+    """
+    copies = find_copies(documents, id_column, text_column)
+    return kept_rows(documents, copies, id_column, text_column)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

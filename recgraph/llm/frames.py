@@ -121,10 +121,29 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(level > too_low)
 
 
-def without_ids(documents: DataFrame, dropped: DataFrame, id_column: str) -> DataFrame:
-    """The documents, with all their columns, whose id is not in ``dropped``."""
-    ids = settle(dropped.select(id_column))
-    return documents.join(ids, id_column, "left_anti").select(*map(quoted, documents.columns))
+def kept_rows(
+    documents: DataFrame, verdicts: DataFrame, id_column: str, text_column: str
+) -> DataFrame:
+    """The documents that stay, with all their columns, given the id and ``kept`` of each row.
+
+    Rows that repeat an id and its text stay once, and the same one in every run if their other
+    columns differ. Rows without an id have no verdict, and stay.
+    """
+    by_id = verdicts.groupBy(F.col(id_column).alias("id"))
+    by_id = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("repeats"))
+    affected = settle(by_id.where("NOT kept OR repeats > 1"))
+    rows = documents.select(
+        F.col(id_column).cast("long").alias("id"),
+        F.struct(*map(quoted, documents.columns)).alias("document"),
+    )
+    text = F.coalesce(F.col("document")[text_column], F.lit(""))
+    once = (
+        fetch(rows, affected.where("kept"))
+        .groupBy("id", F.sha2(text, 256))
+        .agg(F.min_by("document", F.md5(F.to_json("document"))).alias("document"))
+    )
+    others = rows.join(affected, "id", "left_anti")
+    return others.select("document.*").union(once.select("document.*"))
 
 
 def quoted(name: str) -> Column:

@@ -36,10 +36,10 @@ from recgraph.llm.frames import (
     fetch,
     identified_texts,
     join_members,
+    kept_rows,
     read_table,
     settle,
     with_group,
-    without_ids,
 )
 from recgraph.operators.graphs.components import connected_components
 from recgraph.operators.joins import lookup
@@ -131,9 +131,13 @@ def drop_near_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, with all its columns."""
+    """The document with the smallest id of each group of near duplicates, with all its columns.
+
+    A repeated row stays once, and rows without an id all stay. See ``find_near_copies`` for the
+    rest.
+    """
     groups = find_near_copies(documents, likeness, id_column, text_column)
-    return without_ids(documents, groups.where("NOT kept"), id_column)
+    return kept_rows(documents, groups, id_column, text_column)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,18 @@ def test_dropping_keeps_all_columns(spark):
     assert by_key(kept, "doc_id", "text") == {1: "a", 3: "b", None: "a"}
 
 
+def test_a_repeated_row_stays_once_whatever_the_order(spark):
+    rows = [(1, "a", "x"), (1, "a", "y"), (2, "a", "x"), (2, "a", "x"), (3, None, None)] * 2
+    rows += [(4, "one", "x"), (4, "another", "x")]
+    forward, backward = (
+        drop_copies(documents(spark, given, ", source string")) for given in (rows, rows[::-1])
+    )
+    assert rows_of(forward, "doc_id", "text") == Counter(
+        [(1, "a"), (3, None), (4, "one"), (4, "another")]
+    )
+    assert rows_of(forward, "doc_id", "source") == rows_of(backward, "doc_id", "source")
+
+
 def test_empty_table(spark):
     assert find_copies(documents(spark, [])).isEmpty()
 
