@@ -4,22 +4,28 @@
 
 ``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Every stage is stored as Parquet
 and read again by the next, so a lost executor never repeats an earlier stage.
+
+In every stage a null text counts as empty, a long text is read whole and an empty table gives an
+empty one. Extra columns, whatever their names, pass through all stages but the last. Among copies
+the smallest id stays, and a repeated row stays once. Rows without an id are filtered, mixed and
+encoded but not deduplicated. A null source is a source of its own.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recgraph import build_session
 from recgraph.llm.exact_dedup import drop_copies
-from recgraph.llm.frames import read_table, settle
+from recgraph.llm.frames import read_table
 from recgraph.llm.mixing import apply_mix, cyclic_weights, document_sizes, plan_mix
 from recgraph.llm.near_dedup import drop_near_copies
 from recgraph.llm.tokenization import encode_documents, load_model
 from recgraph.llm.toxicity import drop_toxic, train_toxicity, training_labels
-from recgraph.scratch import scratch_scope
+from recgraph.scratch import discard, materialize_step, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +64,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the last one's stored result."""
+    """Apply all stages to the folder's documents, and return the last one's stored result.
+
+    A stage's tables are removed as soon as they are spent, so two results are stored at most.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        spent, docs = docs, materialize_step(spark, partial(stage, spark, docs, sf_dir))
+        discard(spent)
     return docs
 
 
