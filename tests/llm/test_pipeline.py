@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
-from recgraph.scratch import materialize
+from recgraph.scratch import materialize, scratch_folder, scratch_scope
 from tests.llm.corpus import documents, edited, prose
 from tests.llm.test_toxicity import INSULT, LABELS
 from tests.support import frame, rows_of
@@ -18,6 +19,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts |= {401: texts[1].replace(" ", "\n"), 402: edited(rng, texts[2], 1), 403: None, 405: ""}
     texts |= {406: "calm " * 50_000}
     rows = [(n, text, [None, "a", "b"][n % 3]) for n, text in texts.items()]
+    rows += [rows[3], (None, texts[3], "a")]
     labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(300)])
     labels.write.parquet(f"{tmp_path}/labels.parquet")
 
@@ -29,15 +31,19 @@ def test_every_stage_takes_effect(spark, tmp_path):
         kept.append(Counter(number for (number,) in rows_of(docs, "doc_id").elements()))
 
     clean, distinct, unlike, mixed, encoded = kept
-    assert clean == Counter(n for n in texts if n % 4)
-    assert clean - distinct == Counter([401, 405])
+    assert clean == Counter(n for n in texts if n % 4) + Counter([3, None])
+    assert clean - distinct == Counter([3, 401, 405])
     assert distinct - unlike == Counter([402])
     assert mixed.keys() <= unlike.keys() and max(mixed.values()) == 2
     assert encoded == mixed
     assert docs.where("NOT (parity AND round_trip)").isEmpty()
 
 
-def test_empty_tables(spark, tmp_path):
+def test_empty_tables_give_an_empty_result_and_only_that_is_left(spark, tmp_path):
     documents(spark, [], SOURCE).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    with scratch_scope(spark):
+        scope = Path(scratch_folder(spark, "probe").path).parent
+        assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+        assert len(list(scope.iterdir())) == 1
+    assert (tmp_path / "documents.parquet").exists()
