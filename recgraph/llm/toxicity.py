@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from recgraph.llm.batches import bounded, lists, map_batches, offsets_of, run_starts
 from recgraph.llm.frames import fetch, held_out, read_table, settle, texts_of
-from recgraph.scratch import materialize_and_measure
+from recgraph.scratch import scratch_scope
 
 NGRAM_LENGTHS = range(4, 9)
 HASH_BITS = 22
@@ -78,34 +78,10 @@ def train_toxicity(
     toxic ones, which is 1/3 if there are no labels at all.
     """
     given = labels.groupBy(F.col(id_column).cast("long").alias("id"))
-    given = settle(given.agg(F.max(F.col(label_column).cast("int") == 1).alias("toxic")).dropna())
-    examples, seen = materialize_and_measure(
-        fetch(texts_of(documents, id_column, text_column), given),
-        toxic=F.count_if(F.col("toxic")),
-        clean=F.count_if(~F.col("toxic")),
-    )
-    toxic, clean = seen["toxic"], seen["clean"]
-    prior = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.log((toxic + 1) / (clean + 2)))
-    if not (toxic and clean):
-        return prior
-    telling = _telling_features(examples, toxic, clean, most_features)
-    features, ratios, holders = (column.to_numpy() for column in telling.columns)
-    if not len(features):
-        return prior
-
-    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _numbering(features)
-        for batch in bounded(batches, BATCH_BYTES):
-            row, feature = _present(batch["text"], numbers)
-            held = lists(feature.astype(np.int32), np.bincount(row, minlength=len(batch)))
-            yield pa.record_batch({"id": batch["id"], "toxic": batch["toxic"], "features": held})
-
-    share = min(sample_rows / (toxic + clean), sample_values / int(holders.sum()))
-    sampled = examples.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < share * (1 << 40))
-    sample = map_batches(
-        sampled, vectorise, "id long, toxic boolean, features array<int>"
-    ).toArrow()
-    return ToxicityModel(features, *fit_logistic(sample.sort_by("id"), ratios))
+    given = given.agg(F.max(F.col(label_column).cast("int") == 1).alias("toxic")).dropna()
+    with scratch_scope(documents.sparkSession):
+        examples = settle(fetch(texts_of(documents, id_column, text_column), settle(given)))
+        return _learn(examples, most_features, sample_rows, sample_values)
 
 
 def score_toxicity(
@@ -174,6 +150,33 @@ def fit_logistic(
     return theta[:-1] * ratios, float(theta[-1])
 
 
+def _learn(
+    examples: DataFrame, most_features: int, sample_rows: int, sample_values: int
+) -> ToxicityModel:
+    toxic, clean = examples.agg(F.count_if(F.col("toxic")), F.count_if(~F.col("toxic"))).first()
+    prior = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.log((toxic + 1) / (clean + 2)))
+    if not (toxic and clean):
+        return prior
+    telling = _telling_features(examples, toxic, clean, most_features)
+    features, ratios, holders = (column.to_numpy() for column in telling.columns)
+    if not len(features):
+        return prior
+
+    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _numbering(features)
+        for batch in bounded(batches, BATCH_BYTES):
+            row, feature = _present(batch["text"], numbers)
+            held = lists(feature.astype(np.int32), np.bincount(row, minlength=len(batch)))
+            yield pa.record_batch({"id": batch["id"], "toxic": batch["toxic"], "features": held})
+
+    share = min(sample_rows / (toxic + clean), sample_values / int(holders.sum()))
+    sampled = examples.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < share * (1 << 40))
+    sample = map_batches(
+        sampled, vectorise, "id long, toxic boolean, features array<int>"
+    ).toArrow()
+    return ToxicityModel(features, *fit_logistic(sample.sort_by("id"), ratios))
+
+
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Stretch by stretch, the rows and hashes of all n-grams of the lowered, space-padded words."""
     lowered = pc.utf8_lower(texts).to_pylist()
