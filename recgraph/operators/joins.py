@@ -180,7 +180,8 @@ def as_of_lookup(
     """Give each fact dated in ``period`` the latest ``history`` row on or before its day.
 
     ``history`` has one row per key and day. Each is repeated for the days on which it is the
-    latest, which makes this an equi-join and spares sorting a hot key's facts in one task.
+    latest, which makes this a ``salted_lookup`` and spares sorting a hot key's facts in one task.
+    ``facts`` should be a stored table.
     """
     next_day = F.lead(history_day).over(Window.partitionBy(*on).orderBy(history_day))
     spans = history.where(F.col(history_day) <= period.last).withColumns(
@@ -192,7 +193,7 @@ def as_of_lookup(
     daily = spans.where(F.col("_from") <= F.col("_until")).select(
         *history.columns, F.explode(F.sequence("_from", "_until")).alias(fact_day)
     )
-    return lookup(facts, daily, [*on, fact_day])
+    return salted_lookup(facts, daily, [*on, fact_day])
 
 
 def _require_same_types(one: DataFrame, other: DataFrame, on: Sequence[str]) -> None:

@@ -50,7 +50,7 @@ def overlap_lift(pairs: DataFrame, active_users: DataFrame, leanings: DataFrame)
     sized = pairs.dropna(subset=["seed_user_count", "recommended_user_count"])
     by_chance = F.col("seed_user_count") / F.col("active_users") * F.col("recommended_user_count")
     return (
-        with_leanings(sized.fillna(0, ["common_user_count"]), leanings)
+        with_leanings(materialize(sized.fillna(0, ["common_user_count"])), leanings)
         .join(per_day, "recommendation_date")
         .groupBy(*LEANING_PAIR)
         .agg(

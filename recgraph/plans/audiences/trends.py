@@ -17,10 +17,11 @@ from recgraph.operators.daysets import (
     only_in,
     with_blocks,
 )
-from recgraph.operators.joins import lookup
+from recgraph.operators.joins import salted_lookup
 from recgraph.plans.export.audiences import as_reported, build_audiences
 from recgraph.plans.export.leanings import daily_leanings
 from recgraph.plans.export.shares import by_known_users, channel_shares
+from recgraph.scratch import materialize
 from recgraph.sources.readers import Sources
 
 
@@ -68,7 +69,7 @@ def users_by_camp(audiences: DataFrame, leanings: DataFrame, period: Period) ->
     """Per day, the active users by which camps their channels are in on that same day."""
     labelled = day_sets(leanings, ["channel_id", "leaning"], "creation_date", period)
     labelled = labelled.withColumnRenamed("days", "labelled")
-    members = lookup(audiences, labelled, ["channel_id", "block"])
+    members = salted_lookup(materialize(audiences), labelled, ["channel_id", "block"])
     on_labelled_days = in_both(F.col("days"), F.col("labelled"))
     users = members.groupBy("user_id", "block").agg(
         F.bit_or("days").alias("active"),

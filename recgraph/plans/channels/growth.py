@@ -26,8 +26,9 @@ def with_latest_totals(edges: DataFrame, snapshots: DataFrame, period: Period) -
         F.col("views").alias("cumulative_view_count"),
         F.col("subscribers").alias("cumulative_subscriber_count"),
     )
+    keyed = materialize(edges.select(*EDGE_KEY, "recommended_channel_id"))
     matched = as_of_lookup(
-        edges, history, ["recommended_channel_id"], "recommendation_date", "snapshot_date", period
+        keyed, history, ["recommended_channel_id"], "recommendation_date", "snapshot_date", period
     )
     return matched.select(
         *EDGE_KEY,

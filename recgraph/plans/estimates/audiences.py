@@ -12,7 +12,7 @@ from recgraph.operators.sketches import estimated_size, rolling_sketches, sketch
 from recgraph.plans.export.audiences import last_window_members, recommended_pairs
 from recgraph.plans.export.edges import CHANNEL_PAIR, build_edges, with_channel_facts
 from recgraph.plans.export.shares import by_known_users, channel_shares
-from recgraph.scratch import materialize_all, output_folder
+from recgraph.scratch import materialize, materialize_all, output_folder
 from recgraph.sources.readers import Sources
 from recgraph.sources.tables import store
 
@@ -40,9 +40,8 @@ def with_estimated_user_counts(pairs: DataFrame, sketches: DataFrame) -> DataFra
     by_size = F.when(seed <= recommended, F.array(*CHANNEL_PAIR)).otherwise(
         F.array(*reversed(CHANNEL_PAIR))
     )
-    sized = with_channel_facts(pairs, sketches.drop("sketch"), like=pairs).withColumns(
-        {"smaller_channel_id": by_size[0], "larger_channel_id": by_size[1]}
-    )
+    ends = {"smaller_channel_id": by_size[0], "larger_channel_id": by_size[1]}
+    sized = materialize(with_channel_facts(pairs, sketches.drop("sketch")).withColumns(ends))
     common = estimated_size(F.theta_intersection("smaller_sketch", "larger_sketch"))
     return with_channel_facts(sized, sketches.drop("users"), ["smaller", "larger"]).select(
         *pairs.columns,

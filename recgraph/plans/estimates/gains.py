@@ -21,7 +21,8 @@ def gain_quantiles(edges: DataFrame, stats: DataFrame) -> DataFrame:
     """Per day, quantiles of the view gain, counting channels once or once per recommendation."""
     gains = materialize(stats.select(*STATS_KEY, "view_count"))
     of_channels = gains.select("creation_date", F.lit("channels"), "view_count")
-    of_recommendations = with_channel_facts(edges, gains, ["recommended"]).select(
+    recommended = materialize(edges.select("recommendation_date", "recommended_channel_id"))
+    of_recommendations = with_channel_facts(recommended, gains, ["recommended"]).select(
         "recommendation_date", F.lit("recommendations"), "recommended_view_count"
     )
     quantiles = F.percentile_approx("gain", list(QUANTILES.values()), ACCURACY)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,14 +111,14 @@ def with_channel_facts(
     """Add each end's facts of the day, prefixed ``seed_`` and ``recommended_``.
 
     ``facts`` has at most one row per ``creation_date`` and ``channel_id``. Without one the new
-    columns are null: nothing is carried forward. Hot channels are salted if a stored table ``like``
-    the edges is at hand to find them in, and otherwise split by adaptive execution.
+    columns are null: nothing is carried forward. Hot channels are salted. They are looked for in a
+    stored table ``like`` the edges; by default the edges themselves.
     """
-    join = lookup if like is None else functools.partial(salted_lookup, like=like)
+    like = edges if like is None else like
     for end in ends:
         on = ["recommendation_date", f"{end}_channel_id"]
         of_end = renamed(facts, f"{end}_{{}}").withColumnRenamed(f"{end}_creation_date", on[0])
-        edges = join(edges, of_end, on)
+        edges = salted_lookup(edges, of_end, on, like=like)
     return edges
 
 

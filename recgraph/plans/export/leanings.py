@@ -45,7 +45,7 @@ def latest_leanings(classifications: DataFrame, study: Study) -> DataFrame:
 
 
 def with_leanings(edges: DataFrame, leanings: DataFrame) -> DataFrame:
-    """Add both ends' labels of the day, with ``NONE`` for a channel that has none."""
+    """Give stored ``edges`` both ends' labels of the day; ``NONE`` for a channel without one."""
     return with_channel_facts(edges, leanings).fillna(NO_LEANING, LEANING_PAIR)
 
 

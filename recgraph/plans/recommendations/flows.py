@@ -46,10 +46,13 @@ def channel_graph(edges: DataFrame) -> DataFrame:
 def leaning_flows(edges: DataFrame, leanings: DataFrame) -> DataFrame:
     """Per day and seed camp, how recommendations divide over camps, also weighted by 1/rank."""
     prominence = F.when(F.col("rank") >= 1, 1 / F.col("rank")).otherwise(0.0)
+    pairs = edges.groupBy("recommendation_date", *CHANNEL_PAIR).agg(
+        F.count("*").alias("recommendations"), F.sum(prominence).alias("weight")
+    )
     flows = (
-        with_leanings(edges, leanings)
+        with_leanings(materialize(pairs), leanings)
         .groupBy("recommendation_date", *LEANING_PAIR)
-        .agg(F.count("*").alias("recommendations"), F.sum(prominence).alias("weight"))
+        .agg(*(F.sum(name).alias(name) for name in ("recommendations", "weight")))
     )
     source = Window.partitionBy("recommendation_date", "seed_leaning")
     return flows.select(

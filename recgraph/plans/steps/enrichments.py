@@ -21,7 +21,7 @@ from recgraph.plans.export.edges import (
 )
 from recgraph.plans.export.leanings import daily_leanings
 from recgraph.plans.export.stats import STATS_KEY, daily_stats
-from recgraph.scratch import materialize_all
+from recgraph.scratch import materialize, materialize_all
 from recgraph.sources.readers import Sources
 
 
@@ -58,4 +58,5 @@ def attach_stats(spark: SparkSession, data_dir: str, study: Study = STUDY) -> Da
 
 def _with_only(edges: DataFrame, facts: DataFrame) -> DataFrame:
     added = [f"{end}_{name}" for name in facts.columns if name not in STATS_KEY for end in ENDS]
-    return with_channel_facts(edges, facts).select(*EDGE_KEY, *added)
+    keyed = materialize(edges.select(*EDGE_KEY, *CHANNEL_PAIR))
+    return with_channel_facts(keyed, facts).select(*EDGE_KEY, *added)

@@ -42,7 +42,7 @@ def fill_null_stats(table: KeyedTable, stats: DataFrame) -> None:
     """Set the null cells that ``stats`` has values for. Only rows that gain one are written."""
     found = {f"{end}_{name}": F.col(f"{end}_new_{name}") for name in MEASURES for end in ENDS}
     incomplete = table.read().where(F.greatest(*map(F.isnull, STAT_CELLS)))
-    offered = with_channel_facts(incomplete, renamed(stats, "new_{}", STATS_KEY), like=incomplete)
+    offered = with_channel_facts(incomplete, renamed(stats, "new_{}", STATS_KEY))
     table.upsert(with_gaps_filled(offered, found))
 
 
@@ -56,10 +56,10 @@ def fill_missing_stats(
     """
     sources = Sources(spark, data_dir)
     on_time = sources.snapshots.where(F.to_date(ARRIVAL) <= F.col("creation_date"))
-    first_pass, all_stats = materialize_all(
-        with_channel_facts(build_edges(sources, study), daily_stats(on_time, study.period)),
-        daily_stats(sources.snapshots, study.period),
+    edges, all_stats = materialize_all(
+        build_edges(sources, study), daily_stats(sources.snapshots, study.period)
     )
+    first_pass = with_channel_facts(edges, daily_stats(on_time, study.period))
     table = recommendation_stats_table(output_folder(spark, output))
     table.replace(first_pass.withColumn("filled_cells", F.lit(0)))
     fill_null_stats(table, all_stats)

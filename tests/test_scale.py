@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recgraph import Sources, Study
+from recgraph.cli import jobs
 from recgraph.operators import joins, similarity
 from recgraph.operators.ranking import top_per_group, with_preceding
 from recgraph.plans.export.audiences import rolling_channel_audience
@@ -142,6 +143,17 @@ def test_export_is_unchanged_by_salting_and_tiling(spark, messy, as_if_large, mo
     assert_same_rows(published.toArrow(), defined("recommendation_dataset", messy))
 
 
+@pytest.mark.parametrize(
+    "job", ["leaning_flow_matrix", "rolling_leaning_audience", "stats_as_of_recommendation"]
+)
+def test_hot_channels_are_salted_without_changing_a_row(spark, messy, monkeypatch, job):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    result = jobs()[job](spark, messy)
+    assert "SPARK_PARTITION_ID" in plan_of(result)
+    assert_same_rows(result.toArrow(), defined(job, messy))
+
+
 def test_scans_skip_other_days_and_unused_fields(spark, messy):
     edges = build_edges(Sources(spark, messy), Study())
     for rows in (edges, rolling_channel_audience(spark, messy)):
