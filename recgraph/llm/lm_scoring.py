@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -186,6 +186,33 @@ def score_documents(
     )
 
 
+def save_language_model(model: LanguageModel, path: str) -> None:
+    """Write a model into a new folder of two tables: its word ``counts`` and its ``network``."""
+    network = {
+        "sizes": [(model.documents, model.tokens, model.distinct)],
+        "own": pa.array([model.units.own.to_pylist()], pa.list_(pa.string())),
+        "numbers": [model.units.numbers],
+        "masses": [model.masses],
+        "shape": [astuple(model.shape)],
+        "weights": [model.weights],
+    }
+    model.counts.write.parquet(f"{path}/counts")
+    model.counts.sparkSession.createDataFrame(pa.table(network)).write.parquet(f"{path}/network")
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_language_model`` wrote, which gives the same scores."""
+    sizes, own, numbers, masses, shape, weights = spark.read.parquet(f"{path}/network").first()
+    return LanguageModel(
+        spark.read.parquet(f"{path}/counts"),
+        *sizes,
+        Units(pa.array(own, pa.string()), np.array(numbers)),
+        np.array(masses),
+        Shape(*shape),
+        np.array(weights, np.float32),
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a language model that has learnt from nine tenths of them."""
     documents = read_table(spark, data_dir, "documents")

@@ -10,7 +10,13 @@ import pytest
 
 from recgraph.llm import gru
 from recgraph.llm.gru import END, Network, Shape
-from recgraph.llm.lm_scoring import language_model_scores, score_documents, train_language_model
+from recgraph.llm.lm_scoring import (
+    language_model_scores,
+    load_language_model,
+    save_language_model,
+    score_documents,
+    train_language_model,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, words_of
 from tests.support import by_key, tables_at
 
@@ -78,12 +84,16 @@ def test_sample_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spar
     assert (held_out.score - held_out.base_score) / held_out.n_tokens > 0.2
 
 
-def test_word_order_matters(spark):
+def test_word_order_matters_and_a_saved_model_scores_alike(spark, tmp_path):
     model = train_language_model(documents(spark, [(n, "a b c d " * 50) for n in range(60)]))
-    scored = score_documents(documents(spark, [(1, "a b c d " * 9), (2, "d c b a " * 9)]), model)
-    scores = by_key(scored, "doc_id", "score")
+    given = documents(spark, [(1, "a b c d " * 9), (2, "d c b a " * 9), (3, "a stranger")])
+    scores = by_key(score_documents(given, model), "doc_id", "score")
     assert scores[1] > scores[2] + 20
 
+    save_language_model(model, f"{tmp_path}/model")
+    loaded = load_language_model(spark, f"{tmp_path}/model")
+    assert by_key(score_documents(given, loaded), "doc_id", "score") == scores
+
 
 @pytest.mark.parametrize("trained", [20, 0])
 def test_odd_rows_and_joined_counts(spark, trained):
