@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recgraph.scratch import materialize
 from recgraph.sources.tables import KeyedTable
-from tests.support import jan, plan_of
+from tests.support import jan, plan_of, rows_of
 
 KEY = ["creation_date", "channel_id"]
 
@@ -27,3 +27,17 @@ def test_many_keys_in_small_files_are_not_broadcast(spark, folder):
     found = table.read(keys)
     assert found.toArrow().num_rows == 84_000
     assert "Broadcast" not in plan_of(found)
+
+
+def test_offered_rows_meet_their_newest_stored_values_without_a_broadcast(spark, folder):
+    offered = materialize(channel_days(spark, 12_000, 4).withColumn("n", F.lit(9)))
+    table = KeyedTable(folder, offered.schema, KEY, "creation_date")
+    table.upsert(channel_days(spark, 13_000, 3).withColumn("n", F.lit(1)))
+    table.upsert(
+        channel_days(spark, 12_000, 1).withColumn("n", F.lit(0)),
+        removed=offered.where(F.col("creation_date") == jan(2)),
+    )
+    met = table.with_stored(offered).select("creation_date", "n", "stored.n")
+    stored = {jan(1): 0, jan(2): None, jan(3): 1, jan(4): None}
+    assert rows_of(met) == {(day, 9, n): 12_000 for day, n in stored.items()}
+    assert "Broadcast" not in plan_of(met)
