@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recgraph.operators import joins
 from recgraph.scratch import materialize
 from recgraph.sources.tables import KeyedTable
-from tests.support import jan, plan_of, rows_of
+from tests.support import frame, jan, plan_of, rows_of
 
 KEY = ["creation_date", "channel_id"]
 
@@ -41,3 +42,21 @@ def test_offered_rows_meet_their_newest_stored_values_without_a_broadcast(spark,
     stored = {jan(1): 0, jan(2): None, jan(3): 1, jan(4): None}
     assert rows_of(met) == {(day, 9, n): 12_000 for day, n in stored.items()}
     assert "Broadcast" not in plan_of(met)
+
+
+def test_whole_days_are_read_without_a_join(spark, folder):
+    schema = "creation_date date, channel_id string"
+    table = KeyedTable(folder, schema, KEY, "creation_date")
+    table.upsert(frame(spark, schema, [(jan(1), "A"), (jan(2), "B"), (None, "C")]))
+    for days, channels in (([jan(1)], "A"), ([jan(2), None], "BC"), ([None], "C"), ([], "")):
+        found = table.read(frame(spark, "creation_date date", [(day,) for day in days]))
+        assert sorted(row.channel_id for row in found.collect()) == list(channels)
+        assert "Join" not in plan_of(found)
+
+
+def test_many_facts_in_small_files_are_not_broadcast(spark):
+    facts = materialize(channel_days(spark, 12_000, 7))
+    channels = materialize(channel_days(spark, 40_000, 1).toDF("since", "channel_id"))
+    joined = joins.salted_lookup(facts, channels, ["channel_id"], "inner")
+    assert joined.toArrow().num_rows == 84_000
+    assert "Broadcast" not in plan_of(joined)
