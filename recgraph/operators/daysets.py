@@ -18,7 +18,6 @@ from recgraph.config import Period
 from recgraph.functions.dates import within
 
 BLOCK_DAYS = 64
-STRETCH_DAYS = 8
 
 
 def day_sets(
@@ -95,7 +94,7 @@ def count_by_day(sets: DataFrame, keys: Sequence[str], **measures: Column) -> Da
     """
     if len(measures) == 1:
         ((name, days),) = measures.items()
-        return _unfold(_tally(sets.select(*keys, "block", days.alias("_set"))), keys, name)
+        return unfold(count_by_block(sets, keys, days), keys, name)
 
     day = F.date_add("block", F.col("_bit")).alias("day")
     stacked = F.posexplode(F.array(*measures.values())).alias("_measure", "_set")
@@ -113,26 +112,12 @@ def count_by_day(sets: DataFrame, keys: Sequence[str], **measures: Column) -> Da
     )
 
 
-def count_in_day_order(sets: DataFrame, keys: Sequence[str], name: str, days: Column) -> DataFrame:
-    """``count_by_day`` for a result to be stored, with each task's rows roughly in order of day.
-
-    Counts are sorted in stretches of ``STRETCH_DAYS`` and only then unfolded. That sorts a fraction
-    of the rows, and still lets a reader of one day skip the other stretches.
-    """
-    start = F.col("_start")
-    stretches = (
-        _tally(sets.select(*keys, "block", days.alias("_set")))
-        .withColumn("_start", F.explode(F.lit(list(range(0, BLOCK_DAYS, STRETCH_DAYS)))))
-        .select(
-            *keys,
-            F.date_add("block", start).alias("block"),
-            F.slice("_counts", start + 1, STRETCH_DAYS).alias("_counts"),
-        )
-    )
-    return _unfold(stretches.sortWithinPartitions("block"), keys, name)
+def count_by_block(sets: DataFrame, keys: Sequence[str], days: Column) -> DataFrame:
+    """Per key and ``block``, one row with the counts of all its days, ready to ``unfold``."""
+    return _tally(sets.select(*keys, "block", days.alias("_set")))
 
 
-def _unfold(tallies: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def unfold(tallies: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """A row for each of the ``_counts`` above 0, the first of which belongs to day ``block``."""
     daily = tallies.select(*keys, "block", F.posexplode("_counts").alias("_bit", name))
     day = F.date_add("block", F.col("_bit")).alias("day")

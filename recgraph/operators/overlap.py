@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recgraph.operators.daysets import count_by_day, count_in_day_order, in_both
+from recgraph.operators.daysets import count_by_block, count_by_day, in_both, unfold
 from recgraph.operators.joins import lookup, salted_lookup, tiled_join, tiled_pairs
 from recgraph.operators.shaping import renamed
 from recgraph.scratch import materialize
@@ -38,11 +38,16 @@ def overlaps(members: DataFrame, owner: str, member: str) -> DataFrame:
     return matches.groupBy(*pair_columns(owner)).agg(F.count("*").alias("common"))
 
 
-def daily_overlaps(sets: DataFrame, owner: str, member: str) -> DataFrame:
-    """``overlaps`` for every ``day``, from the day sets on which each membership holds."""
+def daily_overlaps(sets: DataFrame, owner: str, member: str, mirrored: bool = False) -> DataFrame:
+    """``overlaps`` for every ``day``, from the day sets on which each membership holds.
+
+    ``mirrored`` gives both directions. A directed pair's days in a block follow one another, so
+    that a file holds its ids as one run instead of once a day.
+    """
+    pair = pair_columns(owner)
     matches = tiled_pairs(sets.select(owner, member, "block", "days"), [member, "block"])
-    days = in_both(F.col("days_1"), F.col("days_2"))
-    return count_in_day_order(matches, pair_columns(owner), "common", days)
+    counts = count_by_block(matches, pair, in_both(F.col("days_1"), F.col("days_2")))
+    return unfold(both_directions(counts, *pair) if mirrored else counts, pair, "common")
 
 
 def daily_overlaps_of(wanted: DataFrame, sets: DataFrame, owner: str, member: str) -> DataFrame:

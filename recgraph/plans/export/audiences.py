@@ -64,7 +64,7 @@ def audience_sizes(audiences: DataFrame) -> DataFrame:
 
 def overlap_matrix(audiences: DataFrame) -> DataFrame:
     """Every day's common users of every ordered channel pair that has some, diagonal included."""
-    return _as_matrix(daily_overlaps(audiences, "channel_id", "user_id"))
+    return _as_matrix(daily_overlaps(audiences, "channel_id", "user_id", mirrored=True))
 
 
 def overlap_table(folder: Folder) -> DailyTable:
@@ -166,6 +166,7 @@ def window_channel_overlap(spark: SparkSession, data_dir: str, study: Study = ST
     It equals the last day of ``rolling_channel_overlap``, and reads only that window's shares.
     """
     pairs = overlaps(last_window_members(Sources(spark, data_dir), study), "channel_id", "user_id")
+    pairs = both_directions(pairs, "channel_id_1", "channel_id_2")
     return _as_matrix(pairs.withColumn("day", F.lit(study.last_window.last)))
 
 
@@ -206,7 +207,7 @@ def offset_user_counts(
 
 
 def _as_matrix(pairs: DataFrame) -> DataFrame:
-    return both_directions(pairs, "channel_id_1", "channel_id_2").select(
+    return pairs.select(
         F.col("day").alias("creation_date"),
         F.col("channel_id_1").alias("channel_1"),
         F.col("channel_id_2").alias("channel_2"),

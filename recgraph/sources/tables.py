@@ -27,6 +27,7 @@ from recgraph.operators.keys import greatest_per_key, require_unique
 from recgraph.operators.shaping import conform, literal_table
 
 LAYOUT = "_LAYOUT.json"
+WRITE_OPTIONS = {**COMMIT_IN_TASKS, "compression": "zstd"}
 WHOLE, CHANGES, FOLDED = "whole", "changes", "folded"
 
 # This many pieces of a partition that were folded equally often are folded into one.
@@ -98,7 +99,7 @@ class Table:
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         with self._commit(scope, self.latest_number() + 1, notes) as (draft, _):
-            writer = conform(rows, self.schema).write.options(**COMMIT_IN_TASKS)
+            writer = conform(rows, self.schema).write.options(**WRITE_OPTIONS)
             writer.parquet(draft.path, partitionBy=self.partition_by)
             written = self._scan(draft.path)
             if check:
@@ -309,7 +310,7 @@ class KeyedTable(Table):
         # Gathers each partition into few files, but splits one that is too large for a task.
         gathered = rows.withColumn("part", self._partition()).hint("rebalance", "part")
         writer = gathered.sortWithinPartitions("part", self.divided_by).write
-        writer.options(**COMMIT_IN_TASKS).parquet(draft.path, partitionBy="part")
+        writer.options(**WRITE_OPTIONS).parquet(draft.path, partitionBy="part")
         names = draft.names("part=*")
         return {name.removeprefix("part="): f"{draft.name}/{name}" for name in names}
 
@@ -346,9 +347,9 @@ class KeyedTable(Table):
 class DailyTable(Table):
     """A table of days, in which a write replaces a period and leaves other days alone.
 
-    Rows are stored in the order given. If that follows their days, readers skip other days by
-    Parquet's statistics. A folder per day would cost either another shuffle of every row or a small
-    file per task and day.
+    Rows are stored in the order given, and readers skip the writes of other periods by Parquet's
+    statistics. A folder per day would cost either another shuffle of every row or a small file per
+    task and day.
     """
 
     def __init__(self, folder: Folder, schema: str | StructType, day: str) -> None:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recgraph import Period
 from recgraph.operators import joins
+from recgraph.plans.export.audiences import overlap_matrix, overlap_table
 from recgraph.scratch import materialize
 from recgraph.sources.tables import KeyedTable
 from tests.support import frame, jan, plan_of, rows_of
@@ -60,3 +65,18 @@ def test_many_facts_in_small_files_are_not_broadcast(spark):
     joined = joins.salted_lookup(facts, channels, ["channel_id"], "inner")
     assert joined.toArrow().num_rows == 84_000
     assert "Broadcast" not in plan_of(joined)
+
+
+def stored_bytes(folder) -> int:
+    return sum(path.stat().st_size for path in Path(folder.path).rglob("*.parquet"))
+
+
+def test_a_pairs_days_are_stored_as_one_run(spark, folder):
+    audiences = channel_days(spark, 30, 1).selectExpr(
+        "'u' AS user_id", "channel_id", "creation_date AS block", "-1L AS days"
+    )
+    table = overlap_table(folder)
+    table.replace_days(overlap_matrix(audiences), Period(jan(1), jan(31)))
+    pairs = table.read().select("channel_1", "channel_2").collect()
+    assert [len(list(run)) for _, run in groupby(pairs)] == [31] * 900
+    assert stored_bytes(folder) < len(pairs)
