@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import groupby
 from pathlib import Path
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from recgraph import Period
 from recgraph.operators import joins
 from recgraph.plans.export.audiences import overlap_matrix, overlap_table
+from recgraph.plans.export.edges import with_channel_facts
 from recgraph.scratch import materialize
 from recgraph.sources.tables import KeyedTable
-from tests.support import frame, jan, plan_of, rows_of
+from tests.support import frame, jan, plan_of, rows_of, settings
 
 KEY = ["creation_date", "channel_id"]
 
@@ -80,3 +82,29 @@ def test_a_pairs_days_are_stored_as_one_run(spark, folder):
     pairs = table.read().select("channel_1", "channel_2").collect()
     assert [len(list(run)) for _, run in groupby(pairs)] == [31] * 900
     assert stored_bytes(folder) < len(pairs)
+
+
+def shuffled_bytes(spark, action: Callable[[], object]) -> int:
+    """What ``action`` writes to shuffles when no table is small enough for a broadcast."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    thresholds = ("autoBroadcastJoinThreshold", "adaptive.autoBroadcastJoinThreshold")
+    with settings(spark, {f"spark.sql.{name}": -1 for name in thresholds}):
+        action()
+    return so_far() - before
+
+
+def test_channel_facts_are_joined_without_shuffling_the_ids_of_every_day(spark):
+    days = channel_days(spark, 300, 100)
+    facts = materialize(days.withColumn("n", F.dayofyear("creation_date")).where("n != 92"))
+    edges = days.withColumn("other", F.md5("channel_id"))
+    edges = materialize(edges.toDF("recommendation_date", "seed_channel_id", "other"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 100}):
+        joined = with_channel_facts(edges, facts, ["seed"])
+        assert shuffled_bytes(spark, joined.collect) < 60 * 30_000
+    assert rows_of(joined, "seed_n") == {(None if n == 92 else n,): 300 for n in range(1, 101)}
