@@ -55,19 +55,24 @@ def lookup(
     Spark splits a skewed partition only if both inputs come straight from a shuffle and nothing
     downstream relies on the join's partitioning, which fails whenever the dimension was just
     aggregated by the same key. Leading the join key with its hash ensures both. It also lets the
-    sort compare numbers instead of texts with long common prefixes.
+    sort compare numbers instead of texts with long common prefixes. The hash stands only in the
+    condition: as a column, it would add eight bytes that don't compress to every shuffled row.
+
+    ``how`` is left, inner, semi or anti.
     """
     _require_same_types(facts, dimension, on)
     if len(set(on) - {"_salt"}) > 1 and not is_tiny(dimension):
         dimension = dimension.hint("merge")
-    keys = ", ".join(f"`{name}`" for name in on)
-    routed = ["*", f"xxhash64({keys}) AS _route"]
-    if nulls_match:
-        routed.append(f"struct({keys}) AS _key")
-    facts, dimension = facts.selectExpr(*routed), dimension.selectExpr(*routed)
-    if nulls_match:
-        return facts.join(dimension.drop(*on), ["_route", "_key"], how).drop("_route", "_key")
-    return facts.join(dimension, ["_route", *on], how).drop("_route")
+    ours, theirs = [f"`{name}`" for name in on], [f"_key_{place}" for place in range(len(on))]
+    equal = "<=>" if nulls_match else "="
+    conditions = [
+        f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})",
+        *(f"{one} {equal} {other}" for one, other in zip(ours, theirs)),
+    ]
+    dimension = dimension.withColumnsRenamed(dict(zip(on, theirs)))
+    joined = facts.join(dimension, F.expr(" AND ".join(conditions)), how)
+    leading = [] if nulls_match else list(on)
+    return joined.select(*leading, *(c for c in joined.columns if c not in (*leading, *theirs)))
 
 
 def salted_lookup(

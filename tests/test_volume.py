@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recgraph import Period
 from recgraph.operators import joins
+from recgraph.operators.joins import lookup
 from recgraph.plans.export.audiences import overlap_matrix, overlap_table
 from recgraph.plans.export.edges import with_channel_facts
 from recgraph.scratch import materialize
@@ -108,3 +109,11 @@ def test_channel_facts_are_joined_without_shuffling_the_ids_of_every_day(spark):
         joined = with_channel_facts(edges, facts, ["seed"])
         assert shuffled_bytes(spark, joined.collect) < 60 * 30_000
     assert rows_of(joined, "seed_n") == {(None if n == 92 else n,): 300 for n in range(1, 101)}
+
+
+def test_a_lookup_shuffles_no_more_than_a_plain_join(spark):
+    facts, dimension = spark.range(50_000), spark.range(0, 50_000, 2).withColumn("n", F.lit(1))
+    plain = shuffled_bytes(spark, facts.join(dimension, "id", "left").toArrow)
+    for nulls_match in (False, True):
+        joined = lookup(facts, dimension, ["id"], nulls_match=nulls_match)
+        assert shuffled_bytes(spark, joined.toArrow) < 1.1 * plain
