@@ -15,6 +15,9 @@ from recgraph.operators.joins import lookup, salted_lookup, tiled_join, tiled_pa
 from recgraph.operators.shaping import renamed
 from recgraph.scratch import materialize
 
+# A set's members are marked, by their hash, in this many numbers of 64 bits.
+MARK_WORDS = 4
+
 
 def pair_columns(owner: str) -> list[str]:
     return [f"{owner}_1", f"{owner}_2"]
@@ -71,17 +74,24 @@ def common_members(
     Each pair walks its smaller set and probes the larger, so neither a huge set nor a member
     of very many sets makes the work quadratic. Further columns of ``members`` come back suffixed
     ``_1`` for the walked set and ``_2`` for the probed one. ``probe_if`` rules out walked members
-    before they are shuffled.
+    before they are shuffled, and so does a hash that no member of the probed set has.
     """
     first, second = pair_columns(owner)
-    sizes = members.groupBy(owner, *within).agg(F.count("*").alias("_size"))
+    mark = F.pmod(F.xxhash64(*member), F.lit(64 * MARK_WORDS)).cast("int")
+    word, bit = F.shiftright(mark, 6), mark % 64
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marks = F.array(*(F.bit_or(F.when(word == n, flag).otherwise(0)) for n in range(MARK_WORDS)))
+    sizes = members.groupBy(owner, *within).agg(F.count("*").alias("_size"), marks.alias("_marks"))
+    larger_first = F.col("_size_1") > F.col("_size_2")
     smaller_first = materialize(
         with_both_owners(pairs, sizes, owner, within)
-        .withColumns(swapped(first, second, F.col("_size_1") > F.col("_size_2")))
-        .drop("_size_1", "_size_2")
+        .withColumns(swapped(first, second, larger_first))
+        .withColumns(swapped("_marks_1", "_marks_2", larger_first))
+        .drop("_size_1", "_size_2", "_marks_1")
     )
     shared = [*member, *within]
     probes = tiled_join(smaller_first, renamed(members, "{}_1", shared), [first, *within])
+    probes = probes.where(F.getbit(F.get("_marks_2", word), bit) == 1).drop("_marks_2")
     if probe_if is not None:
         probes = probes.where(probe_if)
     matches = lookup(probes, renamed(members, "{}_2", shared), [second, *shared], "inner")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recgraph import Period
 from recgraph.operators import joins
+from recgraph.operators import overlap
 from recgraph.operators.joins import lookup
 from recgraph.plans.export.audiences import overlap_matrix, overlap_table
 from recgraph.plans.export.edges import with_channel_facts
@@ -117,3 +118,19 @@ def test_a_lookup_shuffles_no_more_than_a_plain_join(spark):
     for nulls_match in (False, True):
         joined = lookup(facts, dimension, ["id"], nulls_match=nulls_match)
         assert shuffled_bytes(spark, joined.toArrow) < 1.1 * plain
+
+
+def test_members_that_the_other_set_lacks_are_mostly_not_shuffled(spark, monkeypatch):
+    probes = []
+
+    def counted(facts, dimension, on, how):
+        if "member" in on:
+            probes.append(facts.count())
+        return lookup(facts, dimension, on, how)
+
+    monkeypatch.setattr(overlap, "lookup", counted)
+    members = spark.range(2000).selectExpr("id div 20 AS owner", "id - id div 20 AS member")
+    pairs = spark.range(99).selectExpr("id AS owner_1", "id + 1 AS owner_2")
+    common = overlap.common_members(pairs, materialize(members), "owner", ["member"])
+    assert rows_of(common, "owner_2", "member") == {(n, 19 * n): 1 for n in range(1, 100)}
+    assert sum(probes) < 99 * 5
