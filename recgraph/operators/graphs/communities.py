@@ -7,7 +7,7 @@ depend on partitioning or on the order of sums.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -76,17 +76,27 @@ class WeightedGraph:
             )
         return self._assess(nodes, self._ties_of(nodes.withColumn("sign", F.lit(1))))
 
-    def improve(self, division: Division, tolerance: float) -> Division:
+    def improve(
+        self, division: Division, tolerance: float, names: DataFrame | None = None
+    ) -> Division:
         """Move nodes until at most the fraction ``tolerance`` could still raise modularity alone.
 
         Moves that lower modularity together are undone and tried again with fewer nodes, so
-        modularity only rises and the search ends.
+        modularity only rises and the search ends. Numbered nodes are drawn by their ``name`` in
+        ``names``, so that the result doesn't depend on which numbers they got.
         """
         share, attempt = MOVING_SHARE, 0
         while division.movers > tolerance * self.size:
             attempt += 1
-            drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(_LOTS)) < share * _LOTS
-            moved = self._move(division, F.when(drawn, F.col("better")))
+            lot = F.xxhash64("node" if names is None else "name", F.lit(attempt))
+            target = F.when(F.pmod(lot, F.lit(_LOTS)) < share * _LOTS, F.col("better"))
+            if names is None:
+                moved = self._move(division, target)
+            else:
+                named = division.nodes.join(names, "node")
+                drawn = materialize(named.select("node", "strength", "group", target.alias("to")))
+                moved = self._move(replace(division, nodes=drawn), F.col("to"))
+                discard(drawn)
             if moved.modularity > division.modularity:
                 division, spent, share = moved, division, 2 * share
             else:

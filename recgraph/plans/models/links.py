@@ -50,10 +50,20 @@ def channel_blocks(links: DataFrame, members: DataFrame) -> DataFrame:
         .select(channel("src"), channel("dst"), F.lit(LINK_WEIGHT))
         .union(shared.select(F.concat(F.lit("u"), "user_id"), channel("channel_id"), F.lit(1)))
     )
-    graph = WeightedGraph(materialize(ties.toDF("src", "dst", "weight")))
-    groups = graph.improve(graph.divide(), UNSETTLED_NODES).groups
-    of_channels = groups.where(F.col("node").startswith("c"))
-    return of_channels.withColumn("node", F.substr("node", F.lit(2)))
+    ties = materialize(ties.toDF("src", "dst", "weight"))
+    # Every pass shuffles the ties, so it works on numbers. They are in the order of the names,
+    # which decides between equally good groups.
+    names = ties.select(F.explode(F.array("src", "dst")).alias("name")).distinct().orderBy("name")
+    names = materialize(names.withColumn("node", F.monotonically_increasing_id()))
+    numbered = with_both_ends(ties, names.toDF("node", "number"))
+    graph = WeightedGraph(
+        materialize(numbered.selectExpr("src_number AS src", "dst_number AS dst", "weight"))
+    )
+    groups = graph.improve(graph.divide(), UNSETTLED_NODES, names).groups
+    of_channels = groups.join(names.where(F.col("name").startswith("c")), "node")
+    return lookup(of_channels, names.toDF("group_name", "group"), ["group"]).select(
+        F.substr("name", F.lit(2)).alias("node"), F.col("group_name").alias("group")
+    )
 
 
 def known_channels(links: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from recgraph import Period
 from recgraph.operators import joins
 from recgraph.operators import overlap
+from recgraph.operators.graphs.communities import WeightedGraph
 from recgraph.operators.joins import lookup
 from recgraph.plans.export.audiences import overlap_matrix, overlap_table
 from recgraph.plans.export.edges import with_channel_facts
+from recgraph.plans.models import links
 from recgraph.scratch import materialize
 from recgraph.sources.tables import KeyedTable
 from tests.support import frame, jan, plan_of, rows_of, settings
@@ -134,3 +136,24 @@ def test_members_that_the_other_set_lacks_are_mostly_not_shuffled(spark, monkeyp
     common = overlap.common_members(pairs, materialize(members), "owner", ["member"])
     assert rows_of(common, "owner_2", "member") == {(n, 19 * n): 1 for n in range(1, 100)}
     assert sum(probes) < 99 * 5
+
+
+def test_channel_blocks_are_those_of_the_named_graph_for_less_shuffling(spark):
+    ties = spark.range(3000).selectExpr(
+        "sha2(string(id % 600), 512) AS src",
+        "sha2(string(id % 600 div 30 * 30 + pmod(hash(id), 30)), 512) AS dst",
+    )
+    ties, found = materialize(ties.where("src != dst").distinct()), {}
+
+    def by_name() -> None:
+        named = ties.selectExpr("'c' || src src", "'c' || dst dst", f"{links.LINK_WEIGHT} weight")
+        graph = WeightedGraph(named)
+        groups = graph.improve(graph.divide(), links.UNSETTLED_NODES).groups
+        found["by name"] = rows_of(groups.selectExpr("substr(node, 2)", "group"))
+
+    def by_number() -> None:
+        nobody = frame(spark, "user_id string, channel_id string", [])
+        found["by number"] = rows_of(links.channel_blocks(ties, nobody))
+
+    assert shuffled_bytes(spark, by_number) < 0.7 * shuffled_bytes(spark, by_name)
+    assert found["by number"] == found["by name"]
