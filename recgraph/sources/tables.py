@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -23,7 +23,7 @@ from recgraph.config import Period
 from recgraph.folders import COMMIT_IN_TASKS, MARKER, Folder, draft_folder
 from recgraph.functions.dates import within
 from recgraph.operators.joins import is_tiny, lookup
-from recgraph.operators.keys import greatest_per_key, require_unique
+from recgraph.operators.keys import require_unique
 from recgraph.operators.shaping import conform, literal_table
 
 LAYOUT = "_LAYOUT.json"
@@ -251,12 +251,9 @@ class KeyedTable(Table):
         version = F.struct("_number", "_removed", F.struct(*values).alias("values"))
         known = self._unmerged(rows).select(*self.key, version.alias("_known"))
         offered = rows.select(*self.key, F.struct(*others).alias("_offered"))
-        undated = [name for name in self.key if not (self._is_dated and name == self.divided_by)]
         stored = F.when(~F.col("_known._removed"), F.col("_known.values"))
         return (
-            known.unionByName(offered, allowMissingColumns=True)
-            .repartition(*(undated or self.key))
-            .groupBy(*self.key)
+            self._by_key(known.unionByName(offered, allowMissingColumns=True))
             .agg(F.max("_known").alias("_known"), F.max("_offered").alias("_offered"))
             .where(F.col("_offered").isNotNull())
             .select(*self.key, "_offered.*", stored.alias("stored"))
@@ -303,13 +300,19 @@ class KeyedTable(Table):
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]
-        return greatest_per_key(rows, self.key, ["_number", "_removed", *values])
+        version = F.max(F.struct("_number", "_removed", *values)).alias("_version")
+        return self._by_key(rows).agg(version).select(*self.key, "_version.*")
+
+    def _by_key(self, rows: DataFrame) -> GroupedData:
+        """Group rows of which a key has few, keeping the days of the same ids side by side."""
+        order = dict.fromkeys([*self._undated_key, *self.key])
+        return rows.repartition(*self._undated_key).groupBy(*order)
 
     def _write_pieces(self, rows: DataFrame, draft: Folder) -> dict[str, str]:
         """Write rows by partition, and return each partition's piece relative to the table."""
         # Gathers each partition into few files, but splits one that is too large for a task.
         gathered = rows.withColumn("part", self._partition()).hint("rebalance", "part")
-        writer = gathered.sortWithinPartitions("part", self.divided_by).write
+        writer = gathered.sortWithinPartitions("part", *self._undated_key, self.divided_by).write
         writer.options(**WRITE_OPTIONS).parquet(draft.path, partitionBy="part")
         names = draft.names("part=*")
         return {name.removeprefix("part="): f"{draft.name}/{name}" for name in names}
@@ -330,6 +333,12 @@ class KeyedTable(Table):
     def _is_dated(self) -> bool:
         return self.schema[self.divided_by].dataType == DateType()
 
+    @property
+    def _undated_key(self) -> list[str]:
+        """The key columns that recur from day to day, and compress well if the day comes last."""
+        day = self.divided_by if self._is_dated else None
+        return [name for name in self.key if name != day] or self.key
+
     def _partition(self) -> Column:
         if self._is_dated:
             return F.coalesce(F.trunc(self.divided_by, "week").cast("string"), F.lit("undated"))

@@ -157,3 +157,11 @@ def test_channel_blocks_are_those_of_the_named_graph_for_less_shuffling(spark):
 
     assert shuffled_bytes(spark, by_number) < 0.7 * shuffled_bytes(spark, by_name)
     assert found["by number"] == found["by name"]
+
+
+def test_a_keys_days_are_stored_as_one_run(spark, folder):
+    rows = channel_days(spark, 50, 5)
+    table = KeyedTable(folder, rows.schema, KEY, "creation_date")
+    table.upsert(rows)
+    channels = table.read().select("channel_id").collect()
+    assert [len(list(run)) for _, run in groupby(channels)] == [5] * 50
