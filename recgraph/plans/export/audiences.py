@@ -6,14 +6,13 @@ that day.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recgraph.config import ALIGNMENTS, STUDY, Period, Study
+from recgraph.config import ALIGNMENTS, STUDY, WINDOW_END, Period, Study
 from recgraph.folders import Folder
 from recgraph.operators.daysets import checksums_by_day, count_by_day, cut_by_block, day_sets
 from recgraph.operators.joins import by_quarter, daily_lookup
@@ -206,13 +205,18 @@ def offset_user_counts(
         build_edges(sources, study).select(*EDGE_KEY, *CHANNEL_PAIR),
         build_audiences(sources, study),
     )
-    aligned = [
-        with_user_counts(edges, audiences, replace(study, align=align)).select(
-            F.lit(align).alias("align"), *EDGE_KEY, *USER_COUNTS
+    # Dated by the end of the window that they see, both alignments share one intersection.
+    leads = [
+        F.struct(
+            F.lit(align).alias("align"),
+            F.lit(replace(study, align=align).audience_lead).alias("lead"),
         )
         for align in ALIGNMENTS
     ]
-    return functools.reduce(DataFrame.unionByName, aligned)
+    day = "recommendation_date"
+    aligned = edges.select("*", F.inline(F.array(*leads))).withColumn(day, F.date_add(day, "lead"))
+    counted = with_user_counts(aligned, audiences, replace(study, align=WINDOW_END))
+    return counted.withColumn(day, F.date_sub(day, "lead")).select("align", *EDGE_KEY, *USER_COUNTS)
 
 
 def _as_matrix(pairs: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from recgraph.operators import joins
 from recgraph.operators import overlap
 from recgraph.operators.graphs.communities import WeightedGraph
 from recgraph.operators.joins import lookup
+from recgraph.plans.export import audiences as export
 from recgraph.plans.export.audiences import overlap_matrix, overlap_table
 from recgraph.plans.export.edges import with_channel_facts
 from recgraph.plans.models import links
+from recgraph.plans.steps.enrichments import attach_overlap
 from recgraph.scratch import materialize
 from recgraph.sources.tables import KeyedTable
 from tests.support import frame, jan, plan_of, rows_of, settings
@@ -165,3 +167,9 @@ def test_a_keys_days_are_stored_as_one_run(spark, folder):
     table.upsert(rows)
     channels = table.read().select("channel_id").collect()
     assert [len(list(run)) for _, run in groupby(channels)] == [5] * 50
+
+
+def test_both_alignments_cost_little_more_than_one(spark, messy):
+    one = shuffled_bytes(spark, lambda: attach_overlap(spark, messy, export.WEEK_EARLIER).collect())
+    both = shuffled_bytes(spark, lambda: export.offset_user_counts(spark, messy).collect())
+    assert both < 1.2 * one
