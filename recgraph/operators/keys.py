@@ -31,12 +31,19 @@ def require_unique(
 ) -> None:
     """Raise ``RepeatedKeyError`` if two rows, identical or not, share a key.
 
-    ``copies`` names a column that says how many rows each one stands for.
+    ``copies`` names a column that says how many rows each one stands for. Equal keys have equal
+    hashes, so the keys themselves are only shuffled, in a second pass, if some hash is repeated.
     """
-    counts = rows.groupBy(*key).agg((F.sum(copies) if copies else F.count("*")).alias("count"))
-    total, repeated = counts.agg(F.sum("count"), F.count_if(F.col("count") > 1)).first()
-    if repeated:
-        raise RepeatedKeyError(table, key, total, repeated)
+
+    def totals(*by: Column | str) -> tuple[int, int]:
+        counts = rows.groupBy(*by).agg((F.sum(copies) if copies else F.count("*")).alias("count"))
+        return counts.agg(F.sum("count"), F.count_if(F.col("count") > 1)).first()
+
+    _, suspects = totals(F.xxhash64(*key))
+    if suspects:
+        total, repeated = totals(*key)
+        if repeated:
+            raise RepeatedKeyError(table, key, total, repeated)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

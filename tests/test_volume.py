@@ -14,6 +14,7 @@ from recgraph.operators import joins
 from recgraph.operators import overlap
 from recgraph.operators.graphs.communities import WeightedGraph
 from recgraph.operators.joins import lookup
+from recgraph.operators.keys import require_unique
 from recgraph.plans.export import audiences as export
 from recgraph.plans.export.audiences import overlap_matrix, overlap_table
 from recgraph.plans.export.edges import with_channel_facts
@@ -173,3 +174,11 @@ def test_both_alignments_cost_little_more_than_one(spark, messy):
     one = shuffled_bytes(spark, lambda: attach_overlap(spark, messy, export.WEEK_EARLIER).collect())
     both = shuffled_bytes(spark, lambda: export.offset_user_counts(spark, messy).collect())
     assert both < 1.2 * one
+
+
+def test_unique_keys_are_confirmed_by_their_hashes_but_not_refused_by_them(spark):
+    rows = channel_days(spark, 20_000, 1)
+    keys = shuffled_bytes(spark, rows.repartition(*KEY).toArrow)
+    assert shuffled_bytes(spark, lambda: require_unique(rows, KEY, "days")) < keys / 2
+    equal_hashes = frame(spark, "a string, b string", [("x", None), (None, "x")])
+    require_unique(equal_hashes, ["a", "b"], "pairs")
