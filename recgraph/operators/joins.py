@@ -36,6 +36,9 @@ SMALL_TABLE_BYTES = 16 << 20
 # can take under a byte a row. Only files below this size are safe to broadcast under such a key.
 TINY_TABLE_BYTES = 256 << 10
 
+# So many narrow rows are safe to broadcast under any key.
+FEW_ROWS = 500_000
+
 TILE_ROWS = 256
 
 # Bounds the broadcast. A key outside this list holds under 1/20,000 of the work, and is joined
@@ -60,19 +63,9 @@ def lookup(
 
     ``how`` is left, inner, semi or anti.
     """
-    _require_same_types(facts, dimension, on)
     if len(set(on) - {"_salt"}) > 1 and not is_tiny(dimension):
         dimension = dimension.hint("merge")
-    ours, theirs = [f"`{name}`" for name in on], [f"_key_{place}" for place in range(len(on))]
-    equal = "<=>" if nulls_match else "="
-    conditions = [
-        f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})",
-        *(f"{one} {equal} {other}" for one, other in zip(ours, theirs)),
-    ]
-    dimension = dimension.withColumnsRenamed(dict(zip(on, theirs)))
-    joined = facts.join(dimension, F.expr(" AND ".join(conditions)), how)
-    leading = [] if nulls_match else list(on)
-    return joined.select(*leading, *(c for c in joined.columns if c not in (*leading, *theirs)))
+    return _routed_join(facts, dimension, on, how, nulls_match)
 
 
 def salted_lookup(
@@ -117,6 +110,21 @@ def salted_lookup(
     return lookup(spread.drop("_salts"), copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
+def sparse_lookup(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, nulls_match: bool = False
+) -> DataFrame:
+    """A lookup in a narrow ``dimension`` that usually has few rows, such as a list of conflicts.
+
+    It is stored and counted first, so that its true size decides whether ``facts`` are shuffled.
+    """
+    stored, found = materialize_and_measure(dimension, size=F.count("*"))
+    if found["size"] <= FEW_ROWS:
+        return _routed_join(facts, stored, on, how, nulls_match)
+    if nulls_match:
+        return lookup(facts, stored, on, how, nulls_match)
+    return salted_lookup(facts, stored, on, how)
+
+
 def by_quarter(tables: Sequence[DataFrame], on: Sequence[str], day: str) -> DataFrame:
     """Pack tables with at most one row per key and ``day`` for a ``daily_lookup``.
 
@@ -261,6 +269,22 @@ def is_tiny(rows: DataFrame) -> bool:
     return _stored_bytes(rows) < TINY_TABLE_BYTES
 
 
+def _routed_join(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
+    _require_same_types(facts, dimension, on)
+    ours, theirs = [f"`{name}`" for name in on], [f"_key_{place}" for place in range(len(on))]
+    equal = "<=>" if nulls_match else "="
+    conditions = [
+        f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})",
+        *(f"{one} {equal} {other}" for one, other in zip(ours, theirs)),
+    ]
+    dimension = dimension.withColumnsRenamed(dict(zip(on, theirs)))
+    joined = facts.join(dimension, F.expr(" AND ".join(conditions)), how)
+    leading = [] if nulls_match else list(on)
+    return joined.select(*leading, *(c for c in joined.columns if c not in (*leading, *theirs)))
+
+
 def _require_same_types(one: DataFrame, other: DataFrame, on: Sequence[str]) -> None:
     """Equal values of different types hash differently, and would silently fail to match."""
     types, other_types = dict(one.dtypes), dict(other.dtypes)

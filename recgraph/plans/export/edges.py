@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recgraph.config import STUDY, Period, Study
 from recgraph.functions.dates import within
 from recgraph.functions.values import default_key, null_blank_pair, null_sentinel
-from recgraph.operators.joins import by_quarter, daily_lookup, lookup, salted_lookup
+from recgraph.operators.joins import by_quarter, daily_lookup, lookup, salted_lookup, sparse_lookup
 from recgraph.operators.keys import CONFLICT, settle_keys
 from recgraph.operators.shaping import conform, renamed
 from recgraph.scratch import materialize, output_folder
@@ -96,12 +96,14 @@ def build_edges(sources: Sources, study: Study) -> DataFrame:
 
 def conflicting_candidates(sources: Sources, study: Study, settled: DataFrame) -> DataFrame:
     """The distinct candidates of the keys that ``settled`` marks as conflicts."""
-    # Both are stored so that their true size, usually tiny, decides how they are joined.
-    conflicts = materialize(settled.where(CONFLICT).select(*EDGE_KEY))
+    conflicts = settled.where(CONFLICT).select(*EDGE_KEY)
     placements = placements_in(sources.related, study.period)
-    disputed = lookup(placements, conflicts, EDGE_KEY, "semi", nulls_match=True)
+    disputed = sparse_lookup(placements, conflicts, EDGE_KEY, "semi", nulls_match=True)
     disputed = materialize(disputed.distinct())
-    versions = video_versions(sources.videos, sources.categories).distinct()
+    ids = F.explode(F.array(*(f"{end}_video_id" for end in ENDS))).alias("video_id")
+    versions = video_versions(sources.videos, sources.categories)
+    versions = sparse_lookup(versions, disputed.select(ids).distinct(), ["video_id"], "semi")
+    versions = materialize(versions.distinct())
     return conform(edge_candidates(disputed, versions), EDGE_SCHEMA)
 
 

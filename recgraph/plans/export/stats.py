@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recgraph.config import STUDY, Period, Study
 from recgraph.functions.dates import within
 from recgraph.operators.counters import previous_value, with_gains
-from recgraph.operators.joins import salted_lookup
+from recgraph.operators.joins import sparse_lookup
 from recgraph.operators.keys import CONFLICT, settle_keys
 from recgraph.plans.export.edges import ENDS
 from recgraph.scratch import materialize, output_folder
@@ -37,8 +37,8 @@ def kept_snapshots(snapshots: DataFrame) -> DataFrame:
 def rejected_snapshots(snapshots: DataFrame, kept: DataFrame) -> DataFrame:
     """The snapshots that lack their key or differ from the ``kept`` one, with the ``reason``."""
     totals = F.struct(*TOTALS)
-    winners = materialize(kept.where(CONFLICT).select(*STATS_KEY, totals.alias("winner")))
-    disputed = salted_lookup(snapshots, winners, STATS_KEY, "inner")
+    winners = kept.where(CONFLICT).select(*STATS_KEY, totals.alias("winner"))
+    disputed = sparse_lookup(snapshots, winners, STATS_KEY, "inner")
     displaced = disputed.where(totals != F.col("winner"))
     keyless = snapshots.where(F.col("creation_date").isNull() | F.col("channel_id").isNull())
     return keyless.withColumn("reason", F.lit("missing_key")).unionByName(

@@ -182,3 +182,12 @@ def test_unique_keys_are_confirmed_by_their_hashes_but_not_refused_by_them(spark
     assert shuffled_bytes(spark, lambda: require_unique(rows, KEY, "days")) < keys / 2
     equal_hashes = frame(spark, "a string, b string", [("x", None), (None, "x")])
     require_unique(equal_hashes, ["a", "b"], "pairs")
+
+
+def test_few_keys_are_looked_up_without_a_shuffle(spark, monkeypatch):
+    facts, few = channel_days(spark, 20_000, 2), channel_days(spark, 15_000, 1)
+    for most_rows, shuffled in ((15_000, False), (14_999, True)):
+        monkeypatch.setattr(joins, "FEW_ROWS", most_rows)
+        found = joins.sparse_lookup(facts, few, KEY, "semi")
+        assert ("hashpartitioning" in plan_of(found)) == shuffled
+        assert found.count() == 15_000
