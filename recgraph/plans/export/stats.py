@@ -9,7 +9,7 @@ from recgraph.config import STUDY, Period, Study
 from recgraph.functions.dates import within
 from recgraph.operators.counters import previous_value, with_gains
 from recgraph.operators.joins import sparse_lookup
-from recgraph.operators.keys import CONFLICT, settle_keys
+from recgraph.operators.keys import CONFLICT, greatest_per_key, settle_keys
 from recgraph.plans.export.edges import ENDS
 from recgraph.scratch import materialize, output_folder
 from recgraph.session import named_view, side_by_side
@@ -69,9 +69,15 @@ def gain_history(kept: DataFrame, *carried: str) -> DataFrame:
 
 
 def daily_stats(snapshots: DataFrame, period: Period) -> DataFrame:
-    """The ``gain_history`` of ``period``. Earlier snapshots still serve as previous ones."""
-    history = gain_history(kept_snapshots(snapshots.where(F.col("creation_date") <= period.last)))
-    return history.where(within("creation_date", period))
+    """The ``gain_history`` of ``period``. Earlier snapshots still serve as previous ones.
+
+    Only a channel's last earlier snapshot can, so the others are dropped before the shuffle.
+    """
+    dated = snapshots.where(F.col("creation_date") <= period.last).dropna(subset=STATS_KEY)
+    in_period = within("creation_date", period)
+    placed = dated.withColumn("day", F.when(in_period, F.col("creation_date")))
+    kept = greatest_per_key(placed, ["day", "channel_id"], ["creation_date", *TOTALS])
+    return gain_history(kept).where(in_period)
 
 
 def channel_daily_stats(

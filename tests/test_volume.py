@@ -18,6 +18,7 @@ from recgraph.operators.keys import require_unique
 from recgraph.plans.export import audiences as export
 from recgraph.plans.export.audiences import overlap_matrix, overlap_table
 from recgraph.plans.export.edges import with_channel_facts
+from recgraph.plans.export.stats import TOTALS, daily_stats
 from recgraph.plans.models import links
 from recgraph.plans.steps.enrichments import attach_overlap
 from recgraph.scratch import materialize
@@ -191,3 +192,12 @@ def test_few_keys_are_looked_up_without_a_shuffle(spark, monkeypatch):
         found = joins.sparse_lookup(facts, few, KEY, "semi")
         assert ("hashpartitioning" in plan_of(found)) == shuffled
         assert found.count() == 15_000
+
+
+def test_the_history_before_a_period_is_not_shuffled(spark):
+    falling_then_rising = F.abs(F.dayofyear("creation_date") - 20).cast("long")
+    snapshots = channel_days(spark, 500, 31).withColumns(dict.fromkeys(TOTALS, falling_then_rising))
+    everything = shuffled_bytes(spark, snapshots.repartition(*KEY).toArrow)
+    stats = daily_stats(snapshots, Period(jan(31), jan(31)))
+    assert shuffled_bytes(spark, stats.toArrow) < everything
+    assert rows_of(stats, "view_count", "cumulative_view_count") == {(1, 11): 500}
