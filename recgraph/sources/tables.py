@@ -222,7 +222,7 @@ class KeyedTable(Table):
         ``matching`` is a stored table with values of some key columns, and narrows the rows before
         they are merged. If it has ``divided_by``, other partitions aren't even opened. The oldest
         piece of a partition, usually its bulk, just loses the keys that later pieces hold, which
-        needs no shuffle of it while those are small.
+        needs no shuffle of it while those are small. A partition of one piece is read as it is.
         """
         stacks, days = self._touched(self._state()["pieces"], matching)
 
@@ -232,12 +232,17 @@ class KeyedTable(Table):
                 return rows
             return lookup(rows, matching.distinct(), matching.columns, "semi", nulls_match=True)
 
-        rows = narrowed([stack[0][0] for stack in stacks])
+        rows = narrowed([stack[0][0] for stack in stacks if len(stack) == 1])
         if later := [piece for stack in stacks for piece, _ in stack[1:]]:
-            several = any(len(stack) > 2 for stack in stacks)
-            newest = self._newest(narrowed(later)) if several else narrowed(later)
-            kept = lookup(rows, newest.select(*self.key), self.key, "anti", nulls_match=True)
-            rows = newest.unionByName(kept)
+            oldest = [stack[0][0] for stack in stacks if len(stack) > 1]
+            if is_tiny(self._pieces(later)):
+                several = any(len(stack) > 2 for stack in stacks)
+                newest = self._newest(narrowed(later)) if several else narrowed(later)
+                replaced = self._pieces(later).select(*self.key)
+                kept = lookup(narrowed(oldest), replaced, self.key, "anti", nulls_match=True)
+                rows = rows.unionByName(newest).unionByName(kept)
+            else:
+                rows = rows.unionByName(self._newest(narrowed(oldest + later)))
         return rows.where("NOT _removed").select(*self.schema.names)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:

@@ -201,3 +201,13 @@ def test_the_history_before_a_period_is_not_shuffled(spark):
     stats = daily_stats(snapshots, Period(jan(31), jan(31)))
     assert shuffled_bytes(spark, stats.toArrow) < everything
     assert rows_of(stats, "view_count", "cumulative_view_count") == {(1, 11): 500}
+
+
+def test_only_partitions_of_several_pieces_are_shuffled_on_reading(spark, folder):
+    rows = channel_days(spark, 300, 140).withColumn("n", F.lit(1))
+    table = KeyedTable(folder, rows.schema, KEY, "creation_date")
+    table.upsert(rows)
+    table.upsert(channel_days(spark, 300, 1).withColumn("n", F.lit(2)))
+    everything = shuffled_bytes(spark, rows.repartition(*KEY).toArrow)
+    assert shuffled_bytes(spark, table.read().toArrow) < everything / 3
+    assert rows_of(table.read(), "n") == {(1,): 300 * 139, (2,): 300}
