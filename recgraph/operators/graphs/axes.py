@@ -8,9 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recgraph.operators.graphs.walks import step
 from recgraph.operators.joins import lookup
-from recgraph.scratch import discard, materialize, materialize_and_measure
+from recgraph.scratch import discard, materialize, materialize_all, materialize_and_measure
 
 # This share of the mean degree is added to every node's, so that a few weakly attached nodes
 # cannot claim an axis for themselves (Qin and Rohe, 2013).
@@ -19,6 +18,9 @@ REGULARISATION = 0.25
 # Below this, a strength or a remainder is rounding error.
 NEGLIGIBLE = 1e-6
 
+# A node's links are stored in lists of about this length, which name it only once.
+FAN_SIZE = 1024
+
 
 def correspondence_axes(members: DataFrame, count: int, tolerance: float) -> tuple[DataFrame, int]:
     """Each ``node``'s coordinates on the strongest ``axes``, and how many of ``count`` there are.
@@ -28,30 +30,38 @@ def correspondence_axes(members: DataFrame, count: int, tolerance: float) -> tup
     members (Hill, 1973). The Lanczos method combines all the averaging steps taken so far, and ends
     when a further one would change no axis by more than ``tolerance``.
     """
+    # Every step shuffles the links twice, so they hold numbers instead of the ids.
+    number = F.monotonically_increasing_id()
     degrees, measured = materialize_and_measure(
-        members.groupBy("node").count(), mean=F.avg("count")
+        members.groupBy(F.col("node").alias("name")).count().withColumn("node", number),
+        mean=F.avg("count"),
     )
     scale = F.pow(F.col("count") + REGULARISATION * (measured["mean"] or 0), -0.5).alias("scale")
-    scales, sizes = degrees.select("node", scale), members.groupBy("member").count()
+    scales = degrees.select("name", "node", scale).toDF("node", "src", "scale")
+    sizes = materialize(members.groupBy("member").count().withColumn("dst", number))
     weighted = lookup(lookup(members, scales, ["node"]), sizes, ["member"])
-    links = materialize(weighted.selectExpr("node src", "member dst", "scale / sqrt(count) weight"))
+    links = materialize(weighted.selectExpr("src", "dst", "scale", "1 / count AS share"))
+    outward, back = materialize_all(
+        _fans(links.select("src", "dst", "scale")), _fans(links.select("dst", "src", "share"))
+    )
+    discard(sizes, links)
 
-    noise = F.xxhash64("node") / 2.0**63
+    noise = F.xxhash64("name") / 2.0**63
+    no_basis = F.array().cast("array<double>").alias("basis")
     state, measured = materialize_and_measure(
-        degrees.select("node", F.array().cast("array<double>").alias("basis"), noise.alias("next")),
+        degrees.select("node", scale, no_basis, noise.alias("next")),
         square=F.sum(F.col("next") * F.col("next")),
     )
     overlaps, remainder = [], (measured["square"] or 0) ** 0.5
     projected, mixes = np.zeros((0, 0)), np.zeros((0, 0))
     while remainder > NEGLIGIBLE:
         newest = (F.col("next") - _combined(overlaps)) / remainder
-        grown = state.select("node", F.array_append("basis", newest).alias("basis"))
-        averaged = step(links, state.select("node", newest.alias("next")))
-        averaged = step(links.toDF("dst", "src", "weight"), averaged)
+        grown = state.select("node", "scale", F.array_append("basis", newest).alias("basis"))
+        averaged = _spread(back, _spread(outward, state.select("node", newest.alias("next"))))
         dots = (F.sum(F.col("next") * F.col("basis")[i]) for i in range(len(overlaps) + 1))
         earlier = state
         state, measured = materialize_and_measure(
-            grown.join(averaged, "node"),
+            grown.join(averaged, "node").withColumn("next", F.col("next") * F.col("scale")),
             square=F.sum(F.col("next") * F.col("next")),
             **{f"overlap_{i}": dot for i, dot in enumerate(dots)},
         )
@@ -67,8 +77,28 @@ def correspondence_axes(members: DataFrame, count: int, tolerance: float) -> tup
             break
     # Undoing the scaling puts each node at the plain mean of its members.
     axes = F.array(*(_combined(mix) / scale / F.col("count") for mix in mixes))
-    placed = state.join(degrees, "node").select("node", axes.cast("array<double>").alias("axes"))
-    return materialize(placed), len(mixes)
+    placed = state.join(degrees, "node").select("name", axes.cast("array<double>"))
+    return materialize(placed.toDF("node", "axes")), len(mixes)
+
+
+def _fans(links: DataFrame) -> DataFrame:
+    """Rows of a sender, a target and the sender's weight, as lists of about ``FAN_SIZE``."""
+    links = links.toDF("node", "target", "weight")
+    lists = links.groupBy("node").agg(F.ceil(F.count("*") / FAN_SIZE).alias("lists"))
+    return (
+        lookup(links, lists, ["node"], "inner")
+        .groupBy("node", "weight", F.pmod(F.xxhash64("target"), F.col("lists")))
+        .agg(F.sort_array(F.collect_list("target")).alias("targets"))
+        .select("node", "weight", "targets")
+    )
+
+
+def _spread(fans: DataFrame, values: DataFrame) -> DataFrame:
+    """Give each target the weighted sum of its senders' ``next``."""
+    sent = lookup(fans, values, ["node"]).select(
+        F.explode("targets").alias("node"), (F.col("weight") * F.col("next")).alias("next")
+    )
+    return sent.groupBy("node").agg(F.sum("next").alias("next"))
 
 
 def _combined(weights: Sequence[float]) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from recgraph import Period
 from recgraph.operators import joins
 from recgraph.operators import overlap
+from recgraph.operators.graphs import axes
 from recgraph.operators.graphs.communities import WeightedGraph
 from recgraph.operators.joins import lookup
 from recgraph.operators.keys import require_unique
@@ -211,3 +212,14 @@ def test_only_partitions_of_several_pieces_are_shuffled_on_reading(spark, folder
     everything = shuffled_bytes(spark, rows.repartition(*KEY).toArrow)
     assert shuffled_bytes(spark, table.read().toArrow) < everything / 3
     assert rows_of(table.read(), "n") == {(1,): 300 * 139, (2,): 300}
+
+
+def test_the_search_for_axes_does_not_shuffle_the_ids_in_every_step(spark, monkeypatch):
+    monkeypatch.setattr(axes, "FAN_SIZE", 64, raising=False)
+    members = spark.range(20_000).selectExpr(
+        "md5(string(pmod(id div 4 % 2 * 20 + pmod(hash(id), 24), 40))) AS node",
+        "sha2(string(id div 4), 512) AS member",
+    )
+    members = materialize(members.distinct())
+    once = shuffled_bytes(spark, members.repartition("node").toArrow)
+    assert shuffled_bytes(spark, lambda: axes.correspondence_axes(members, 1, 1e-3)) < 6 * once
