@@ -207,6 +207,17 @@ class KeyedTable(Table):
 
     def lacking(self, rows: DataFrame) -> DataFrame:
         """The distinct ``rows`` whose key is not in the table. ``rows`` is read several times."""
+        if set(self.key) == set(self.schema.names):
+            # One aggregation drops both the repeats and the rows that are there already.
+            offered = rows.select(*self.key, F.lit(True).alias("_offered"))
+            present = F.max_by("_removed", "_number").eqNullSafe(False)
+            return (
+                offered.unionByName(self._unmerged(rows), allowMissingColumns=True)
+                .groupBy(*self.schema.names)
+                .agg((F.bool_or("_offered") & ~present).alias("_new"))
+                .where("_new")
+                .drop("_new")
+            )
         known = self.read(rows.select(*self.key)).select(*self.key)
         offered = rows.select(*self.schema.names).distinct()
         return lookup(offered, known, self.key, "anti", nulls_match=True)

@@ -141,12 +141,12 @@ def _follow_traced(
     every: str | None,
     study: Study,
 ) -> None:
-    """Let ``take`` store the traced shares of every batch."""
+    """Let ``take`` store the traced shares of every batch, which may hold repeats."""
     if not resolutions.isStreaming:
         links = materialize(channels_behind(resolutions, videos, study))
 
         def merge_shares(shares: DataFrame) -> None:
-            take(materialize(trace_shares(shares, links).distinct()))
+            take(materialize(trace_shares(shares, links)))
 
         run(merge_shares, folder, every, shares=shares.drop(ARRIVAL))
         return

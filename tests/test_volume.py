@@ -223,3 +223,13 @@ def test_the_search_for_axes_does_not_shuffle_the_ids_in_every_step(spark, monke
     members = materialize(members.distinct())
     once = shuffled_bytes(spark, members.repartition("node").toArrow)
     assert shuffled_bytes(spark, lambda: axes.correspondence_axes(members, 1, 1e-3)) < 6 * once
+
+
+def test_new_rows_of_a_set_are_found_in_one_shuffle(spark, folder):
+    offered = materialize(channel_days(spark, 12_000, 3).union(channel_days(spark, 12_000, 3)))
+    table = KeyedTable(folder, offered.schema, KEY, "creation_date")
+    table.upsert(channel_days(spark, 13_000, 2))
+    table.upsert(offered.limit(0), offered.where(F.col("creation_date") == jan(2)).distinct())
+    new = table.lacking(offered)
+    assert plan_of(new).count("hashpartitioning") == 1
+    assert rows_of(new, "creation_date") == {(jan(2),): 12_000, (jan(3),): 12_000}
