@@ -206,17 +206,14 @@ def offset_user_counts(
         build_audiences(sources, study),
     )
     # Dated by the end of the window that they see, both alignments share one intersection.
-    leads = [
-        F.struct(
-            F.lit(align).alias("align"),
-            F.lit(replace(study, align=align).audience_lead).alias("lead"),
-        )
-        for align in ALIGNMENTS
-    ]
-    day = "recommendation_date"
-    aligned = edges.select("*", F.inline(F.array(*leads))).withColumn(day, F.date_add(day, "lead"))
+    leads = F.lit([replace(study, align=align).audience_lead for align in ALIGNMENTS])
+    day, which = "recommendation_date", F.col("which")
+    aligned = edges.withColumn("which", F.explode(F.lit(list(range(len(ALIGNMENTS))))))
+    aligned = aligned.withColumn(day, F.date_add(day, leads[which]))
     counted = with_user_counts(aligned, audiences, replace(study, align=WINDOW_END))
-    return counted.withColumn(day, F.date_sub(day, "lead")).select("align", *EDGE_KEY, *USER_COUNTS)
+    return counted.withColumn(day, F.date_sub(day, leads[which])).select(
+        F.lit(list(ALIGNMENTS))[which].alias("align"), *EDGE_KEY, *USER_COUNTS
+    )
 
 
 def _as_matrix(pairs: DataFrame) -> DataFrame:

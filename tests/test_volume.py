@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recgraph import Period
-from recgraph.operators import joins
-from recgraph.operators import overlap
+from recgraph.operators import joins, overlap
 from recgraph.operators.graphs import axes
 from recgraph.operators.graphs.communities import WeightedGraph
 from recgraph.operators.joins import lookup
