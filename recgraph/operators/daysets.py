@@ -117,6 +117,22 @@ def count_by_block(sets: DataFrame, keys: Sequence[str], days: Column) -> DataFr
     return _tally(sets.select(*keys, "block", days.alias("_set")))
 
 
+def count_few_by_block(sets: DataFrame, keys: Sequence[str], days: Column) -> DataFrame:
+    """``count_by_block`` for very many keys with few rows each.
+
+    Such rows hardly merge before a shuffle, so they travel and wait as 8 bytes of days instead of
+    64 counters. They are dealt by the first of the ``keys`` alone, which then compresses.
+    """
+    held = sets.select(*keys, "block", days.alias("_set")).where("_set != 0").repartition(keys[0])
+    listed = held.groupBy(*keys, "block").agg(F.collect_list("_set").alias("_sets"))
+
+    def holding(bit: Column) -> Column:
+        return F.aggregate("_sets", F.lit(0).cast("long"), lambda n, one: n + F.getbit(one, bit))
+
+    counts = F.transform(F.lit(list(range(BLOCK_DAYS))), holding)
+    return listed.select(*keys, "block", counts.alias("_counts"))
+
+
 def unfold(tallies: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """A row for each of the ``_counts`` above 0, the first of which belongs to day ``block``."""
     daily = tallies.select(*keys, "block", F.posexplode("_counts").alias("_bit", name))

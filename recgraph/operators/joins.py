@@ -264,6 +264,13 @@ def as_of_lookup(
     return salted_lookup(facts, daily, [*on, fact_day])
 
 
+def mark_frequent(rows: DataFrame, on: Sequence[str], most_rows: int, name: str) -> DataFrame:
+    """Set ``name`` in the rows of the ``MAX_HOT_KEYS`` largest keys with over ``most_rows``."""
+    sizes = rows.groupBy(F.xxhash64(*on).alias("_hash")).agg((F.count("*") / most_rows).alias(name))
+    marked = _with_hot(rows, _hottest(sizes, F.col(name)), on)
+    return marked.withColumn(name, F.col(name).isNotNull())
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether ``rows`` come from files so small that they fit in memory, however well packed."""
     return _stored_bytes(rows) < TINY_TABLE_BYTES

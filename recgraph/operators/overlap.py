@@ -10,14 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recgraph.operators.daysets import count_by_block, count_by_day, in_both, unfold
-from recgraph.operators.joins import lookup, salted_lookup, tiled_join, tiled_pairs
+from recgraph.operators.daysets import (
+    count_by_block,
+    count_by_day,
+    count_few_by_block,
+    in_both,
+    unfold,
+)
+from recgraph.operators.joins import lookup, mark_frequent, salted_lookup, tiled_join, tiled_pairs
 from recgraph.operators.shaping import renamed
 from recgraph.scratch import materialize
 
 # A set's members are marked, by their hash, in this many numbers of 64 bits.
 MARK_WORDS = 4
 
+# All overlaps of a set with at most this many rows are counted by one task.
+SMALL_SET_ROWS = 2048
+
 
 def pair_columns(owner: str) -> list[str]:
     return [f"{owner}_1", f"{owner}_2"]
@@ -46,10 +55,22 @@ def daily_overlaps(sets: DataFrame, owner: str, member: str, mirrored: bool = Fa
 
     ``mirrored`` gives both directions. A directed pair's days in a block follow one another, so
     that a file holds its ids as one run instead of once a day.
+
+    Only two large sets can have many common members, so only those are counted before the shuffle.
+    Any other pair is counted in the task of its small set.
     """
-    pair = pair_columns(owner)
-    matches = tiled_pairs(sets.select(owner, member, "block", "days"), [member, "block"])
-    counts = count_by_block(matches, pair, in_both(F.col("days_1"), F.col("days_2")))
+    first, second = pair = pair_columns(owner)
+    sets = sets.select(owner, member, "block", "days")
+    marked = mark_frequent(sets, [owner], SMALL_SET_ROWS, "_large")
+    days = in_both(F.col("days_1"), F.col("days_2"))
+    matches = tiled_pairs(marked, [member, "block"])
+    both_large = F.col("_large_1") & F.col("_large_2")
+    of_small = matches.where(~both_large).withColumns(swapped(first, second, F.col("_large_1")))
+    counts = (
+        count_few_by_block(of_small, pair, days)
+        .withColumns(swapped(first, second, F.struct(first) > F.struct(second)))
+        .union(count_by_block(matches.where(both_large), pair, days))
+    )
     return unfold(both_directions(counts, *pair) if mirrored else counts, pair, "common")
 
 

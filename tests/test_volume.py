@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
-from itertools import groupby
+from itertools import combinations_with_replacement, groupby
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -232,3 +233,31 @@ def test_new_rows_of_a_set_are_found_in_one_shuffle(spark, folder):
     new = table.lacking(offered)
     assert plan_of(new).count("hashpartitioning") == 1
     assert rows_of(new, "creation_date") == {(jan(2),): 12_000, (jan(3),): 12_000}
+
+
+def test_pairs_of_small_sets_are_shuffled_without_their_daily_counters(spark):
+    sets = channel_days(spark, 3000, 1).selectExpr(
+        "channel_id", "pmod(hash(channel_id), 100) user_id", "creation_date block", "7L days"
+    )
+    sets = materialize(sets)
+    pairs = materialize(joins.tiled_pairs(sets.select("channel_id", "user_id"), ["user_id"]))
+    ids = overlap.pair_columns("channel_id")
+    with settings(spark, {"spark.sql.shuffle.partitions": 50}):
+        only_ids = shuffled_bytes(spark, pairs.select(*ids).repartition(*ids).toArrow)
+        counted = overlap.daily_overlaps(sets, "channel_id", "user_id")
+        assert shuffled_bytes(spark, counted.toArrow) < only_ids / 2
+    assert rows_of(counted, *ids, "common") == {(*pair, 1): 3 for pair in rows_of(pairs, *ids)}
+
+
+def test_overlaps_are_the_same_whichever_sets_count_as_small(spark, monkeypatch):
+    sizes = {None: 4, "A": 1, "B": 5, "C": 2, "D": 6}
+    members = [(name, n, jan(1), 1 + n % 3) for name, size in sizes.items() for n in range(size)]
+    sets = frame(spark, "owner string, member int, block date, days bigint", members)
+    expected = Counter()
+    for one, other in combinations_with_replacement(sizes, 2):
+        for bit in range(2):
+            if common := sum((1 + n % 3) >> bit & 1 for n in range(min(sizes[one], sizes[other]))):
+                expected[jan(1 + bit), one, other, common] = 1
+    for most_rows in (1, 3, 6):
+        monkeypatch.setattr(overlap, "SMALL_SET_ROWS", most_rows)
+        assert rows_of(overlap.daily_overlaps(sets, "owner", "member")) == expected
