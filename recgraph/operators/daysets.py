@@ -23,13 +23,24 @@ BLOCK_DAYS = 64
 def day_sets(
     rows: DataFrame, keys: Sequence[str], day: str, period: Period, window_days: int = 1
 ) -> DataFrame:
-    """Per key, the days of ``period`` that have a row within the trailing ``window_days``."""
-    blocks = with_blocks(rows.select(*keys, day), day, period, window_days)
+    """Per key, the days of ``period`` that have a row within the trailing ``window_days``.
+
+    A key is shuffled once with its distinct days, which the calendar bounds, and only then repeated
+    for the blocks that they reach. The key that recurs most compresses best if it is named first.
+    """
+    reaching = rows.where(within(day, period.extend_back(window_days - 1)))
+    blocks = with_blocks(distinct_days(reaching, keys, day), day, period, window_days)
     return blocks.groupBy(*keys, "block").agg(
         F.bit_or(days_from(F.col(day), window_days, period)).alias("days")
     )
 
 
+def distinct_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Each key once for every non-null ``day`` that it has. Its days travel and stay together."""
+    listed = rows.groupBy(*keys).agg(F.sort_array(F.collect_set(day)).alias(day))
+    return listed.withColumn(day, F.explode(day))
+
+
 def with_blocks(rows: DataFrame, day: str, period: Period, length: int) -> DataFrame:
     """Repeat each row for every ``block`` that the ``length`` days from its ``day`` reach."""
     offset = F.datediff(day, F.lit(period.first))

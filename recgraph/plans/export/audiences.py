@@ -45,8 +45,9 @@ WEEK_EARLIER = Study(offset_days=-7)
 def audience_days(shares: DataFrame, study: Study) -> DataFrame:
     """For each user and channel, the day set on which the user is in the channel's audience."""
     known = by_known_users(shares)
-    keys = ["user_id", "channel_id"]
-    return day_sets(known, keys, "creation_date", study.window_ends, study.window_days)
+    keys = ["channel_id", "user_id"]
+    sets = day_sets(known, keys, "creation_date", study.window_ends, study.window_days)
+    return sets.select("user_id", "channel_id", "block", "days")
 
 
 def build_audiences(sources: Sources, study: Study) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from recgraph import Period
 from recgraph.operators import joins, overlap
+from recgraph.operators.daysets import day_sets
 from recgraph.operators.graphs import axes
 from recgraph.operators.graphs.communities import WeightedGraph
 from recgraph.operators.joins import lookup
@@ -261,3 +262,10 @@ def test_overlaps_are_the_same_whichever_sets_count_as_small(spark, monkeypatch)
     for most_rows in (1, 3, 6):
         monkeypatch.setattr(overlap, "SMALL_SET_ROWS", most_rows)
         assert rows_of(overlap.daily_overlaps(sets, "owner", "member")) == expected
+
+
+def test_a_key_is_shuffled_once_for_all_blocks_that_its_days_reach(spark):
+    rows, period = channel_days(spark, 5000, 1), Period(jan(1), jan(31).replace(month=12))
+    short, long = (day_sets(rows, ["channel_id"], "creation_date", period, n) for n in (64, 256))
+    assert shuffled_bytes(spark, long.toArrow) < 1.1 * shuffled_bytes(spark, short.toArrow)
+    assert rows_of(long, "block", "days") == {(day, -1): 5000 for day in period.days()[:256:64]}
