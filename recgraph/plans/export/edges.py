@@ -61,17 +61,21 @@ def edge_candidates(placements: DataFrame, versions: DataFrame) -> DataFrame:
 def settle_edges(placements: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per day, seed and rank, with ``conflict`` set where its candidates differ.
 
-    Keys are settled on the bare placements. Metadata is attached afterwards, reduced to one row per
-    video, so it neither widens that shuffle nor multiplies the placements.
+    Metadata is first reduced to one row per video, so it cannot multiply the placements. These are
+    shuffled twice: to their recommended video, which can be hot and is salted, and to their seed,
+    which has only its daily lists. There the keys are settled and the seed's metadata is attached.
     """
-    known = versions.select(F.col("video_id").alias("recommended_video_id")).distinct()
-    candidates = salted_lookup(placements, known, known.columns, "semi")
-    places, videos = settle_keys(candidates, EDGE_KEY), settle_keys(versions, ["video_id"])
-    for end in ENDS:
-        conflict = f"{end}_{CONFLICT}"
-        places = _with_video(places, videos, end, placements)
-        places = places.withColumn(CONFLICT, F.col(CONFLICT) | F.col(conflict)).drop(conflict)
-    return places
+    seed, seed_conflict = "seed_video_id", f"seed_{CONFLICT}"
+    videos = settle_keys(versions, ["video_id"])
+    seeded = placements.where(F.col(seed).isNotNull())
+    candidates = _with_video(seeded, videos, "recommended", placements)
+    candidates = candidates.withColumnRenamed(f"recommended_{CONFLICT}", CONFLICT)
+    return (
+        settle_keys(candidates.repartition(seed), [seed, "rank", "recommendation_date"])
+        .join(_of_end(videos, "seed"), seed)
+        .withColumn(CONFLICT, F.col(CONFLICT) | F.col(seed_conflict))
+        .drop(seed_conflict)
+    )
 
 
 def accepted_edges(settled: DataFrame) -> DataFrame:
@@ -165,5 +169,8 @@ def recommendation_edges(
 
 
 def _with_video(rows: DataFrame, videos: DataFrame, end: str, placements: DataFrame) -> DataFrame:
-    of_end = renamed(videos, f"{end}_{{}}").withColumnRenamed(f"{end}_category", f"category_{end}")
-    return salted_lookup(rows, of_end, [f"{end}_video_id"], "inner", like=placements)
+    return salted_lookup(rows, _of_end(videos, end), [f"{end}_video_id"], "inner", like=placements)
+
+
+def _of_end(videos: DataFrame, end: str) -> DataFrame:
+    return renamed(videos, f"{end}_{{}}").withColumnRenamed(f"{end}_category", f"category_{end}")

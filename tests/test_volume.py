@@ -19,7 +19,7 @@ from recgraph.operators.joins import lookup
 from recgraph.operators.keys import require_unique
 from recgraph.plans.export import audiences as export
 from recgraph.plans.export.audiences import overlap_matrix, overlap_table
-from recgraph.plans.export.edges import with_channel_facts
+from recgraph.plans.export.edges import settle_edges, with_channel_facts
 from recgraph.plans.export.stats import TOTALS, daily_stats
 from recgraph.plans.models import links
 from recgraph.plans.steps.enrichments import attach_overlap
@@ -269,3 +269,20 @@ def test_a_key_is_shuffled_once_for_all_blocks_that_its_days_reach(spark):
     short, long = (day_sets(rows, ["channel_id"], "creation_date", period, n) for n in (64, 256))
     assert shuffled_bytes(spark, long.toArrow) < 1.1 * shuffled_bytes(spark, short.toArrow)
     assert rows_of(long, "block", "days") == {(day, -1): 5000 for day in period.days()[:256:64]}
+
+
+def test_placements_are_shuffled_only_once_for_each_of_their_videos(spark):
+    placements = spark.range(30_000, numPartitions=4).selectExpr(
+        "date_add(DATE '2020-01-01', int(id div 3000)) AS recommendation_date",
+        "md5(string(id % 3000 div 10)) AS seed_video_id",
+        "md5(string(pmod(hash(id), 300))) AS recommended_video_id",
+        "id % 10 AS rank",
+    )
+    versions = spark.range(300).selectExpr(
+        "md5(string(id)) AS video_id", "'t' AS published_at", "'A' AS channel_id", "'c' AS category"
+    )
+    placements = materialize(placements)
+    once = shuffled_bytes(spark, placements.repartition("recommended_video_id").toArrow)
+    settled = settle_edges(placements, materialize(versions))
+    assert shuffled_bytes(spark, settled.toArrow) < 2.8 * once
+    assert rows_of(settled.where("NOT conflict"), *placements.columns) == rows_of(placements)
