@@ -71,12 +71,15 @@ def gain_history(kept: DataFrame, *carried: str) -> DataFrame:
 def daily_stats(snapshots: DataFrame, period: Period) -> DataFrame:
     """The ``gain_history`` of ``period``. Earlier snapshots still serve as previous ones.
 
-    Only a channel's last earlier snapshot can, so the others are dropped before the shuffle.
+    Only a channel's last earlier snapshot can, so the others are dropped before the shuffle. That
+    one shuffle, by channel, serves both to choose each day's snapshot and to compare the days.
     """
-    dated = snapshots.where(F.col("creation_date") <= period.last).dropna(subset=STATS_KEY)
+    dated = snapshots.select(*STATS_KEY, *TOTALS).dropna(subset=STATS_KEY)
     in_period = within("creation_date", period)
-    placed = dated.withColumn("day", F.when(in_period, F.col("creation_date")))
-    kept = greatest_per_key(placed, ["day", "channel_id"], ["creation_date", *TOTALS])
+    earlier = dated.where(F.col("creation_date") < period.first)
+    opening = greatest_per_key(earlier, ["channel_id"], ["creation_date", *TOTALS])
+    series = dated.where(in_period).unionByName(opening).repartition("channel_id")
+    kept = greatest_per_key(series, ["channel_id", "creation_date"], TOTALS)
     return gain_history(kept).where(in_period)
 
 

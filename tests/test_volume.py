@@ -286,3 +286,12 @@ def test_placements_are_shuffled_only_once_for_each_of_their_videos(spark):
     settled = settle_edges(placements, materialize(versions))
     assert shuffled_bytes(spark, settled.toArrow) < 2.8 * once
     assert rows_of(settled.where("NOT conflict"), *placements.columns) == rows_of(placements)
+
+
+def test_the_snapshots_of_a_period_are_shuffled_once(spark):
+    rising = F.dayofyear("creation_date").cast("long")
+    snapshots = channel_days(spark, 500, 31).withColumns(dict.fromkeys(TOTALS, rising))
+    once = shuffled_bytes(spark, snapshots.repartition("channel_id").toArrow)
+    stats = daily_stats(snapshots, Period(jan(2), jan(31)))
+    assert shuffled_bytes(spark, stats.toArrow) < 1.4 * once
+    assert rows_of(stats, "view_count") == {(1,): 500 * 30}
