@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from recgraph.config import ALIGNMENTS, STUDY, WINDOW_END, Period, Study
 from recgraph.folders import Folder
-from recgraph.operators.daysets import checksums_by_day, count_by_day, cut_by_block, day_sets
+from recgraph.operators.daysets import (
+    checksums_by_day,
+    count_by_day,
+    cut_by_block,
+    day_sets,
+    distinct_days,
+)
 from recgraph.operators.joins import by_quarter, daily_lookup
 from recgraph.operators.overlap import both_directions, daily_overlaps, daily_overlaps_of, overlaps
 from recgraph.plans.export.edges import (
@@ -106,8 +112,12 @@ def as_reported(audiences: DataFrame, study: Study) -> DataFrame:
 
 
 def recommended_pairs(edges: DataFrame) -> DataFrame:
-    """The distinct directed pairs of known channels recommended on each day."""
-    return edges.select("recommendation_date", *CHANNEL_PAIR).dropna().distinct()
+    """The distinct directed pairs of known channels recommended on each day.
+
+    A pair's days follow one another, so its two ids compress in every later shuffle.
+    """
+    pairs = distinct_days(edges.dropna(subset=CHANNEL_PAIR), CHANNEL_PAIR, "recommendation_date")
+    return pairs.select("recommendation_date", *CHANNEL_PAIR)
 
 
 def common_users(edges: DataFrame, audiences: DataFrame, period: Period) -> DataFrame:

@@ -295,3 +295,14 @@ def test_the_snapshots_of_a_period_are_shuffled_once(spark):
     stats = daily_stats(snapshots, Period(jan(2), jan(31)))
     assert shuffled_bytes(spark, stats.toArrow) < 1.4 * once
     assert rows_of(stats, "view_count") == {(1,): 500 * 30}
+
+
+def test_a_recommended_pairs_days_travel_and_stay_together(spark):
+    edges = channel_days(spark, 300, 20).withColumn("other", F.md5("channel_id"))
+    edges = edges.toDF("recommendation_date", "seed_channel_id", "recommended_channel_id")
+    unknown = [(None, "A", "B"), (jan(1), None, "B"), (jan(1), "A", None)]
+    offered = edges.union(edges).union(frame(spark, "day date, one string, other string", unknown))
+    pairs = export.recommended_pairs(offered)
+    assert shuffled_bytes(spark, pairs.toArrow) < shuffled_bytes(spark, offered.distinct().toArrow)
+    assert [len(list(run)) for _, run in groupby(row[1:] for row in pairs.collect())] == [20] * 300
+    assert rows_of(pairs) == rows_of(edges)
