@@ -3,6 +3,7 @@
 * ``lookup``: many rows to few, shaped so that adaptive execution can split a hot partition.
 * ``salted_lookup``: the same for stored tables, whose hot keys are found and spread beforehand.
 * ``daily_lookup``: the same for values by key and day, which travel packed by quarter.
+* ``grouped_lookup``: the same under a compound key, with the rows dealt by only a part of it.
 * ``tiled_join``: many to many, where the output of a key is large although its input is not.
 * ``tiled_pairs``: the same for a table with itself, forming each pair in one direction only.
 
@@ -41,6 +42,9 @@ FEW_ROWS = 500_000
 
 TILE_ROWS = 256
 
+# Comparing a row with so many others costs less than shuffling its ids uncompressed.
+GROUP_ROWS = 64
+
 # Bounds the broadcast. A key outside this list holds under 1/20,000 of the work, and is joined
 # whole.
 MAX_HOT_KEYS = 20_000
@@ -167,6 +171,30 @@ def daily_lookup(
     return of_day.select(day, *on, *(c for c in facts.columns if c not in (day, *on)), *values)
 
 
+def grouped_lookup(
+    facts: DataFrame, dimension: DataFrame, group: Sequence[str], rest: Sequence[str]
+) -> DataFrame:
+    """An inner ``lookup`` on ``group`` and ``rest``, in a ``dimension`` that is a stored table.
+
+    A group's rows travel side by side, so the ids that they repeat compress however many tasks
+    there are. A group with over ``GROUP_ROWS`` in the dimension is spread by the whole key instead.
+    """
+    theirs = {name: f"_rest_{place}" for place, name in enumerate(rest)}
+    sizes = dimension.groupBy(F.xxhash64(*group).alias("_hash")).agg(F.count("*").alias("_rows"))
+    large = _hottest(sizes, F.col("_rows") / GROUP_ROWS)
+    salt = F.when(F.col("_rows").isNull(), 0).otherwise(_one_of("_rows", rest))
+
+    def salted(rows: DataFrame) -> DataFrame:
+        return _with_hot(rows, large, group).withColumn("_salt", salt).drop("_rows")
+
+    known = salted(dimension).withColumnsRenamed(theirs).hint("merge")
+    joined = lookup(salted(facts), known, [*group, "_salt"], "inner")
+    for name, other in theirs.items():
+        # Spark would make a plain equality part of the key that it shuffles by.
+        joined = joined.where(F.col(name).between(F.col(other), F.col(other)))
+    return joined.drop("_salt", *theirs.values())
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which both sides may have many distinct rows per key.
 

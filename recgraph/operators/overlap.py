@@ -17,7 +17,14 @@ from recgraph.operators.daysets import (
     in_both,
     unfold,
 )
-from recgraph.operators.joins import lookup, mark_frequent, salted_lookup, tiled_join, tiled_pairs
+from recgraph.operators.joins import (
+    grouped_lookup,
+    lookup,
+    mark_frequent,
+    salted_lookup,
+    tiled_join,
+    tiled_pairs,
+)
 from recgraph.operators.shaping import renamed
 from recgraph.scratch import materialize
 
@@ -78,7 +85,9 @@ def daily_overlaps_of(wanted: DataFrame, sets: DataFrame, owner: str, member: st
     """``daily_overlaps`` for only the pairs and days in ``wanted``, one day set per pair."""
     sets = sets.select(owner, member, "block", "days")
     possible = in_both(F.col("days"), F.col("days_1"))
-    matches = common_members(wanted, sets, owner, [member], ["block"], probe_if=possible != 0)
+    matches = common_members(
+        wanted, sets, owner, [member], ["block"], probe_if=possible != 0, by_member=True
+    )
     return count_by_day(matches, pair_columns(owner), common=in_both(possible, F.col("days_2")))
 
 
@@ -89,6 +98,7 @@ def common_members(
     member: Sequence[str],
     within: Sequence[str] = (),
     probe_if: Column | None = None,
+    by_member: bool = False,
 ) -> DataFrame:
     """One row per given pair and common member, smaller id first. ``members`` is a stored table.
 
@@ -96,6 +106,7 @@ def common_members(
     of very many sets makes the work quadratic. Further columns of ``members`` come back suffixed
     ``_1`` for the walked set and ``_2`` for the probed one. ``probe_if`` rules out walked members
     before they are shuffled, and so does a hash that no member of the probed set has.
+    ``by_member`` keeps a member's probes together, which pays if most members are in few sets.
     """
     first, second = pair_columns(owner)
     mark = F.pmod(F.xxhash64(*member), F.lit(64 * MARK_WORDS)).cast("int")
@@ -115,7 +126,11 @@ def common_members(
     probes = probes.where(F.getbit(F.get("_marks_2", word), bit) == 1).drop("_marks_2")
     if probe_if is not None:
         probes = probes.where(probe_if)
-    matches = lookup(probes, renamed(members, "{}_2", shared), [second, *shared], "inner")
+    probed = renamed(members, "{}_2", shared)
+    if by_member:
+        matches = grouped_lookup(probes, probed, member, [second, *within])
+    else:
+        matches = lookup(probes, probed, [second, *shared], "inner")
     return matches.withColumns({first: F.least(first, second), second: F.greatest(first, second)})
 
 

@@ -306,3 +306,24 @@ def test_a_recommended_pairs_days_travel_and_stay_together(spark):
     assert shuffled_bytes(spark, pairs.toArrow) < shuffled_bytes(spark, offered.distinct().toArrow)
     assert [len(list(run)) for _, run in groupby(row[1:] for row in pairs.collect())] == [20] * 300
     assert rows_of(pairs) == rows_of(edges)
+
+
+def test_a_members_probes_cost_little_more_over_many_tasks(spark):
+    probes = spark.range(40_000, numPartitions=4).selectExpr(
+        "sha2(string(id div 20), 512) AS member", "id % 20 AS owner"
+    )
+    members = materialize(probes.where("owner = 3"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 50}):
+        plain = lookup(probes, members, ["member", "owner"], "inner")
+        grouped = joins.grouped_lookup(probes, members, ["member"], ["owner"])
+        assert shuffled_bytes(spark, grouped.toArrow) < shuffled_bytes(spark, plain.toArrow) / 2
+    assert rows_of(grouped) == rows_of(members)
+
+
+def test_a_large_group_is_looked_up_whole_by_many_tasks(spark):
+    probes = spark.range(6000).selectExpr("if(id < 5000, 0, id) member", "nullif(id, 2) owner")
+    members = materialize(probes.where("coalesce(owner, 0) % 2 = 0"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = joins.grouped_lookup(probes.union(probes), members, ["member"], ["owner"])
+        assert max(rows_of(found.select(F.spark_partition_id())).values()) < 3000
+    assert rows_of(found) == dict.fromkeys(rows_of(members.dropna()), 2)
