@@ -25,6 +25,7 @@ from recgraph.plans.models import links
 from recgraph.plans.steps.enrichments import attach_overlap
 from recgraph.scratch import materialize
 from recgraph.sources.tables import KeyedTable
+from recgraph.streaming.channels import ExposureStore
 from tests.support import frame, jan, plan_of, rows_of, settings
 
 KEY = ["creation_date", "channel_id"]
@@ -327,3 +328,33 @@ def test_a_large_group_is_looked_up_whole_by_many_tasks(spark):
         found = joins.grouped_lookup(probes.union(probes), members, ["member"], ["owner"])
         assert max(rows_of(found.select(F.spark_partition_id())).values()) < 3000
     assert rows_of(found) == dict.fromkeys(rows_of(members.dropna()), 2)
+
+
+def test_exposure_is_recounted_without_shuffling_the_sightings_again_and_again(spark, folder):
+    related = spark.range(42_000, numPartitions=4).selectExpr(
+        "date_add(DATE '2020-01-06', int(id % 7)) AS recommendation_date",
+        "sha2(string(id div 14), 256) AS seed_video_id",
+        "md5(string(id div 14 % 300)) AS recommended_video_id",
+        "1 + id div 7 % 2 AS rank",
+    )
+    channels = spark.range(300).selectExpr("md5(string(id)) video_id", "string(id % 30) channel_id")
+    exposure, channels = ExposureStore(folder), materialize(channels)
+    exposure.add(materialize(related.where("rank = 2")), channels)
+    late = materialize(related.where("rank = 1"))
+    once = shuffled_bytes(spark, late.repartition("recommended_video_id").toArrow)
+    assert shuffled_bytes(spark, lambda: exposure.add(late, channels)) < 9 * once
+    counts = rows_of(exposure.table.read(), "placements", "seed_videos", "best_rank")
+    assert counts == {(200, 100, 1): 30 * 7}
+
+
+def test_a_large_batch_rewrites_only_the_exposure_that_it_touches(spark, folder, monkeypatch):
+    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", 0)
+    schema = "recommendation_date date, seed_video_id string, recommended_video_id string, rank int"
+    videos = [("a", "A"), ("a2", "A"), ("b", "B")]
+    channels = frame(spark, "video_id string, channel_id string", videos)
+    exposure = ExposureStore(folder)
+    exposure.add(frame(spark, schema, [(jan(1), "s", "a", 2), (jan(1), "s", "b", 1)]), channels)
+    late = [(jan(1), "s", "a", 2), (jan(1), "s", "a2", 3), *[(jan(1), "t", "a", 4)] * 2]
+    exposure.add(frame(spark, schema, late), channels)
+    assert rows_of(exposure.table.changes(2)) == {(jan(1), "A", 3, 2, 2): 1}
+    assert rows_of(exposure.table.read()) == {(jan(1), "A", 3, 2, 2): 1, (jan(1), "B", 1, 1, 1): 1}
